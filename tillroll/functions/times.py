@@ -57,3 +57,13 @@ def month_label(time: Column | str) -> Column:
 def weekday_name(weekday: Column) -> Column:
     """The English name of a weekday numbered from 0 for Monday."""
     return F.split(F.lit(" ".join(WEEKDAYS)), " ")[weekday]
+
+
+def minute_number(time: str = "invoice_date") -> Column:
+    """Minutes counted from the start of 1970."""
+    return F.expr(f"CAST(`{time}` - {_EPOCH} AS bigint) div 60")
+
+
+def day_number(time: str = "invoice_date") -> Column:
+    """Days counted from the start of 1970."""
+    return F.unix_date(F.col(time).cast("date"))
