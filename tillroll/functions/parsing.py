@@ -16,9 +16,10 @@ MISSING_TEXTS = (
 # Invoice dates are day first, to the minute. Spark's pattern alone would let signs and extra digits pass.
 DAY_FIRST_FORMAT = "d/M/yyyy H:mm"
 _DAY_FIRST_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+_ZERO_PADDED_SHAPE = r"\A\d\d/\d\d/(?!0000)\d\d\d\d \d\d:\d\d\z"
 
-# A cast alone would also take "inf", "1d" and hexadecimal.
-_DECIMAL_NUMERAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# A cast alone would also take "inf", "1d", hexadecimal and padding with control characters.
+_FOREIGN_TO_NUMERALS = "[^0-9.eE+ -]"
 
 _MISSING_LIST = ", ".join(f"'{text}'" for text in MISSING_TEXTS)
 _LONGEST_MISSING = max(map(len, MISSING_TEXTS))
@@ -36,7 +37,7 @@ def is_blank(text: Column) -> Column:
 
 def numeral_value(text: Column) -> Column:
     """The value of a decimal numeral, which is infinite if the exponent overflows; see ``finite``."""
-    return F.when(text.rlike(_DECIMAL_NUMERAL), text.try_cast("double"))
+    return F.when(~text.rlike(_FOREIGN_TO_NUMERALS), text.try_cast("double"))
 
 
 def finite(number: Column) -> Column:
@@ -44,6 +45,13 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def _zero_padded_time(text: Column) -> Column:
+    """'05/06/2024 09:07' put into ISO order byte-wise and cast, which costs a third of parsing it by pattern."""
+    octets, dash = text.cast("binary"), F.lit(bytearray(b"-"))
+    year, month, day, clock = (F.substring(octets, *place) for place in ((7, 4), (4, 2), (1, 2), (11, 6)))
+    return F.concat(year, dash, month, dash, day, clock).cast("string").try_cast("timestamp_ntz")
+
+
 def time_value(text: Column, date_format: str = DAY_FIRST_FORMAT) -> Column:
     """The zone-less time that the text spells.
 
@@ -51,4 +59,6 @@ def time_value(text: Column, date_format: str = DAY_FIRST_FORMAT) -> Column:
     """
     instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{date_format}X"))
     parsed = from_epoch_seconds(F.unix_seconds(instant))
-    return F.when(text.rlike(_DAY_FIRST_SHAPE), parsed) if date_format == DAY_FIRST_FORMAT else parsed
+    if date_format != DAY_FIRST_FORMAT:
+        return parsed
+    return F.when(text.rlike(_ZERO_PADDED_SHAPE), _zero_padded_time(text)).when(text.rlike(_DAY_FIRST_SHAPE), parsed)

@@ -27,7 +27,7 @@ class Exports(NamedTuple):
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: whether its header has each required column exactly once, and where they stand."""
-    header = without_carriage_return(F.regexp_replace(F.min_by("line_text", "line_no"), "^﻿", ""))
+    header = without_carriage_return(F.regexp_replace(F.min_by("line_text", "line_no"), "^\ufeff", ""))
     names, required = F.col("names"), F.lit(list(EXPORT_HEADERS.values()))
     missing = F.array_sort(F.array_except(required, names))
     mentions = F.size(F.filter(names, lambda name: F.array_contains(required, name)))

@@ -10,6 +10,11 @@ from pathlib import Path
 _PLACEHOLDER = re.compile(r"\{([a-z_]+)(?::([a-z_]+))?\}")
 
 
+def statement_names() -> list[str]:
+    """The names of all statements. A query's own statement has the query's name."""
+    return sorted(path.stem for path in Path(__file__).parent.glob("*/*.sql"))
+
+
 def statement(name: str, raw: str = "sales_raw") -> str:
     """The statement in ``<name>.sql``, complete with all that it builds on."""
     (path,) = Path(__file__).parent.glob(f"*/{name}.sql")
