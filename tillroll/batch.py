@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.marts import DERIVED_TABLES, build_marts, control_totals
 from tillroll.operators.summary import sales_summary
+from tillroll.schema import LINE_COLUMNS
 from tillroll.sources.catalog import create_database, publish_table
 from tillroll.sources.csv_files import read_csv, write_csv
 from tillroll.sources.export_files import FileNamer, base_name, read_transactions
@@ -25,32 +26,34 @@ def write_csv_outputs(tables: Mapping[str, DataFrame], output_dir: str) -> dict[
     return paths
 
 
-def analyse_exports(
-    spark: SparkSession, inputs: str | Sequence[str], output_dir: str, name_of: FileNamer = base_name
-) -> DataFrame:
-    """Read CSV exports, clean them and write the eight analysis outputs as CSV.
+def analyse_lines(raw: DataFrame, output_dir: str) -> DataFrame:
+    """Clean raw lines and write the eight analysis outputs as CSV, with sales_summary beside them.
 
-    Beside them go sales_summary, malformed_records and rejected_files. The result has the row count
-    and control total of each of the eight, measured on the written files.
+    The result has the row count and control total of each of the eight, measured on the written files.
     """
-    exports = read_transactions(spark, inputs, name_of)
-    raw = materialise(exports.transactions.drop("file_name"), "transactions")
+    spark = raw.sparkSession
+    raw = materialise(raw.select(*LINE_COLUMNS), "transactions")
     marts = build_marts(raw)
     outputs = {name: marts[name] for name in DERIVED_TABLES}
-    set_aside = {
-        "malformed_records": exports.malformed_records,
-        "rejected_files": exports.rejected_files.withColumn("missing_columns", F.array_join("missing_columns", " ")),
-    }
 
     def write_summary() -> None:
-        summary = sales_summary(raw, marts["sales_clean"], marts["cancellations"])
-        write_csv_outputs({"sales_summary": summary}, output_dir)
+        write_csv(sales_summary(raw, marts["sales_clean"], marts["cancellations"]), f"{output_dir}/sales_summary")
 
-    paths, _ = concurrently(spark, partial(write_csv_outputs, outputs | set_aside, output_dir), write_summary)
+    paths, _ = concurrently(spark, partial(write_csv_outputs, outputs, output_dir), write_summary)
     written = {name: read_csv(spark, paths[name], table.schema) for name, table in outputs.items()}
     return control_totals(written, "output_name")
 
 
+def analyse_exports(
+    spark: SparkSession, inputs: str | Sequence[str], output_dir: str, name_of: FileNamer = base_name
+) -> DataFrame:
+    """Run ``analyse_lines`` on CSV exports, after writing their malformed_records and rejected_files."""
+    exports = read_transactions(spark, inputs, name_of)
+    rejected = exports.rejected_files.withColumn("missing_columns", F.array_join("missing_columns", " "))
+    write_csv_outputs({"malformed_records": exports.malformed_records, "rejected_files": rejected}, output_dir)
+    return analyse_lines(exports.transactions, output_dir)
+
+
 def publish_marts(raw: DataFrame, database: str) -> DataFrame:
     """Rebuild the nine typed tables in ``database``, and return each one's row count and control total."""
     spark = raw.sparkSession

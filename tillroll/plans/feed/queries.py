@@ -60,7 +60,8 @@ def stream_export_folder(spark: SparkSession, sf_dir: str, output_dir: str | Non
     """Keep monthly revenue current as CSV exports arrive in a folder."""
     watcher = ExportWatcher(spark, output_folder(spark, output_dir), restored_name)
     landing = f"{watcher.folder}/landing"
-    restore_exports(Inputs(spark, sf_dir).export_lines, landing)
+    if not files.is_finished(spark, landing):
+        restore_exports(Inputs(spark, sf_dir).export_lines, landing)
     files_per_batch = math.ceil(len(files.matching(spark, f"{landing}/part=*")) / REPLAY_BATCHES)
     return watcher.catch_up(export_stream(spark, landing, files_per_batch))
 

@@ -1,14 +1,25 @@
-"""The eight standard reports. Each reads one published table by name and returns its rows in order."""
+"""The eight standard reports. Each reads one published table by name and returns its rows in order.
+
+They give the same results over typed tables and over the all-text tables of a CSV load.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, rounded_mean, rounded_percent
 from tillroll.operators.cleaning import is_registered
-from tillroll.operators.products import best_first
+from tillroll.operators.products import PRODUCT, best_first
 from tillroll.sources.catalog import published_table
 
 
+def _read(spark: SparkSession, database: str, table: str, *texts: str, **numbers: str) -> DataFrame:
+    """Some text columns of a table, and some numbers in the given types. An empty text, as a CSV load leaves, is null."""
+    return published_table(spark, database, table).select(
+        *(F.nullif(name, F.lit("")).alias(name) for name in texts),
+        *(F.col(name).try_cast(kind).alias(name) for name, kind in numbers.items()),
+    )
+
+
 def _numbered(report: DataFrame, *order: Column | str) -> DataFrame:
     """Sort a finished report and number its rows. Every report is a top list or has one row per month or label."""
     return report.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "*").orderBy("position")
@@ -21,12 +32,8 @@ def _top_countries(countries: DataFrame, measure: str, n: int) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, database: str) -> DataFrame:
     """Revenue, orders, customers and average order value, for registered customers only."""
-    orders = (
-        published_table(spark, database, "sales_clean")
-        .where(is_registered())
-        .groupBy("invoice_no", "customer_id")
-        .agg(exact_total().alias("revenue"))
-    )
+    sales = _read(spark, database, "sales_clean", "invoice_no", "customer_id", "customer_type", revenue="double")
+    orders = sales.where(is_registered()).groupBy("invoice_no", "customer_id").agg(exact_total().alias("revenue"))
     totals = orders.agg(
         F.when(F.count("*") > 0, exact_total()).alias("total_revenue"),
         F.count_distinct("invoice_no").alias("total_orders"),
@@ -37,26 +44,26 @@ def headline_kpis(spark: SparkSession, database: str) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, database: str) -> DataFrame:
     """Revenue, orders and units month by month."""
-    months = published_table(spark, database, "monthly_revenue")
-    months = months.select("month_name", "year", "month", "total_revenue", "orders", "items_sold")
-    return _numbered(months, "year", "month")
+    numbers = {"year": "int", "month": "int", "total_revenue": "double", "orders": "long", "items_sold": "double"}
+    return _numbered(_read(spark, database, "monthly_revenue", "month_name", **numbers), "year", "month")
 
 
 def top_countries(spark: SparkSession, database: str, n: int = 10) -> DataFrame:
     """The ``n`` markets with the most revenue."""
-    countries = published_table(spark, database, "revenue_by_country").drop("country_group")
-    return _top_countries(countries, "total_revenue", n)
+    numbers = {"total_revenue": "double", "orders": "long", "customers": "long"}
+    return _top_countries(_read(spark, database, "revenue_by_country", "country", **numbers), "total_revenue", n)
 
 
 def top_products(spark: SparkSession, database: str) -> DataFrame:
     """The best sellers by description. Two products that share a description stay two rows."""
-    return _numbered(published_table(spark, database, "top_products"), *best_first()).drop("stock_code")
+    numbers = {"total_revenue": "double", "units_sold": "double", "times_ordered": "long"}
+    return _numbered(_read(spark, database, "top_products", *PRODUCT, **numbers), *best_first()).drop("stock_code")
 
 
 def segment_breakdown(spark: SparkSession, database: str) -> DataFrame:
     """Each segment's customers, their share of all customers and their average spend, highest spend first."""
     segments = (
-        published_table(spark, database, "customer_segments")
+        _read(spark, database, "customer_segments", "segment", monetary="double")
         .groupBy("segment")
         .agg(F.count("*").alias("customers"), exact_total("monetary").alias("spend"))
         .select(
@@ -71,13 +78,13 @@ def segment_breakdown(spark: SparkSession, database: str) -> DataFrame:
 
 def funnel(spark: SparkSession, database: str) -> DataFrame:
     """The conversion funnel in stage order."""
-    return _numbered(published_table(spark, database, "conversion_funnel"), "stage")
+    return _numbered(_read(spark, database, "conversion_funnel", "stage", count="long", pct_of_top="double"), "stage")
 
 
 def cancellations_by_country(spark: SparkSession, database: str, n: int = 10) -> DataFrame:
     """The ``n`` countries with the most cancellation lines. Lines without a country count under the empty string."""
     countries = (
-        published_table(spark, database, "cancellations")
+        _read(spark, database, "cancellations", "country")
         .groupBy(F.coalesce("country", F.lit("")).alias("country"))
         .agg(F.count("*").alias("cancellation_rows"))
     )
@@ -86,4 +93,5 @@ def cancellations_by_country(spark: SparkSession, database: str, n: int = 10) ->
 
 def cleaning_audit(spark: SparkSession, database: str) -> DataFrame:
     """What cleaning removed and why, largest step first."""
-    return _numbered(published_table(spark, database, "cleaning_log"), F.desc("rows_removed"), "step")
+    log = _read(spark, database, "cleaning_log", "step", "reason", rows_removed="long")
+    return _numbered(log.select("step", "rows_removed", "reason"), F.desc("rows_removed"), "step")

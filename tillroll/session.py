@@ -9,6 +9,15 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Invoice lines compress about tenfold, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Nearly every line is its own group when repeats are dropped, so a small first-level hash map only adds a miss.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # All jobs start with the same cleaning stage; these let them share its compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

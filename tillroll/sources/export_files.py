@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillroll.functions.parsing import text_or_null
 from tillroll.operators.exports import Exports, parse_exports
+from tillroll.schema import EXPORT_HEADERS, require_columns
+from tillroll.sources.csv_files import read_text_table
 from tillroll.workspace import Store, materialise
 
 LINES_PER_PART = 1_000_000
@@ -48,6 +51,16 @@ def read_transactions(spark: SparkSession, paths: str | Sequence[str], name_of:
     return parse_text(scan_text(spark.read, paths), name_of)
 
 
+def read_multiline_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Read well-formed exports of one column order whose quoted fields may hold line breaks.
+
+    Such files can't be split, so each is read by one task.
+    """
+    table = read_text_table(spark, path)
+    require_columns(table, EXPORT_HEADERS.values())
+    return table.select(*(text_or_null(header).alias(name) for name, header in EXPORT_HEADERS.items()))
+
+
 def _folder_name(file_name: Column) -> Column:
     """A name in characters that no file system changes: URL-encoded, with '~' in place of '%'."""
     encoded = F.url_encode(file_name)
@@ -63,7 +76,7 @@ def restored_name(uri: Column) -> Column:
 
 
 def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write an archive of (file_name, line_no, line_text) back out as CSV files in a new ``folder``.
+    """Write an archive of (file_name, line_no, line_text) back out as CSV files, in place of ``folder``.
 
     A long export becomes several files that each repeat its header, so no task writes it whole.
     """
@@ -86,6 +99,7 @@ def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_P
         .repartition("part")
         .sortWithinPartitions("part", "line_no")
         .drop("line_no")
-        .write.partitionBy("part")
+        .write.mode("overwrite")
+        .partitionBy("part")
         .text(folder)
     )

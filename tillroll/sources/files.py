@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark job has written ``folder`` to the end."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = locate(spark, pattern)

@@ -14,9 +14,6 @@ CUSTOMER_SCHEMA = (
     "customer_id string, first_purchase timestamp_ntz, last_purchase timestamp_ntz, frequency bigint, monetary double"
 )
 
-# A stream numbers its batches from 0.
-HISTORY_BATCH = -1
-
 
 def _newest(versions: DataFrame) -> DataFrame:
     return top_per_group(versions, ["customer_id"], [F.desc("batch")], 1).drop("batch", "position")
@@ -35,10 +32,6 @@ class CustomerTotals(StreamJob):
         self.orders = DistinctTable(spark, f"{folder}/orders", "customer_id string, invoice_no string")
         self.customers = BatchTable(spark, f"{folder}/customers", CUSTOMER_SCHEMA)
 
-    def load_history(self, raw: DataFrame) -> None:
-        """Store the customers of the history, before the stream starts. Only the first call has any effect."""
-        self.process(raw, HISTORY_BATCH)
-
     def process(self, rows: DataFrame, batch: int) -> None:
         registered = cleaning.parse_invoice_dates(rows).where(cleaning.is_sale() & ~cleaning.is_guest())
         lines = cleaning.add_line_revenue(self.lines.admit(registered.distinct(), batch))

@@ -61,6 +61,9 @@ class ExportWatcher(MonthlyTable):
         super().__init__(spark, folder)
         self.name_of = name_of
 
+    def load_history(self, raw: DataFrame) -> None:
+        self.refresh(raw)
+
     def process(self, rows: DataFrame, batch: int) -> None:
         def store(frame: DataFrame, name: str) -> DataFrame:
             return BatchTable(self.spark, f"{self.folder}/{name}", frame.schema).write(frame, batch)

@@ -13,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.schema import FEED_SCHEMA
+from tillroll.sources import files
 from tillroll.sources.export_files import scan_text
 
+# A stream numbers its batches from 0, and the history comes before them.
+HISTORY_BATCH = -1
+
 ROWS_PER_REPLAY_FILE = 100_000
 
 
@@ -33,6 +37,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The table that the job maintains, as it stands."""
 
+    def load_history(self, raw: DataFrame) -> None:
+        """Take in the raw lines from before the stream. Call it before the first start; calling it again is harmless."""
+        self.process(raw, HISTORY_BATCH)
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped: at intervals like '5 minutes', or until it is drained."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -60,7 +68,13 @@ def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None
 
 
 def replay_feed(feed: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Lay recorded deliveries out as files in a new ``folder``, and stream them in about that many batches."""
+    """Lay recorded deliveries out as files in ``folder``, and stream them in about that many batches.
+
+    The files of an earlier replay are kept, so that a stopped job resumes over the same files.
+    """
+    spark = feed.sparkSession
     files_per_batch = max(1, math.ceil(feed.count() / batches / ROWS_PER_REPLAY_FILE))
-    feed.repartitionByRange(batches * files_per_batch, "delivery_id", "received_at").write.parquet(folder)
-    return feed_stream(feed.sparkSession, folder, files_per_batch)
+    if not files.is_finished(spark, folder):
+        by_arrival = feed.repartitionByRange(batches * files_per_batch, "delivery_id", "received_at")
+        by_arrival.write.mode("overwrite").parquet(folder)
+    return feed_stream(spark, folder, files_per_batch)
