@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import merchandise
-from tillroll.operators.frames import stacked
+from tillroll.operators.frames import stacked, with_group_summary
 from tillroll.operators.graphs import weighted_pagerank
 from tillroll.workspace import materialise
 
@@ -157,7 +157,8 @@ def frequent_itemsets(
     found = [materialise(count_together(baskets).selectExpr("array(item) prefix", "partner item", "baskets"), "sets")]
     while not found[-1].isEmpty():
         extensions = found[-1].groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        viable = tails.join(extensions, "prefix").withColumn("tail", F.sort_array(F.array_intersect("tail", "extensions")))
+        viable = with_group_summary(tails, extensions, ["prefix"])
+        viable = viable.withColumn("tail", F.sort_array(F.array_intersect("tail", "extensions")))
         tails = materialise(_branch(viable).groupBy("prefix", "tail").agg(F.sum("baskets").alias("baskets")), "tails")
         counts = tails.withColumn("item", F.explode("tail")).groupBy("prefix", "item")
         counts = counts.agg(F.sum("baskets").alias("baskets"))

@@ -4,50 +4,30 @@ A cancellation has its own invoice number and doesn't name the sale that it undo
 related by customer, stock code and time.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, hundredths, line_amount, percent, rounded_percent, sum_or_zero
-from tillroll.functions.times import days, minutes_between, month_start
+from tillroll.functions.times import days, minutes_between
 from tillroll.operators.cleaning import is_registered
-from tillroll.operators.frames import stacked
+from tillroll.operators.frames import stacked, with_group_summary
 from tillroll.operators.ordered import highest, running, total
+from tillroll.operators.subtotals import country_and_month, exact_cube, grain
 from tillroll.workspace import materialise
 
 PURCHASE = ["customer_id", "stock_code"]
 _TRACEABLE = "customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice_no IS NOT NULL"
 
 
-def country_and_month() -> list[Column]:
-    """A line's country, the empty string if it has none, and the first day of its month."""
-    return [F.coalesce("country", F.lit("")).alias("country"), month_start("invoice_date").alias("month_start")]
-
-
-def grain() -> Column:
-    """Which subtotal of ``country_and_month`` a row is; a column that isn't grouped by is null."""
-    by_country, by_month = F.col("country").isNotNull(), F.col("month_start").isNotNull()
-    label = F.when(by_country & by_month, "country_month").when(by_country, "country").when(by_month, "month")
-    return label.otherwise("total").alias("grain")
-
-
 def cancellation_rates(sales: DataFrame, cancelled: DataFrame) -> DataFrame:
     """Cancellation invoices as a percentage of all invoices, per country and month and in every subtotal."""
+    sides = {"orders": sales, "cancelled_invoices": cancelled}
     invoices = stacked(
-        lines.select(*country_and_month(), "invoice_no", F.lit(flag).alias("cancelled"))
-        for lines, flag in ((sales, False), (cancelled, True))
-    ).distinct()
-    subtotals = [["country", "month_start"], ["country"], ["month_start"], []]
-    counts = (
-        invoices.groupingSets([[*keys, "cancelled"] for keys in subtotals], "country", "month_start", "cancelled")
-        .agg(F.count_distinct("invoice_no").alias("invoices"))
-        .groupBy("country", "month_start")
-        .agg(
-            sum_or_zero(F.when(~F.col("cancelled"), F.col("invoices"))).alias("orders"),
-            sum_or_zero(F.when(F.col("cancelled"), F.col("invoices"))).alias("cancelled_invoices"),
-        )
+        lines.select(*country_and_month(), F.col("invoice_no").alias(name)) for name, lines in sides.items()
     )
+    counts = exact_cube(invoices, ["country", "month_start"], {name: name for name in sides})
     rate = rounded_percent("cancelled_invoices", F.col("orders") + F.col("cancelled_invoices"))
-    return counts.select(grain(), "*", rate.alias("cancellation_rate"))
+    return counts.select(grain(), "country", "month_start", *sides, rate.alias("cancellation_rate"))
 
 
 def net_revenue_by_product(sales: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -71,10 +51,9 @@ def net_revenue_by_product(sales: DataFrame, cancelled: DataFrame) -> DataFrame:
     )
 
 
-def _sales_at_stake(sales: DataFrame, cancelled: DataFrame) -> DataFrame:
-    """The registered, numbered sales of a product to a customer who has cancelled that product at some time."""
-    purchases = materialise(cancelled.select(*PURCHASE).dropna().distinct(), "cancelled_purchases")
-    return sales.where(is_registered()).where(_TRACEABLE).join(purchases, PURCHASE, "left_semi")
+def _sales_at_stake(sales: DataFrame, claims: DataFrame) -> DataFrame:
+    """The registered, numbered sales that a claim could concern, and perhaps others."""
+    return thinned(sales.where(is_registered()).where(_TRACEABLE), claims, PURCHASE, claims.count())
 
 
 def match_cancellations(sales: DataFrame, cancelled: DataFrame) -> DataFrame:
@@ -127,8 +106,7 @@ def allocate_cancelled_units(sales: DataFrame, cancelled: DataFrame, min_units:
     served = timeline.groupBy(*PURCHASE).agg((F.max("claimed") - lapsed).alias("served"))
     reaching_lot = F.col("served") - (F.col("sold") - F.col("units_sold"))
     return (
-        timeline.where("units_sold IS NOT NULL")
-        .join(served, PURCHASE)
+        with_group_summary(timeline.where("units_sold IS NOT NULL"), served, PURCHASE)
         .select(*lots.columns, F.least("units_sold", reaching_lot).alias("units_cancelled"))
         .where(F.col("units_cancelled") > min_units)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import exact_total, hundredths, percent
 from tillroll.functions.times import MINUTES_PER_DAY, days, days_between, month_from_number, month_number, month_start
 from tillroll.operators.cleaning import is_registered, merchandise
-from tillroll.operators.frames import attach, fill_gaps, top_per_group
+from tillroll.operators.frames import fill_gaps, top_per_group, with_scalars
 from tillroll.operators.ordered import highest, ordinal_rank, running
 from tillroll.operators.scoring import add_segment, rfm_scores
 from tillroll.workspace import materialise
@@ -43,7 +43,7 @@ def rfm_metrics(sales: DataFrame) -> DataFrame:
         "customers",
     )
     latest = totals.agg(F.max("last_purchase").alias("latest_sale"))
-    registered = attach(totals.where("customer_id IS NOT NULL"), latest)
+    registered = with_scalars(totals.where("customer_id IS NOT NULL"), latest)
     return registered.select("customer_id", _recency(), "frequency", "monetary")
 
 
@@ -121,7 +121,7 @@ def segment_migration(sales: DataFrame, lookback_days: int = 90) -> DataFrame:
         ),
         "orders",
     )
-    orders = attach(orders, orders.agg((F.max("invoice_date") - days(lookback_days)).alias("cutoff")))
+    orders = with_scalars(orders, orders.agg((F.max("invoice_date") - days(lookback_days)).alias("cutoff")))
     orders = orders.withColumn("is_recent", F.col("invoice_date") > F.col("cutoff"))
     now, segment, spend = F.col("period"), F.col("segment"), F.col("monetary")
     moves = (
@@ -210,7 +210,7 @@ def repurchase_intervals(sales: DataFrame) -> DataFrame:
         .where("orders > 1")
     )
     return (
-        attach(rhythm, orders.agg(F.max("last_line_at").alias("latest_sale")))
+        with_scalars(rhythm, orders.agg(F.max("last_line_at").alias("latest_sale")))
         .withColumn("silent_days", days_between(F.col("last_order_at"), F.col("latest_sale")))
         .withColumn("overdue", F.col("silent_days") > F.col("max_gap_days"))
         .drop("last_order_at", "latest_sale")

@@ -1,18 +1,14 @@
 """Deliveries of new lines, compared with the lines that are already there."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import MINUTES_PER_DAY, minutes_between
 from tillroll.operators.cleaning import parse_invoice_dates, type_columns
+from tillroll.operators.frames import absent_from
 from tillroll.schema import LINE_COLUMNS
 from tillroll.workspace import materialise
 
-# The most 8-byte hashes that are broadcast to thin out a stored table before it is shuffled.
-MAX_BROADCAST_HASHES = 4_000_000
-
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """The distinct typed rows, each with the first delivery that brought it; null for lines that came in none."""
@@ -22,21 +18,6 @@ def first_deliveries(lines: DataFrame) -> DataFrame:
     return dated.groupBy(*LINE_COLUMNS).agg(F.min("delivery_id").alias("first_delivery_id"))
 
 
-def absent_from(arriving: DataFrame, stored: DataFrame, key: Sequence[str], arriving_rows: int) -> DataFrame:
-    """The rows of ``arriving`` whose ``key`` columns, nulls being equal, occur nowhere in ``stored``.
-
-    Stored rows far outnumber arriving ones. Where ``arriving_rows`` is small enough, hashes of the
-    arriving keys are broadcast to filter the scan, and only the likely matches are shuffled. The
-    comparison itself is always on the values.
-    """
-    stored = stored.select(*key)
-    if arriving_rows <= MAX_BROADCAST_HASHES:
-        hashes = F.broadcast(arriving.select(F.xxhash64(*key).alias("_hash")))
-        stored = stored.join(hashes, F.xxhash64(*key) == F.col("_hash"), "left_semi")
-    same = F.expr(" AND ".join(f"arriving.{name} <=> stored.{name}" for name in key))
-    return arriving.alias("arriving").join(stored.distinct().alias("stored"), same, "left_anti")
-
-
 def delivery_audit(history: DataFrame, feed: DataFrame, late_minutes: int = MINUTES_PER_DAY) -> DataFrame:
     """Per delivery: how many of its rows were undated, new, repeats of earlier rows, or late."""
     firsts = materialise(first_deliveries(feed), "first_deliveries")

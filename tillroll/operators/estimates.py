@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total
-from tillroll.operators.cancellations import country_and_month, grain
 from tillroll.operators.customers import account, rfm_metrics
 from tillroll.operators.scoring import RFM_SCALES, Scale, add_segment, rfm_scores
+from tillroll.operators.subtotals import country_and_month, grain
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, and small counts are all but exact.
 HLL_PRECISION = 14

@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.workspace import materialise
+
+# The most 8-byte hashes that are broadcast to thin out a large table before it is shuffled.
+MAX_BROADCAST_HASHES = 4_000_000
+
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name, with null where a frame lacks a column."""
@@ -18,14 +23,39 @@ def side_by_side(*summaries: DataFrame) -> DataFrame:
     return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
 
 
-def attach(frame: DataFrame, summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Give each row the summary of its group. Without keys the summary is one row, read as a scalar subquery."""
-    if keys:
-        return frame.join(summary, list(keys))
+def with_scalars(frame: DataFrame, summary: DataFrame) -> DataFrame:
+    """Give every row the columns of a one-row summary, which is computed once as a scalar subquery."""
     packed = summary.select(F.struct(*summary.columns)).scalar()
     return frame.withColumn("_summary", packed).select(*frame.columns, "_summary.*")
 
 
+def with_group_summary(frame: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each row to the one summary row of its group, where a group may hold a large share of the rows.
+
+    The summary is stored first. Spark then broadcasts it if its measured size allows, and otherwise
+    splits the large groups over several tasks, which it can't do when a side comes straight from an aggregation.
+    """
+    return frame.join(materialise(summary, "summary"), list(keys))
+
+
+def thinned(frame: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:
+    """``frame`` less most of the rows whose keys aren't in ``wanted``, to save shuffling them.
+
+    Rows with wanted keys always stay. All rows stay if ``wanted_rows`` are too many to broadcast.
+    """
+    if wanted_rows > MAX_BROADCAST_HASHES:
+        return frame
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_hash")))
+    return frame.join(hashes, F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+
+def absent_from(arriving: DataFrame, stored: DataFrame, keys: Sequence[str], arriving_rows: int) -> DataFrame:
+    """The rows of ``arriving`` whose keys, nulls being equal, occur nowhere in the far larger ``stored``."""
+    likely = thinned(stored.select(*keys), arriving, keys, arriving_rows).distinct()
+    same = F.expr(" AND ".join(f"arriving.{name} <=> stored.{name}" for name in keys))
+    return arriving.alias("arriving").join(likely.alias("stored"), same, "left_anti")
+
+
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group, numbered in ``position``.
 

@@ -17,7 +17,8 @@ def _both_ways(links: DataFrame) -> DataFrame:
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:
     least = links.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("least"))
-    return links.join(least, "node")
+    # Spark splits a hub's links over several tasks only if the other side has a shuffle of its own.
+    return links.join(least.hint("rebalance"), "node")
 
 
 def _contract(links: DataFrame) -> DataFrame:

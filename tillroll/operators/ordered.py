@@ -81,7 +81,9 @@ def running(
         added.append(column.combine(aggregate.over(so_far), F.col(f"_earlier_{name}")).alias(name))
         added.append(F.coalesce(F.col(f"_whole_{name}"), aggregate.over(whole)).alias(f"{name}_overall"))
     carried = F.broadcast(_carried(blocks, keys, columns))
-    return blocks.join(carried, F.struct(*keys, "_block") == F.col("_part"), "left").select(*frame.columns, *added)
+    # Hashing the block numbers would send several blocks to some tasks and none to others.
+    spread = blocks.repartitionById(max(len(blocks.inputFiles()), 1), "_block")
+    return spread.join(carried, F.struct(*keys, "_block") == F.col("_part"), "left").select(*frame.columns, *added)
 
 
 def ordinal_rank(frame: DataFrame, order: Order, name: str = "rank", keys: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import exact_total, hundredths, percent
 from tillroll.functions.times import newest_first
 from tillroll.operators.cleaning import is_registered, merchandise
-from tillroll.operators.frames import top_per_group
+from tillroll.operators.frames import top_per_group, with_group_summary
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.ordered import running, total
 from tillroll.workspace import materialise
@@ -104,7 +104,7 @@ def link_product_codes(sales: DataFrame) -> DataFrame:
         .withColumn("product_code", F.coalesce("component", "stock_code"))
     )
     groups = codes.groupBy("product_code").agg(F.count("*").alias("codes"), exact_total().alias("product_revenue"))
-    return codes.join(groups, "product_code").select("stock_code", "product_code", "codes", "product_revenue")
+    return with_group_summary(codes, groups, ["product_code"]).select("stock_code", *groups.columns)
 
 
 def price_history(sales: DataFrame) -> DataFrame:

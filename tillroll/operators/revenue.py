@@ -8,10 +8,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, hundredths, percent, sum_or_zero
-from tillroll.functions.times import WEEKDAYS, month_from_number, month_label, month_number, month_start, weekday_name
+from tillroll.functions.times import (
+    WEEKDAYS,
+    day_number,
+    month_from_number,
+    month_label,
+    month_number,
+    month_start,
+    weekday_name,
+)
 from tillroll.operators.cleaning import is_registered
 from tillroll.operators.customers import account
 from tillroll.operators.frames import fill_gaps, label_top_n, stacked
+from tillroll.operators.subtotals import exact_cube
 from tillroll.workspace import materialise
 
 MERCHANDISE = "merchandise"
@@ -93,19 +102,22 @@ def country_group_revenue(sales: DataFrame, top_n: int = 10) -> DataFrame:
 
 def revenue_cube(sales: DataFrame) -> DataFrame:
     """Revenue, units, orders and registered customers for every subtotal of month, country and customer type."""
-    dimensions = {"by_month": "month_start", "by_country": "country", "by_customer_type": "customer_type"}
-    orders = sales.groupBy(
-        month_start("invoice_date").alias("month_start"), "country", "customer_type", "invoice_no", account()
-    ).agg(exact_total().alias("revenue"), F.sum("quantity").alias("quantity"))
-    cube = orders.cube(*dimensions.values()).agg(
-        *((F.grouping(column) == 0).alias(flag) for flag, column in dimensions.items()),
-        _revenue(),
-        F.sum("quantity").alias("items_sold"),
-        _orders(),
-        F.count_distinct("customer_id").alias("registered_customers"),
+    dimensions = ["month_start", "country", "customer_type"]
+    orders = (
+        sales.withColumn("month_start", month_start("invoice_date"))
+        .groupBy(*dimensions, "invoice_no", account())
+        .agg(F.sum(hundredths("revenue")).alias("taken"), F.sum("quantity").alias("items_sold"))
+    )
+    distinct = {"orders": "invoice_no", "registered_customers": "customer_id"}
+    return exact_cube(orders, dimensions, distinct, sums=["taken", "items_sold"]).select(
+        F.col("by_month_start").alias("by_month"),
+        "by_country",
+        "by_customer_type",
+        *dimensions,
+        (F.col("taken") / 100).alias("total_revenue"),
+        "items_sold",
+        *distinct,
     )
-    measures = ["total_revenue", "items_sold", "orders", "registered_customers"]
-    return cube.select(*dimensions, *dimensions.values(), *measures)
 
 
 def weekday_hour_profile(sales: DataFrame) -> DataFrame:
@@ -163,7 +175,7 @@ def _activity_changes(visits: DataFrame, span_days: int) -> DataFrame:
 
 def rolling_daily_kpis(sales: DataFrame) -> DataFrame:
     """Every day from the first sale to the last, with trailing revenue and the customers active in 30 days."""
-    day = F.unix_date(F.col("invoice_date").cast("date")).alias("day")
+    day = day_number().alias("day")
     orders = materialise(sales.groupBy(day, "invoice_no", account()).agg(exact_total().alias("revenue")), "orders")
     traded = orders.groupBy("day").agg(F.sum(hundredths("revenue")).alias("taken"), _orders())
     changes = _activity_changes(orders.select("customer_id", "day").dropna().distinct(), 30)

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import attach, stacked
+from tillroll.operators.frames import stacked, with_group_summary, with_scalars
 from tillroll.operators.ordered import order_statistics, place_at
 
 # Segments with the least recency, frequency and spend scores that each needs. The first match wins.
@@ -87,7 +87,9 @@ def add_scores(
             passed += (point > F.col(f"_{name}_{pick}")).cast("int")
         score = bins - passed if scale.reverse else passed + 1
         scores.append(F.when(F.col(scale.column).isNotNull(), score).alias(name))
-    return attach(frame, edges.groupBy(*keys).agg(*edge_columns), keys).select(*frame.columns, *scores)
+    edges = edges.groupBy(*keys).agg(*edge_columns)
+    with_edges = with_group_summary(frame, edges, keys) if keys else with_scalars(frame, edges)
+    return with_edges.select(*frame.columns, *scores)
 
 
 def quantile_score(frame: DataFrame, column: str, name: str, bins: int = 4, reverse: bool = False) -> DataFrame:

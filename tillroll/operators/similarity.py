@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.sets import set_digest
 from tillroll.operators.cleaning import is_registered, merchandise
+from tillroll.operators.frames import with_group_summary
 from tillroll.workspace import materialise
 
 # Members of a bucket or of a group of twins that one join key may hold.
@@ -80,7 +81,7 @@ def _candidates(buckets: DataFrame) -> DataFrame:
     """The distinct pairs (customer_a, customer_b) that agree in a band."""
     buckets = materialise(buckets, "buckets")
     crowded = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    shared = materialise(buckets.join(crowded, "bucket"), "shared_buckets")
+    shared = materialise(with_group_summary(buckets, crowded, ["bucket"]), "shared_buckets")
     sides = [shared.withColumnRenamed("customer_id", name) for name in ("customer_a", "customer_b")]
     return _meetings(*sides, "bucket").where("customer_a < customer_b").select("customer_a", "customer_b").distinct()
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.deliveries import absent_from
+from tillroll.operators.frames import absent_from
 from tillroll.sources import files
 
 

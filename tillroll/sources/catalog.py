@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def publish_table(frame: DataFrame, name: str, database: str) -> DataFrame:
     that a stopped run left behind, but it replaces them for a table with a path.
     """
     spark = frame.sparkSession
-    location = spark.sql(f"DESCRIBE DATABASE {_quoted(database)}").where("info_name = 'Location'").first().info_value
+    location = unquote(spark.catalog.getDatabase(_quoted(database)).locationUri)
     frame.write.saveAsTable(_quoted(database, name), format="parquet", mode="overwrite", path=f"{location}/{name}")
     return published_table(spark, database, name)
 

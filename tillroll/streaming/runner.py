@@ -10,6 +10,7 @@ import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.schema import FEED_SCHEMA
@@ -75,6 +76,7 @@ def replay_feed(feed: DataFrame, folder: str, batches: int) -> DataFrame:
     spark = feed.sparkSession
     files_per_batch = max(1, math.ceil(feed.count() / batches / ROWS_PER_REPLAY_FILE))
     if not files.is_finished(spark, folder):
-        by_arrival = feed.repartitionByRange(batches * files_per_batch, "delivery_id", "received_at")
+        numbered = feed.withColumn("row", F.monotonically_increasing_id())
+        by_arrival = numbered.repartitionByRange(batches * files_per_batch, "delivery_id", "row").drop("row")
         by_arrival.write.mode("overwrite").parquet(folder)
     return feed_stream(spark, folder, files_per_batch)
