@@ -24,7 +24,7 @@ def sales_of(spark, contents, extra=()):
 @pytest.fixture(scope="module")
 def contents():
     rng = random.Random(5)
-    codes = ["10", "9", "a", "A", "A ", "ｚ", "\U0001f381", *(f"P{number}" for number in range(6))]
+    codes = ["10", "9", "a", "A", "A ", "\uff5a", "\U0001f381", *(f"P{number}" for number in range(6))]
     drawn = {f"i{number}": set(rng.choices(codes, range(13, 0, -1), k=rng.randint(1, 7))) for number in range(200)}
     return drawn | {f"bundle{number}": set(codes[-7:]) for number in range(10)}
 
@@ -46,7 +46,7 @@ def test_itemsets_of_the_sample_tables(spark, small_tables):
     total = len(set().union(*holding.values()))
     expected, level = [], {(code,): invoices for code, invoices in holding.items()}
     while level:
-        grown = {(*codes, code): level[codes] & holding[code] for codes in level for code in holding if code > codes[-1]}
+        grown = {(*codes, new): level[codes] & holding[new] for codes in level for new in holding if new > codes[-1]}
         level = {codes: invoices for codes, invoices in grown.items() if len(invoices) >= max(10, total / 200)}
         expected += [(list(codes), len(codes), len(held), len(held) / total) for codes, held in level.items()]
     assert_same_rows(tuples(queries.frequent_itemsets(spark, small_tables)), expected)

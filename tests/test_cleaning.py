@@ -26,12 +26,12 @@ NO_DATES = [
     "31/04/2024 10:00", "31/4/2024 10:00", "29/02/2023 10:00", "06/13/2024 10:00", "00/01/2024 10:00",
     "05/06/2024 24:00", "5/6/2024 24:00", "05/06/2024 09:60", "05/06/2024 9:7", "05/06/24 09:07", "05/06/0000 09:07",
     "005/06/2024 09:07", "05/06/2024 09:07:00", "05/06/2024", "2024-06-05 09:07", "05/06/2024T09:07",
-    " 05/06/2024 09:07", "05/06/2024 09:7 ", "05/06/2024  9:07", "05/06/2024 09:07\n", "٠5/06/2024 09:07",
+    " 05/06/2024 09:07", "05/06/2024 09:7 ", "05/06/2024  9:07", "05/06/2024 09:07\n", "\u06605/06/2024 09:07",
 ]
 NUMBERS = {"2": 2, "2.50": 2.5, " 4 ": 4, "+2": 2, "-1.80E+01": -18, ".5": 0.5, "5.": 5, "1e-3": 0.001, "007": 7}
 NO_NUMBERS = [
     "2,95", "6 pcs", "inf", "-Infinity", "NAN", "1d", "2f", "0x10", "1e999", "1e", "e1", ".", "-", "+-1", "1 2",
-    "1.2.5", "1_000", "\t2", "2\n", " 2", "٣", " ",
+    "1.2.5", "1_000", "\t2", "2\n", "\u00a02", "\u0663", " ",
 ]
 
 
@@ -84,7 +84,7 @@ def test_calendar_columns_and_durations_ignore_daylight_saving(spark):
 
 def test_repeats_are_compared_by_value_and_before_the_guest_placeholder(spark):
     lines = [line(), line(unit_price="2.5", quantity="1.0", invoice_date="5/6/2024 9:07")]
-    lines += [line(customer_id=blank) for blank in (None, "", "NA", "\t", " ", "GUEST")]
+    lines += [line(customer_id=blank) for blank in (None, "", "NA", "\t", "\u00a0", "GUEST")]
     assert sorted(tuples(cleaning.clean_sales(raw_frame(spark, lines)), "customer_id", "customer_type")) == [
         ("10", "Registered"),
         *[("GUEST", "Guest")] * 3,

@@ -13,8 +13,8 @@ from tillroll.sources.csv_files import read_csv, read_text_table, write_csv
 
 AWKWARD_TEXTS = [
     " padded ", "007", "a,b", '"', '""', 'say "hi"', '"quoted"', 'a",b', "back\\", '\\"', "\\n", "two\nlines", "a\r\nb",
-    "a\rb", "\n", "\r", "end\r", "#comment", "\t", " ", " ", "﻿mark", "nul\x00l", "\x00", "NA", "null",
-    "é", "\U0001f381", " ", "long " * 20_000, None,
+    "a\rb", "\n", "\r", "end\r", "#comment", "\t", " ", "\u00a0", "\ufeffmark", "nul\x00l", "\x00", "NA", "null",
+    "e\u0301", "\U0001f381", "\u2028", "long " * 20_000, None,
 ]
 
 
@@ -35,7 +35,7 @@ def test_csv_output_replaces_the_earlier_one(spark, tmp_path):
 
 def test_text_tables_keep_missing_value_texts_and_repeats(spark, tmp_path):
     path = tmp_path / "table.csv"
-    path.write_bytes('﻿a,b,c\r\nNA,, 1 \r\nNA,, 1 \r\n"x,""y""","",007\r\n'.encode())
+    path.write_bytes('\ufeffa,b,c\r\nNA,, 1 \r\nNA,, 1 \r\n"x,""y""","",007\r\n'.encode())
     table = read_text_table(spark, str(path))
     assert table.columns == ["a", "b", "c"]
     assert tuples(table) == [("NA", "", " 1 "), ("NA", "", " 1 "), ('x,"y"', "", "007")]
@@ -43,7 +43,7 @@ def test_text_tables_keep_missing_value_texts_and_repeats(spark, tmp_path):
 
 def test_exports_are_bound_by_header_and_the_rest_is_set_aside(spark, tmp_path):
     backwards = ",".join(HEADER.split(",")[::-1])
-    (tmp_path / "a b+.csv").write_bytes(f'﻿{HEADER}\r\n007,"A,""1""",NA\r\n\r\n1,"open\r\n'.encode())
+    (tmp_path / "a b+.csv").write_bytes(f'\ufeff{HEADER}\r\n007,"A,""1""",NA\r\n\r\n1,"open\r\n'.encode())
     (tmp_path / "b.csv").write_bytes(f"{backwards}\nFrance,,,,,S\\M\r ,,8".encode())
     (tmp_path / "c.csv").write_bytes(f"{HEADER.replace('Country', 'country')}\n1,A1\n".encode())
     exports = export_files.read_transactions(spark, str(tmp_path))

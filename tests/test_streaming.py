@@ -14,9 +14,10 @@ from tillroll.plans.inputs import Inputs
 from tillroll.plans.statements import statement
 from tillroll.sources.batch_tables import BatchTable
 from tillroll.streaming import monthly
+from tillroll.streaming.alerts import QuickCancellationAlerts
 from tillroll.streaming.clean_tables import CleanTables, LiveCleaningLog
 from tillroll.streaming.customers import CustomerTotals
-from tillroll.streaming.daily import DailyCountryRevenue, QuickCancellationAlerts, TrendingProducts
+from tillroll.streaming.daily import DailyCountryRevenue, TrendingProducts
 from tillroll.streaming.runner import export_stream, feed_stream
 
 JOBS = {

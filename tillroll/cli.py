@@ -14,9 +14,10 @@ from tillroll.session import get_session
 from tillroll.sources.catalog import load_csv_tables
 from tillroll.sources.export_files import read_multiline_transactions
 from tillroll.sources.tables import replace_table
+from tillroll.streaming.alerts import QuickCancellationAlerts
 from tillroll.streaming.clean_tables import CleanTables, LiveCleaningLog
 from tillroll.streaming.customers import CustomerTotals
-from tillroll.streaming.daily import DailyCountryRevenue, QuickCancellationAlerts, TrendingProducts
+from tillroll.streaming.daily import DailyCountryRevenue, TrendingProducts
 from tillroll.streaming.monthly import ExportWatcher, MonthlyTable
 from tillroll.streaming.runner import export_stream, feed_stream
 

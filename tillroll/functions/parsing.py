@@ -1,11 +1,12 @@
-"""Reading raw CSV cells as values. A cell that can't be read gives null, never an error."""
+"""Reading raw CSV cells as values. A cell that can't be read gives null, never an error.
 
-import math
+Each function takes the name of a column.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import from_epoch_seconds
+from tillroll.functions.times import EPOCH
 
 # Texts that spreadsheets and data-frame tools write for a missing value.
 MISSING_TEXTS = (
@@ -15,50 +16,53 @@ MISSING_TEXTS = (
 
 # Invoice dates are day first, to the minute. Spark's pattern alone would let signs and extra digits pass.
 DAY_FIRST_FORMAT = "d/M/yyyy H:mm"
-_DAY_FIRST_SHAPE = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
+_DAY_FIRST_SHAPE = r"\A\d\d?/\d\d?/(?!0000)\d\d\d\d \d\d?:\d\d\z"
 _ZERO_PADDED_SHAPE = r"\A\d\d/\d\d/(?!0000)\d\d\d\d \d\d:\d\d\z"
 
-# A cast alone would also take "inf", "1d", hexadecimal and padding with control characters.
-_FOREIGN_TO_NUMERALS = "[^0-9.eE+ -]"
 
-_MISSING_LIST = ", ".join(f"'{text}'" for text in MISSING_TEXTS)
-_LONGEST_MISSING = max(map(len, MISSING_TEXTS))
+def sql_text(text: str) -> str:
+    """The text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def text_or_null(name: str) -> Column:
-    """The named column with missing-value texts as null; all other text is unchanged."""
-    return F.expr(f"IF(octet_length(`{name}`) <= {_LONGEST_MISSING} AND `{name}` IN ({_MISSING_LIST}), NULL, `{name}`)")
+    """The text, or null if it stands for a missing value. Longer texts skip the lookup."""
+    short = f"octet_length(`{name}`) <= {max(map(len, MISSING_TEXTS))}"
+    return F.expr(f"IF({short} AND `{name}` IN ({', '.join(map(sql_text, MISSING_TEXTS))}), NULL, `{name}`)")
 
 
-def is_blank(text: Column) -> Column:
-    """Whether the text holds nothing but Unicode white space."""
-    return text.rlike(r"\A\p{IsWhite_Space}*+\z")
+def is_blank(name: str) -> Column:
+    """Whether the text holds nothing but Unicode white space. Text that opens with visible ASCII skips the pattern."""
+    return F.expr(rf"`{name}` NOT BETWEEN '!' AND '~' AND `{name}` RLIKE r'\A\p{{IsWhite_Space}}*+\z'")
 
 
-def numeral_value(text: Column) -> Column:
-    """The value of a decimal numeral, which is infinite if the exponent overflows; see ``finite``."""
-    return F.when(~text.rlike(_FOREIGN_TO_NUMERALS), text.try_cast("double"))
+def numeral_value(name: str) -> Column:
+    """The value of a decimal numeral, which is infinite if the exponent overflows; see ``finite``.
 
-
-def finite(number: Column) -> Column:
-    """The number, or null if it is infinite or NaN."""
-    return F.when(F.abs(number) < math.inf, number)
+    A cast alone would also take 'inf', '1d', hexadecimal and padding with control characters.
+    """
+    return F.expr(f"IF(`{name}` RLIKE '[^0-9.eE+ -]', NULL, try_cast(`{name}` AS double))")
 
 
-def _zero_padded_time(text: Column) -> Column:
-    """'05/06/2024 09:07' put into ISO order byte-wise and cast, which costs a third of parsing it by pattern."""
-    octets, dash = text.cast("binary"), F.lit(bytearray(b"-"))
-    year, month, day, clock = (F.substring(octets, *place) for place in ((7, 4), (4, 2), (1, 2), (11, 6)))
-    return F.concat(year, dash, month, dash, day, clock).cast("string").try_cast("timestamp_ntz")
+def finite(name: str) -> Column:
+    """The number, or null if it is infinite or NaN."""
+    return F.expr(f"IF(abs(`{name}`) < double('inf'), `{name}`, NULL)")
 
 
-def time_value(text: Column, date_format: str = DAY_FIRST_FORMAT) -> Column:
+def time_value(name: str, date_format: str = DAY_FIRST_FORMAT) -> Column:
     """The zone-less time that the text spells.
 
-    It is parsed at a fixed offset, so that no daylight-saving gap of the session's zone moves it.
+    The pattern is applied at a fixed offset, so that no daylight-saving gap of the session's zone
+    moves the time. The usual form, '05/06/2024 09:07', is instead put into ISO order byte-wise and
+    cast, which takes less than half as long.
     """
-    instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{date_format}X"))
-    parsed = from_epoch_seconds(F.unix_seconds(instant))
+    instant = f"try_to_timestamp(`{name}` || 'Z', {sql_text(date_format + 'X')})"
+    by_pattern = f"{EPOCH} + CAST(unix_seconds({instant}) AS interval second)"
     if date_format != DAY_FIRST_FORMAT:
-        return parsed
-    return F.when(text.rlike(_ZERO_PADDED_SHAPE), _zero_padded_time(text)).when(text.rlike(_DAY_FIRST_SHAPE), parsed)
+        return F.expr(by_pattern)
+    year, month, day, clock = (f"substr(binary(`{name}`), {at}, {n})" for at, n in ((7, 4), (4, 2), (1, 2), (11, 6)))
+    iso = f"string(concat({year}, binary('-'), {month}, binary('-'), {day}, {clock}))"
+    return F.expr(
+        f"CASE WHEN `{name}` RLIKE r'{_ZERO_PADDED_SHAPE}' THEN try_cast({iso} AS timestamp_ntz) "
+        f"WHEN `{name}` RLIKE r'{_DAY_FIRST_SHAPE}' THEN {by_pattern} END"
+    )

@@ -20,7 +20,8 @@ def without_carriage_return(line: Column) -> Column:
 def split_fields(line: Column) -> Column:
     """The line's fields with their quotes still on; null for an unclosed quote or text after a closing one."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), quoted_fields)
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_fields)
 
 
 def unquote(field: Column) -> Column:

@@ -1,12 +1,14 @@
 """Calendar arithmetic on zone-less times. None of it depends on the session's time zone."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MINUTES_PER_DAY = 1440
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 def days(count: int) -> Column:
@@ -14,11 +16,6 @@ def days(count: int) -> Column:
     return F.expr(f"INTERVAL {int(count)} DAYS")
 
 
-def from_epoch_seconds(seconds: Column) -> Column:
-    """The zone-less time that many seconds after the start of 1970."""
-    return F.expr(_EPOCH) + seconds.cast("interval second")
-
-
 def minutes_between(start: Column, end: Column) -> Column:
     """Whole minutes from ``start`` to ``end``, rounded down."""
     return F.floor((end - start).cast("decimal(18,6)") / 60).cast("long")
@@ -31,7 +28,7 @@ def days_between(start: Column, end: Column) -> Column:
 
 def newest_first(time: Column) -> Column:
     """A sort key that falls as the time rises, for structs that are compared in ascending order."""
-    return F.expr(_EPOCH) - time
+    return F.expr(EPOCH) - time
 
 
 def month_start(time: Column | str) -> Column:
@@ -49,21 +46,27 @@ def month_from_number(number: Column) -> Column:
     return F.make_date(F.floor(number / 12).cast("int"), number % 12 + 1, F.lit(1))
 
 
-def month_label(time: Column | str) -> Column:
+def month_label(time: str) -> Column:
     """The month in English, like 'Mar 2024'."""
-    return F.concat(F.monthname(time), F.lit(" "), F.lpad(F.year(time).cast("string"), 4, "0"))
+    return F.expr(f"monthname(`{time}`) || ' ' || lpad(year(`{time}`), 4, '0')")
 
 
-def weekday_name(weekday: Column) -> Column:
-    """The English name of a weekday numbered from 0 for Monday."""
-    return F.split(F.lit(" ".join(WEEKDAYS)), " ")[weekday]
+def weekday_name(time: str) -> Column:
+    """The day of the week in English, like 'Monday'."""
+    return F.expr(f"array{WEEKDAYS}[weekday(`{time}`)]")
 
 
 def minute_number(time: str = "invoice_date") -> Column:
     """Minutes counted from the start of 1970."""
-    return F.expr(f"CAST(`{time}` - {_EPOCH} AS bigint) div 60")
+    return F.expr(f"CAST(`{time}` - {EPOCH} AS bigint) div 60")
 
 
 def day_number(time: str = "invoice_date") -> Column:
     """Days counted from the start of 1970."""
     return F.unix_date(F.col(time).cast("date"))
+
+
+def is_on_days(time: str, day_numbers: Iterable[int]) -> Column:
+    """Whether the time falls on one of the days."""
+    listed = ", ".join(str(int(day)) for day in sorted(day_numbers))
+    return F.expr(f"unix_date(CAST(`{time}` AS date)) IN ({listed})") if listed else F.lit(False)

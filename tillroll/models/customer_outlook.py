@@ -5,14 +5,12 @@ described by the purchases up to then and labelled by the horizon that follows.
 from the origins whose horizon ended by the cutoff, and are tested on the horizon after it.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total
 from tillroll.functions.times import MINUTES_PER_DAY, minute_number
-from tillroll.models.fitting import Backtest, area_under_roc, fit_regression, forecast_errors, latest, quality_report
+from tillroll.models.fitting import Backtest, area_under_roc, fit_regression, forecast_errors, latest, rank_correlation
 from tillroll.operators.customers import account
 from tillroll.workspace import concurrently, materialise
 
@@ -72,15 +70,6 @@ def repeat_purchase_model(sales: DataFrame) -> Backtest:
     )
 
 
-def _rank_correlations(scored: DataFrame, methods: dict[str, str]) -> DataFrame:
-    values = [None] * len(methods)
-    if scored.count() > 1:
-        vectors = scored.select(array_to_vector(F.array("actual_revenue", *methods.values())).alias("values"))
-        values = Correlation.corr(vectors, "values", "spearman").first()[0].toArray()[0, 1:].tolist()
-    figures = {("rank_correlation", method): value for method, value in zip(methods, values)}
-    return quality_report(scored.sparkSession, figures)
-
-
 def customer_value_forecast(sales: DataFrame) -> Backtest:
     """Each customer's expected spend: the chance of buying times the usual spend of those who do.
 
@@ -102,5 +91,6 @@ def customer_value_forecast(sales: DataFrame) -> Backtest:
         "predicted_revenue", expected * level if level else F.col("spent_lately")
     )
     errors = forecast_errors(scored, "actual_revenue", {"model": "predicted_revenue", "last_horizon": "spent_lately"})
-    correlations = _rank_correlations(scored, {"model": "predicted_revenue", "spend_to_date": "spent"})
+    rankings = {"model": "predicted_revenue", "spend_to_date": "spent"}
+    correlations = rank_correlation(scored, "customer_id", "actual_revenue", rankings)
     return Backtest(scored.select("customer_id", "predicted_revenue", "actual_revenue"), errors.union(correlations))

@@ -1,14 +1,14 @@
 """What the models share: fitting a regression, and measuring it against a baseline."""
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.frames import with_group_summary
 from tillroll.operators.ordered import running, total
 
 # With fewer examples per feature than this, a regression would mostly fit noise.
@@ -47,12 +47,6 @@ def fit_regression(examples: DataFrame, features: Sequence[Column], label: Colum
     return {"gaussian": linear, "binomial": 1 / (1 + F.exp(-linear)), "poisson": F.exp(linear)}[family]
 
 
-def quality_report(spark: SparkSession, figures: Mapping[tuple[str, str], float | None]) -> DataFrame:
-    """A table of figures that are keyed by metric and method. An undefined figure is null."""
-    defined = {key: F.lit(None if value is None or math.isnan(value) else value) for key, value in figures.items()}
-    return measure(spark.range(0, 1, numPartitions=1), {key: F.first(value) for key, value in defined.items()})
-
-
 def measure(frame: DataFrame, aggregates: Mapping[tuple[str, str], Column]) -> DataFrame:
     """A table of aggregates of ``frame`` that are keyed by metric and method."""
     rows = [
@@ -82,3 +76,20 @@ def area_under_roc(frame: DataFrame, outcome: str, scores: Mapping[str, Column])
     ranked = running(levels, ["method"], ["score"], {"not_above": total(F.col("negatives"))})
     area = F.expr("try_divide(sum(positives * (not_above - negatives / 2)), sum(positives) * sum(negatives))")
     return ranked.groupBy(F.lit("area_under_roc").alias("metric"), "method").agg(area.alias("value"))
+
+
+def rank_correlation(frame: DataFrame, key: str, actual: str, forecasts: Mapping[str, str]) -> DataFrame:
+    """For each method's forecast column, Spearman's correlation with ``actual``; ties share their mean rank."""
+    named = frame.select(key, actual, *(F.col(forecast).alias(method) for method, forecast in forecasts.items()))
+    series = [actual, *forecasts]
+    values = named.unpivot(key, series, "series", "value")
+    levels = running(values.groupBy("series", "value").count(), ["series"], ["value"], {"last": total(F.col("count"))})
+    ranks = levels.selectExpr("series", "value", "last - (count - 1) / 2 AS rank")
+    ranked = with_group_summary(values, ranks, ["series", "value"]).groupBy(key).pivot("series", series).max("rank")
+    correlations = {
+        ("rank_correlation", method): F.try_divide(
+            F.covar_pop(actual, method), F.stddev_pop(actual) * F.stddev_pop(method)
+        )
+        for method in forecasts
+    }
+    return measure(ranked, correlations)

@@ -9,7 +9,7 @@ from tillroll.operators.baskets import basket_pairs
 from tillroll.operators.cancellations import PURCHASE
 from tillroll.operators.cleaning import merchandise
 from tillroll.operators.customers import account
-from tillroll.operators.frames import stacked, top_per_group
+from tillroll.operators.frames import stacked, top_per_group, with_group_summary
 from tillroll.operators.ordered import ordinal_rank
 from tillroll.workspace import concurrently, materialise
 
@@ -27,10 +27,13 @@ def _rules(lines: DataFrame, charge_codes: DataFrame, min_confidence: float) ->
 def _most_popular(owned: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
     """Each customer's ``n`` most widely bought codes among those new to the customer.
 
-    Someone who owns k codes finds them among the first k + n, so the work follows the purchases.
+    Someone who owns k codes finds them among the first k + n. If only j of those are owned, the
+    first j + n will do, which for most customers is hardly more than n.
     """
-    depths = owned.groupBy("customer_id").count()
-    places = depths.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("count") + n)).alias("rank"))
+    bounded = with_group_summary(owned, owned.groupBy("customer_id").count(), ["customer_id"])
+    in_the_way = F.count_if(F.col("rank") <= F.col("count") + n)
+    depths = bounded.join(popularity, "stock_code").groupBy("customer_id").agg((in_the_way + n).alias("depth"))
+    places = depths.select("customer_id", F.explode(F.sequence(F.lit(1), "depth")).alias("rank"))
     new = places.join(popularity, "rank").join(owned, PURCHASE, "left_anti")
     return materialise(top_per_group(new, ["customer_id"], ["rank"], n).select(*PURCHASE), "most_popular")
 

@@ -1,8 +1,8 @@
 """Products that are bought together. A basket is the set of merchandise codes on one invoice.
 
-Only codes that reach the support threshold themselves can be part of a result. With a threshold of
-a share s of the baskets there are at most (mean basket size) / s such codes, whatever the volume of
-sales, and no basket that is cut down to them is longer than that.
+A code can be part of a result only if it is on as many lines as the support threshold asks for
+baskets. With a threshold of a share s of the baskets there are at most (lines per basket) / s such
+codes, whatever the volume of sales, and no basket that is cut down to them is longer than that.
 """
 
 import math
@@ -25,7 +25,11 @@ ENTRIES_PER_CHUNK = 8_000_000
 
 
 class Baskets(NamedTuple):
-    """All baskets, cut down to the codes that are frequent."""
+    """The ``total`` baskets, cut down to the ``width`` codes that may be in ``threshold`` of them.
+
+    ``codes`` has stock_code and item, which numbers those codes from 0 in their order. ``contents``
+    has the sorted items of every basket that holds any.
+    """
 
     total: int
     threshold: int
@@ -35,24 +39,17 @@ class Baskets(NamedTuple):
 
 
 def frequent_baskets(sales: DataFrame, charge_codes: DataFrame, min_baskets: int, min_support: float) -> Baskets:
-    """Find the frequent codes and list each basket's.
-
-    ``codes`` has stock_code, its number of baskets, and item, which numbers the ``width`` codes from
-    0 in code order. ``contents`` has the sorted items of every basket that holds two or more.
-    """
-    entries = merchandise(sales.where("invoice_no IS NOT NULL"), charge_codes).select("invoice_no", "stock_code")
-    entries = materialise(entries.distinct(), "basket_entries")
-    total = entries.select("invoice_no").distinct().count()
+    """Gather the baskets. An invoice's lines usually lie together, so they are merged before the shuffle."""
+    lines = merchandise(sales.where("invoice_no IS NOT NULL"), charge_codes).select("invoice_no", "stock_code")
+    lines = materialise(lines, "basket_lines")
+    total = lines.select("invoice_no").distinct().count()
     threshold = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
-    codes = entries.groupBy("stock_code").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= threshold)
-    codes = materialise(codes.withColumn("item", F.row_number().over(Window.orderBy("stock_code")) - 1), "codes")
-    contents = (
-        entries.join(codes, "stock_code")
-        .groupBy("invoice_no")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .where(F.size("items") > 1)
-    )
-    return Baskets(total, threshold, codes.count(), codes, contents.select("items"))
+    item = (F.row_number().over(Window.orderBy("stock_code")) - 1).alias("item")
+    codes = lines.groupBy("stock_code").count().where(F.col("count") >= threshold).select("stock_code", item)
+    codes = materialise(codes, "codes")
+    contents = lines.join(codes, "stock_code").groupBy("invoice_no").agg(F.collect_set("item").alias("items"))
+    contents = materialise(contents.select(F.sort_array("items").alias("items")), "baskets")
+    return Baskets(total, threshold, codes.count(), codes, contents)
 
 
 def count_together(baskets: Baskets, entries_per_chunk: int = ENTRIES_PER_CHUNK) -> DataFrame:
@@ -110,11 +107,13 @@ def basket_pairs(
 ) -> DataFrame:
     """Pairs of codes that share enough baskets, with exact support, confidence both ways, and lift."""
     baskets = frequent_baskets(sales, charge_codes, min_baskets, min_support)
+    holding = baskets.contents.select(F.explode("items").alias("item")).groupBy("item").count()
+    codes = materialise(holding.join(baskets.codes, "item"), "code_counts")
     shared = F.col("baskets").cast("double")
     return (
         count_together(baskets)
-        .join(baskets.codes.selectExpr("item", "stock_code AS code_a", "baskets AS with_a"), "item")
-        .join(baskets.codes.selectExpr("item AS partner", "stock_code AS code_b", "baskets AS with_b"), "partner")
+        .join(codes.selectExpr("item", "stock_code AS code_a", "count AS with_a"), "item")
+        .join(codes.selectExpr("item AS partner", "stock_code AS code_b", "count AS with_b"), "partner")
         .select(
             "code_a",
             "code_b",
@@ -152,7 +151,6 @@ def frequent_itemsets(
     tail merge into one weighted row, and no task ever holds all the baskets of a code.
     """
     baskets = frequent_baskets(sales, charge_codes, min_baskets, min_support)
-    baskets = baskets._replace(contents=materialise(baskets.contents, "baskets"))
     tails = _branch(baskets.contents.selectExpr("CAST(array() AS array<int>) prefix", "items tail", "1L baskets"))
     found = [materialise(count_together(baskets).selectExpr("array(item) prefix", "partner item", "baskets"), "sets")]
     while not found[-1].isEmpty():
@@ -167,7 +165,7 @@ def frequent_itemsets(
         stacked(found)
         .selectExpr("array_append(prefix, item) AS items", "baskets")
         .withColumn("item", F.explode("items"))
-        .join(baskets.codes.drop("baskets"), "item")
+        .join(baskets.codes, "item")
         .groupBy("items", "baskets")
         .agg(F.sort_array(F.collect_list("stock_code")).alias("codes"))
         .select("codes", F.size("codes").alias("set_size"), "baskets")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, hundredths, line_amount, percent, rounded_percent, sum_or_zero
-from tillroll.functions.times import days, minutes_between
+from tillroll.functions.times import minutes_between
 from tillroll.operators.cleaning import is_registered
-from tillroll.operators.frames import stacked, with_group_summary
+from tillroll.operators.frames import stacked, thinned, with_group_summary
 from tillroll.operators.ordered import highest, running, total
 from tillroll.operators.subtotals import country_and_month, exact_cube, grain
 from tillroll.workspace import materialise
@@ -110,27 +110,3 @@ def allocate_cancelled_units(sales: DataFrame, cancelled: DataFrame, min_units:
         .select(*lots.columns, F.least("units_sold", reaching_lot).alias("units_cancelled"))
         .where(F.col("units_cancelled") > min_units)
     )
-
-
-def quick_cancellations(sales: DataFrame, cancelled: DataFrame) -> DataFrame:
-    """Each sale of a product to a registered customer, with each cancellation of it within the next 24 hours.
-
-    The day is part of the join key, so a busy customer's sales meet only the cancellations of the
-    same and the following day.
-    """
-    sold = (
-        sales.where(is_registered())
-        .where(_TRACEABLE)
-        .select(*PURCHASE, F.col("invoice_no").alias("sale_invoice_no"), F.col("invoice_date").alias("sale_date"))
-        .distinct()
-        .withColumn("day", F.col("sale_date").cast("date"))
-    )
-    cancel_day = F.col("cancel_date").cast("date")
-    claims = (
-        cancelled.where(_TRACEABLE)
-        .select(*PURCHASE, F.col("invoice_no").alias("cancel_invoice_no"), F.col("invoice_date").alias("cancel_date"))
-        .distinct()
-        .withColumn("day", F.explode(F.array(cancel_day, F.date_sub(cancel_day, 1))))
-    )
-    in_time = F.col("cancel_date").between(F.col("sale_date"), F.col("sale_date") + days(1))
-    return sold.join(claims, [*PURCHASE, "day"]).where(in_time).drop("day")

@@ -32,7 +32,7 @@ def is_cancellation(prefix: str = CANCELLATION_PREFIX) -> Column:
 
 def is_positive(name: str) -> Column:
     """Whether the named number is present and above 0."""
-    return F.col(name).isNotNull() & (F.col(name) > 0)
+    return F.expr(f"{name} IS NOT NULL AND {name} > 0")
 
 
 def is_sale() -> Column:
@@ -42,7 +42,7 @@ def is_sale() -> Column:
 
 def is_guest() -> Column:
     """Whether a typed row lacks a customer."""
-    return F.col("customer_id").isNull() | is_blank(F.col("customer_id"))
+    return F.col("customer_id").isNull() | is_blank("customer_id")
 
 
 def is_registered() -> Column:
@@ -64,9 +64,9 @@ def _parse_once(lines: DataFrame, parsed: dict[str, Column]) -> DataFrame:
 def type_columns(raw: DataFrame, date_format: str = DAY_FIRST_FORMAT) -> DataFrame:
     """Type the eight line columns of every row, with null for what can't be read. Other columns pass through."""
     require_columns(raw, LINE_COLUMNS)
-    parsed = {name: numeral_value(F.col(name)) for name in NUMBER_COLUMNS}
-    parsed["invoice_date"] = time_value(F.col("invoice_date"), date_format)
-    checked = {name: finite(F.col(name)) for name in NUMBER_COLUMNS}
+    parsed = {name: numeral_value(name) for name in NUMBER_COLUMNS}
+    parsed["invoice_date"] = time_value("invoice_date", date_format)
+    checked = {name: finite(name) for name in NUMBER_COLUMNS}
     checked |= {name: text_or_null(name) for name in TEXT_COLUMNS}
     return _parse_once(raw, parsed).select(
         *(checked[name].alias(name) if name in checked else name for name in raw.columns)
@@ -85,7 +85,7 @@ def add_calendar_columns(lines: DataFrame) -> DataFrame:
             "year": F.year("invoice_date"),
             "month": F.month("invoice_date"),
             "month_name": month_label("invoice_date"),
-            "day_of_week": weekday_name(F.weekday("invoice_date")),
+            "day_of_week": weekday_name("invoice_date"),
             "hour": F.hour("invoice_date"),
         }
     )

@@ -32,21 +32,24 @@ def distinct_count_summaries(sales: DataFrame) -> DataFrame:
 
 def roll_up_distinct_counts(summaries: DataFrame) -> DataFrame:
     """Estimated orders and customers per country and month and in every subtotal, from the summaries alone."""
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("orders", "customers")]
-    subtotals = summaries.cube("country", "month_start").agg(F.sum("line_count").alias("line_count"), *estimates)
+    subtotals = summaries.cube("country", "month_start").agg(
+        F.sum("line_count").alias("line_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+    )
     return subtotals.select(grain(), "*")
 
 
 def approx_order_value_quantiles(sales: DataFrame, percentiles: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
     """Each country's exact number of orders, and its estimated order value at each percentile."""
-    fractions = [percentile / 100 for percentile in percentiles]
+    values = F.percentile_approx("revenue", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     return (
         sales.where("country IS NOT NULL AND invoice_no IS NOT NULL")
         .groupBy("country", "invoice_no")
         .agg(exact_total().alias("revenue"))
         .groupBy("country")
-        .agg(F.count("*").alias("orders"), F.percentile_approx("revenue", fractions, QUANTILE_ACCURACY).alias("values"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "values")).alias("percentile", "order_value"))
+        .agg(F.count("*").alias("orders"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("values"))
+        .select("*", F.explode("values").alias("percentile", "order_value"))
         .select("country", "percentile", "orders", "order_value")
     )
 

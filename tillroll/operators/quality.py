@@ -38,8 +38,8 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
     )
     column, value = F.col("column_name"), F.col("value")
     unreadable = value.isNotNull() & (
-        F.when(column.isin(*NUMBER_COLUMNS), finite(numeral_value(value)).isNull())
-        .when(column == "invoice_date", time_value(value).isNull())
+        F.when(column.isin(*NUMBER_COLUMNS), finite("number").isNull())
+        .when(column == "invoice_date", time_value("value").isNull())
         .otherwise(False)
     )
 
@@ -47,13 +47,13 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
         return sum_or_zero(F.when(condition, F.col("count")))
 
     return (
-        counted.withColumn("value", text_or_null("value"))
+        counted.withColumns({"value": text_or_null("value"), "number": numeral_value("value")})
         .unionByName(names, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             sum_or_zero("count").alias("row_count"),
             cells(value.isNull()).alias("missing"),
-            cells(is_blank(value)).alias("blank"),
+            cells(is_blank("value")).alias("blank"),
             cells(unreadable).alias("unreadable"),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),

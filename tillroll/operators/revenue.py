@@ -8,15 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, hundredths, percent, sum_or_zero
-from tillroll.functions.times import (
-    WEEKDAYS,
-    day_number,
-    month_from_number,
-    month_label,
-    month_number,
-    month_start,
-    weekday_name,
-)
+from tillroll.functions.times import WEEKDAYS, day_number, month_from_number, month_label, month_number, month_start
 from tillroll.operators.cleaning import is_registered
 from tillroll.operators.customers import account
 from tillroll.operators.frames import fill_gaps, label_top_n, stacked
@@ -37,9 +29,13 @@ def _orders() -> Column:
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue, orders and units of each month that has a sale, in time order."""
-    months = sales.groupBy("year", "month").agg(_revenue(), _orders(), F.sum("quantity").alias("items_sold"))
-    name = month_label(F.make_date("year", "month", F.lit(1))).alias("month_name")
-    return months.select("year", "month", name, "total_revenue", "orders", "items_sold").orderBy("year", "month")
+    return (
+        sales.groupBy("year", "month")
+        .agg(_revenue(), _orders(), F.sum("quantity").alias("items_sold"))
+        .withColumn("start", F.make_date("year", "month", F.lit(1)))
+        .select("year", "month", month_label("start").alias("month_name"), "total_revenue", "orders", "items_sold")
+        .orderBy("year", "month")
+    )
 
 
 def monthly_growth(sales: DataFrame) -> DataFrame:
@@ -122,10 +118,8 @@ def revenue_cube(sales: DataFrame) -> DataFrame:
 
 def weekday_hour_profile(sales: DataFrame) -> DataFrame:
     """Lines, orders and revenue for each of the week's 168 hours, those without trade included."""
-    week = sales.sparkSession.range(0, 24 * len(WEEKDAYS), numPartitions=1).select(
-        weekday_name(F.floor(F.col("id") / 24).cast("int")).alias("day_of_week"),
-        (F.col("id") % 24).cast("int").alias("hour"),
-    )
+    hours = sales.sparkSession.range(0, 24, numPartitions=1)
+    week = hours.select(F.explode(F.lit(list(WEEKDAYS))).alias("day_of_week"), F.col("id").cast("int").alias("hour"))
     traded = sales.groupBy("day_of_week", "hour").agg(F.count("*").alias("line_count"), _orders(), _revenue())
     return week.join(traded, ["day_of_week", "hour"], "left").fillna(0)
 

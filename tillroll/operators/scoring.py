@@ -77,19 +77,17 @@ def add_scores(
     """
     if edges is None:
         edges = exact_edges(frame, scales, keys, bins)
-    edge_columns, scores = [], []
-    for name, scale in scales.items():
-        point = F.struct(*scale.sort_key())
-        passed = F.lit(0)
-        for pick in range(bins - 1):
-            is_edge = (F.col("scale") == name) & (F.col("pick") == pick)
-            edge_columns.append(F.max(F.when(is_edge, F.struct("value", "tie"))).alias(f"_{name}_{pick}"))
-            passed += (point > F.col(f"_{name}_{pick}")).cast("int")
-        score = bins - passed if scale.reverse else passed + 1
-        scores.append(F.when(F.col(scale.column).isNotNull(), score).alias(name))
-    edges = edges.groupBy(*keys).agg(*edge_columns)
+    edges = edges.groupBy(*keys).agg(
+        *(F.expr(f"collect_list(struct(value, tie)) FILTER (WHERE scale = '{name}') _{name}_edges") for name in scales)
+    )
     with_edges = with_group_summary(frame, edges, keys) if keys else with_scalars(frame, edges)
-    return with_edges.select(*frame.columns, *scores)
+    points = {f"_{name}_point": F.struct(*scale.sort_key()) for name, scale in scales.items()}
+    scores = []
+    for name, scale in scales.items():
+        passed = " + ".join(f"int(_{name}_point > get(_{name}_edges, {edge}))" for edge in range(bins - 1))
+        score = f"{bins} - ({passed})" if scale.reverse else f"1 + {passed}"
+        scores.append(F.expr(f"IF(`{scale.column}` IS NULL, NULL, {score}) AS {name}"))
+    return with_edges.withColumns(points).select(*frame.columns, *scores)
 
 
 def quantile_score(frame: DataFrame, column: str, name: str, bins: int = 4, reverse: bool = False) -> DataFrame:

@@ -1,6 +1,9 @@
 WITH entries AS (SELECT DISTINCT invoice_no, stock_code FROM {merchandise_sales} WHERE invoice_no IS NOT NULL),
 counted AS (
-    SELECT *, count(*) OVER (PARTITION BY stock_code) AS holding, (SELECT count(DISTINCT invoice_no) FROM entries) AS total
+    SELECT
+        *,
+        count(*) OVER (PARTITION BY stock_code) AS holding,
+        (SELECT count(DISTINCT invoice_no) FROM entries) AS total
     FROM entries
 )
 SELECT

@@ -17,10 +17,15 @@ SELECT
     arrived - dated AS rows_removed,
     'The invoice date is missing or isn''t a real day-first time' AS reason
 FROM remaining WHERE arrived > dated
-UNION ALL SELECT '2-duplicates', dated - once, 'Equal in all eight values to a row that was kept' FROM remaining
-UNION ALL SELECT '3-cancellations', once - active, 'Cancellation lines, kept in a table of their own' FROM remaining
-UNION ALL SELECT '4-bad-prices', active - priced, 'The unit price is missing, unreadable or not above zero' FROM remaining
-UNION ALL SELECT '5-bad-quantity', priced - clean, 'The quantity is missing, unreadable or not above zero' FROM remaining
 UNION ALL
-SELECT '6-guest-customers', 0, format('{:,} clean lines name no customer; they stay in the sales under the id GUEST', guests)
+SELECT '2-duplicates', dated - once, 'Equal in all eight values to a row that was kept' FROM remaining
+UNION ALL
+SELECT '3-cancellations', once - active, 'Cancellation lines, kept in a table of their own' FROM remaining
+UNION ALL
+SELECT '4-bad-prices', active - priced, 'The unit price is missing, unreadable or not above zero' FROM remaining
+UNION ALL
+SELECT '5-bad-quantity', priced - clean, 'The quantity is missing, unreadable or not above zero' FROM remaining
+UNION ALL
+SELECT '6-guest-customers', 0,
+    format('{:,} clean lines name no customer; they stay in the sales under the id GUEST', guests)
 FROM remaining

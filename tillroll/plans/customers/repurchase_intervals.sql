@@ -6,7 +6,9 @@ orders AS (
     GROUP BY account, invoice_no
 ),
 gaps AS (
-    SELECT *, date_diff('minute', lag(ordered_at) OVER (PARTITION BY account ORDER BY ordered_at), ordered_at) / 1440 AS gap
+    SELECT
+        *,
+        date_diff('minute', lag(ordered_at) OVER (PARTITION BY account ORDER BY ordered_at), ordered_at) / 1440 AS gap
     FROM orders
 )
 SELECT

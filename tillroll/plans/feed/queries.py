@@ -3,23 +3,20 @@
 To follow a live folder instead, start the jobs of ``tillroll.streaming`` on it.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.deliveries import delivery_audit
 from tillroll.plans.inputs import Inputs
-from tillroll.sources import files
-from tillroll.sources.export_files import restore_exports, restored_name
+from tillroll.sources.export_files import restored_name
 from tillroll.sources.tables import output_folder
+from tillroll.streaming.alerts import QuickCancellationAlerts
 from tillroll.streaming.clean_tables import CleanTables, LiveCleaningLog
 from tillroll.streaming.customers import CustomerTotals
-from tillroll.streaming.daily import DailyCountryRevenue, QuickCancellationAlerts, TrendingProducts
+from tillroll.streaming.daily import DailyCountryRevenue, TrendingProducts
 from tillroll.streaming.monthly import ExportWatcher, MonthlyTable
-from tillroll.streaming.runner import StreamJob, export_stream, replay_feed
-
-REPLAY_BATCHES = 3
+from tillroll.streaming.replay import replay_exports, replay_feed
+from tillroll.streaming.runner import StreamJob
 
 
 def _in_two_runs(feed: DataFrame) -> list[DataFrame]:
@@ -29,7 +26,7 @@ def _in_two_runs(feed: DataFrame) -> list[DataFrame]:
 
 
 def _catch_up(job: StreamJob, inputs: Inputs) -> DataFrame:
-    return job.catch_up(replay_feed(inputs.feed, f"{job.folder}/landing", REPLAY_BATCHES))
+    return job.catch_up(replay_feed(inputs.feed, job.folder))
 
 
 def feed_delivery_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,11 +56,7 @@ def refresh_changed_months(spark: SparkSession, sf_dir: str, output_dir: str | N
 def stream_export_folder(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep monthly revenue current as CSV exports arrive in a folder."""
     watcher = ExportWatcher(spark, output_folder(spark, output_dir), restored_name)
-    landing = f"{watcher.folder}/landing"
-    if not files.is_finished(spark, landing):
-        restore_exports(Inputs(spark, sf_dir).export_lines, landing)
-    files_per_batch = math.ceil(len(files.matching(spark, f"{landing}/part=*")) / REPLAY_BATCHES)
-    return watcher.catch_up(export_stream(spark, landing, files_per_batch))
+    return watcher.catch_up(replay_exports(Inputs(spark, sf_dir).export_lines, watcher.folder))
 
 
 def stream_clean_sales(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

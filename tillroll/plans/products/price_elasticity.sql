@@ -9,6 +9,9 @@ WITH fits AS (
     WHERE account IS NOT NULL
     GROUP BY stock_code
 )
-SELECT * REPLACE (if(abs(elasticity) < 1e-9, 0, elasticity) AS elasticity, if(abs(intercept) < 1e-9, 0, intercept) AS intercept)
+SELECT * REPLACE (
+    if(abs(elasticity) < 1e-9, 0, elasticity) AS elasticity,
+    if(abs(intercept) < 1e-9, 0, intercept) AS intercept
+)
 FROM fits
 WHERE line_count >= 30 AND prices >= 2

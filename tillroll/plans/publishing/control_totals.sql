@@ -1,4 +1,5 @@
-SELECT 'sales_clean' AS name, count(*) AS row_count, coalesce(sum(cents), 0) / 100 AS control_total FROM {sales_in_cents}
+SELECT 'sales_clean' AS name, count(*) AS row_count, coalesce(sum(cents), 0) / 100 AS control_total
+FROM {sales_in_cents}
 UNION ALL SELECT 'cancellations', count(*), coalesce(sum(quantity), 0) FROM {cancelled_lines}
 UNION ALL SELECT 'monthly_revenue', count(*), coalesce(round(sum(total_revenue), 2), 0) FROM {monthly_revenue}
 UNION ALL SELECT 'revenue_by_country', count(*), coalesce(round(sum(total_revenue), 2), 0) FROM {revenue_by_country}

@@ -1,6 +1,8 @@
 WITH typed AS {typed_cells},
 names AS (
-    SELECT ['invoice_no', 'stock_code', 'description', 'quantity', 'invoice_date', 'unit_price', 'customer_id', 'country']
+    SELECT [
+        'invoice_no', 'stock_code', 'description', 'quantity', 'invoice_date', 'unit_price', 'customer_id', 'country'
+    ]
 ),
 cells AS (
     SELECT
@@ -9,7 +11,9 @@ cells AS (
             arrived.invoice_no, arrived.stock_code, arrived.description, arrived.quantity,
             arrived.invoice_date, arrived.unit_price, arrived.customer_id, arrived.country
         ]) AS cell,
-        unnest([false, false, false, quantity IS NULL, invoice_date IS NULL, unit_price IS NULL, false, false]) AS failed
+        unnest([
+            false, false, false, quantity IS NULL, invoice_date IS NULL, unit_price IS NULL, false, false
+        ]) AS failed
     FROM typed
 ),
 counted AS (

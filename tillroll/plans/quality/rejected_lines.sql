@@ -7,4 +7,5 @@ SELECT
     END AS step
 FROM {typed_cells} AS typed
 WHERE typed.invoice_date IS NULL
-    OR (coalesce(typed.invoice_no, '') NOT LIKE 'C%' AND NOT coalesce(typed.unit_price > 0 AND typed.quantity > 0, false))
+    OR (coalesce(typed.invoice_no, '') NOT LIKE 'C%'
+        AND NOT coalesce(typed.unit_price > 0 AND typed.quantity > 0, false))

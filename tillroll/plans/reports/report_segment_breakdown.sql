@@ -1,5 +1,9 @@
 WITH sizes AS (
-    SELECT segment, count(*) AS customers, sum(count(*)) OVER () AS everyone, sum(round(monetary * 100)::BIGINT) AS cents
+    SELECT
+        segment,
+        count(*) AS customers,
+        sum(count(*)) OVER () AS everyone,
+        sum(round(monetary * 100)::BIGINT) AS cents
     FROM {customer_segments}
     GROUP BY segment
 ),

@@ -1,4 +1,6 @@
-WITH sales AS (SELECT invoice_date::DATE AS sold_on, invoice_no, account, sum(cents) AS cents FROM {sales_in_cents} GROUP BY ALL),
+WITH sales AS (
+    SELECT invoice_date::DATE AS sold_on, invoice_no, account, sum(cents) AS cents FROM {sales_in_cents} GROUP BY ALL
+),
 calendar AS (SELECT unnest(generate_series(min(sold_on), max(sold_on), INTERVAL 1 DAY))::DATE AS sale_date FROM sales)
 SELECT
     sale_date,

@@ -13,7 +13,7 @@ from tillroll.sources.catalog import published_table
 
 
 def _read(spark: SparkSession, database: str, table: str, *texts: str, **numbers: str) -> DataFrame:
-    """Some text columns of a table, and some numbers in the given types. An empty text, as a CSV load leaves, is null."""
+    """A table's text columns and its numbers in the given types. The empty cells of a CSV load are null."""
     return published_table(spark, database, table).select(
         *(F.nullif(name, F.lit("")).alias(name) for name in texts),
         *(F.col(name).try_cast(kind).alias(name) for name, kind in numbers.items()),

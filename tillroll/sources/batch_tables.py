@@ -1,11 +1,13 @@
 """Parquet tables that grow by numbered batches, so that a repeated batch is never stored twice."""
 
-from collections.abc import Iterable, Sequence
+import datetime
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.functions.times import day_number, is_on_days
 from tillroll.operators.frames import absent_from
 from tillroll.sources import files
 
@@ -15,6 +17,22 @@ def month_key(time: str = "invoice_date") -> Column:
     return (F.year(time) * 100 + F.month(time)).alias("invoice_month")
 
 
+def days_of(lines: DataFrame) -> set[int]:
+    """The day numbers that the lines are dated on. The calendar bounds how many there are."""
+    return {day for (day,) in lines.select(day_number()).distinct().collect()}
+
+
+def days_around(days: Iterable[int], back: int, ahead: int) -> set[int]:
+    """The days, with those up to ``back`` before and ``ahead`` after each."""
+    return {near for day in days for near in range(day - back, day + ahead + 1)}
+
+
+def _months_of(days: Iterable[int]) -> set[int]:
+    first, last = datetime.date(1970, 1, 1).toordinal(), datetime.date.max.toordinal()
+    dates = (datetime.date.fromordinal(min(max(first + day, 1), last)) for day in days)
+    return {date.year * 100 + date.month for date in dates}
+
+
 class BatchTable:
     """A folder with one subfolder ``batch=<n>`` per batch, optionally partitioned further by invoice month.
 
@@ -30,8 +48,12 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        markers = files.matching(self.spark, f"{self.path}/batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        folders = files.finished_folders(self.spark, f"{self.path}/batch=*")
+        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+
+    def batches_before(self, batch: int) -> list[int]:
+        """The finished batches that came before the given one."""
+        return [number for number in self.batches() if number < batch]
 
     def read(self, batches: Iterable[int] | None = None, months: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones. With ``months``, only those partitions are read."""
@@ -47,12 +69,17 @@ class BatchTable:
         rows = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
         return rows if months is None else rows.where(F.col("invoice_month").isin(sorted(months)))
 
+    def read_days(self, days: Collection[int], batches: Iterable[int] | None = None) -> DataFrame:
+        """The rows that are dated on the given day numbers, read from their months' partitions alone."""
+        return self.read(batches, _months_of(days)).where(is_on_days("invoice_date", days))
+
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch, unless it is finished already, and return the stored batch."""
         if batch not in self.batches():
             rows = rows.select(*self.schema.names)
             if self.by_month:
-                writer = rows.select("*", month_key()).hint("rebalance", "invoice_month").write.partitionBy("invoice_month")
+                clustered = rows.select("*", month_key()).hint("rebalance", "invoice_month")
+                writer = clustered.write.partitionBy("invoice_month")
             else:
                 writer = rows.write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

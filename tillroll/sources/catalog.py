@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.parsing import sql_text
 from tillroll.operators.frames import stacked
 from tillroll.sources import files
 from tillroll.sources.csv_files import read_text_table
@@ -20,11 +21,8 @@ def _quoted(*names: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists, in ``location`` or else in the session's warehouse."""
-    statement = f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}"
-    if location:
-        literal = location.replace("\\", "\\\\").replace("'", "\\'")
-        statement += f" LOCATION '{literal}'"
-    spark.sql(statement)
+    place = f"LOCATION {sql_text(location)}" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} {place}")
 
 
 def open_database(spark: SparkSession, database: str | None) -> str:

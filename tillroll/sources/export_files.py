@@ -37,7 +37,8 @@ def number_lines(text: DataFrame, store: Store = materialise) -> DataFrame:
     splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("sequence").alias("last"))
     through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = store(splits.select("file_name", "split", (through - F.col("last")).alias("shift")), "file_splits")
-    return lines.join(shifts, ["file_name", "split"]).selectExpr("file_name", "sequence + shift AS line_no", "line_text")
+    shifted = lines.join(shifts, ["file_name", "split"])
+    return shifted.selectExpr("file_name", "sequence + shift AS line_no", "line_text")
 
 
 def parse_text(text: DataFrame, name_of: FileNamer = base_name, store: Store = materialise) -> Exports:
@@ -76,7 +77,7 @@ def restored_name(uri: Column) -> Column:
 
 
 def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write an archive of (file_name, line_no, line_text) back out as CSV files, in place of ``folder``.
+    """Write an archive of (file_name, line_no, line_text) back out as CSV files in a new ``folder``.
 
     A long export becomes several files that each repeat its header, so no task writes it whole.
     """
@@ -99,7 +100,6 @@ def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_P
         .repartition("part")
         .sortWithinPartitions("part", "line_no")
         .drop("line_no")
-        .write.mode("overwrite")
-        .partitionBy("part")
+        .write.partitionBy("part")
         .text(folder)
     )

@@ -15,12 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark job has written ``folder`` to the end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern and that a Spark job has written to the end."""
+    return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, f"{pattern}/_SUCCESS")]

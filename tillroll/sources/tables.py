@@ -25,10 +25,10 @@ def replace_table(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def replace_partitions(frame: DataFrame, path: str, *partition_by: str) -> None:
-    """Replace the partitions for which ``frame`` has rows, and leave all others untouched."""
+def replace_partitions(summary: DataFrame, path: str, *partition_by: str) -> None:
+    """Replace the partitions for which ``summary`` has rows, each by one file, and leave all others untouched."""
     (
-        frame.hint("rebalance", *partition_by)
+        summary.repartition(summary.sparkSession.sparkContext.defaultParallelism, *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

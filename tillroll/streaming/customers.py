@@ -36,14 +36,13 @@ class CustomerTotals(StreamJob):
         registered = cleaning.parse_invoice_dates(rows).where(cleaning.is_sale() & ~cleaning.is_guest())
         lines = cleaning.add_line_revenue(self.lines.admit(registered.distinct(), batch))
         orders = self.orders.admit(lines.select("customer_id", "invoice_no").dropna().distinct(), batch)
-        earlier = self.customers.read_with_batch(number for number in self.customers.batches() if number < batch)
-        parts = [
-            _newest(earlier.join(lines.select("customer_id").distinct(), "customer_id", "left_semi")),
-            lines.selectExpr("customer_id", "invoice_date first_purchase", "invoice_date last_purchase", "revenue monetary"),
-            orders.selectExpr("customer_id", "1L frequency"),
-        ]
-        changed = stacked(parts).groupBy("customer_id")
-        changed = changed.agg(
+        earlier = self.customers.read_with_batch(self.customers.batches_before(batch))
+        standing = _newest(earlier.join(lines.select("customer_id").distinct(), "customer_id", "left_semi"))
+        purchases = lines.selectExpr(
+            "customer_id", "invoice_date AS first_purchase", "invoice_date AS last_purchase", "revenue AS monetary"
+        )
+        parts = stacked([standing, purchases, orders.selectExpr("customer_id", "1L AS frequency")])
+        changed = parts.groupBy("customer_id").agg(
             F.min("first_purchase").alias("first_purchase"),
             F.max("last_purchase").alias("last_purchase"),
             sum_or_zero("frequency").alias("frequency"),

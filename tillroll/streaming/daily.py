@@ -1,46 +1,17 @@
 """Live figures by day of sale. A late line corrects the day that it is dated on, however old that is."""
 
-import datetime
-from collections.abc import Iterable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, sum_or_zero
+from tillroll.functions.times import is_on_days
 from tillroll.operators import cleaning
-from tillroll.operators.cancellations import quick_cancellations
 from tillroll.operators.frames import top_per_group
-from tillroll.schema import REGISTERED, TYPED_SCHEMA
-from tillroll.sources.batch_tables import BatchTable, DistinctTable
+from tillroll.schema import TYPED_SCHEMA
+from tillroll.sources.batch_tables import BatchTable, DistinctTable, days_around, days_of
 from tillroll.sources.tables import read_if_present, replace_partitions
 from tillroll.streaming.runner import StreamJob
 
-_EPOCH = datetime.date(1970, 1, 1).toordinal()
-
-
-def _day(time: str = "invoice_date") -> Column:
-    return F.unix_date(F.col(time).cast("date"))
-
-
-def _days_of(lines: DataFrame) -> set[int]:
-    """The days, counted from 1970, that the lines are dated on. The calendar bounds their number."""
-    return {day for (day,) in lines.select(_day()).distinct().collect()}
-
-
-def _widened(days: Iterable[int], back: int, ahead: int) -> set[int]:
-    return {near for day in days for near in range(day - back, day + ahead + 1)}
-
-
-def _is_on(days: Iterable[int], time: str = "invoice_date") -> Column:
-    listed = ", ".join(map(str, sorted(days))) or "NULL"
-    return F.expr(f"unix_date(CAST({time} AS date)) IN ({listed})")
-
-
-def _read_days(table: BatchTable, days: set[int], batches: Iterable[int] | None = None) -> DataFrame:
-    """The stored rows of the given days, read from their months' partitions alone."""
-    dates = (datetime.date.fromordinal(day + _EPOCH) for day in days if 1 <= day + _EPOCH <= datetime.date.max.toordinal())
-    return table.read(batches, {date.year * 100 + date.month for date in dates}).where(_is_on(days))
-
 
 class DailyCountryRevenue(StreamJob):
     """Revenue, units, orders and cancellation lines per day and country, with one partition per day."""
@@ -59,7 +30,7 @@ class DailyCountryRevenue(StreamJob):
         sale, cancellation = cleaning.is_sale(), cleaning.is_cancellation()
         new = self.lines.admit(cleaning.parse_invoice_dates(rows).where(sale | cancellation).distinct(), batch)
         changed = (
-            cleaning.add_line_revenue(_read_days(self.lines, _days_of(new)))
+            cleaning.add_line_revenue(self.lines.read_days(days_of(new)))
             .fillna({"country": ""})
             .groupBy(F.col("invoice_date").cast("date").alias("sale_date"), "country")
             .agg(
@@ -88,22 +59,21 @@ class TrendingProducts(StreamJob):
         super().__init__(spark, folder)
         self.charge_codes, self.reach, self.n = charge_codes, window_days - 1, n
         self.lines = DistinctTable(spark, f"{folder}/lines", TYPED_SCHEMA)
-        sums = "sale_date date, stock_code string, revenue double, quantity double"
-        self.sums = BatchTable(spark, f"{folder}/daily_sums", sums)
+        sums = "invoice_date date, stock_code string, revenue double, quantity double"
+        self.sums = BatchTable(spark, f"{folder}/daily_sums", sums, by_month=True)
         self.path = f"{folder}/trending_products"
 
     def process(self, rows: DataFrame, batch: int) -> None:
         sales = cleaning.merchandise(cleaning.parse_invoice_dates(rows).where(cleaning.is_sale()), self.charge_codes)
         new = cleaning.add_line_revenue(self.lines.admit(sales.distinct(), batch))
-        added = new.groupBy(F.col("invoice_date").cast("date").alias("sale_date"), "stock_code")
+        added = new.groupBy(F.col("invoice_date").cast("date").alias("invoice_date"), "stock_code")
         self.sums.write(added.agg(exact_total().alias("revenue"), F.sum("quantity").alias("quantity")), batch)
-        starts = _widened(_days_of(new), self.reach, 0)
+        starts = days_around(days_of(new), self.reach, 0)
         totals = (
-            self.sums.read()
-            .where(_is_on(_widened(starts, 0, self.reach), "sale_date"))
+            self.sums.read_days(days_around(starts, 0, self.reach))
             .withColumn("days_in", F.explode(F.lit(list(range(self.reach + 1)))))
-            .withColumn("window_start", F.date_sub("sale_date", "days_in"))
-            .where(_is_on(starts, "window_start"))
+            .withColumn("window_start", F.date_sub("invoice_date", "days_in"))
+            .where(is_on_days("window_start", starts))
             .groupBy("window_start", "stock_code")
             .agg(exact_total().alias("total_revenue"), F.sum("quantity").alias("units_sold"))
         )
@@ -112,37 +82,3 @@ class TrendingProducts(StreamJob):
 
     def result(self) -> DataFrame:
         return read_if_present(self.spark, self.path, self.SCHEMA)
-
-
-class QuickCancellationAlerts(StreamJob):
-    """One alert for each sale and cancellation of a product by a customer within a day.
-
-    Each event is stored once, and a pair is formed in the batch that brings the later of its two
-    events to arrive. No alert can therefore be raised twice, and the alerts are never read back.
-    """
-
-    EVENT_SCHEMA = "customer_id string, stock_code string, invoice_no string, invoice_date timestamp_ntz"
-    SCHEMA = (
-        "customer_id string, stock_code string, sale_invoice_no string, sale_date timestamp_ntz, "
-        "cancel_invoice_no string, cancel_date timestamp_ntz"
-    )
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.events = DistinctTable(spark, f"{folder}/events", self.EVENT_SCHEMA)
-        self.alerts = BatchTable(spark, f"{folder}/alerts", self.SCHEMA)
-
-    def process(self, rows: DataFrame, batch: int) -> None:
-        relevant = (cleaning.is_sale() | cleaning.is_cancellation()) & ~cleaning.is_guest()
-        arriving = cleaning.parse_invoice_dates(rows).where(relevant).select(*self.events.key).dropna()
-        new = self.events.admit(arriving.distinct(), batch)
-        earlier = [number for number in self.events.batches() if number < batch]
-        old = _read_days(self.events, _widened(_days_of(new), 1, 1), earlier)
-        (new_sales, new_claims), (old_sales, old_claims) = (
-            cleaning.split_cancellations(events.withColumn("customer_type", F.lit(REGISTERED))) for events in (new, old)
-        )
-        alerts = quick_cancellations(new_sales, new_claims.union(old_claims))
-        self.alerts.write(alerts.union(quick_cancellations(old_sales, new_claims)), batch)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()

@@ -6,22 +6,17 @@ either writes a numbered batch once or recomputes partitions from such batches,
 replays after a stop changes nothing.
 """
 
-import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.schema import FEED_SCHEMA
-from tillroll.sources import files
 from tillroll.sources.export_files import scan_text
 
 # A stream numbers its batches from 0, and the history comes before them.
 HISTORY_BATCH = -1
 
-ROWS_PER_REPLAY_FILE = 100_000
-
 
 class StreamJob(ABC):
     """Keeps tables in ``folder`` current from a stream."""
@@ -39,7 +34,7 @@ class StreamJob(ABC):
         """The table that the job maintains, as it stands."""
 
     def load_history(self, raw: DataFrame) -> None:
-        """Take in the raw lines from before the stream. Call it before the first start; calling it again is harmless."""
+        """Take in the raw lines from before the stream. Call it before the first start; a repeat is harmless."""
         self.process(raw, HISTORY_BATCH)
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -66,17 +61,3 @@ def feed_stream(spark: SparkSession, folder: str, files_per_batch: int | None =
 def export_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of the CSV exports that land in ``folder``. A file must appear there whole."""
     return scan_text(_reader(spark, files_per_batch), folder)
-
-
-def replay_feed(feed: DataFrame, folder: str, batches: int) -> DataFrame:
-    """Lay recorded deliveries out as files in ``folder``, and stream them in about that many batches.
-
-    The files of an earlier replay are kept, so that a stopped job resumes over the same files.
-    """
-    spark = feed.sparkSession
-    files_per_batch = max(1, math.ceil(feed.count() / batches / ROWS_PER_REPLAY_FILE))
-    if not files.is_finished(spark, folder):
-        numbered = feed.withColumn("row", F.monotonically_increasing_id())
-        by_arrival = numbered.repartitionByRange(batches * files_per_batch, "delivery_id", "row").drop("row")
-        by_arrival.write.mode("overwrite").parquet(folder)
-    return feed_stream(spark, folder, files_per_batch)
