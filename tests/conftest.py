@@ -1,12 +1,16 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.odd_tables import write_odd_tables
+from tests.support import write_tables
 from tillroll.session import get_session
 
-pytest.register_assert_rewrite("tests.support")
+OUTCOME = pytest.StashKey[Future]()
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +41,16 @@ def medium_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def charge_codes(spark):
     return spark.sql("VALUES ('SHIP', 'shipping') AS codes (stock_code, charge_kind)")
@@ -51,3 +65,35 @@ def as_on_a_cluster(spark) -> Iterator[None]:
     yield
     for key in settings:
         spark.conf.unset(key)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def background_tests(request, tmp_path_factory) -> Iterator[None]:
+    """Start the tests marked ``background`` at once, several at a time, because small Spark jobs mostly wait.
+
+    They may use parameters, tmp_path and session fixtures. Their Spark session is one that no other test alters.
+    """
+    items = [item for item in request.session.items if item.get_closest_marker("background")]
+    shared = {"spark": request.getfixturevalue("spark").newSession()} if items else {}
+    pool = ThreadPoolExecutor(5)
+    for item in items:
+        given = shared | {"tmp_path": tmp_path_factory.mktemp("background")}
+        given |= item.callspec.params if hasattr(item, "callspec") else {}
+        names = inspect.signature(item.function).parameters
+        arguments = {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
+        item.stash[OUTCOME] = pool.submit(item.function, **arguments)
+    yield
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items) -> None:
+    """Leave the background tests for last, so that the others run meanwhile."""
+    items.sort(key=lambda item: item.get_closest_marker("background") is not None)
+
+
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """Report a background test's outcome instead of running it again."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -5,7 +5,6 @@ from collections import Counter
 
 import pytest
 
-from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, line, on_day, stated, tuples, write_tables
 from tillroll.plans.cancellations.queries import allocate_cancelled_units
 
@@ -27,6 +26,7 @@ def replayed(folder):
     return [(*lot, sold[lot], float(units)) for lot, units in lost.items() if units > 1e-6]
 
 
+@pytest.mark.background
 def test_what_a_claim_cannot_get_lapses(spark, tmp_path):
     events = [("C0", -9), ("1", 2), ("2", 3), ("C3", -7), ("4", 5), ("5", 5), ("C6", -1.5)]
     lines = [line(invoice_no=no, quantity=units, invoice_date=on_day(day)) for day, (no, units) in enumerate(events)]
@@ -50,6 +50,7 @@ def test_one_customer_and_product_spread_over_many_tasks(spark, tmp_path):
     assert_same_rows(tuples(allocate_cancelled_units(spark, folder)), replayed(folder))
 
 
-def test_sample_and_odd_tables(spark, small_tables, tmp_path):
-    for folder in (small_tables, write_odd_tables(tmp_path)):
+@pytest.mark.background
+def test_sample_and_odd_tables(spark, small_tables, odd_tables):
+    for folder in (small_tables, odd_tables):
         assert_same_rows(tuples(allocate_cancelled_units(spark, folder)), replayed(folder))

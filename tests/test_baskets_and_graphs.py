@@ -39,6 +39,7 @@ def test_itemsets_of_every_size_are_found(spark, charge_codes, contents):
     assert_same_rows(tuples(baskets.frequent_itemsets(sales_of(spark, contents, ignored), charge_codes)), expected)
 
 
+@pytest.mark.background
 def test_itemsets_of_the_sample_tables(spark, small_tables):
     holding = defaultdict(set)
     for row in stated(small_tables, "merchandise_sales"):
@@ -94,12 +95,14 @@ def solved_pagerank(links):
     return [(node, np.count_nonzero(weights[i]), pytest.approx(scores[i], rel=1e-7)) for node, i in nodes.items()]
 
 
+@pytest.mark.background
 def test_pagerank_converges_on_graphs_that_mix_slowly(spark):
     links = [(0, n, n) for n in range(1, 60)] + [(n, n + 1, 5) for n in range(100, 160)] + [(200, 201, 1000)]
     frame = spark.createDataFrame(pa.table(dict(zip("abw", zip(*links)))))
     assert sorted(tuples(weighted_pagerank(frame))) == solved_pagerank(links)
 
 
+@pytest.mark.background
 def test_anchor_products_of_the_sample_tables(spark, small_tables):
     links = [(row["code_a"], row["code_b"], row["baskets"]) for row in stated(small_tables, "basket_pairs")]
     assert sorted(tuples(queries.anchor_products(spark, small_tables))) == solved_pagerank(links)
@@ -127,6 +130,7 @@ def test_similar_customers_with_twins_a_universal_product_and_pairs_at_the_thres
     assert sum(score == 1 for *_, score in found) == 10 + 3
 
 
+@pytest.mark.background
 def test_similar_customers_of_the_sample_tables(spark, medium_tables):
     ranges = defaultdict(set)
     for row in stated(medium_tables, "merchandise_sales"):

@@ -1,11 +1,9 @@
 """The queries that have no SQL statement still run on empty, single-line and odd tables."""
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.odd_tables import write_odd_tables
 from tests.support import line, tuples, write_tables
 from tillroll.plans.registry import all_queries
 from tillroll.plans.statements import statement_names
@@ -23,19 +21,11 @@ ROWS_FOR_ONE_LINE = {
 }
 
 
-@pytest.fixture(scope="module")
-def folders(tmp_path_factory):
-    return (
-        write_tables(tmp_path_factory.mktemp("empty")),
-        write_tables(tmp_path_factory.mktemp("single"), [line()]),
-        write_odd_tables(tmp_path_factory.mktemp("odd")),
-    )
-
-
+@pytest.mark.background
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_copes(spark, folders, name):
-    with ThreadPoolExecutor() as pool:
-        empty, single, odd = pool.map(lambda folder: QUERIES[name](spark, folder).toArrow(), folders)
+def test_query_copes(spark, empty_tables, odd_tables, tmp_path, name):
+    folders = (empty_tables, write_tables(tmp_path, [line()]), odd_tables)
+    empty, single, odd = (QUERIES[name](spark, folder).toArrow() for folder in folders)
     assert empty.schema.types == single.schema.types == odd.schema.types
     assert (len(empty), len(single)) == (0, ROWS_FOR_ONE_LINE.get(name, 0))
     assert len(odd) and all(math.isfinite(value) for row in tuples(odd) for value in row if isinstance(value, float))

@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
-from tests.odd_tables import write_odd_tables
 from tests.support import stated, tuples
 from tillroll.operators.estimates import approx_frequent_products, sketched_edges
 from tillroll.operators.scoring import RFM_SCALES, rfm_scores
@@ -15,8 +14,8 @@ from tillroll.plans.estimates import queries
 
 
 @pytest.fixture(scope="module", params=["sample", "odd"])
-def folder(request, medium_tables, tmp_path_factory):
-    return medium_tables if request.param == "sample" else write_odd_tables(tmp_path_factory.mktemp("odd"))
+def folder(request, medium_tables, odd_tables):
+    return medium_tables if request.param == "sample" else odd_tables
 
 
 @pytest.fixture(scope="module")

@@ -164,6 +164,7 @@ def test_held_out_lines_do_not_affect_predictions(spark, small_tables, tmp_path)
         pd.testing.assert_series_equal(before.result(), after.result(), rtol=1e-6)
 
 
+@pytest.mark.background
 def test_clusters_are_settled_and_tighter_than_the_segments(spark, medium_tables):
     segments = table(medium_tables, "customer_segments")
     found = queries.rfm_clusters(spark, medium_tables).toArrow().to_pandas().merge(segments)
@@ -182,6 +183,7 @@ def test_clusters_are_settled_and_tighter_than_the_segments(spark, medium_tables
     assert found.groupby("cluster").monetary.mean().is_monotonic_decreasing
 
 
+@pytest.mark.background
 def test_categories_recover_ranges_that_share_buyers_and_words(spark, tmp_path):
     rng = random.Random(7)
     ranges = [["LADLE", "WHISK"], ["TROWEL", "SPADE"], ["BROOCH", "LOCKET"]]
@@ -204,6 +206,7 @@ def test_categories_recover_ranges_that_share_buyers_and_words(spark, tmp_path):
         assert revenue == pytest.approx(members.total_revenue.sum())
 
 
+@pytest.mark.background
 def test_planted_errors_head_the_unusual_invoices(spark, tmp_path):
     rng = random.Random(9)
     lines = [

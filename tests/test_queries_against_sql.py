@@ -1,41 +1,17 @@
 """Every query that has a SQL statement must return what the statement returns."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.odd_tables import write_odd_tables
-from tests.support import assert_same_table, run_sql, write_tables
+from tests.support import assert_same_table, run_sql
 from tillroll.plans.registry import all_queries
 from tillroll.plans.statements import statement, statement_names
 
 QUERIES = all_queries()
-STATED = sorted(set(QUERIES) & set(statement_names()))
-
-
-@pytest.fixture(scope="module")
-def folders(small_tables, tmp_path_factory):
-    return {
-        "sample": small_tables,
-        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
-
-
-@pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected cases, started several at a time because such small jobs mostly wait."""
-    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_statement]
-
-    def run(name, tables):
-        return QUERIES[name](spark, folders[tables]).toArrow()
-
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.background
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_statement(results, folders, name, tables):
-    assert_same_table(results[name, tables].result(), run_sql(folders[tables], statement(name)))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) & set(statement_names())))
+def test_query_matches_statement(spark, small_tables, odd_tables, empty_tables, name, tables):
+    folder = {"sample": small_tables, "odd": odd_tables, "empty": empty_tables}[tables]
+    assert_same_table(QUERIES[name](spark, folder).toArrow(), run_sql(folder, statement(name)))

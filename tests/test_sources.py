@@ -71,8 +71,8 @@ def test_a_long_export_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, t
 def test_a_long_export_is_restored_in_parts_that_each_have_its_header(spark, tmp_path):
     texts = [HEADER, *(f"{number},A1" for number in range(25))]
     archive = pa.table({"file_name": ["é/x y.csv"] * 26, "line_no": range(5, 31), "line_text": texts})
-    export_files.restore_exports(spark.createDataFrame(archive), str(tmp_path), lines_per_part=10)
-    assert [part.read_text().split("\n")[0] for part in tmp_path.glob("*/part-*")] == [HEADER] * 3
+    export_files.restore_exports(spark.createDataFrame(archive), str(tmp_path / "restored"), lines_per_part=10)
+    assert [part.read_text().split("\n")[0] for part in tmp_path.rglob("part-*")] == [HEADER] * 3
     found = export_files.read_transactions(spark, str(tmp_path), export_files.restored_name).transactions
     assert_same_rows(tuples(found, "file_name", "invoice_no"), [("é/x y.csv", str(number)) for number in range(25)])
 

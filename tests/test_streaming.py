@@ -38,11 +38,12 @@ def stop(*_):
     raise Stopped
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session")
 def source(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=2)
 
 
+@pytest.mark.background
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stream_in_random_order_resumes_after_a_stop(spark, source, tmp_path, name):
     feed = pq.read_table(f"{source}/invoice_feed.parquet")
@@ -83,6 +84,7 @@ def test_an_unfinished_batch_is_not_read_and_is_written_again(spark, tmp_path):
     assert table.read().count() == 5
 
 
+@pytest.mark.background
 def test_merging_twice_or_after_a_stop_between_the_tables_adds_nothing_twice(spark, source, tmp_path):
     inputs = Inputs(spark, source)
     tables = CleanTables(spark, str(tmp_path))
@@ -119,6 +121,7 @@ def test_only_changed_months_are_rewritten_even_after_a_stop(spark, tmp_path, mo
     assert untouched and files_under(tmp_path / "monthly_revenue" / "year=2024" / "month=1") == untouched
 
 
+@pytest.mark.background
 def test_a_watched_folder_counts_each_file_once_and_sets_bad_input_aside(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -137,6 +140,7 @@ def test_a_watched_folder_counts_each_file_once_and_sets_bad_input_aside(spark,
         assert tuples(spark.read.parquet(str(tmp_path / "job" / table)), "file_name") == [(expected,)]
 
 
+@pytest.mark.background
 def test_running_a_replay_again_changes_nothing(spark, source, tmp_path):
     queries.stream_clean_sales(spark, source, str(tmp_path))
     before = files_under(tmp_path)

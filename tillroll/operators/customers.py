@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, hundredths, percent
-from tillroll.functions.times import MINUTES_PER_DAY, days, days_between, month_from_number, month_number, month_start
+from tillroll.functions.times import days, days_between, month_start
 from tillroll.operators.cleaning import is_registered, merchandise
-from tillroll.operators.frames import fill_gaps, top_per_group, with_scalars
-from tillroll.operators.ordered import highest, ordinal_rank, running
+from tillroll.operators.frames import top_per_group, with_scalars
+from tillroll.operators.ordered import ordinal_rank, running, total
 from tillroll.operators.scoring import add_segment, rfm_scores
 from tillroll.workspace import materialise
 
@@ -20,7 +20,8 @@ def account() -> Column:
     return F.when(is_registered(), F.col("customer_id")).alias("customer_id")
 
 
-def _account_invoice() -> Column:
+def account_invoice() -> Column:
+    """A clean line's invoice_no, null for guests, so that their orders don't add groups to a per-customer count."""
     return F.when(is_registered(), F.col("invoice_no")).alias("invoice_no")
 
 
@@ -37,7 +38,7 @@ def rfm_metrics(sales: DataFrame) -> DataFrame:
     totals = materialise(
         sales.groupBy(account()).agg(
             F.max("invoice_date").alias("last_purchase"),
-            F.count_distinct(_account_invoice()).alias("frequency"),
+            F.count_distinct(account_invoice()).alias("frequency"),
             exact_total().alias("monetary"),
         ),
         "customers",
@@ -62,7 +63,7 @@ def customer_ranks(sales: DataFrame) -> DataFrame:
 
 def _period_activity(sales: DataFrame, period: Column) -> DataFrame:
     """Last purchase, orders begun and spend per customer and period. Guests share the null id."""
-    parts = sales.groupBy(account(), _account_invoice(), period.alias("period")).agg(
+    parts = sales.groupBy(account(), account_invoice(), period.alias("period")).agg(
         F.max("invoice_date").alias("last_purchase"), exact_total().alias("revenue")
     )
     first_period = F.min("period").over(Window.partitionBy("customer_id", "invoice_no"))
@@ -116,7 +117,7 @@ def segment_history(sales: DataFrame) -> DataFrame:
 def segment_migration(sales: DataFrame, lookback_days: int = 90) -> DataFrame:
     """How many customers moved between each two segments in the last days, and what they spent meanwhile."""
     orders = materialise(
-        sales.groupBy("customer_id", "customer_type", _account_invoice(), "invoice_date").agg(
+        sales.groupBy("customer_id", "customer_type", account_invoice(), "invoice_date").agg(
             exact_total().alias("revenue")
         ),
         "orders",
@@ -159,59 +160,26 @@ def segment_top_products(sales: DataFrame, charge_codes: DataFrame, n: int = 10)
     )
 
 
-def cohort_retention(sales: DataFrame) -> DataFrame:
-    """For the customers won in each month: how many bought in each later month, up to the last one with a sale."""
-    first_month = F.min("month").over(Window.partitionBy("customer_id"))
-    cells = (
-        sales.groupBy(account(), month_number("invoice_date").alias("month"))
-        .agg(exact_total().alias("revenue"))
-        .withColumn("cohort", F.when(F.col("customer_id").isNotNull(), first_month))
-        .groupBy("cohort", "month")
-        .agg(F.count("*").alias("active_customers"), exact_total().alias("total_revenue"))
-        .withColumn("last_month", F.max("month").over(Window.partitionBy()))
-        .where("cohort IS NOT NULL")
-    )
-    size = F.max("active_customers").over(Window.partitionBy("cohort"))
-    return fill_gaps(cells, "month", ["cohort"], until=F.col("last_month")).select(
-        month_from_number(F.col("cohort")).alias("cohort_month"),
-        (F.col("month") - F.col("cohort")).alias("months_since"),
-        size.alias("cohort_size"),
-        "active_customers",
-        "total_revenue",
-        percent("active_customers", size).alias("retention_pct"),
-    )
+def customer_concentration(sales: DataFrame) -> DataFrame:
+    """How far each country's registered revenue depends on few customers.
 
-
-def repurchase_intervals(sales: DataFrame) -> DataFrame:
-    """The gaps between each repeat customer's orders, and whether the present silence is longer than all of them.
-
-    The exact median keeps one count per distinct gap. A customer's gaps are whole minutes that add
-    up to no more than the history, so ten years hold fewer than 3,300 distinct ones.
+    It gives the shares of the largest customer and of the top tenth, rounded up to whole customers,
+    and the Gini coefficient, which is 0 if all spend alike.
     """
-    orders = materialise(
-        sales.groupBy(account(), _account_invoice()).agg(
-            F.min("invoice_date").alias("ordered_at"), F.max("invoice_date").alias("last_line_at")
-        ),
-        "orders",
+    spend = (
+        sales.where(is_registered() & F.col("country").isNotNull())
+        .groupBy("country", "customer_id")
+        .agg(F.sum(hundredths("revenue")).alias("taken"))
     )
-    placed = orders.dropna(subset=["customer_id", "invoice_no"]).drop("last_line_at")
-    previous = {"previous_at": highest(F.col("ordered_at"))}
-    gap = (F.col("ordered_at") - F.col("previous_at")).cast("long") / 60
-    rhythm = (
-        running(placed, ["customer_id"], ["ordered_at", "invoice_no"], previous, include_current=False)
-        .groupBy("customer_id")
+    top_tenth = F.expr("sum(IF(10 * (rank - 1) < rank_overall, taken, 0))")
+    return (
+        running(spend, ["country"], [F.desc("taken"), "customer_id"], {"rank": total(F.lit(1))})
+        .groupBy("country")
         .agg(
-            F.count("*").alias("orders"),
-            (F.avg(gap) / MINUTES_PER_DAY).alias("mean_gap_days"),
-            (F.median(gap) / MINUTES_PER_DAY).alias("median_gap_days"),
-            (F.max(gap) / MINUTES_PER_DAY).alias("max_gap_days"),
-            F.max("ordered_at").alias("last_order_at"),
+            F.count("*").alias("customers"),
+            (F.sum("taken") / 100).alias("total_revenue"),
+            percent(F.max("taken"), F.sum("taken")).alias("largest_customer_pct"),
+            percent(top_tenth, F.sum("taken")).alias("top_tenth_pct"),
+            F.expr("try_divide(sum((rank_overall + 1 - 2 * rank) / rank_overall * taken), sum(taken)) AS gini"),
         )
-        .where("orders > 1")
-    )
-    return (
-        with_scalars(rhythm, orders.agg(F.max("last_line_at").alias("latest_sale")))
-        .withColumn("silent_days", days_between(F.col("last_order_at"), F.col("latest_sale")))
-        .withColumn("overdue", F.col("silent_days") > F.col("max_gap_days"))
-        .drop("last_order_at", "latest_sale")
     )

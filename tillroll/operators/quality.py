@@ -13,12 +13,16 @@ from tillroll.schema import LINE_COLUMNS, NUMBER_COLUMNS, require_columns
 from tillroll.workspace import materialise
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
-    """Every raw row with a bad date, price or quantity, unchanged, with the first step that it fails."""
-    require_columns(raw, LINE_COLUMNS)
-    judged = cleaning.type_columns(raw.withColumn("original", F.struct(*LINE_COLUMNS)))
+def failed_step(raw: DataFrame) -> DataFrame:
+    """The raw rows unchanged, with the first of the date, price and quantity steps that each fails, or null."""
+    judged = cleaning.type_columns(raw.withColumn("original", F.struct("*"))).withColumn("step", audit.outcome())
     failing = F.col("step").isin(audit.BAD_DATE, audit.BAD_PRICE, audit.BAD_QUANTITY)
-    return judged.select("original.*", audit.outcome().alias("step")).where(failing)
+    return judged.select("original.*", F.when(failing, F.col("step")).alias("step"))
+
+
+def rejected_lines(raw: DataFrame) -> DataFrame:
+    """Every raw row with a bad date, price or quantity, every copy included, with the first step that it fails."""
+    return failed_step(raw).where("step IS NOT NULL").select(*LINE_COLUMNS, "step")
 
 
 def duplicate_lines(raw: DataFrame) -> DataFrame:
@@ -63,6 +67,19 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
     )
 
 
+def missing_invoice_numbers(raw: DataFrame) -> DataFrame:
+    """The gaps in the run of invoice numbers, which point to lost or voided invoices.
+
+    Sales and cancellations share one run, so letters before a number are ignored.
+    """
+    number = F.regexp_extract("invoice_no", r"\A[A-Za-z ]*(\d{1,18})\z", 1).try_cast("long").alias("number")
+    numbers = raw.select(number).distinct().dropna()
+    chained = running(numbers, [], ["number"], {"previous": highest(F.col("number"))}, include_current=False)
+    return chained.where("number > previous + 1").selectExpr(
+        "previous + 1 AS first_missing", "number - 1 AS last_missing", "number - previous - 1 AS missing"
+    )
+
+
 def inconsistent_invoices(sales: DataFrame) -> DataFrame:
     """Invoices whose lines disagree on customer, country or time, and so can count twice in a summary."""
     headers = (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import customers
+from tillroll.operators import customers, retention
 from tillroll.plans.inputs import Inputs
 from tillroll.sources.tables import save_output
 
@@ -41,9 +41,19 @@ def segment_top_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many of each month's new customers come back in each later month."""
-    return customers.cohort_retention(Inputs(spark, sf_dir).sales)
+    return retention.cohort_retention(Inputs(spark, sf_dir).sales)
 
 
 def repurchase_intervals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each repeat customer's ordering rhythm, flagging those who are overdue."""
-    return customers.repurchase_intervals(Inputs(spark, sf_dir).sales_with_repeats)
+    return retention.repurchase_intervals(Inputs(spark, sf_dir).sales_with_repeats)
+
+
+def time_to_second_order(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How soon new customers order again, week by week, allowing for those who are still waiting."""
+    return retention.time_to_second_order(Inputs(spark, sf_dir).sales_with_repeats)
+
+
+def customer_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far each country's revenue depends on its largest customers."""
+    return customers.customer_concentration(Inputs(spark, sf_dir).sales)

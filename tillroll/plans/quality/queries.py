@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import quality
+from tillroll.operators import quality, repairs
 from tillroll.plans.inputs import Inputs
 from tillroll.sources.tables import save_output
 
@@ -36,3 +36,18 @@ def inconsistent_invoices(spark: SparkSession, sf_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines priced more than five times above or below their product's median."""
     return quality.price_outliers(Inputs(spark, sf_dir).sales)
+
+
+def missing_invoice_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gaps in the run of invoice numbers, which show that an export is incomplete."""
+    return quality.missing_invoice_numbers(Inputs(spark, sf_dir).raw)
+
+
+def repaired_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rejected rows that pass once ISO dates, decimal commas and the like are respelt, ready to load again."""
+    return repairs.repaired_lines(Inputs(spark, sf_dir).raw)
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids, codes and countries that only case or spacing sets apart, with the revenue that they split off."""
+    return repairs.spelling_variants(Inputs(spark, sf_dir).sales)

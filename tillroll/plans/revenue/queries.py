@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import revenue
+from tillroll.operators import growth, revenue
 from tillroll.plans.inputs import Inputs
 from tillroll.sources.tables import save_output
 
@@ -53,3 +53,13 @@ def revenue_by_charge_kind(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rolling_daily_kpis(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A gap-free daily series with trailing revenue and active customers."""
     return revenue.rolling_daily_kpis(Inputs(spark, sf_dir).sales)
+
+
+def product_revenue_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into volume, price, and products gained and lost."""
+    return growth.product_revenue_bridge(Inputs(spark, sf_dir).sales)
+
+
+def customer_revenue_bridge(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each month's change in revenue, split into new, returning, absent, growing and shrinking customers."""
+    return growth.customer_revenue_bridge(Inputs(spark, sf_dir).sales)
