@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tillroll.functions.times import day_number, is_on_days
 from tillroll.operators.frames import absent_from
 from tillroll.sources import files
+from tillroll.workspace import temporary_table
 
 
 def month_key(time: str = "invoice_date") -> Column:
@@ -104,10 +105,7 @@ class DistinctTable(BatchTable):
         batch = max(finished, default=-1) + 1 if batch is None else batch
         if batch in finished or not finished:
             return self.write(arriving, batch)
-        arriving = arriving.persist()
-        try:
-            sizes = dict(arriving.groupBy(month_key() if self.by_month else F.lit(None)).count().collect())
-            stored = self.read(finished, sizes if self.by_month else None)
-            return self.write(absent_from(arriving, stored, self.key, sum(sizes.values())), batch)
-        finally:
-            arriving.unpersist()
+        with temporary_table(arriving, "arriving") as rows:
+            sizes = dict(rows.groupBy(month_key() if self.by_month else F.lit(None)).count().collect())
+            stored = self.read(finished, months=sizes if self.by_month else None)
+            return self.write(absent_from(rows, stored, self.key, sum(sizes.values())), batch)

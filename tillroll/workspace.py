@@ -7,8 +7,9 @@ An application makes one folder of its own there, which is removed when the appl
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -55,16 +56,29 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _write_new(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def materialise(frame: DataFrame, label: str) -> DataFrame:
     """Compute ``frame`` now, store it as a scratch table and return that table.
 
     This cuts the lineage, lets later readers prune columns, and gives the optimizer a measured
     size to check before it broadcasts the result.
     """
-    spark = frame.sparkSession
-    path = scratch_dir(spark, label)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_new(frame, scratch_dir(frame.sparkSession, label))
+
+
+@contextmanager
+def temporary_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As ``materialise``, but the table goes when the block ends, so that a long-running stream leaves none behind."""
+    path = scratch_dir(frame.sparkSession, label)
+    try:
+        yield _write_new(frame, path)
+    finally:
+        file_system, own_folder = files.locate(frame.sparkSession, path)
+        file_system.delete(own_folder, True)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
