@@ -83,6 +83,18 @@ def test_spend_is_forecast_better_than_by_repeating_the_past(backtest, sales):
     assert quality["rank_correlation", "model"] == pytest.approx(correlation)
 
 
+@pytest.mark.background
+def test_a_giant_customer_is_forecast_from_its_own_record(spark, tmp_path):
+    rng = random.Random(3)
+    lines = [line(invoice_no=hour, customer_id="giant", invoice_date=on_day(hour / 24)) for hour in range(700 * 24)]
+    lines += [
+        line(customer_id=rng.randrange(300), quantity=rng.randint(1, 9), invoice_date=on_day(rng.uniform(0, 699)))
+        for _ in range(2000)
+    ]
+    found = queries.customer_value_forecast(spark, write_tables(tmp_path, lines)).where("customer_id = 'giant'").first()
+    assert found.predicted_revenue == pytest.approx(found.actual_revenue, rel=0.1)
+
+
 def test_recommendations_are_new_and_hit_more_often_than_popularity(backtest, sales, medium_tables):
     found, quality = backtest("product_recommendations")
     purchases = table(medium_tables, "merchandise_sales").dropna(subset="account")

@@ -22,6 +22,9 @@ TRAINING_ORIGINS = 4
 # After this many days a purchase counts half in a customer's recent activity.
 HALF_LIFE_DAYS = 180
 
+# At this recent activity a customer's own record counts as much as the model.
+CREDIBLE_ACTIVITY = 30
+
 
 def customer_snapshots(sales: DataFrame) -> DataFrame:
     """One row per origin and customer known by then. Origin 0 is the cutoff, one horizon before the latest sale."""
@@ -70,26 +73,34 @@ def repeat_purchase_model(sales: DataFrame) -> Backtest:
     )
 
 
+def _levelled(past: DataFrame, forecast: Column, weight: Column) -> Column:
+    """The forecast, scaled so that in the same season a year ago its weighted sum would have been right."""
+    actual, expected = F.sum(weight * F.col("actual_revenue")), F.sum(weight * forecast)
+    levels = past.groupBy("origin").agg(F.try_divide(actual, expected).alias("level"))
+    (level,) = levels.agg(F.round(F.max_by("level", "origin"), 6)).first()
+    return forecast * (level or 1.0)
+
+
 def customer_value_forecast(sales: DataFrame) -> Backtest:
-    """Each customer's expected spend: the chance of buying times the usual spend of those who do.
+    """Each customer's expected spend. The baselines are the spend of the last horizon and the spend to date.
 
-    The level is then set so that the same season's forecast of a year ago would have added up to
-    what was spent. The baselines are the spend of the last horizon and the spend to date.
+    The model is the chance of buying times the usual spend of those who do. It can't be trusted
+    for accounts far larger than most, so the more often a customer buys, the more the forecast
+    leans on that customer's own last horizon, adjusted for the season.
     """
     snapshots = customer_snapshots(sales)
     past = snapshots.where("origin > 0")
     spending_habits = [*_habits(), F.log1p(F.col("spent") / F.col("visits"))]
-    chance, log_spend = concurrently(
+    chance, log_spend, by_own_record = concurrently(
         sales.sparkSession,
         lambda: _chance_of_buying(past),
         lambda: fit_regression(past.where("bought_again"), spending_habits, F.log1p("actual_revenue"), "gaussian"),
+        lambda: _levelled(past, F.col("spent_lately"), F.lit(1)),
     )
-    expected = chance * F.greatest(F.expm1(log_spend), F.lit(0.0))
-    levels = past.groupBy("origin").agg(F.try_divide(F.sum("actual_revenue"), F.sum(expected)).alias("level"))
-    (level,) = levels.agg(F.round(F.max_by("level", "origin"), 6)).first()
-    scored = snapshots.where("origin = 0").withColumn(
-        "predicted_revenue", expected * level if level else F.col("spent_lately")
-    )
+    model_weight = CREDIBLE_ACTIVITY / (F.col("activity") + CREDIBLE_ACTIVITY)
+    by_model = _levelled(past, chance * F.greatest(F.expm1(log_spend), F.lit(0.0)), model_weight)
+    blended = model_weight * by_model + (1 - model_weight) * by_own_record
+    scored = snapshots.where("origin = 0").withColumn("predicted_revenue", blended)
     errors = forecast_errors(scored, "actual_revenue", {"model": "predicted_revenue", "last_horizon": "spent_lately"})
     rankings = {"model": "predicted_revenue", "spend_to_date": "spent"}
     correlations = rank_correlation(scored, "customer_id", "actual_revenue", rankings)
