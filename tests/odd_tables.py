@@ -16,7 +16,9 @@ ODD_CELLS = {
         None, "#N/A", " ", 'SAY "HI", 8"', "two\nlines", "a\r\nb", "S\\M\\", "mug  1 ",
         "\u00e9", "e\u0301", "\U0001f381", "\uff5a",
     ],
-    "quantity": [None, "0", "-0", "-3", "0.5", " 4 ", "+2", "2.00E+00", "6 pcs", "1d", "1e999", "\t2", "\u0663", "NaN"],
+    "quantity": [
+        None, "0", "-0", "-3", "0.5", " 4 ", "+2", "2.00E+00", "1e10", "6 pcs", "1d", "1e999", "\t2", "\u0663", "NaN",
+    ],
     "invoice_date": [
         None, "31/04/2024 10:00", "29/02/2023 10:00", "2024-03-01 10:00", "01/03/2024 10:00:00", "01/03/2024",
         "01/03/2024 24:00", "01/03/24 10:00", "01/03/2024 10:00\n", "1/3/2024 9:07", "31/03/2024 01:30",

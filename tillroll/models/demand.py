@@ -22,12 +22,15 @@ YEAR_WEEKS = 52
 QUARTER_WEEKS = 13
 HALF_LIVES_WEEKS = (3, QUARTER_WEEKS, YEAR_WEEKS)
 
+# For learning, the lines of a week count as at most this many typical lines each, which mutes keying errors.
+MAX_TYPICAL_LINES = 100
+
 # Weeks are counted from Monday, 5 January 1970.
 _FIRST_MONDAY = 4
 
 
 def _season(totals: Mapping[int, float], origin: int) -> float:
-    """A year before ``origin``: the log of the ratio of all sales in the weeks ahead to those in the quarter behind."""
+    """A year before ``origin``: the log of the ratio of the lines in the weeks ahead to those in the quarter behind."""
     then = origin - YEAR_WEEKS
     ahead = fmean(totals.get(week, 0) for week in range(then - 1, then + HORIZON_WEEKS + 1))
     behind = fmean(totals.get(week, 0) for week in range(then - QUARTER_WEEKS, then))
@@ -35,10 +38,11 @@ def _season(totals: Mapping[int, float], origin: int) -> float:
     return round(math.log(ahead / behind), 8) if covered else 0.0
 
 
-def _product_snapshots(weekly: DataFrame, seasons: Mapping[int, float]) -> DataFrame:
+def _product_snapshots(weekly: DataFrame, seasons: Mapping[int, float], typical_units: float) -> DataFrame:
     """Per origin and code sold before it: discounted past units, and the units of each week ahead."""
     age, units = F.col("age"), F.col("units")
     known_age = F.when(age >= 0, age)
+    credible = F.least(units, F.col("lines") * typical_units * MAX_TYPICAL_LINES)
     origins = F.map_from_arrays(F.lit(list(seasons)), F.lit(list(seasons.values())))
     return (
         weekly.select("*", F.explode(origins).alias("origin", "season"))
@@ -48,8 +52,9 @@ def _product_snapshots(weekly: DataFrame, seasons: Mapping[int, float]) -> DataF
         .agg(
             F.min(known_age).alias("idle"),
             (F.max(known_age) + 1).alias("listed"),
-            *(F.sum(units * F.pow(0.5, known_age / life)).alias(f"units_{life}") for life in HALF_LIVES_WEEKS),
+            *(F.sum(credible * F.pow(0.5, known_age / life)).alias(f"units_{life}") for life in HALF_LIVES_WEEKS),
             sum_or_zero(F.when(age == 0, units)).alias("last_week"),
+            (sum_or_zero(F.when(age < 0, credible)) / HORIZON_WEEKS).alias("mean_ahead"),
             F.array(*(sum_or_zero(F.when(age == -1 - lead, units)) for lead in range(HORIZON_WEEKS))).alias("ahead"),
         )
         .where("idle IS NOT NULL")
@@ -59,20 +64,21 @@ def _product_snapshots(weekly: DataFrame, seasons: Mapping[int, float]) -> DataF
 def demand_forecast(sales: DataFrame, charge_codes: DataFrame) -> Backtest:
     """Forecast the four full weeks before the latest sale. The baseline repeats the week before them."""
     week = F.floor((day_number() - _FIRST_MONDAY) / 7).cast("int").alias("week")
-    weekly = materialise(sales.groupBy("stock_code", week).agg(F.sum("quantity").alias("units")), "weekly")
-    totals = dict(weekly.groupBy("week").sum("units").collect())
+    weekly = sales.groupBy("stock_code", week).agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
+    weekly = materialise(weekly, "weekly")
+    totals = dict(weekly.groupBy("week").sum("lines").collect())
     test_origin = max(totals, default=0) - HORIZON_WEEKS
     origins = range(test_origin - YEAR_WEEKS, test_origin + 1, HORIZON_WEEKS)
     seasons = {origin: _season(totals, origin) for origin in origins}
-    snapshots = materialise(_product_snapshots(merchandise(weekly, charge_codes), seasons), "snapshots")
+    (typical,) = weekly.where(F.col("week") < test_origin).selectExpr("round(exp(avg(ln(units / lines))), 6)").first()
+    snapshots = materialise(_product_snapshots(merchandise(weekly, charge_codes), seasons, typical or 1), "snapshots")
 
     levels = [
         F.col(f"units_{life}") * (1 - 0.5 ** (1 / life)) / (1 - F.pow(0.5, F.col("listed") / life))
         for life in HALF_LIVES_WEEKS
     ]
     features = [*(F.log(level + 0.1) for level in levels), F.log1p("idle"), F.log("listed"), F.col("season")]
-    mean_ahead = sum(F.col("ahead")[lead] for lead in range(HORIZON_WEEKS)) / HORIZON_WEEKS
-    forecast = fit_regression(snapshots.where(F.col("origin") < test_origin), features, mean_ahead, "poisson")
+    forecast = fit_regression(snapshots.where(F.col("origin") < test_origin), features, F.col("mean_ahead"), "poisson")
     scored = (
         snapshots.where(F.col("origin") == test_origin)
         .select("*", forecast.alias("predicted_units"), F.posexplode("ahead").alias("lead", "actual_units"))
