@@ -71,7 +71,7 @@ def as_on_a_cluster(spark) -> Iterator[None]:
 def background_tests(request, tmp_path_factory) -> Iterator[None]:
     """Start the tests marked ``background`` at once, several at a time, because small Spark jobs mostly wait.
 
-    They may use parameters, tmp_path and session fixtures. Their Spark session is one that no other test alters.
+    They may use parameters, tmp_path and this file's session fixtures. No other test alters their Spark session.
     """
     items = [item for item in request.session.items if item.get_closest_marker("background")]
     shared = {"spark": request.getfixturevalue("spark").newSession()} if items else {}

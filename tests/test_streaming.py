@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.odd_tables import write_odd_tables
 from tests.support import HEADER, assert_same_table, line, raw_frame, run_sql, tuples
 from tillroll.plans.feed import queries
 from tillroll.plans.inputs import Inputs
@@ -38,21 +37,16 @@ def stop(*_):
     raise Stopped
 
 
-@pytest.fixture(scope="session")
-def source(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=2)
-
-
 @pytest.mark.background
 @pytest.mark.parametrize("name", JOBS)
-def test_a_stream_in_random_order_resumes_after_a_stop(spark, source, tmp_path, name):
-    feed = pq.read_table(f"{source}/invoice_feed.parquet")
+def test_a_stream_in_random_order_resumes_after_a_stop(spark, odd_tables, tmp_path, name):
+    feed = pq.read_table(f"{odd_tables}/invoice_feed.parquet")
     order = random.Random(4).sample(range(len(feed)), len(feed))
     landing = tmp_path / "landing"
     landing.mkdir()
     for part in range(3):
         pq.write_table(feed.take(order[part::3]), landing / f"{part}.parquet")
-    inputs = Inputs(spark, source)
+    inputs = Inputs(spark, odd_tables)
 
     def new_job():
         extra = [inputs.charge_codes] if JOBS[name] is TrendingProducts else []
@@ -70,7 +64,7 @@ def test_a_stream_in_random_order_resumes_after_a_stop(spark, source, tmp_path,
     with pytest.raises(StreamingQueryException, match="Stopped"):
         first.catch_up(feed_stream(spark, str(landing), files_per_batch=1))
     result = new_job().catch_up(feed_stream(spark, str(landing), files_per_batch=1))
-    assert_same_table(result.drop("first_delivery_id").toArrow(), run_sql(source, statement(name)))
+    assert_same_table(result.drop("first_delivery_id").toArrow(), run_sql(odd_tables, statement(name)))
 
 
 def test_an_unfinished_batch_is_not_read_and_is_written_again(spark, tmp_path):
@@ -85,8 +79,8 @@ def test_an_unfinished_batch_is_not_read_and_is_written_again(spark, tmp_path):
 
 
 @pytest.mark.background
-def test_merging_twice_or_after_a_stop_between_the_tables_adds_nothing_twice(spark, source, tmp_path):
-    inputs = Inputs(spark, source)
+def test_merging_twice_or_after_a_stop_between_the_tables_adds_nothing_twice(spark, odd_tables, tmp_path):
+    inputs = Inputs(spark, odd_tables)
     tables = CleanTables(spark, str(tmp_path))
     tables.merge(inputs.raw)
     tables.cancellations.admit = stop
@@ -95,9 +89,9 @@ def test_merging_twice_or_after_a_stop_between_the_tables_adds_nothing_twice(spa
     tables = CleanTables(spark, str(tmp_path))
     tables.merge(inputs.feed)
     tables.merge(inputs.feed.where("delivery_id = 20"))
-    assert_same_table(tables.result().toArrow(), run_sql(source, statement("merge_feed_lines")))
+    assert_same_table(tables.result().toArrow(), run_sql(odd_tables, statement("merge_feed_lines")))
     everything = statement("cancelled_lines", raw=f"({statement('history_and_deliveries')})")
-    assert_same_table(tables.cancellations.read().drop("first_delivery_id").toArrow(), run_sql(source, everything))
+    assert_same_table(tables.cancellations.read().drop("first_delivery_id").toArrow(), run_sql(odd_tables, everything))
 
 
 def files_under(folder: Path) -> dict[Path, int]:
@@ -110,7 +104,7 @@ def test_only_changed_months_are_rewritten_even_after_a_stop(spark, tmp_path, mo
     table.refresh(raw_frame(spark, [january, february]))
     untouched = files_under(tmp_path / "monthly_revenue" / "year=2024" / "month=1")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(monthly, "replace_partitions", stop)
+        patch.setattr(table, "recompute", stop)
         table.refresh(raw_frame(spark, [january, february | {"stock_code": "B2"}]))
     table.refresh(raw_frame(spark, [march]))
     assert sorted(tuples(table.changes_since(0), "month", "total_revenue", "orders", "added_lines", "status")) == [
@@ -141,8 +135,8 @@ def test_a_watched_folder_counts_each_file_once_and_sets_bad_input_aside(spark,
 
 
 @pytest.mark.background
-def test_running_a_replay_again_changes_nothing(spark, source, tmp_path):
-    queries.stream_clean_sales(spark, source, str(tmp_path))
+def test_running_a_replay_again_changes_nothing(spark, odd_tables, tmp_path):
+    queries.stream_clean_sales(spark, odd_tables, str(tmp_path))
     before = files_under(tmp_path)
-    queries.stream_clean_sales(spark, source, str(tmp_path))
+    queries.stream_clean_sales(spark, odd_tables, str(tmp_path))
     assert files_under(tmp_path) == before

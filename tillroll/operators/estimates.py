@@ -73,7 +73,6 @@ class _EdgeSearch:
     """The search for one bin edge: it is the row at ``place`` among the ``size`` rows that meet ``within``."""
 
     name: str
-    pick: int
     scale: Scale
     within: Column
     place: int
@@ -108,9 +107,9 @@ def sketched_edges(frame: DataFrame, scales: Mapping[str, Scale], bins: int = 4)
     longest = F.greatest(F.lit(0), *(F.max(F.octet_length(scale.sort_key()[1])) for scale in scales.values()))
     rows, tie_bytes = frame.agg(F.count("*"), longest).first()
     searches = [
-        _EdgeSearch(name, pick, scale, F.lit(True), (rows - 1) * (pick + 1) // bins, rows)
+        _EdgeSearch(name, scale, F.lit(True), (rows - 1) * edge // bins, rows)
         for name, scale in scales.items()
-        for pick in range(bins - 1)
+        for edge in range(1, bins)
     ]
     for depth in range(2 + tie_bytes // _DIGIT_BYTES):
         splittable = [search for search in searches if depth == 0 or search.scale.tiebreak]
@@ -121,12 +120,11 @@ def sketched_edges(frame: DataFrame, scales: Mapping[str, Scale], bins: int = 4)
     edges = [
         F.struct(
             F.lit(search.name).alias("scale"),
-            F.lit(search.pick).alias("pick"),
             F.max(F.when(search.within, F.struct(*search.scale.sort_key()))).alias("edge"),
         )
         for search in searches
     ]
-    return frame.agg(F.array(*edges).alias("edges")).select(F.inline("edges")).select("scale", "pick", "edge.*")
+    return frame.agg(F.array(*edges).alias("edges")).select(F.inline("edges")).select("scale", "edge.*")
 
 
 def approx_customer_segments(sales: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.frames import with_group_summary
 from tillroll.workspace import materialise
 
 Order = Sequence[Column | str]
@@ -35,6 +36,11 @@ def highest(value: Column) -> Running:
     return Running(value, F.max, F.greatest)
 
 
+def _range_blocks(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The rows with their block number. The boundaries come from a sample, so they are fixed by storing the blocks."""
+    return materialise(frame.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()), "blocks")
+
+
 def _carried(blocks: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
     """For each block of a group that spans several: the aggregates of its earlier blocks and of all its blocks.
 
@@ -69,9 +75,7 @@ def running(
     it), and ``<name>_overall``, the aggregate of the whole group. Null keys form a group like any
     other. ``order`` should tell a group's rows apart, since rows that tie can't be split over blocks.
     """
-    # Range boundaries come from a sample, so the blocks are stored before two branches depend on them.
-    ranged = frame.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
-    blocks = materialise(ranged, "blocks")
+    blocks = _range_blocks(frame, keys, order)
     part = Window.partitionBy(*keys, "_block").orderBy(*order)
     so_far = part.rowsBetween(Window.unboundedPreceding, Window.currentRow if include_current else -1)
     whole = part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -92,21 +96,31 @@ def ordinal_rank(frame: DataFrame, order: Order, name: str = "rank", keys: Seque
 
 
 def order_statistics(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    places: Callable[[Column], Sequence[Column]],
-    weight: Column,
+    histogram: DataFrame, keys: Sequence[str], order: Sequence[str], places: Callable[[Column], Sequence[Column]]
 ) -> DataFrame:
-    """Pick from each group the rows at given places in ``order``.
+    """The values of ``order`` at given places in each group, one row per group and place.
 
-    A row takes up ``weight`` places. ``places(n)`` lists the wanted places, counted from 0, for a
-    group that has ``n``. There is one result row per group and place, and ``pick`` is its index in that list.
+    A row of ``histogram`` takes up as many places as its ``count``. ``places(n)`` lists the wanted
+    places, counted from 0, for a group that has ``n``. Only the blocks that hold one of them are sorted.
     """
-    counted = running(frame, keys, order, {"_through": total(weight)})
-    wanted = F.posexplode(F.array(*places(F.col("_through_overall")))).alias("pick", "_place")
-    covered = F.col("_place").between(F.col("_through") - weight, F.col("_through") - 1)
-    return counted.select("*", wanted).where(covered).select(*keys, "pick", *order)
+    blocks = _range_blocks(histogram, keys, order).withColumn("_part", F.struct(*keys, "_block"))
+    group = Window.partitionBy(*keys)
+    start = F.sum("_size").over(group.orderBy("_block")) - F.col("_size")
+    within_block = F.array(*(place - start for place in places(F.sum("_size").over(group))))
+    wanted = (
+        blocks.groupBy(*keys, "_block")
+        .agg(F.sum("count").alias("_size"))
+        .select(F.struct(*keys, "_block").alias("_part"), "_size", within_block.alias("_places"))
+        .where("exists(_places, place -> place >= 0 AND place < _size)")
+    )
+    so_far = Window.partitionBy(*keys, "_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        with_group_summary(blocks, wanted, ["_part"])
+        .withColumn("_through", F.sum("count").over(so_far))
+        .withColumn("_place", F.explode("_places"))
+        .where("_place >= _through - count AND _place < _through")
+        .select(*keys, *order)
+    )
 
 
 def place_at(n: Column, numerator: int, denominator: int) -> Column:
@@ -117,7 +131,5 @@ def place_at(n: Column, numerator: int, denominator: int) -> Column:
 def exact_median(frame: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
     """One row per group with the median of ``value``: the mean of the middle two for an even count."""
     histogram = frame.groupBy(*keys, value).count()
-    middle = order_statistics(
-        histogram, keys, [value], lambda n: [place_at(n, 1, 2), place_at(n + 1, 1, 2)], F.col("count")
-    )
+    middle = order_statistics(histogram, keys, [value], lambda n: [place_at(n, 1, 2), place_at(n + 1, 1, 2)])
     return middle.groupBy(*keys).agg(F.avg(value).alias(name))

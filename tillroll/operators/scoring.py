@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.frames import stacked, with_group_summary, with_scalars
 from tillroll.operators.ordered import order_statistics, place_at
+from tillroll.workspace import materialise
 
 # Segments with the least recency, frequency and spend scores that each needs. The first match wins.
 SEGMENT_RULES = (
@@ -60,7 +61,6 @@ def exact_edges(frame: DataFrame, scales: Mapping[str, Scale], keys: Sequence[st
         [*keys, "scale"],
         ["value", "tie"],
         lambda n: [place_at(n, edge, bins) for edge in range(1, bins)],
-        F.col("count"),
     )
 
 
@@ -80,7 +80,7 @@ def add_scores(
     edges = edges.groupBy(*keys).agg(
         *(F.expr(f"collect_list(struct(value, tie)) FILTER (WHERE scale = '{name}') _{name}_edges") for name in scales)
     )
-    with_edges = with_group_summary(frame, edges, keys) if keys else with_scalars(frame, edges)
+    with_edges = with_group_summary(frame, edges, keys) if keys else with_scalars(frame, materialise(edges, "edges"))
     points = {f"_{name}_point": F.struct(*scale.sort_key()) for name, scale in scales.items()}
     scores = []
     for name, scale in scales.items():

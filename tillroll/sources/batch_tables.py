@@ -49,7 +49,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        folders = files.finished_folders(self.spark, f"{self.path}/batch=*")
+        folders = files.finished_folders(self.spark, self.path, "batch=*")
         return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
     def batches_before(self, batch: int) -> list[int]:

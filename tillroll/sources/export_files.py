@@ -12,7 +12,7 @@ from tillroll.schema import EXPORT_HEADERS, require_columns
 from tillroll.sources.csv_files import read_text_table
 from tillroll.workspace import Store, materialise
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 FileNamer = Callable[[Column], Column]
 

@@ -1,7 +1,11 @@
 """File lookups through the session's Hadoop file systems, so that paths mean what they mean to Spark."""
 
+import re
+
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTERS = re.compile(r"[][{}*?\\]")
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as that file system takes it."""
@@ -15,12 +19,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    file_system, location = locate(spark, pattern)
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern."""
+    if _GLOB_CHARACTERS.search(folder):
+        raise ValueError(f"Spark would read this folder's name as a pattern: {folder}")
+    file_system, location = locate(spark, f"{folder}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
-    """The folders that match a glob pattern and that a Spark job has written to the end."""
-    return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, f"{pattern}/_SUCCESS")]
+def finished_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The subfolders that match a glob pattern and that a Spark job has written to the end."""
+    return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, folder, f"{pattern}/_SUCCESS")]

@@ -1,5 +1,7 @@
 """The stored monthly revenue table, in which only the months that gain lines are rewritten."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,11 +36,14 @@ class MonthlyTable(StreamJob):
         self.lines.admit(cleaning.parse_invoice_dates(raw).where(cleaning.is_sale()).distinct())
         for batch in sorted(set(self.lines.batches()) - set(self.refreshes.batches())):
             new = cleaning.add_calendar_columns(self.lines.read([batch]))
-            months = [month for (month,) in new.select(month_key()).distinct().collect()]
-            changed = monthly_revenue(cleaning.sales_among(self.lines.read(months=months)))
-            replace_partitions(changed, self.path, "year", "month")
+            self.recompute([month for (month,) in new.select(month_key()).distinct().collect()])
             self.refreshes.write(new.groupBy("year", "month").agg(F.count("*").alias("added_lines")), batch)
 
+    def recompute(self, months: Iterable[int]) -> None:
+        """Replace the given months, numbered like 202403, by the figures of their stored lines."""
+        figures = monthly_revenue(cleaning.sales_among(self.lines.read(months=months)))
+        replace_partitions(figures, self.path, "year", "month")
+
     def process(self, rows: DataFrame, batch: int) -> None:
         self.refresh(rows)
 

@@ -16,10 +16,9 @@ ROWS_PER_FILE = 50_000
 
 def _laid_out(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
     """A subfolder with the files to stream. An earlier, complete one is reused, so that a stopped job resumes."""
-    pattern = f"{folder}/replay-*"
-    if not files.finished_folders(spark, pattern):
+    if not files.finished_folders(spark, folder, "replay-*"):
         write(f"{folder}/replay-{uuid.uuid4().hex[:12]}")
-    return files.finished_folders(spark, pattern)[0]
+    return files.finished_folders(spark, folder, "replay-*")[0]
 
 
 def replay_feed(feed: DataFrame, folder: str, batches: int = 3) -> DataFrame:
@@ -35,4 +34,4 @@ def replay_exports(lines: DataFrame, folder: str, batches: int = 3) -> DataFrame
     """Restore the exports as files under ``folder``, and stream them in about that many batches."""
     spark = lines.sparkSession
     landing = _laid_out(spark, folder, lambda path: restore_exports(lines, path))
-    return export_stream(spark, landing, math.ceil(len(files.matching(spark, f"{landing}/part=*")) / batches))
+    return export_stream(spark, landing, math.ceil(len(files.matching(spark, landing, "part=*")) / batches))
