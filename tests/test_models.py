@@ -8,8 +8,10 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import line, on_day, run_sql, write_tables
+from tests.support import line, on_day, raw_frame, run_sql, tuples, write_tables
 from tillroll.models.categories import product_categories
+from tillroll.models.customer_outlook import customer_value_forecast
+from tillroll.operators.cleaning import clean_sales
 from tillroll.plans.inputs import Inputs
 from tillroll.plans.models import queries
 from tillroll.plans.statements import statement
@@ -176,6 +178,19 @@ def test_held_out_lines_do_not_affect_predictions(spark, small_tables, tmp_path)
         pd.testing.assert_series_equal(before.result(), after.result(), rtol=1e-6)
 
 
+@pytest.mark.background
+def test_a_forecast_from_the_data_up_to_the_cutoff_equals_the_backtest(spark, small_tables):
+    inputs = Inputs(spark, small_tables)
+    cutoff = table(small_tables, "sales_in_cents").invoice_date.max() - 90 * DAY
+    at_the_cutoff = raw_frame(spark, [line(invoice_date=f"{cutoff:%d/%m/%Y %H:%M}", customer_id=None)])
+    known = inputs.sales.where(f"invoice_date <= TIMESTAMP_NTZ '{cutoff}'").union(clean_sales(at_the_cutoff))
+    tested, ahead = (
+        dict(tuples(customer_value_forecast(lines, days).predictions, "customer_id", "predicted_revenue"))
+        for lines, days in ((inputs.sales, 90), (known, 0))
+    )
+    assert ahead == pytest.approx(tested, rel=1e-5)
+
+
 @pytest.mark.background
 def test_clusters_are_settled_and_tighter_than_the_segments(spark, medium_tables):
     segments = table(medium_tables, "customer_segments")

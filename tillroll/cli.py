@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,6 +146,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in sorted(all_queries().items()):
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
         args.run(get_session(), args).show(SHOWN_ROWS, truncate=80)
     except (FileNotFoundError, ValueError) as error:

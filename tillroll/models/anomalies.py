@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total
-from tillroll.operators.customers import account
+from tillroll.operators.cleaning import account
 from tillroll.operators.ordered import ordinal_rank
 from tillroll.workspace import materialise
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import MINUTES_PER_DAY, minute_number
 from tillroll.models.fitting import Backtest, area_under_roc, fit_regression, latest
-from tillroll.operators.cancellations import PURCHASE
-from tillroll.operators.customers import account
+from tillroll.operators.cleaning import account
+from tillroll.schema import PURCHASE
 from tillroll.workspace import materialise
 
 PERIOD_MINUTES = 30 * MINUTES_PER_DAY
@@ -63,10 +63,10 @@ def _track_record(outcomes: DataFrame, key: str, name: str) -> DataFrame:
     return materialise(counts.select(key, "period", F.log(ratio).alias(name)), name)
 
 
-def cancellation_risk(sales: DataFrame, cancelled: DataFrame) -> Backtest:
-    """Score the orders placed 120 to 30 days before the latest sale. The baseline is an order's number of lines."""
+def cancellation_risk(sales: DataFrame, cancelled: DataFrame, test_days: int = 30) -> Backtest:
+    """Score the 90 days of orders up to ``test_days`` before the latest sale. The baseline is an order's size."""
     lines = materialise(sales.select(account(), "invoice_no", "stock_code", minute_number().alias("minute")), "lines")
-    cutoff = latest(lines, "minute") - (TEST_PERIODS + 1) * PERIOD_MINUTES
+    cutoff = latest(lines, "minute") - test_days * MINUTES_PER_DAY - TEST_PERIODS * PERIOD_MINUTES
     lines = materialise(_lines_with_outcome(lines.dropna(subset=ORDER), cancelled, cutoff), "outcomes")
     timely = F.col("timely")
     orders = (

@@ -2,6 +2,7 @@
 
 This is Lloyd's k-means, started from the centres of the rule-based segments. No step can loosen the
 groups, so they end at least as tight as those segments. MLlib's KMeans takes no starting centres.
+A step is one aggregation over the customers, from which only the five centres come back.
 """
 
 from collections.abc import Sequence

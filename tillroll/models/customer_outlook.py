@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import exact_total
 from tillroll.functions.times import MINUTES_PER_DAY, minute_number
 from tillroll.models.fitting import Backtest, area_under_roc, fit_regression, forecast_errors, latest, rank_correlation
-from tillroll.operators.customers import account
+from tillroll.operators.cleaning import account
 from tillroll.workspace import concurrently, materialise
 
 HORIZON_DAYS = 90
@@ -26,8 +26,8 @@ HALF_LIFE_DAYS = 180
 CREDIBLE_ACTIVITY = 30
 
 
-def customer_snapshots(sales: DataFrame) -> DataFrame:
-    """One row per origin and customer known by then. Origin 0 is the cutoff, one horizon before the latest sale."""
+def customer_snapshots(sales: DataFrame, test_days: int) -> DataFrame:
+    """One row per origin and customer known by then. Origin 0 is the cutoff, ``test_days`` before the last sale."""
     visits = sales.groupBy(account(), minute_number().alias("minute")).agg(exact_total().alias("revenue"))
     visits = materialise(visits, "visits")
     days_ago = (F.lit(latest(visits, "minute")) - F.col("minute")) / MINUTES_PER_DAY
@@ -36,7 +36,7 @@ def customer_snapshots(sales: DataFrame) -> DataFrame:
     snapshots = (
         visits.where("customer_id IS NOT NULL")
         .withColumn("origin", F.explode(F.lit(list(range(TRAINING_ORIGINS + 1)))))
-        .withColumn("age", days_ago - (F.col("origin") + 1) * HORIZON_DAYS)
+        .withColumn("age", days_ago - test_days - F.col("origin") * HORIZON_DAYS)
         .where(age >= -HORIZON_DAYS)
         .groupBy("customer_id", "origin")
         .agg(
@@ -63,9 +63,9 @@ def _chance_of_buying(past: DataFrame) -> Column:
     return fit_regression(past, _habits(), F.col("bought_again"), "binomial")
 
 
-def repeat_purchase_model(sales: DataFrame) -> Backtest:
+def repeat_purchase_model(sales: DataFrame, test_days: int = HORIZON_DAYS) -> Backtest:
     """Each customer's probability of buying again, by logistic regression. The baseline is recency alone."""
-    snapshots = customer_snapshots(sales)
+    snapshots = customer_snapshots(sales, test_days)
     scored = snapshots.where("origin = 0").withColumn("probability", _chance_of_buying(snapshots.where("origin > 0")))
     methods = {"model": F.col("probability"), "latest_purchase": -F.col("silence")}
     return Backtest(
@@ -81,14 +81,14 @@ def _levelled(past: DataFrame, forecast: Column, weight: Column) -> Column:
     return forecast * (level or 1.0)
 
 
-def customer_value_forecast(sales: DataFrame) -> Backtest:
+def customer_value_forecast(sales: DataFrame, test_days: int = HORIZON_DAYS) -> Backtest:
     """Each customer's expected spend. The baselines are the spend of the last horizon and the spend to date.
 
     The model is the chance of buying times the usual spend of those who do. It can't be trusted
     for accounts far larger than most, so the more often a customer buys, the more the forecast
     leans on that customer's own last horizon, adjusted for the season.
     """
-    snapshots = customer_snapshots(sales)
+    snapshots = customer_snapshots(sales, test_days)
     past = snapshots.where("origin > 0")
     spending_habits = [*_habits(), F.log1p(F.col("spent") / F.col("visits"))]
     chance, log_spend, by_own_record = concurrently(

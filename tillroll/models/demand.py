@@ -61,13 +61,14 @@ def _product_snapshots(weekly: DataFrame, seasons: Mapping[int, float], typical_
     )
 
 
-def demand_forecast(sales: DataFrame, charge_codes: DataFrame) -> Backtest:
-    """Forecast the four full weeks before the latest sale. The baseline repeats the week before them."""
+def demand_forecast(sales: DataFrame, charge_codes: DataFrame, test_weeks: int = HORIZON_WEEKS) -> Backtest:
+    """Forecast four weeks, from ``test_weeks`` before the latest sale's. The baseline repeats the last known week."""
     week = F.floor((day_number() - _FIRST_MONDAY) / 7).cast("int").alias("week")
     weekly = sales.groupBy("stock_code", week).agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
     weekly = materialise(weekly, "weekly")
+    # One number per calendar week.
     totals = dict(weekly.groupBy("week").sum("lines").collect())
-    test_origin = max(totals, default=0) - HORIZON_WEEKS
+    test_origin = max(totals, default=0) - test_weeks
     origins = range(test_origin - YEAR_WEEKS, test_origin + 1, HORIZON_WEEKS)
     seasons = {origin: _season(totals, origin) for origin in origins}
     (typical,) = weekly.where(F.col("week") < test_origin).selectExpr("round(exp(avg(ln(units / lines))), 6)").first()

@@ -16,7 +16,11 @@ MIN_EXAMPLES_PER_FEATURE = 5
 
 
 class Backtest(NamedTuple):
-    """Predictions for a period that the model hasn't seen, and their quality: (metric, method, value)."""
+    """Predictions for a period that the model hasn't seen, and their quality: (metric, method, value).
+
+    Each model can be told to hold nothing out. It then predicts past the end of the data, where
+    the outcomes aren't known yet and the quality says nothing.
+    """
 
     predictions: DataFrame
     quality: DataFrame

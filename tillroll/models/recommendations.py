@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tillroll.functions.times import MINUTES_PER_DAY, minute_number
 from tillroll.models.fitting import Backtest, latest, measure
 from tillroll.operators.baskets import basket_pairs
-from tillroll.operators.cancellations import PURCHASE
-from tillroll.operators.cleaning import merchandise
-from tillroll.operators.customers import account
+from tillroll.operators.cleaning import account, merchandise
 from tillroll.operators.frames import stacked, top_per_group, with_group_summary
 from tillroll.operators.ordered import ordinal_rank
+from tillroll.schema import PURCHASE
 from tillroll.workspace import concurrently, materialise
 
 

@@ -13,9 +13,9 @@ from tillroll.operators.cleaning import is_registered
 from tillroll.operators.frames import stacked, thinned, with_group_summary
 from tillroll.operators.ordered import highest, running, total
 from tillroll.operators.subtotals import country_and_month, exact_cube, grain
+from tillroll.schema import PURCHASE
 from tillroll.workspace import materialise
 
-PURCHASE = ["customer_id", "stock_code"]
 _TRACEABLE = "customer_id IS NOT NULL AND stock_code IS NOT NULL AND invoice_no IS NOT NULL"
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, hundredths, percent
 from tillroll.functions.times import days, days_between, month_start
-from tillroll.operators.cleaning import is_registered, merchandise
+from tillroll.operators.cleaning import account, account_invoice, is_registered, merchandise
 from tillroll.operators.frames import top_per_group, with_scalars
 from tillroll.operators.ordered import ordinal_rank, running, total
 from tillroll.operators.scoring import add_segment, rfm_scores
@@ -15,16 +15,6 @@ RFM_COLUMNS = ("customer_id", "recency", "frequency", "monetary")
 NEW_CUSTOMER = "New"
 
 
-def account() -> Column:
-    """A clean line's customer_id, null for guests. An account may well be named like the guest placeholder."""
-    return F.when(is_registered(), F.col("customer_id")).alias("customer_id")
-
-
-def account_invoice() -> Column:
-    """A clean line's invoice_no, null for guests, so that their orders don't add groups to a per-customer count."""
-    return F.when(is_registered(), F.col("invoice_no")).alias("invoice_no")
-
-
 def _recency() -> Column:
     """Whole 24-hour periods from last_purchase to the snapshot, which is a day after latest_sale."""
     return (F.floor(days_between(F.col("last_purchase"), F.col("latest_sale"))) + 1).alias("recency")

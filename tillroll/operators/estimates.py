@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total
-from tillroll.operators.customers import account, rfm_metrics
+from tillroll.operators.cleaning import account
+from tillroll.operators.customers import rfm_metrics
 from tillroll.operators.scoring import RFM_SCALES, Scale, add_segment, rfm_scores
 from tillroll.operators.subtotals import country_and_month, grain
 

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import exact_total
 from tillroll.workspace import materialise
 
 # The most 8-byte hashes that are broadcast to thin out a large table before it is shuffled.
@@ -66,13 +67,14 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     return frame.withColumn("position", position).where(F.col("position") <= n)
 
 
-def label_top_n(frame: DataFrame, key: str, metric: str, n: int = 10, other: str = "Other") -> DataFrame:
-    """Add ``<key>_group``: the key itself for the ``n`` rows highest in ``metric``, else ``other``.
+def label_top_n(frame: DataFrame, key: str, amount: str, n: int = 10, other: str = "Other") -> DataFrame:
+    """Add ``<key>_group``: the key itself for the ``n`` keys with the highest total ``amount``, else ``other``.
 
-    ``frame`` has one row per key. Ties go to the smaller key, and no rows are merged.
+    Ties go to the smaller key, and no rows are merged.
     """
     label = f"{key}_group"
-    leaders = frame.orderBy(F.desc(metric), key).limit(n).select(key, F.col(key).alias(label))
+    totals = frame.groupBy(key).agg(exact_total(amount).alias("total"))
+    leaders = totals.orderBy(F.desc("total"), key).limit(n).select(key, F.col(key).alias(label))
     return frame.join(F.broadcast(leaders), key, "left").fillna({label: other}).select(*frame.columns, label)
 
 

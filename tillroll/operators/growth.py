@@ -1,7 +1,7 @@
 """Why revenue changed from one month to the next, by product and by customer.
 
 Each result has a row for every month after the first in which either it or the month before had
-sales. Its effects add up exactly to total_revenue less previous_revenue.
+sales. Its effects add up exactly to total_revenue less previous_revenue. Windows see one row per month.
 """
 
 from collections.abc import Mapping
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import hundredths, sum_or_zero
 from tillroll.functions.times import month_from_number, month_number
-from tillroll.operators.customers import account
+from tillroll.operators.cleaning import account
 
 
 def _beside_previous_month(sales: DataFrame, key: Column) -> DataFrame:

@@ -12,10 +12,9 @@ from tillroll.operators.cleaning import is_registered, merchandise
 from tillroll.operators.frames import top_per_group, with_group_summary
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.ordered import running, total
+from tillroll.schema import PRODUCT
 from tillroll.workspace import materialise
 
-PRODUCT = ("stock_code", "description")
-
 
 def best_first() -> list[Column | str]:
     """The order of every product ranking: by revenue, then by code and description."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total
-from tillroll.operators.customers import account
+from tillroll.operators.cleaning import account
 from tillroll.operators.frames import with_group_summary
 from tillroll.operators.quality import failed_step, rejected_lines
 from tillroll.workspace import materialise

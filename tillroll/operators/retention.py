@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, percent
 from tillroll.functions.times import MINUTES_PER_DAY, days_between, month_from_number, month_number
-from tillroll.operators.customers import account, account_invoice
+from tillroll.operators.cleaning import account, account_invoice
 from tillroll.operators.frames import fill_gaps, top_per_group, with_scalars
 from tillroll.operators.ordered import highest, running
 from tillroll.workspace import materialise
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:
-    """For the customers won in each month: how many bought in each later month, up to the last one with a sale."""
+    """For the customers won in each month: how many bought in each later month, up to the last one with a sale.
+
+    The windows see one row per month of a customer, and then one per pair of months.
+    """
     first_month = F.min("month").over(Window.partitionBy("customer_id"))
     cells = (
         sales.groupBy(account(), month_number("invoice_date").alias("month"))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, hundredths, percent, sum_or_zero
 from tillroll.functions.times import WEEKDAYS, day_number, month_from_number, month_label, month_number, month_start
-from tillroll.operators.cleaning import is_registered
-from tillroll.operators.customers import account
+from tillroll.operators.cleaning import account, is_registered
 from tillroll.operators.frames import fill_gaps, label_top_n, stacked
 from tillroll.operators.subtotals import exact_cube
 from tillroll.workspace import materialise
@@ -80,10 +79,8 @@ def revenue_by_country(sales: DataFrame, top_n: int = 10) -> DataFrame:
 def country_group_revenue(sales: DataFrame, top_n: int = 10) -> DataFrame:
     """The top countries and one merged row for the rest, whose orders and customers are counted afresh."""
     orders = materialise(_country_orders(sales), "orders")
-    leaders = orders.groupBy("country").agg(_revenue()).orderBy(F.desc("total_revenue"), "country").limit(top_n)
     groups = (
-        orders.join(F.broadcast(leaders.select("country", F.col("country").alias("country_group"))), "country", "left")
-        .fillna({"country_group": OTHER_COUNTRIES})
+        label_top_n(orders, "country", "revenue", top_n, OTHER_COUNTRIES)
         .groupBy("country_group")
         .agg(
             F.count_distinct("country").alias("countries"),

@@ -7,8 +7,8 @@ from tillroll.functions.money import exact_total, rounded_mean, rounded_percent,
 from tillroll.functions.times import month_label, month_start
 from tillroll.operators.cleaning import is_registered
 from tillroll.operators.frames import side_by_side
-from tillroll.operators.products import PRODUCT
 from tillroll.operators.scoring import quantile_score
+from tillroll.schema import PRODUCT
 from tillroll.workspace import materialise
 
 # The funnel's stage labels, each with the figure that it shows.
@@ -109,7 +109,7 @@ def sales_summary(raw: DataFrame, sales: DataFrame, cancelled: DataFrame) -> Dat
     order = ["invoice_no", "customer_id", "customer_type", "country", "month_start"]
     sums = materialise(
         sales.withColumn("month_start", month_start("invoice_date"))
-        .groupingSets([order, list(PRODUCT)], *order, *PRODUCT)
+        .groupingSets([order, PRODUCT], *order, *PRODUCT)
         .agg(F.count("*").alias("lines"), exact_total().alias("revenue")),
         "sums",
     )

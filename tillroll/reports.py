@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, rounded_mean, rounded_percent
 from tillroll.operators.cleaning import is_registered
-from tillroll.operators.products import PRODUCT, best_first
+from tillroll.operators.products import best_first
+from tillroll.schema import PRODUCT
 from tillroll.sources.catalog import published_table
 
 

@@ -19,6 +19,10 @@ LINE_COLUMNS = tuple(EXPORT_HEADERS)
 NUMBER_COLUMNS = ("quantity", "unit_price")
 TEXT_COLUMNS = ("invoice_no", "stock_code", "description", "customer_id", "country")
 
+# The columns that identify a product in the rankings, and those that tie a cancellation to a sale.
+PRODUCT = ["stock_code", "description"]
+PURCHASE = ["customer_id", "stock_code"]
+
 RAW_SCHEMA = ", ".join(f"{name} string" for name in LINE_COLUMNS)
 FEED_SCHEMA = f"delivery_id bigint, received_at timestamp_ntz, {RAW_SCHEMA}"
 TYPED_SCHEMA = (

@@ -1,6 +1,7 @@
 """Parquet tables that grow by numbered batches, so that a repeated batch is never stored twice."""
 
 import datetime
+import logging
 from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,8 @@ from tillroll.operators.frames import absent_from
 from tillroll.sources import files
 from tillroll.workspace import temporary_table
 
+logger = logging.getLogger(__name__)
+
 
 def month_key(time: str = "invoice_date") -> Column:
     """The month as a number like 202403, by which tables of lines are partitioned."""
@@ -85,6 +88,7 @@ class BatchTable:
                 writer = rows.write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/batch={batch}", mode="overwrite")
+            logger.info("Stored batch %d of %s", batch, self.path)
         return self.read([batch])
 
 

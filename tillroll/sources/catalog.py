@@ -1,5 +1,6 @@
 """Named tables in a database of the session's catalog, for Spark SQL and dashboards."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from functools import partial
@@ -14,6 +15,8 @@ from tillroll.sources import files
 from tillroll.sources.csv_files import read_text_table
 from tillroll.workspace import concurrently, scratch_dir
 
+logger = logging.getLogger(__name__)
+
 
 def _quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
@@ -49,6 +52,7 @@ def publish_table(frame: DataFrame, name: str, database: str) -> DataFrame:
     spark = frame.sparkSession
     location = unquote(spark.catalog.getDatabase(_quoted(database)).locationUri)
     frame.write.saveAsTable(_quoted(database, name), format="parquet", mode="overwrite", path=f"{location}/{name}")
+    logger.info("Published %s.%s", database, name)
     return published_table(spark, database, name)
 
 

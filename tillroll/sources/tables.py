@@ -1,11 +1,15 @@
 """The Parquet tables that jobs read and write."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.sources import files
 from tillroll.workspace import scratch_dir
 
+logger = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The input table ``name``: a Parquet file or folder called ``<name>.parquet`` in ``folder``."""
@@ -22,6 +26,7 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType | str) ->
 def replace_table(frame: DataFrame, path: str) -> DataFrame:
     """Write ``frame`` in place of the table at ``path`` and return what was written."""
     frame.write.mode("overwrite").parquet(path)
+    logger.info("Wrote %s", path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
