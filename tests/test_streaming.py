@@ -94,6 +94,14 @@ def test_merging_twice_or_after_a_stop_between_the_tables_adds_nothing_twice(spa
     assert_same_table(tables.cancellations.read().drop("first_delivery_id").toArrow(), run_sql(odd_tables, everything))
 
 
+@pytest.mark.background
+def test_reading_more_scattered_days_than_there_are_ranges_loses_none(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "invoice_date date, day bigint", by_month=True)
+    table.write(spark.range(-50, 350).selectExpr("date_from_unix_date(int(id)) AS invoice_date", "id AS day"), 0)
+    for days in (set(random.Random(1).sample(range(-50, 350), 120)), {7}, set()):
+        assert {day for (day,) in tuples(table.read_days(days), "day")} == days
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 

@@ -1,10 +1,12 @@
 """Parquet tables that grow by numbered batches, so that a repeated batch is never stored twice."""
 
 import datetime
+import heapq
 import logging
 from collections.abc import Collection, Iterable, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +17,14 @@ from tillroll.workspace import temporary_table
 
 logger = logging.getLogger(__name__)
 
+# The most ranges of days that a scan is asked to skip between.
+MAX_DAY_RANGES = 32
+
+_WHOLE_FOLDER_WITH_MARKER = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def month_key(time: str = "invoice_date") -> Column:
     """The month as a number like 202403, by which tables of lines are partitioned."""
@@ -37,8 +47,19 @@ def _months_of(days: Iterable[int]) -> set[int]:
     return {date.year * 100 + date.month for date in dates}
 
 
+def _covering_ranges(days: Iterable[int]) -> Column:
+    """A filter that Parquet can skip pages by: a few ranges that cover the days and leave out the widest gaps."""
+    days = sorted(days)
+    gaps = sorted(heapq.nlargest(MAX_DAY_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0]))
+    ends = [*days[:1], *(day for gap in gaps if gap[1] - gap[0] > 1 for day in gap), *days[-1:]]
+    ranges = [f"invoice_day BETWEEN {first} AND {last}" for first, last in zip(ends[::2], ends[1::2])]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 class BatchTable:
-    """A folder with one subfolder ``batch=<n>`` per batch, optionally partitioned further by invoice month.
+    """A folder with one subfolder ``batch=<n>`` per batch.
+
+    With ``by_month``, a batch is partitioned further by invoice month, and its files are sorted by day.
 
     A batch counts once Spark has marked its folder with _SUCCESS. What a stopped write left behind is
     never read, and is replaced when that batch is written again. One writer at a time is assumed.
@@ -64,30 +85,31 @@ class BatchTable:
         return self.read_with_batch(batches, months).select(*self.schema.names)
 
     def read_with_batch(self, batches: Iterable[int] | None = None, months: Iterable[int] | None = None) -> DataFrame:
-        """As ``read``, with the partition columns."""
+        """As ``read``, with the columns that the table is laid out by."""
         folders = [f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]
         schema = StructType(list(self.schema)).add("batch", "long")
         if self.by_month:
-            schema.add("invoice_month", "integer")
+            schema.add("invoice_day", "integer").add("invoice_month", "integer")
         reader = self.spark.read.schema(schema)
         rows = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
         return rows if months is None else rows.where(F.col("invoice_month").isin(sorted(months)))
 
     def read_days(self, days: Collection[int], batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows that are dated on the given day numbers, read from their months' partitions alone."""
-        return self.read(batches, _months_of(days)).where(is_on_days("invoice_date", days))
+        """The rows that are dated on the given day numbers, without reading most of the others."""
+        near = self.read_with_batch(batches, _months_of(days)).where(_covering_ranges(days))
+        return near.where(is_on_days("invoice_date", days)).select(*self.schema.names)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.by_month:
+            return rows.write
+        dated = rows.select("*", day_number().alias("invoice_day"), month_key()).hint("rebalance", "invoice_month")
+        return dated.sortWithinPartitions("invoice_month", "invoice_date").write.partitionBy("invoice_month")
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as the given batch, unless it is finished already, and return the stored batch."""
         if batch not in self.batches():
-            rows = rows.select(*self.schema.names)
-            if self.by_month:
-                clustered = rows.select("*", month_key()).hint("rebalance", "invoice_month")
-                writer = clustered.write.partitionBy("invoice_month")
-            else:
-                writer = rows.write
-            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/batch={batch}", mode="overwrite")
+            writer = self._writer(rows.select(*self.schema.names)).options(**_WHOLE_FOLDER_WITH_MARKER)
+            writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
             logger.info("Stored batch %d of %s", batch, self.path)
         return self.read([batch])
 
@@ -103,13 +125,13 @@ class DistinctTable(BatchTable):
     def admit(self, arriving: DataFrame, batch: int | None = None) -> DataFrame:
         """Store those of the distinct rows ``arriving`` that no earlier batch holds, and return them.
 
-        Only the months that the rows are dated in are searched. Without ``batch`` they become the next one.
+        Only the days that the rows are dated on are searched. Without ``batch`` they become the next one.
         """
         finished = self.batches()
         batch = max(finished, default=-1) + 1 if batch is None else batch
         if batch in finished or not finished:
             return self.write(arriving, batch)
         with temporary_table(arriving, "arriving") as rows:
-            sizes = dict(rows.groupBy(month_key() if self.by_month else F.lit(None)).count().collect())
-            stored = self.read(finished, months=sizes if self.by_month else None)
+            sizes = dict(rows.groupBy(day_number() if self.by_month else F.lit(None)).count().collect())
+            stored = self.read_days(sizes, finished) if self.by_month else self.read(finished)
             return self.write(absent_from(rows, stored, self.key, sum(sizes.values())), batch)
