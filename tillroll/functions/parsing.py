@@ -33,7 +33,7 @@ def text_or_null(name: str) -> Column:
 
 def is_blank(name: str) -> Column:
     """Whether the text holds nothing but Unicode white space. Text that opens with visible ASCII skips the pattern."""
-    return F.expr(rf"`{name}` NOT BETWEEN '!' AND '~' AND `{name}` RLIKE r'\A\p{{IsWhite_Space}}*+\z'")
+    return F.expr(rf"(`{name}` < '!' OR `{name}` > '~') AND `{name}` RLIKE r'\A\p{{IsWhite_Space}}*+\z'")
 
 
 def numeral_value(name: str) -> Column:

@@ -52,7 +52,8 @@ def _covering_ranges(days: Iterable[int]) -> Column:
     days = sorted(days)
     gaps = sorted(heapq.nlargest(MAX_DAY_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0]))
     ends = [*days[:1], *(day for gap in gaps if gap[1] - gap[0] > 1 for day in gap), *days[-1:]]
-    ranges = [f"invoice_day BETWEEN {first} AND {last}" for first, last in zip(ends[::2], ends[1::2])]
+    # A long chain of BETWEEN takes the optimizer a second to expand.
+    ranges = [f"invoice_day >= {first} AND invoice_day <= {last}" for first, last in zip(ends[::2], ends[1::2])]
     return F.expr(" OR ".join(ranges) or "false")
 
 
