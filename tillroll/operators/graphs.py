@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.workspace import materialise
 
 # PageRank steps that are chained into one Spark job before the scores are stored again.
-_STEPS_PER_JOB = 8
+_STEPS_PER_JOB = 13
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -77,8 +77,9 @@ def weighted_pagerank(links: DataFrame, damping: float = 0.85, tolerance: float
     for _ in range(math.ceil(math.log(tolerance) / math.log(shrink))):
         for size in sizes:
             passed_on = F.col("score") * F.coalesce(F.col("share") * (size * damping), F.lit(1 - size))
+            # The sums come out partitioned by node, as the next join needs them, so a step is one shuffle.
             scores = (
-                flows.join(scores, "node")
+                flows.join(scores.hint("shuffle_hash"), "node")
                 .groupBy(F.col("neighbour").alias("node"))
                 .agg((F.sum(passed_on) + size * (1 - damping) * even_share).alias("score"))
             )
