@@ -71,6 +71,17 @@ def test_arriving_keys_are_broadcast_only_when_they_are_few(spark, arriving_rows
     assert sorted(row.a for row in absent.collect()) == [2, 4]
 
 
+def test_a_hot_group_is_split_when_its_summary_is_too_large_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    rows = session.range(0, 100_000, numPartitions=8).selectExpr("IF(id % 4 > 0, 0, id) AS key", "id")
+    joined = frames.with_group_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 100_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_stored_lines_are_read_from_the_months_that_are_asked_for(spark, tmp_path):
     table = DistinctTable(spark, str(tmp_path), TYPED_SCHEMA)
     stored = table.admit(cleaning.parse_invoice_dates(raw_frame(spark, [line()])))

@@ -8,6 +8,7 @@ codes, whatever the volume of sales, and no basket that is cut down to them is l
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ from tillroll.workspace import materialise
 # Basket entries that a task holds in memory while it counts them.
 ENTRIES_PER_CHUNK = 8_000_000
 
+# Sparse rows of counts that are handed back to Spark at a time.
+ROWS_PER_BATCH = 256
+
 
 class Baskets(NamedTuple):
     """The ``total`` baskets, cut down to the ``width`` codes that may be in ``threshold`` of them.
@@ -62,21 +66,23 @@ def count_together(baskets: Baskets, entries_per_chunk: int = ENTRIES_PER_CHUNK)
     """
     width, threshold = baskets.width, baskets.threshold
 
-    def count_chunk(chunk: pa.ListArray) -> Iterator[pa.RecordBatch]:
+    def sparse_rows(chunk: pa.ListArray) -> Iterator[dict]:
         items, sizes = chunk.flatten().to_numpy(), chunk.value_lengths().to_numpy()
         basket_end = np.repeat(sizes.cumsum(), sizes)
         places_by_item = np.split(np.argsort(items, kind="stable"), np.bincount(items).cumsum()[:-1])
-        for first in range(0, len(places_by_item), 256):
-            rows = {"item": [], "partners": [], "counts": []}
-            for item, places in enumerate(places_by_item[first : first + 256], first):
-                lengths = basket_end[places] - places - 1
-                later = np.repeat(basket_end[places] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
-                counts = np.bincount(items[later])
-                partners = np.flatnonzero(counts)
-                rows["item"].append(item)
-                rows["partners"].append(partners.astype(np.int32).tobytes())
-                rows["counts"].append(counts[partners].astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_pydict(rows)
+        for item, places in enumerate(places_by_item):
+            # The places from just after each occurrence of the item to the end of its basket.
+            lengths = basket_end[places] - places - 1
+            later = np.repeat(basket_end[places] - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+            counts = np.bincount(items[later]).astype(np.int32)
+            partners = np.flatnonzero(counts).astype(np.int32)
+            if len(partners):
+                yield {"item": item, "partners": partners.tobytes(), "counts": counts[partners].tobytes()}
+
+    def count_chunk(chunk: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        rows = sparse_rows(chunk)
+        while batch := list(islice(rows, ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(batch)
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, entries = [], 0

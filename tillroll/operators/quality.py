@@ -68,15 +68,19 @@ def raw_column_profile(raw: DataFrame) -> DataFrame:
 
 
 def missing_invoice_numbers(raw: DataFrame) -> DataFrame:
-    """The gaps in the run of invoice numbers, which point to lost or voided invoices.
+    """The invoice numbers that the cleaned tables lack: gaps in the raw run, and invoices that cleaning rejects whole.
 
-    Sales and cancellations share one run, so letters before a number are ignored.
+    Sales and cancellations share one run of numbers, so letters before a number are ignored.
     """
     number = F.regexp_extract("invoice_no", r"\A[A-Za-z ]*(\d{1,18})\z", 1).try_cast("long").alias("number")
-    numbers = raw.select(number).distinct().dropna()
-    chained = running(numbers, [], ["number"], {"previous": highest(F.col("number"))}, include_current=False)
-    return chained.where("number > previous + 1").selectExpr(
-        "previous + 1 AS first_missing", "number - 1 AS last_missing", "number - previous - 1 AS missing"
+    kept = F.col("invoice_date").isNotNull() & (cleaning.is_sale() | cleaning.is_cancellation())
+    numbers = cleaning.type_columns(raw).groupBy(number).agg(F.bool_or(kept).alias("kept")).dropna()
+    gap = "previous + 1, number - 1, 'never arrived'"
+    rejected = "IF(kept, NULL, number), number, 'all lines rejected'"
+    return (
+        running(numbers, [], ["number"], {"previous": highest(F.col("number"))}, include_current=False)
+        .selectExpr(f"stack(2, {gap}, {rejected}) AS (first_missing, last_missing, reason)")
+        .where("first_missing <= last_missing")
     )
 
 

@@ -39,6 +39,7 @@ def _band_buckets(ranges: DataFrame, bands: int, length: int) -> DataFrame:
     A band whose hashes all pick the same code is left out, so that a product which everybody buys
     can't fill a bucket by itself. Ranges stream through in batches and are never held whole.
     """
+    # Multiplying by an odd number permutes the 64-bit codes, and its inverse tells which code a minimum came from.
     multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, length, 1), dtype=np.uint64) | np.uint64(1)
     inverses = np.array([pow(int(odd), -1, 2**64) for odd in multipliers.flat], np.uint64).reshape(multipliers.shape)
 
@@ -49,6 +50,7 @@ def _band_buckets(ranges: DataFrame, bands: int, length: int) -> DataFrame:
         return pa.RecordBatch.from_pydict({"customer_id": customers.take(customer), "bucket": keys})
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A batch's last customer stays open, because the next batch may go on with the same range.
         open_customer, open_minima = None, None
         for batch in batches:
             runs = pc.run_end_encode(batch["customer_id"])
@@ -87,7 +89,7 @@ def _candidates(buckets: DataFrame) -> DataFrame:
 
 
 def _verified(candidates: DataFrame, ranges: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """The candidates that reach the threshold, with their exact shared_codes and similarity."""
+    """The candidates that reach the threshold, with exact shared_codes and similarity and the second one's members."""
     similarity = F.col("shared_codes") / (F.col("size_a") + F.col("size_b") - F.col("shared_codes"))
     return (
         candidates.join(groups.selectExpr("leader AS customer_a", "content.size AS size_a"), "customer_a")
@@ -120,8 +122,10 @@ def similar_customers(
 
     led = ranges.join(groups.selectExpr("leader AS customer_id"), "customer_id", "left_semi")
     buckets = _band_buckets(led, *band_shape(groups.count(), threshold, min_codes, miss_chance))
-    among_twins = groups.where("members > 1").selectExpr("leader", "leader", "members", "content.size", "1d")
-    leader_pairs = _verified(_candidates(buckets), ranges, groups, threshold).union(among_twins)
+    among_twins = groups.where("members > 1").selectExpr(
+        "leader AS leader_a", "leader AS leader_b", "members", "content.size AS shared_codes", "1d AS similarity"
+    )
+    leader_pairs = _verified(_candidates(buckets), ranges, groups, threshold).unionByName(among_twins)
 
     twins = contents.join(groups, "content")
     pairs = _meetings(

@@ -39,7 +39,7 @@ def price_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def missing_invoice_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Gaps in the run of invoice numbers, which show that an export is incomplete."""
+    """Invoice numbers that never arrived or that cleaning rejected whole, for a completeness audit."""
     return quality.missing_invoice_numbers(Inputs(spark, sf_dir).raw)
 
 

@@ -90,12 +90,13 @@ def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_P
         ),
         "exports",
     )
-    headers = exports.selectExpr("file_name", "explode(sequence(1, parts)) AS part", "first AS line_no", "header")
+    headers = exports.selectExpr(
+        "file_name", "explode(sequence(1, parts)) AS part", "first AS line_no", "header AS line_text"
+    )
     body = lines.join(exports, "file_name").where("line_no > first")
-    body = body.selectExpr("file_name", "ceil((line_no - first) / (last - first) * parts)", "line_no", "line_text")
     (
-        headers.withColumnRenamed("header", "line_text")
-        .union(body)
+        body.selectExpr("file_name", "ceil((line_no - first) / (last - first) * parts) AS part", "line_no", "line_text")
+        .unionByName(headers)
         .select(F.concat_ws("-", "part", _folder_name(F.col("file_name"))).alias("part"), "line_no", "line_text")
         .repartition("part")
         .sortWithinPartitions("part", "line_no")
