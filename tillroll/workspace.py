@@ -1,12 +1,14 @@
 """Scratch space on shared storage, for results that a job reads more than once.
 
 Everything lies under the folder that ``spark.checkpoint.dir`` names, so it outlives any executor.
-An application makes one folder of its own there, which is removed when the application ends.
+An application makes one folder of its own there, which is removed when the application ends. A job
+frees its tables sooner by storing them inside ``intermediates``.
 """
 
-import tempfile
+import contextvars
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -18,23 +20,35 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Writes a frame under a name and returns the written table, as ``materialise`` does.
 Store = Callable[[DataFrame, str], DataFrame]
 T = TypeVar("T")
 
+_single_machine_folders: list[str] = []
 _application_folders: dict[tuple[str, str], str] = {}
+_block_folder: contextvars.ContextVar[str | None] = contextvars.ContextVar("block_folder", default=None)
+_writers: Counter[SparkSession] = Counter()
 _lock = threading.Lock()
 
 
+def offer_single_machine_folder(folder: str) -> None:
+    """Name the scratch folder for sessions with a local master that have no checkpoint folder of their own."""
+    _single_machine_folders.append(folder)
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder. Only a single-machine session may do without one."""
+    """The shared checkpoint folder.
+
+    Only a single-machine session may do without one. It takes the folder that the program offered, or its warehouse.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master == "local" or context.master.startswith("local["):
-        return tempfile.gettempdir()
+        return _single_machine_folders[-1] if _single_machine_folders else spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
@@ -51,13 +65,55 @@ def _application_folder(spark: SparkSession) -> str:
         return _application_folders[key]
 
 
+def _unused_path(folder: str, label: str) -> str:
+    return f"{folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage, good until the application ends."""
-    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    return _unused_path(_application_folder(spark), label)
+
+
+def intermediate_dir(spark: SparkSession, label: str) -> str:
+    """An unused path on shared storage, good until the enclosing ``intermediates`` block or the application ends."""
+    return _unused_path(_block_folder.get() or _application_folder(spark), label)
+
+
+@contextmanager
+def intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``materialise`` stores in this block when it ends. Outputs written in it stay."""
+    folder = scratch_dir(spark, "intermediates")
+    outer = _block_folder.set(folder)
+    try:
+        yield
+    finally:
+        _block_folder.reset(outer)
+        file_system, own_folder = files.locate(spark, folder)
+        file_system.delete(own_folder, True)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files as soon as it ends, unless the session has made its own choice."""
+    with _lock:
+        ours = spark in _writers or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _writers[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            if ours:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def _write_new(frame: DataFrame, path: str) -> DataFrame:
-    frame.write.parquet(path)
+    with _releasing_shuffles(frame.sparkSession):
+        frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -67,22 +123,27 @@ def materialise(frame: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, lets later readers prune columns, and gives the optimizer a measured
     size to check before it broadcasts the result.
     """
-    return _write_new(frame, scratch_dir(frame.sparkSession, label))
+    return _write_new(frame, intermediate_dir(frame.sparkSession, label))
+
+
+def materialise_result(spark: SparkSession, build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the frame that ``build`` returns, and remove the scratch tables that it made on the way."""
+    path = intermediate_dir(spark, label)
+    with intermediates(spark):
+        return _write_new(build(), path)
 
 
 @contextmanager
 def temporary_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
     """As ``materialise``, but the table goes when the block ends, so that a long-running stream leaves none behind."""
-    path = scratch_dir(frame.sparkSession, label)
-    try:
-        yield _write_new(frame, path)
-    finally:
-        file_system, own_folder = files.locate(frame.sparkSession, path)
-        file_system.delete(own_folder, True)
+    with intermediates(frame.sparkSession):
+        yield materialise(frame, label)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
+        ]
         return [future.result() for future in running]
