@@ -49,8 +49,10 @@ def _features(candidate: Column) -> Column:
 
 
 def _margin(ensemble: Sequence[tuple[float, trees.Tree]], features: Column) -> Column:
-    votes = F.array(*(weight * trees.as_column(tree, features) for weight, tree in ensemble)).cast("array<double>")
-    return F.aggregate(votes, F.lit(0.0), lambda so_far, vote: so_far + vote)
+    """The trees' weighted sum. Their many nodes are parsed as one text, which is far quicker than a call for each."""
+    votes = ", ".join(f"{weight!r}D * {trees.as_sql(tree, 'known')}" for weight, tree in ensemble)
+    summed = F.expr(f"known -> aggregate(array({votes or '0D'}), 0D, (so_far, vote) -> so_far + vote)")
+    return F.call_function("transform", F.array(features), summed)[0]
 
 
 def _logistic(log_odds: Column) -> Column:

@@ -5,8 +5,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 _NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
@@ -41,9 +39,9 @@ def predict(tree: Tree, features: np.ndarray) -> np.ndarray:
     return np.where(is_low, predict(tree.low, features), predict(tree.high, features))
 
 
-def as_column(tree: Tree, features: Column) -> Column:
-    """The tree's prediction for an array of features, as nested CASE expressions."""
+def as_sql(tree: Tree, features: str) -> str:
+    """The tree's prediction for the array named ``features``, as nested SQL conditions."""
     if not isinstance(tree, Split):
-        return F.lit(tree)
-    is_low = features[tree.feature] <= tree.threshold
-    return F.when(is_low, as_column(tree.low, features)).otherwise(as_column(tree.high, features))
+        return f"{tree!r}D"
+    low, high = as_sql(tree.low, features), as_sql(tree.high, features)
+    return f"IF({features}[{tree.feature}] <= {tree.threshold!r}D, {low}, {high})"
