@@ -28,7 +28,8 @@ def test_held_out_languages_are_recognised_without_their_labels(spark, medium_ta
 
     predictions = tuples(queries.language_predictions(spark, str(tmp_path)))
     assert sorted(doc_id for doc_id, *_ in predictions) == sorted(truth)
-    assert all(held == (zlib.crc32(b"%d" % doc_id) % 4 == 2) and 0 <= score <= 1 for doc_id, held, _, score in predictions)
+    assert all(held == (zlib.crc32(b"%d" % doc_id) % 4 == 2) for doc_id, held, *_ in predictions)
+    assert all(0 <= score <= 1 for *_, score in predictions)
     hits = [lang == truth[doc_id] for doc_id, held, lang, _ in predictions if held]
     assert sum(hits) / len(hits) > 0.98
 
@@ -39,7 +40,8 @@ def test_odd_rows(spark):
     lang = F.when(F.col("doc_id") == 1, "en").when(F.col("doc_id") == 2, "ru")
     training = documents(spark, [(1, english), (1, english), (1, None), (2, russian), (3, "unlabelled")])
     model = fit_language_model(training.withColumn("lang", lang))
-    cases = [(None, "THE CAT", "en"), (1, "кошка " * 50_000, "ru"), (1, None, "und"), (2, "", "und"), (3, "1 + 2", "und")]
+    cases = [(None, "THE CAT", "en"), (1, "кошка " * 50_000, "ru")]
+    cases += [(1, None, "und"), (2, "", "und"), (3, "1 + 2", "und")]
     predictions = model.predict(documents(spark, [(doc_id, text) for doc_id, text, _ in cases]))
     assert_same_rows(tuples(predictions, "doc_id", "lang_pred"), [(doc_id, lang) for doc_id, _, lang in cases])
 

@@ -24,7 +24,8 @@ def pieces_one_by_one(rows: list[tuple], path: str, length: int) -> list[tuple]:
     for doc_id, text in rows:
         ids, start = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], 0
         while piece := ids[start : start + length - filled % length]:
-            pieces.append((doc_id, start, len(piece), len(ids), *divmod(filled, length), np.array(piece, "<u4").tobytes()))
+            content = np.array(piece, "<u4").tobytes()
+            pieces.append((doc_id, start, len(piece), len(ids), *divmod(filled, length), content))
             start, filled = start + len(piece), filled + len(piece)
     return pieces
 

@@ -31,8 +31,12 @@ BASE = {
 
 
 def base_spans(text: str | None) -> list[tuple]:
-    matches = ((kind, match, check) for kind, (pattern, check) in BASE.items() for match in re.finditer(pattern, text or ""))
-    return [(kind, *match.span()) for kind, match, check in matches if check(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, check) in BASE.items()
+        for match in re.finditer(pattern, text or "")
+        if check(match[0])
+    ]
 
 
 def places(spans: list[dict]) -> set[tuple]:
@@ -79,7 +83,7 @@ def test_context_decides_what_is_redacted(spark, model):
 def test_unseen_examples_are_found_with_the_calibrated_precision(spark, model):
     unseen = annotated_examples(spark, 2000, first=10**6)
     rows = tuples(unseen.select("spans", model.spans(F.col("text")).alias("found")))
-    added = [one in places(true) for true, found in rows for one in places([span for span in found if not span["base"]])]
+    added = [places([span]) <= places(true) for true, found in rows for span in found if not span["base"]]
     caught = [one[1:] in {span[1:] for span in places(found)} for true, found in rows for one in places(true)]
     assert sum(added) / len(added) > 0.95
     assert sum(caught) / len(caught) > 0.95
@@ -87,8 +91,8 @@ def test_unseen_examples_are_found_with_the_calibrated_precision(spark, model):
 
 @pytest.mark.background
 def test_without_examples_only_base_spans_are_redacted(spark):
-    model = fit_pii_model(annotated_examples(spark, 0))
-    assert tuples(model.redact(documents(spark, [(1, "a@b.c, call 2025550143")])), "text") == [("[EMAIL], call 2025550143",)]
+    redacted = fit_pii_model(annotated_examples(spark, 0)).redact(documents(spark, [(1, "a@b.c, call 2025550143")]))
+    assert tuples(redacted, "text") == [("[EMAIL], call 2025550143",)]
 
 
 @pytest.mark.background

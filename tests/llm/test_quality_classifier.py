@@ -52,7 +52,7 @@ def test_odd_ratings_and_rows(spark):
 
 
 @pytest.mark.background
-@pytest.mark.parametrize(("grade", "expected"), [(None, (None, None, True)), (2, (2.0, 1.0, True)), (0, (0.0, 0.0, False))])
+@pytest.mark.parametrize(("grade", "expected"), [(None, (None, None, True)), (2, (2, 1, True)), (0, (0, 0, False))])
 def test_ratings_with_no_grade_or_a_single_one(spark, grade, expected):
     docs = documents(spark, [(1, "some words")])
     model = fit_quality_model(docs, docs.withColumn("grade", F.lit(grade)))

@@ -35,7 +35,8 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, stored_type: np.dt
                 rows, batch = batch[: len(bounds) - 1], batch[len(bounds) - 1 :]
                 ids, bounds = np.insert(ids, bounds[1:], end_id).astype(stored_type), bounds + np.arange(len(bounds))
                 place = {"doc_id": rows["doc_id"], "part": rows["part"], "before": so_far + bounds[:-1]}
-                yield pa.record_batch({**place, "doc_tokens": np.diff(bounds), "ids": arrays.binary_column(ids, bounds)})
+                content = {"doc_tokens": np.diff(bounds), "ids": arrays.binary_column(ids, bounds)}
+                yield pa.record_batch(place | content)
                 so_far += len(ids)
 
     order = ["doc_id", F.xxhash64("text")]

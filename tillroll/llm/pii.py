@@ -125,8 +125,8 @@ class PiiModel:
             return F.struct(*place, F.lit(base).alias("base"), probability.alias("probability"))
 
         def is_likely(scored: Column) -> Column:
-            tests = (F.when(scored["kind"] == kind, scored["probability"] >= at) for kind, at in self.thresholds.items())
-            return F.coalesce(*tests, F.lit(False))
+            thresholds = (F.when(scored["kind"] == kind, least) for kind, least in self.thresholds.items())
+            return scored["probability"] >= F.coalesce(*thresholds, F.lit(float("inf")))
 
         base = F.transform(find(text, BASE), lambda match: span(match, True))
         added = F.filter(F.transform(find(text, GENERATORS), lambda match: span(match, False)), is_likely)

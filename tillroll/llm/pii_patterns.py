@@ -59,7 +59,9 @@ _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _DOMAIN_PART = "[A-Za-z0-9-]"
 
 BASE = (
-    Finder("email", rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@{_DOMAIN_PART}++(?:\.{_DOMAIN_PART}++)++", numeric=False),
+    Finder(
+        "email", rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@{_DOMAIN_PART}++(?:\.{_DOMAIN_PART}++)++", numeric=False
+    ),
     Finder("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
     Finder("card", r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     Finder("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(digits(value)).between(8, 15)),

@@ -92,7 +92,7 @@ def _narrowed(wide: _Stretches, data: np.ndarray, length: int) -> _Stretches:
 
 
 def _pieces(batch: pa.RecordBatch, sieve: Sieve, length: int) -> Iterator[pa.RecordBatch]:
-    """The pieces around a batch's repeated anchors. ``start`` and ``end`` count in the text, ``anchor`` in the piece."""
+    """The pieces around repeated anchors. ``start`` and ``end`` count in the text, ``anchor`` in the piece."""
     data, bounds = arrays.flat_bytes(batch["text"])
     doc_ids = batch["doc_id"].to_numpy()
 

@@ -46,7 +46,7 @@ class Encoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _word_ids(self, words: list[str]) -> Iterator[Iterable[int]]:
-        """A word of Latin letters is a single pre-token, so it goes straight to the model, which saves most of the time."""
+        """A word of Latin letters is a single pre-token, so it can skip the slow steps before the model."""
         tokenize = self.tokenizer.model.tokenize
         stem_ids = cache(lambda spelling: tuple([token.id for token in tokenize(spelling)]))
         mark_ids = cache(lambda marks: tuple(self._ids(marks)))
