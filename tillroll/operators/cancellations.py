@@ -4,7 +4,7 @@ A cancellation has its own invoice number and doesn't name the sale that it undo
 related by customer, stock code and time.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, hundredths, line_amount, percent, rounded_percent, sum_or_zero
@@ -80,6 +80,11 @@ def match_cancellations(sales: DataFrame, cancelled: DataFrame) -> DataFrame:
     )
 
 
+def _exact_units(units: Column) -> Column:
+    """Units as a decimal, so that a huge quantity costs the small ones no precision. It saturates at 10^17."""
+    return F.when(units > 1e17, 1e17).otherwise(units).cast("decimal(32,14)")
+
+
 def allocate_cancelled_units(sales: DataFrame, cancelled: DataFrame, min_units: float = 1e-6) -> DataFrame:
     """Charge cancelled units back to earlier sales of that product to that customer, oldest first.
 
@@ -91,7 +96,7 @@ def allocate_cancelled_units(sales: DataFrame, cancelled: DataFrame, min_units:
         cancelled.where("quantity < 0")
         .where(_TRACEABLE)
         .groupBy(*PURCHASE, "invoice_date")
-        .agg((-F.sum("quantity")).alias("units_claimed")),
+        .agg(F.sum(_exact_units(-F.col("quantity"))).alias("units_claimed")),
         "claims",
     )
     lots = (
@@ -99,12 +104,13 @@ def allocate_cancelled_units(sales: DataFrame, cancelled: DataFrame, min_units:
         .groupBy(*PURCHASE, "invoice_no", "invoice_date")
         .agg(F.sum("quantity").alias("units_sold"))
     )
-    sums = {"sold": total(F.col("units_sold")), "claimed": total(F.col("units_claimed"))}
+    lot_size = _exact_units(F.col("units_sold"))
+    sums = {"sold": total(lot_size), "claimed": total(F.col("units_claimed"))}
     timeline = running(stacked([lots, claims]), PURCHASE, ["invoice_date", F.asc_nulls_last("invoice_no")], sums)
     timeline = materialise(timeline.select(*lots.columns, *sums), "timeline")
-    lapsed = F.greatest(F.max(F.col("claimed") - F.col("sold")), F.lit(0.0))
+    lapsed = F.greatest(F.max(F.col("claimed") - F.col("sold")), F.lit(0))
     served = timeline.groupBy(*PURCHASE).agg((F.max("claimed") - lapsed).alias("served"))
-    reaching_lot = F.col("served") - (F.col("sold") - F.col("units_sold"))
+    reaching_lot = (F.col("served") - (F.col("sold") - lot_size)).cast("double")
     return (
         with_group_summary(timeline.where("units_sold IS NOT NULL"), served, PURCHASE)
         .select(*lots.columns, F.least("units_sold", reaching_lot).alias("units_cancelled"))

@@ -78,8 +78,8 @@ def repurchase_intervals(sales: DataFrame) -> DataFrame:
 def time_to_second_order(sales: DataFrame) -> DataFrame:
     """The percentage of new customers who have ordered again by the end of each week after their first order.
 
-    This is the Kaplan-Meier estimate. A customer who is still waiting counts only for the weeks
-    that have passed, where a plain repeat rate would count last week's newcomers as lost.
+    This is the Kaplan-Meier estimate. A customer who is still waiting counts only for the whole
+    weeks that have passed, where a plain repeat rate would count last week's newcomers as lost.
     """
     placed, latest = _orders_and_latest_sale(sales)
     customers = (
@@ -90,8 +90,9 @@ def time_to_second_order(sales: DataFrame) -> DataFrame:
     waited = days_between(F.col("first_at"), F.coalesce("second_at", "latest_sale"))
     weeks = (
         with_scalars(customers, latest)
-        .groupBy((F.floor(waited / 7) + 1).cast("int").alias("week"))
+        .groupBy((F.floor(waited / 7) + F.col("second_at").isNotNull().cast("int")).cast("int").alias("week"))
         .agg(F.count("*").alias("leaving"), F.count("second_at").alias("reordered"))
+        .where("week > 0")
     )
     not_yet = F.product(1 - F.col("reordered") / F.col("waiting")).over(Window.orderBy("week"))
     return (

@@ -8,12 +8,13 @@ orders AS (
 customers AS (
     SELECT
         len(times) > 1 AS came_back,
-        date_diff('minute', times[1], coalesce(times[2], (SELECT max(invoice_date) FROM sales))) // 10080 + 1 AS weeks
+        date_diff('minute', times[1], coalesce(times[2], (SELECT max(invoice_date) FROM sales))) // 10080
+            + came_back::INT AS weeks
     FROM (SELECT list(ordered_at ORDER BY ordered_at) AS times FROM orders GROUP BY account)
 ),
 counts AS (
     SELECT week, count(*) AS waiting, count(*) FILTER (came_back AND weeks = week) AS reordered
-    FROM (SELECT unnest(generate_series(min(weeks), max(weeks)))::INT AS week FROM customers)
+    FROM (SELECT unnest(generate_series(min(weeks), max(weeks)))::INT AS week FROM customers WHERE weeks > 0)
     JOIN customers ON weeks >= week
     GROUP BY week
 )
