@@ -35,8 +35,11 @@ def with_group_summary(frame: DataFrame, summary: DataFrame, keys: Sequence[str]
 
     The summary is stored first. Spark then broadcasts it if its measured size allows, and otherwise
     splits the large groups over several tasks, which it can't do when a side comes straight from an aggregation.
+    Nor would it where a later step could reuse the join's partitioning, which the extra key rules out.
     """
-    return frame.join(materialise(summary, "summary"), list(keys))
+    route = F.hash(*(F.col(name).cast(kind) for name, kind in frame.select(*keys).dtypes))
+    stored = materialise(summary, "summary").withColumn("_route", route)
+    return frame.withColumn("_route", route).join(stored, [*keys, "_route"]).drop("_route")
 
 
 def thinned(frame: DataFrame, wanted: DataFrame, keys: Sequence[str], wanted_rows: int) -> DataFrame:

@@ -94,7 +94,8 @@ def link_product_codes(sales: DataFrame) -> DataFrame:
     uses = coded.groupBy(*PRODUCT).agg(exact_total().alias("revenue"))
     uses = materialise(uses.select("stock_code", wording.alias("wording"), "revenue"), "wordings")
     worded = uses.where("wording IS NOT NULL")
-    links = worded.join(worded.groupBy("wording").agg(F.min("stock_code").alias("smallest")), "wording")
+    smallest = worded.groupBy("wording").agg(F.min("stock_code").alias("smallest"))
+    links = with_group_summary(worded, smallest, ["wording"])
     components = connected_components(links.select("stock_code", "smallest")).toDF("stock_code", "component")
     codes = (
         uses.groupBy("stock_code")
