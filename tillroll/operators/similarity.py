@@ -9,13 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.sets import set_digest
 from tillroll.operators.cleaning import is_registered, merchandise
-from tillroll.operators.frames import with_group_summary
+from tillroll.operators.frames import thinned
 from tillroll.workspace import materialise
 
 # Members of a bucket or of a group of twins that one join key may hold.
@@ -33,42 +32,27 @@ def band_shape(customers: int, threshold: float, min_codes: int, miss_chance: fl
     return math.ceil(math.log(miss_chance) / math.log1p(-agrees)), length
 
 
-def _band_buckets(ranges: DataFrame, bands: int, length: int) -> DataFrame:
-    """(customer_id, bucket) for each band of each customer's MinHash signature.
+def _band_buckets(groups: DataFrame, bands: int, length: int) -> DataFrame:
+    """(leader, bucket) for each band of each range's MinHash signature.
 
     A band whose hashes all pick the same code is left out, so that a product which everybody buys
-    can't fill a bucket by itself. Ranges stream through in batches and are never held whole.
+    can't fill a bucket by itself.
     """
     # Multiplying by an odd number permutes the 64-bit codes, and its inverse tells which code a minimum came from.
     multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, length, 1), dtype=np.uint64) | np.uint64(1)
     inverses = np.array([pow(int(odd), -1, 2**64) for odd in multipliers.flat], np.uint64).reshape(multipliers.shape)
 
-    def buckets(customers: pa.Array, minima: np.ndarray) -> pa.RecordBatch:
-        picks = minima * inverses
-        band, customer = np.nonzero((picks != picks[:, :1]).any(axis=1))
-        keys = minima.sum(axis=1)[band, customer].view(np.int64)
-        return pa.RecordBatch.from_pydict({"customer_id": customers.take(customer), "bucket": keys})
-
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A batch's last customer stays open, because the next batch may go on with the same range.
-        open_customer, open_minima = None, None
         for batch in batches:
-            runs = pc.run_end_encode(batch["customer_id"])
-            customers, starts = runs.values, np.append(0, runs.run_ends.to_numpy()[:-1])
-            codes = batch["code"].to_numpy().view(np.uint64)
-            minima = np.stack([np.minimum.reduceat(band * codes, starts, axis=1) for band in multipliers])
-            if open_customer is not None and open_customer.equals(customers[:1]):
-                minima[..., :1] = np.minimum(minima[..., :1], open_minima)
-            elif open_customer is not None:
-                yield buckets(open_customer, open_minima)
-            yield buckets(customers[:-1], minima[..., :-1])
-            open_customer, open_minima = customers[-1:], minima[..., -1:]
-        if open_customer is not None:
-            yield buckets(open_customer, open_minima)
-
-    hashed = ranges.select("customer_id", F.xxhash64("stock_code").alias("code"))
-    ordered = hashed.repartition("customer_id").sortWithinPartitions("customer_id")
-    return ordered.mapInArrow(sign, "customer_id string, bucket long")
+            sizes = batch["codes"].value_lengths().to_numpy()
+            codes, starts = batch["codes"].flatten().to_numpy().view(np.uint64), np.cumsum(sizes) - sizes
+            for band, inverse in zip(multipliers, inverses):
+                minima = np.minimum.reduceat(band * codes, starts, axis=1)
+                picks = minima * inverse
+                signed = pa.record_batch({"leader": batch["leader"], "bucket": minima.sum(axis=0).view(np.int64)})
+                yield signed.filter((picks != picks[0]).any(axis=0))
+
+    return groups.select("leader", "codes").mapInArrow(sign, "leader long, bucket long")
 
 
 def _meetings(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -80,28 +64,31 @@ def _meetings(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 
 def _candidates(buckets: DataFrame) -> DataFrame:
-    """The distinct pairs (customer_a, customer_b) that agree in a band."""
-    buckets = materialise(buckets, "buckets")
-    crowded = buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    shared = materialise(with_group_summary(buckets, crowded, ["bucket"]), "shared_buckets")
-    sides = [shared.withColumnRenamed("customer_id", name) for name in ("customer_a", "customer_b")]
-    return _meetings(*sides, "bucket").where("customer_a < customer_b").select("customer_a", "customer_b").distinct()
+    """The distinct pairs (leader_a, leader_b) that agree in a band.
+
+    Nearly all buckets have one member. Signing twice is cheaper than storing those.
+    """
+    crowded = materialise(buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "crowded")
+    shared = materialise(thinned(buckets, crowded, ["bucket"], crowded.count()).join(crowded, "bucket"), "shared")
+    sides = [shared.withColumnRenamed("leader", name) for name in ("customer_a", "customer_b")]
+    pairs = _meetings(*sides, "bucket").where("customer_a < customer_b")
+    return pairs.selectExpr("customer_a AS leader_a", "customer_b AS leader_b").distinct()
+
 
+def _verified(candidates: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """The candidates that reach the threshold, with exact shared_codes and similarity and the second one's members.
 
-def _verified(candidates: DataFrame, ranges: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """The candidates that reach the threshold, with exact shared_codes and similarity and the second one's members."""
-    similarity = F.col("shared_codes") / (F.col("size_a") + F.col("size_b") - F.col("shared_codes"))
+    Each is one row with the two ranges, whose size the catalog bounds.
+    """
+    size_a, size_b, shared = F.size("codes_a"), F.size("codes_b"), F.col("shared_codes")
     return (
-        candidates.join(groups.selectExpr("leader AS customer_a", "content.size AS size_a"), "customer_a")
-        .join(groups.selectExpr("leader AS customer_b", "content.size AS size_b", "members"), "customer_b")
-        .where(F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold)
-        .join(ranges.withColumnRenamed("customer_id", "customer_a"), "customer_a")
-        .join(ranges.withColumnRenamed("customer_id", "customer_b"), ["customer_b", "stock_code"], "left_semi")
-        .groupBy("customer_a", "customer_b", "size_a", "size_b", "members")
-        .agg(F.count("*").alias("shared_codes"))
-        .withColumn("similarity", similarity)
+        candidates.join(groups.selectExpr("leader AS leader_a", "codes AS codes_a"), "leader_a")
+        .join(groups.selectExpr("leader AS leader_b", "codes AS codes_b", "members"), "leader_b")
+        .where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold)
+        # A one-row generator keeps the filter below from intersecting the ranges again.
+        .withColumn("shared_codes", F.explode(F.array(F.size(F.array_intersect("codes_a", "codes_b")).cast("long"))))
+        .select("leader_a", "leader_b", "members", shared, (shared / (size_a + size_b - shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
-        .selectExpr("customer_a AS leader_a", "customer_b AS leader_b", "members", "shared_codes", "similarity")
     )
 
 
@@ -110,22 +97,21 @@ def similar_customers(
 ) -> DataFrame:
     """Pairs of registered customers whose sets of merchandise codes have a Jaccard similarity of ``threshold`` or more.
 
-    Customers with the very same range are twins. One of them, the leader, stands for all in the
-    search, and the others join only the finished pairs.
+    Customers with the very same range are twins. One number, their leader, stands for all in the
+    search, and the customers join only the finished pairs.
     """
     ranges = merchandise(sales.where(is_registered()), charge_codes).select("customer_id", "stock_code")
-    ranges = materialise(ranges.distinct(), "ranges")
-    contents = ranges.groupBy("customer_id").agg(set_digest("stock_code").alias("content"))
+    codes = F.collect_list(F.xxhash64("stock_code")).alias("codes")
+    contents = ranges.distinct().groupBy("customer_id").agg(set_digest("stock_code").alias("content"), codes)
     contents = materialise(contents.where(F.col("content.size") >= min_codes), "contents")
-    groups = contents.groupBy("content").agg(F.min("customer_id").alias("leader"), F.count("*").alias("members"))
-    groups = materialise(groups, "twins")
+    groups = contents.groupBy("content").agg(F.first("codes").alias("codes"), F.count("*").alias("members"))
+    groups = materialise(groups.withColumn("leader", F.monotonically_increasing_id()), "twins")
 
-    led = ranges.join(groups.selectExpr("leader AS customer_id"), "customer_id", "left_semi")
-    buckets = _band_buckets(led, *band_shape(groups.count(), threshold, min_codes, miss_chance))
+    buckets = _band_buckets(groups, *band_shape(groups.count(), threshold, min_codes, miss_chance))
     among_twins = groups.where("members > 1").selectExpr(
         "leader AS leader_a", "leader AS leader_b", "members", "content.size AS shared_codes", "1d AS similarity"
     )
-    leader_pairs = _verified(_candidates(buckets), ranges, groups, threshold).unionByName(among_twins)
+    leader_pairs = _verified(_candidates(buckets), groups, threshold).unionByName(among_twins)
 
     twins = contents.join(groups, "content")
     pairs = _meetings(
