@@ -1,7 +1,9 @@
 import inspect
 import os
+import sys
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import SparkSession
@@ -31,14 +33,25 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def source_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip(f"Set TEST_DATA_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return source_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return source_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return source_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -75,13 +88,16 @@ def background_tests(request, tmp_path_factory) -> Iterator[None]:
     """
     items = [item for item in request.session.items if item.get_closest_marker("background")]
     shared = {"spark": request.getfixturevalue("spark").newSession()} if items else {}
+    # Each call to the JVM gives the interpreter up, and would wait this long for a busy thread to hand it back.
+    sys.setswitchinterval(1e-4)
     pool = ThreadPoolExecutor(5)
     for item in items:
         given = shared | {"tmp_path": tmp_path_factory.mktemp("background")}
         given |= item.callspec.params if hasattr(item, "callspec") else {}
         names = inspect.signature(item.function).parameters
-        arguments = {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
-        item.stash[OUTCOME] = pool.submit(item.function, **arguments)
+        with suppress(pytest.skip.Exception):
+            arguments = {name: given[name] if name in given else request.getfixturevalue(name) for name in names}
+            item.stash[OUTCOME] = pool.submit(item.function, **arguments)
     yield
     pool.shutdown(cancel_futures=True)
 

@@ -9,8 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import line, on_day, raw_frame, run_sql, tuples, write_tables
+from tillroll.models.cancellation_risk import cancellation_risk
 from tillroll.models.categories import product_categories
-from tillroll.models.customer_outlook import customer_value_forecast
+from tillroll.models.customer_outlook import customer_value_forecast, repeat_purchase_model
+from tillroll.models.demand import demand_forecast
+from tillroll.models.recommendations import product_recommendations
 from tillroll.operators.cleaning import clean_sales
 from tillroll.plans.inputs import Inputs
 from tillroll.plans.models import queries
@@ -150,6 +153,43 @@ def test_cancellations_are_ranked_better_than_by_order_size(backtest, sales, med
     assert quality["area_under_roc"].to_dict() == pytest.approx({"model": model, "number_of_lines": baseline})
 
 
+@pytest.mark.background
+@pytest.mark.parametrize("days", [148, 175, 270, 365])
+def test_the_customer_models_beat_their_baselines_on_a_short_history(spark, large_tables, tmp_path, days):
+    recent = f"invoice_date > (SELECT max(invoice_date) FROM ({statement('clean_sales')})) - INTERVAL {days} DAY"
+    for name in ("clean_sales", "cancelled_lines"):
+        pq.write_table(run_sql(large_tables, f"FROM ({statement(name)}) WHERE {recent}"), tmp_path / name)
+    sales, cancelled = (spark.read.parquet(str(tmp_path / name)) for name in ("clean_sales", "cancelled_lines"))
+    backtests = repeat_purchase_model(sales), customer_value_forecast(sales), cancellation_risk(sales, cancelled)
+    repeat, value, risk = ({row[:2]: row[2] for row in tuples(backtest.quality)} for backtest in backtests)
+    assert repeat["area_under_roc", "model"] > repeat["area_under_roc", "latest_purchase"]
+    assert risk["area_under_roc", "model"] > risk["area_under_roc", "number_of_lines"]
+    assert value["mean_absolute_error", "model"] < value["mean_absolute_error", "last_horizon"]
+    assert value["rank_correlation", "model"] > value["rank_correlation", "spend_to_date"]
+    assert 0.5 < value["share_of_actual_total", "model"] < 2
+
+
+@pytest.mark.background
+def test_a_bulk_product_is_forecast_at_its_own_level_and_a_keying_error_is_not(spark, small_tables):
+    inputs = Inputs(spark, small_tables)
+    weeks = [on_day(435 - 7 * week) for week in range(104)]
+    lines = [line(stock_code="BULK", quantity=5000, invoice_date=day) for day in weeks]
+    lines += [line(stock_code="TYPO", quantity=4, invoice_date=day) for day in weeks]
+    lines.append(line(stock_code="TYPO", quantity=5_012_345_678_900, invoice_date=weeks[8]))
+    forecast = demand_forecast(inputs.sales.union(clean_sales(raw_frame(spark, lines))), inputs.charge_codes)
+    found = dict(tuples(forecast.predictions.groupBy("stock_code").avg("predicted_units")))
+    assert (found["BULK"], found["TYPO"]) == pytest.approx((5000, 4), rel=0.25)
+
+
+def test_a_product_in_under_a_thousandth_of_baskets_is_offered_to_its_niche(spark, charge_codes):
+    rng = random.Random(2)
+    lines = [line(invoice_no=n, customer_id=n % 500, stock_code=f"COMMON{rng.randrange(15)}") for n in range(5000)]
+    tackle = ("ROD", "REEL", "NET", "BAIT")
+    lines += [line(customer_id=f"angler{n}", stock_code=code) for n in range(4) for code in tackle]
+    offers = product_recommendations(clean_sales(raw_frame(spark, lines[:-1])), charge_codes, test_days=0).predictions
+    assert tuples(offers.where("customer_id = 'angler3' AND position = 1"), "stock_code") == [("BAIT",)]
+
+
 def test_held_out_lines_do_not_affect_predictions(spark, small_tables, tmp_path):
     raw = pq.read_table(f"{small_tables}/sales_raw.parquet").to_pylist()
     latest = table(small_tables, "sales_in_cents").invoice_date.max()

@@ -1,8 +1,9 @@
 """The risk that an order is cancelled, wholly or in part, within 30 days.
 
 Time is cut into periods of 30 days, and period 0 ends at the training cutoff. An order's outcome is
-settled by the end of the next period. The model therefore learns from the periods before 0, and an
-order's features use the outcomes of only those periods that lie two or more before its own.
+settled by the end of the next period, so an order's features use the outcomes of only those periods
+that lie two or more before its own. The model learns from all orders up to the cutoff: from those of
+period 0 as far as they were observed by then, allowing for their shorter exposure.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,6 +29,7 @@ def _lines_with_outcome(lines: DataFrame, cancelled: DataFrame, cutoff: int) ->
 
     Those 30 days end in the next period. So the last cancellation of the order's own period and the
     first of the next one decide it, and a line meets one row however many cancellations there are.
+    ``seen`` and ``seen_undone`` leave out what happens to an order of period 0 after the cutoff.
     """
     times = materialise(lines.groupBy(*ORDER).agg(F.min("minute").alias("ordered")), "order_times")
     nearby = (
@@ -36,7 +38,8 @@ def _lines_with_outcome(lines: DataFrame, cancelled: DataFrame, cutoff: int) ->
         .agg(F.expr("max(IF(later = 0, minute, NULL)) last_own"), F.expr("min(IF(later = 1, minute, NULL)) first_next"))
     )
     deadline = F.col("ordered") + PERIOD_MINUTES
-    undone = (F.col("last_own") >= F.col("ordered")) | (F.col("first_next") <= deadline)
+    in_own_period, is_settled = F.col("last_own") >= F.col("ordered"), F.col("period") != 0
+    undone = in_own_period | (F.col("first_next") <= deadline)
     return (
         lines.join(times, ORDER)
         .withColumn("period", _period("ordered", cutoff))
@@ -47,6 +50,9 @@ def _lines_with_outcome(lines: DataFrame, cancelled: DataFrame, cutoff: int) ->
             "stock_code",
             "period",
             F.coalesce(undone, F.lit(False)).alias("undone"),
+            F.coalesce(undone & (is_settled | in_own_period), F.lit(False)).alias("seen_undone"),
+            F.when(is_settled, PERIOD_MINUTES).otherwise(cutoff + 1 - F.col("ordered")).alias("exposure"),
+            (is_settled | (F.col("minute") <= cutoff)).alias("seen"),
             # A line that is added after the deadline can't be known when the outcome is settled.
             (F.col("minute") <= deadline).alias("timely"),
         )
@@ -56,8 +62,8 @@ def _lines_with_outcome(lines: DataFrame, cancelled: DataFrame, cutoff: int) ->
 def _track_record(outcomes: DataFrame, key: str, name: str) -> DataFrame:
     """Per ``key`` and period: the log of settled cancellations over those expected, drawn towards 0 while few."""
     counts = outcomes.groupBy(key, "period").agg(F.count("*").alias("cases"), F.count_if("undone").alias("undone"))
-    counts = materialise(counts, name)
-    (base_rate,) = counts.where("period < 0").agg(F.try_divide(F.sum("undone"), F.sum("cases"))).first()
+    observed = outcomes.where("period <= 0 AND seen")
+    (base_rate,) = observed.agg(F.try_divide(F.count_if("seen_undone") * PERIOD_MINUTES, F.sum("exposure"))).first()
     settled = Window.partitionBy(key).orderBy("period").rangeBetween(Window.unboundedPreceding, -2)
     ratio = (F.sum("undone").over(settled) + 1) / (F.sum("cases").over(settled) * (base_rate or 0.0) + 1)
     return materialise(counts.select(key, "period", F.log(ratio).alias(name)), name)
@@ -68,22 +74,27 @@ def cancellation_risk(sales: DataFrame, cancelled: DataFrame, test_days: int = 3
     lines = materialise(sales.select(account(), "invoice_no", "stock_code", minute_number().alias("minute")), "lines")
     cutoff = latest(lines, "minute") - test_days * MINUTES_PER_DAY - TEST_PERIODS * PERIOD_MINUTES
     lines = materialise(_lines_with_outcome(lines.dropna(subset=ORDER), cancelled, cutoff), "outcomes")
-    timely = F.col("timely")
+    timely, seen = F.col("timely"), F.col("timely") & F.col("seen")
     orders = (
         lines.join(_track_record(lines.where(timely), "stock_code", "product_record"), ["stock_code", "period"], "left")
         .groupBy(*ORDER, "period")
         .agg(
             F.count("*").alias("lines"),
-            F.count_if(timely).alias("timely_lines"),
-            F.round(F.avg(F.when(timely, F.col("product_record"))), 6).alias("product_record"),
+            F.count_if(seen).alias("seen_lines"),
+            F.bool_or(seen).alias("seen"),
+            F.max("exposure").alias("exposure"),
+            F.round(F.avg(F.when(seen, F.col("product_record"))), 6).alias("product_record"),
+            F.bool_or(seen & F.col("seen_undone")).alias("seen_undone"),
             F.bool_or(timely & F.col("undone")).alias("undone"),
             F.bool_or("undone").alias("was_cancelled"),
         )
     )
     orders = materialise(orders, "orders")
     orders = orders.join(_track_record(orders, "customer_id", "customer_record"), ["customer_id", "period"]).fillna(0.0)
-    features = [F.log("timely_lines"), F.col("customer_record"), F.col("product_record")]
-    risk = fit_regression(orders.where("period < 0"), features, F.col("undone"), "binomial")
+    records = [F.col("customer_record"), F.col("product_record")]
+    features = [F.log("seen_lines"), F.log(F.col("exposure") / PERIOD_MINUTES), *records]
+    # A record is a log ratio of rates, so it counts in full until the examples show otherwise.
+    risk = fit_regression(orders.where("period <= 0"), features, F.col("seen_undone"), "binomial", offset=sum(records))
     scored = orders.where("period > 0").withColumn("probability", risk)
     methods = {"model": F.col("probability"), "number_of_lines": F.col("lines")}
     return Backtest(

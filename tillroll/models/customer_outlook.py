@@ -1,10 +1,14 @@
 """Whether and for how much each registered customer will buy in the next 90 days.
 
-The history is replayed at earlier origins, one horizon apart. At each origin a customer is
-described by the purchases up to then and labelled by the horizon that follows. The models learn
-from the origins whose horizon ended by the cutoff, and are tested on the horizon after it.
+The whole history is replayed at earlier origins, one step apart. At each origin a customer is
+described by the purchases up to then and labelled by the step that follows. A step is the horizon
+itself, or a third of a shorter history. The models learn from the steps that ended by the cutoff,
+and are tested on the horizon after it.
 """
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +20,8 @@ from tillroll.workspace import concurrently, materialise
 
 HORIZON_DAYS = 90
 
-# Four origins cover every season once, and the oldest lies in the season of the cutoff.
-TRAINING_ORIGINS = 4
+# The origin that lies in the season of the cutoff.
+YEAR_AGO = 4
 
 # After this many days a purchase counts half in a customer's recent activity.
 HALF_LIFE_DAYS = 180
@@ -26,18 +30,34 @@ HALF_LIFE_DAYS = 180
 CREDIBLE_ACTIVITY = 30
 
 
-def customer_snapshots(sales: DataFrame, test_days: int) -> DataFrame:
-    """One row per origin and customer known by then. Origin 0 is the cutoff, ``test_days`` before the last sale."""
+class Snapshots(NamedTuple):
+    """The customers as known at the cutoff and at the earlier origins, and the steps that make up a horizon."""
+
+    present: DataFrame
+    past: DataFrame
+    steps: float
+
+
+def customer_snapshots(sales: DataFrame, test_days: int) -> Snapshots:
+    """One row per origin and customer known by then. Origin 0 is the cutoff, ``test_days`` before the last sale.
+
+    Every step with a sale has an origin, so a stray date centuries back adds one and not thousands.
+    """
     visits = sales.groupBy(account(), minute_number().alias("minute")).agg(exact_total().alias("revenue"))
     visits = materialise(visits, "visits")
-    days_ago = (F.lit(latest(visits, "minute")) - F.col("minute")) / MINUTES_PER_DAY
-    age, revenue = F.col("age"), F.col("revenue")
+    before_cutoff = (F.lit(latest(visits, "minute") - test_days * MINUTES_PER_DAY) - F.col("minute")) / MINUTES_PER_DAY
+    history = max(visits.agg(F.max(before_cutoff)).first()[0] or 0, 1)
+    step = min(HORIZON_DAYS, math.ceil(history / 3))
+    traded = visits.where(before_cutoff >= 0).select(F.floor(before_cutoff / step) + 1).distinct()
+    origins = [0, *sorted(origin for (origin,) in traded.collect())]
+
+    age, revenue, origin = F.col("age"), F.col("revenue"), F.col("origin")
     known_age = F.when(age >= 0, age)
     snapshots = (
         visits.where("customer_id IS NOT NULL")
-        .withColumn("origin", F.explode(F.lit(list(range(TRAINING_ORIGINS + 1)))))
-        .withColumn("age", days_ago - test_days - F.col("origin") * HORIZON_DAYS)
-        .where(age >= -HORIZON_DAYS)
+        .withColumn("origin", F.explode(F.lit(origins)))
+        .withColumn("age", before_cutoff - origin * step)
+        .where(age >= F.when(origin == 0, -HORIZON_DAYS).otherwise(-step))
         .groupBy("customer_id", "origin")
         .agg(
             F.count(known_age).alias("visits"),
@@ -49,35 +69,43 @@ def customer_snapshots(sales: DataFrame, test_days: int) -> DataFrame:
             F.bool_or(age < 0).alias("bought_again"),
             exact_total(F.when(age < 0, revenue)).alias("actual_revenue"),
         )
+        .withColumn("observed_days", F.greatest(history - origin * step, F.lit(1.0)))
     )
-    return materialise(snapshots.where("visits > 0"), "snapshots")
+    snapshots = materialise(snapshots.where("visits > 0"), "snapshots")
+    return Snapshots(snapshots.where(origin == 0), snapshots.where(origin > 0), HORIZON_DAYS / step)
 
 
 def _habits() -> list[Column]:
-    """Recency, tenure and frequency, and the silence measured in the customer's usual gaps."""
+    """Recency, tenure, frequency, activity as a long history would show it, and the silence in usual gaps."""
+    activity = F.col("activity") / (1 - F.pow(0.5, F.col("observed_days") / HALF_LIFE_DAYS))
     gaps_missed = F.col("silence") * F.col("visits") / (F.col("tenure") + 30)
-    return [F.log1p("silence"), F.log1p("tenure"), F.log("visits"), F.log1p("activity"), F.log1p(gaps_missed)]
+    return [F.log1p("silence"), F.log1p("tenure"), F.log("visits"), F.log1p(activity), F.log1p(gaps_missed)]
 
 
-def _chance_of_buying(past: DataFrame) -> Column:
-    return fit_regression(past, _habits(), F.col("bought_again"), "binomial")
+def _chance_of_buying(snapshots: Snapshots) -> Column:
+    """The chance of a purchase in any of the steps of a horizon."""
+    in_a_step = fit_regression(snapshots.past, _habits(), F.col("bought_again"), "binomial")
+    return 1 - F.pow(1 - in_a_step, snapshots.steps)
 
 
 def repeat_purchase_model(sales: DataFrame, test_days: int = HORIZON_DAYS) -> Backtest:
     """Each customer's probability of buying again, by logistic regression. The baseline is recency alone."""
     snapshots = customer_snapshots(sales, test_days)
-    scored = snapshots.where("origin = 0").withColumn("probability", _chance_of_buying(snapshots.where("origin > 0")))
+    scored = snapshots.present.withColumn("probability", _chance_of_buying(snapshots))
     methods = {"model": F.col("probability"), "latest_purchase": -F.col("silence")}
     return Backtest(
         scored.select("customer_id", "probability", "bought_again"), area_under_roc(scored, "bought_again", methods)
     )
 
 
-def _levelled(past: DataFrame, forecast: Column, weight: Column) -> Column:
-    """The forecast, scaled so that in the same season a year ago its weighted sum would have been right."""
+def _seasonal(past: DataFrame, forecast: Column, weight: Column) -> Column:
+    """The forecast, scaled so that in the same season a year ago its weighted sum would have been right.
+
+    It stays as it is unless a whole horizon was observed before that origin.
+    """
+    comparable = past.where((F.col("origin") == YEAR_AGO) & (F.col("observed_days") >= HORIZON_DAYS))
     actual, expected = F.sum(weight * F.col("actual_revenue")), F.sum(weight * forecast)
-    levels = past.groupBy("origin").agg(F.try_divide(actual, expected).alias("level"))
-    (level,) = levels.agg(F.round(F.max_by("level", "origin"), 6)).first()
+    (level,) = comparable.agg(F.round(F.try_divide(actual, expected), 6)).first()
     return forecast * (level or 1.0)
 
 
@@ -86,21 +114,22 @@ def customer_value_forecast(sales: DataFrame, test_days: int = HORIZON_DAYS) ->
 
     The model is the chance of buying times the usual spend of those who do. It can't be trusted
     for accounts far larger than most, so the more often a customer buys, the more the forecast
-    leans on that customer's own last horizon, adjusted for the season.
+    leans on that customer's own recent rate of spending.
     """
     snapshots = customer_snapshots(sales, test_days)
-    past = snapshots.where("origin > 0")
+    past = snapshots.past
     spending_habits = [*_habits(), F.log1p(F.col("spent") / F.col("visits"))]
+    own_rate = F.col("spent_lately") * F.greatest(HORIZON_DAYS / F.col("observed_days"), F.lit(1.0))
     chance, log_spend, by_own_record = concurrently(
         sales.sparkSession,
-        lambda: _chance_of_buying(past),
+        lambda: _chance_of_buying(snapshots),
         lambda: fit_regression(past.where("bought_again"), spending_habits, F.log1p("actual_revenue"), "gaussian"),
-        lambda: _levelled(past, F.col("spent_lately"), F.lit(1)),
+        lambda: _seasonal(past, own_rate, F.lit(1)),
     )
     model_weight = CREDIBLE_ACTIVITY / (F.col("activity") + CREDIBLE_ACTIVITY)
-    by_model = _levelled(past, chance * F.greatest(F.expm1(log_spend), F.lit(0.0)), model_weight)
+    by_model = _seasonal(past, chance * F.greatest(F.expm1(log_spend), F.lit(0.0)), model_weight)
     blended = model_weight * by_model + (1 - model_weight) * by_own_record
-    scored = snapshots.where("origin = 0").withColumn("predicted_revenue", blended)
+    scored = snapshots.present.withColumn("predicted_revenue", blended)
     errors = forecast_errors(scored, "actual_revenue", {"model": "predicted_revenue", "last_horizon": "spent_lately"})
     rankings = {"model": "predicted_revenue", "spend_to_date": "spent"}
     correlations = rank_correlation(scored, "customer_id", "actual_revenue", rankings)

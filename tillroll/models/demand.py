@@ -1,7 +1,8 @@
-"""Weekly units of every product, four weeks ahead.
+"""Weekly units of every product, four weeks ahead: the lines expected, times the product's usual units on a line.
 
-Most products sell too rarely for a model of their own. One Poisson regression is fitted over all of
-them, on the history replayed at earlier origins, and learns how to weigh short and long memory.
+Most products sell too rarely for a model of their own. One Poisson regression for the number of lines
+is fitted over all of them, on the whole history replayed at earlier origins, and learns how to weigh
+short and long memory, the lead and the season. A mistyped quantity can't disturb it.
 """
 
 import math
@@ -15,6 +16,7 @@ from tillroll.functions.money import sum_or_zero
 from tillroll.functions.times import day_number
 from tillroll.models.fitting import Backtest, fit_regression, forecast_errors
 from tillroll.operators.cleaning import merchandise
+from tillroll.operators.frames import with_group_summary
 from tillroll.workspace import materialise
 
 HORIZON_WEEKS = 4
@@ -22,67 +24,86 @@ YEAR_WEEKS = 52
 QUARTER_WEEKS = 13
 HALF_LIVES_WEEKS = (3, QUARTER_WEEKS, YEAR_WEEKS)
 
-# For learning, the lines of a week count as at most this many typical lines each, which mutes keying errors.
-MAX_TYPICAL_LINES = 100
+# A line of this many times its own product's typical quantity is as likely a keying error as not.
+DOUBTFUL_MULTIPLE = 50
 
 # Weeks are counted from Monday, 5 January 1970.
 _FIRST_MONDAY = 4
 
 
-def _season(totals: Mapping[int, float], origin: int) -> float:
-    """A year before ``origin``: the log of the ratio of the lines in the weeks ahead to those in the quarter behind."""
+def _season(totals: Mapping[int, float], origin: int, lead: int) -> float:
+    """A year before ``origin``: the log ratio of the lines around the week ahead to those in the quarter behind."""
     then = origin - YEAR_WEEKS
-    ahead = fmean(totals.get(week, 0) for week in range(then - 1, then + HORIZON_WEEKS + 1))
+    ahead = fmean(totals.get(week, 0) for week in range(then + lead - 1, then + lead + 2))
     behind = fmean(totals.get(week, 0) for week in range(then - QUARTER_WEEKS, then))
     covered = ahead and behind and min(totals) <= then - QUARTER_WEEKS
     return round(math.log(ahead / behind), 8) if covered else 0.0
 
 
-def _product_snapshots(weekly: DataFrame, seasons: Mapping[int, float], typical_units: float) -> DataFrame:
-    """Per origin and code sold before it: discounted past units, and the units of each week ahead."""
-    age, units = F.col("age"), F.col("units")
+def _product_snapshots(weekly: DataFrame, totals: Mapping[int, float], origins: list[int]) -> DataFrame:
+    """Per origin, code sold before it and week ahead: discounted past lines, and that week's lines and units."""
+    age, units = F.col("age"), F.col("quantity") * F.col("lines")
     known_age = F.when(age >= 0, age)
-    credible = F.least(units, F.col("lines") * typical_units * MAX_TYPICAL_LINES)
-    origins = F.map_from_arrays(F.lit(list(seasons)), F.lit(list(seasons.values())))
+    seasons = [[_season(totals, origin, lead) for lead in range(HORIZON_WEEKS)] for origin in origins]
+    ahead = [
+        F.struct(
+            F.lit(lead).alias("lead"),
+            sum_or_zero(F.when(age == -1 - lead, F.col("lines"))).alias("actual_lines"),
+            sum_or_zero(F.when(age == -1 - lead, units)).alias("actual_units"),
+        )
+        for lead in range(HORIZON_WEEKS)
+    ]
     return (
-        weekly.select("*", F.explode(origins).alias("origin", "season"))
+        weekly.withColumn("origin", F.explode(F.lit(origins)))
         .withColumn("age", F.col("origin") - F.col("week") - 1)
         .where(age >= -HORIZON_WEEKS)
-        .groupBy("stock_code", "origin", "season")
+        .groupBy("stock_code", "origin")
         .agg(
             F.min(known_age).alias("idle"),
             (F.max(known_age) + 1).alias("listed"),
-            *(F.sum(credible * F.pow(0.5, known_age / life)).alias(f"units_{life}") for life in HALF_LIVES_WEEKS),
+            *(F.sum(F.col("lines") * 0.5 ** (known_age / life)).alias(f"lines_{life}") for life in HALF_LIVES_WEEKS),
             sum_or_zero(F.when(age == 0, units)).alias("last_week"),
-            (sum_or_zero(F.when(age < 0, credible)) / HORIZON_WEEKS).alias("mean_ahead"),
-            F.array(*(sum_or_zero(F.when(age == -1 - lead, units)) for lead in range(HORIZON_WEEKS))).alias("ahead"),
+            F.array(*ahead).alias("ahead"),
         )
         .where("idle IS NOT NULL")
+        .select("*", F.inline("ahead"))
+        .withColumn("season", F.map_from_arrays(F.lit(origins), F.lit(seasons))[F.col("origin")][F.col("lead")])
+        .drop("ahead")
     )
 
 
+def _units_per_line(weekly: DataFrame) -> DataFrame:
+    """Each code's mean quantity, in which a line fades out the further it lies above the code's own typical one."""
+    lines, quantity = F.col("lines"), F.col("quantity")
+    typical = weekly.groupBy("stock_code").agg(F.exp(F.sum(lines * F.log(quantity)) / F.sum(lines)).alias("typical"))
+    weight = lines / (1 + (quantity / F.col("typical") / DOUBTFUL_MULTIPLE) ** 4)
+    mean = (F.sum(weight * quantity) / F.sum(weight)).alias("units_per_line")
+    return with_group_summary(weekly, typical, ["stock_code"]).groupBy("stock_code").agg(mean)
+
+
 def demand_forecast(sales: DataFrame, charge_codes: DataFrame, test_weeks: int = HORIZON_WEEKS) -> Backtest:
     """Forecast four weeks, from ``test_weeks`` before the latest sale's. The baseline repeats the last known week."""
     week = F.floor((day_number() - _FIRST_MONDAY) / 7).cast("int").alias("week")
-    weekly = sales.groupBy("stock_code", week).agg(F.sum("quantity").alias("units"), F.count("*").alias("lines"))
-    weekly = materialise(weekly, "weekly")
+    weekly = materialise(sales.groupBy("stock_code", week, "quantity").agg(F.count("*").alias("lines")), "weekly")
     # One number per calendar week.
     totals = dict(weekly.groupBy("week").sum("lines").collect())
     test_origin = max(totals, default=0) - test_weeks
-    origins = range(test_origin - YEAR_WEEKS, test_origin + 1, HORIZON_WEEKS)
-    seasons = {origin: _season(totals, origin) for origin in origins}
-    (typical,) = weekly.where(F.col("week") < test_origin).selectExpr("round(exp(avg(ln(units / lines))), 6)").first()
-    snapshots = materialise(_product_snapshots(merchandise(weekly, charge_codes), seasons, typical or 1), "snapshots")
+    origins = {week - (week - test_origin) % HORIZON_WEEKS for week in totals if week < test_origin}
+    weekly = merchandise(weekly, charge_codes)
+    snapshots = materialise(_product_snapshots(weekly, totals, [*sorted(origins), test_origin]), "snapshots")
 
-    levels = [
-        F.col(f"units_{life}") * (1 - 0.5 ** (1 / life)) / (1 - F.pow(0.5, F.col("listed") / life))
+    short, medium, long = (
+        F.log(F.col(f"lines_{life}") * (1 - 0.5 ** (1 / life)) / (1 - 0.5 ** (F.col("listed") / life)) + 0.02)
         for life in HALF_LIVES_WEEKS
-    ]
-    features = [*(F.log(level + 0.1) for level in levels), F.log1p("idle"), F.log("listed"), F.col("season")]
-    forecast = fit_regression(snapshots.where(F.col("origin") < test_origin), features, F.col("mean_ahead"), "poisson")
+    )
+    # The code's own level is the offset, so that a forecast stays in proportion to it however large it is.
+    features = [short - medium, long - medium, F.log1p("idle"), F.log("listed"), F.col("lead"), F.col("season")]
+    past = snapshots.where(F.col("origin") < test_origin)
+    lines = fit_regression(past, features, F.col("actual_lines"), "poisson", offset=medium)
+    sizes = _units_per_line(weekly.where(F.col("week") < test_origin))
     scored = (
-        snapshots.where(F.col("origin") == test_origin)
-        .select("*", forecast.alias("predicted_units"), F.posexplode("ahead").alias("lead", "actual_units"))
+        with_group_summary(snapshots.where(F.col("origin") == test_origin), sizes, ["stock_code"])
+        .withColumn("predicted_units", lines * F.col("units_per_line"))
         .withColumn("week_start", F.date_from_unix_date((F.col("origin") + F.col("lead")) * 7 + _FIRST_MONDAY))
     )
     errors = forecast_errors(scored, "actual_units", {"model": "predicted_units", "last_week": "last_week"})

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.frames import with_group_summary
 from tillroll.operators.ordered import running, total
 
-# With fewer examples per feature than this, a regression would mostly fit noise.
-MIN_EXAMPLES_PER_FEATURE = 5
+# Every fit also sees two imagined examples of this weight, labelled 0 and 1, so that it exists for any data.
+_PRIOR_WEIGHT = 1e-3
 
 
 class Backtest(NamedTuple):
@@ -31,23 +31,27 @@ def latest(frame: DataFrame, column: str) -> int:
     return frame.agg(F.max(column)).first()[0] or 0
 
 
-def fit_regression(examples: DataFrame, features: Sequence[Column], label: Column, family: str) -> Column:
-    """Fit a 'gaussian', 'binomial' or 'poisson' regression, and return its prediction as a plain column expression.
+def fit_regression(
+    examples: DataFrame, features: Sequence[Column], label: Column, family: str, offset: Column | float = 0.0
+) -> Column:
+    """Fit a 'gaussian', 'binomial' or 'poisson' ridge regression, and return its prediction as a column expression.
 
-    With too few examples or a constant label, the prediction is the mean label.
+    ``offset`` is the linear prediction before anything is learned. With few examples, the fit stays close to it.
     """
-    rows = examples.select(label.cast("double").alias("label"), F.array(*features).alias("features")).persist()
+    spark, offset = examples.sparkSession, F.lit(offset)
+    prior = spark.range(2, numPartitions=1).select("id", F.lit([0.0] * len(features)), F.lit(0.0), F.lit(_PRIOR_WEIGHT))
+    rows = examples.select(label.cast("double"), F.array(*features), offset, F.lit(1.0)).union(prior)
+    rows = rows.toDF("label", "features", "offset", "weight").persist()
     try:
-        count, mean, spread = rows.agg(F.count("*"), F.avg("label"), F.max("label") - F.min("label")).first()
-        if count < MIN_EXAMPLES_PER_FEATURE * len(features) or not spread:
-            return F.lit(mean or 0.0)
-        regression = GeneralizedLinearRegression(family=family, regParam=1e-3, tol=1e-3)
+        regression = GeneralizedLinearRegression(
+            family=family, regParam=1e-3 + 1 / rows.count(), tol=1e-3, offsetCol="offset", weightCol="weight"
+        )
         model = regression.fit(rows.withColumn("features", array_to_vector("features")))
     finally:
         rows.unpersist()
     # The last digits of a weight depend on the order in which tasks finish.
     weighted = (feature * round(float(weight), 8) for feature, weight in zip(features, model.coefficients))
-    linear = sum(weighted, F.lit(round(model.intercept, 8)))
+    linear = sum(weighted, offset + round(model.intercept, 8))
     return {"gaussian": linear, "binomial": 1 / (1 + F.exp(-linear)), "poisson": F.exp(linear)}[family]
 
 

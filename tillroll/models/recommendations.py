@@ -1,26 +1,45 @@
-"""Products to offer each registered customer, from what other baskets hold beside the customer's own purchases."""
+"""Products to offer each registered customer, by matrix factorisation of who bought what."""
 
+from functools import partial
+
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import MINUTES_PER_DAY, minute_number
 from tillroll.models.fitting import Backtest, latest, measure
-from tillroll.operators.baskets import basket_pairs
 from tillroll.operators.cleaning import account, merchandise
 from tillroll.operators.frames import stacked, top_per_group, with_group_summary
 from tillroll.operators.ordered import ordinal_rank
 from tillroll.schema import PURCHASE
 from tillroll.workspace import concurrently, materialise
 
+# Customers are served in tiers, each for up to this many times more purchases than the one before.
+_TIER_RATIO = 8.0
 
-def _rules(lines: DataFrame, charge_codes: DataFrame, min_confidence: float) -> DataFrame:
-    """(stock_code, offer, confidence): the share of the code's baskets that also hold the offer.
 
-    A code's confidences add up to the mean size of its baskets, which bounds its number of rules.
-    """
-    both_ways = "stack(2, code_a, code_b, confidence_a_to_b, code_b, code_a, confidence_b_to_a)"
-    rules = basket_pairs(lines, charge_codes).selectExpr(f"{both_ways} AS (stock_code, offer, confidence)")
-    return materialise(rules.where(F.col("confidence") >= min_confidence), "rules")
+def _best_scored(model: ALSModel, customers: DataFrame, most_owned: int, n: int) -> DataFrame:
+    """(number, rank, score): enough of each customer's best codes that ``n`` of them are new."""
+    lists = model.recommendForUserSubset(customers, most_owned + n)
+    return materialise(lists.select("number", F.inline("recommendations")).toDF("number", "rank", "score"), "scored")
+
+
+def _learned_scores(owned: DataFrame, popularity: DataFrame, n: int, factors: int) -> DataFrame:
+    """(customer_id, stock_code, score) by implicit alternating least squares, which learns from every purchase."""
+    customers = ordinal_rank(owned.groupBy("customer_id").count(), ["customer_id"], "number")
+    customers = materialise(customers.withColumn("tier", F.ceil(F.log(_TIER_RATIO, F.col("count") + n))), "buyers")
+    tiers = customers.groupBy("tier").max("count").collect()
+    if not tiers:
+        return owned.withColumn("score", F.lit(0.0))
+    spark = owned.sparkSession
+    blocks = spark.sparkContext.defaultParallelism
+    learner = ALS(rank=factors, implicitPrefs=True, alpha=2.0, regParam=0.1, maxIter=8, seed=0)
+    learner = learner.setUserCol("number").setItemCol("rank").setNumBlocks(blocks)
+    purchases = owned.join(customers, "customer_id").join(popularity, "stock_code")
+    model = learner.fit(purchases.withColumn("rating", F.lit(1)))
+    scorers = (partial(_best_scored, model, customers.where(F.col("tier") == tier), most, n) for tier, most in tiers)
+    scored = stacked(concurrently(spark, *scorers)).join(customers, "number").join(popularity, "rank")
+    return scored.select(*PURCHASE, F.col("score").cast("double"))
 
 
 def _most_popular(owned: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
@@ -46,37 +65,27 @@ def _hit_rates(lists: dict[str, DataFrame], discoveries: DataFrame) -> DataFrame
 
 
 def product_recommendations(
-    sales: DataFrame, charge_codes: DataFrame, n: int = 10, test_days: int = 90, min_confidence: float = 0.1
+    sales: DataFrame, charge_codes: DataFrame, n: int = 10, test_days: int = 90, factors: int = 24
 ) -> Backtest:
     """``n`` codes for each customer that are new to that customer, learned from all but the last ``test_days``.
 
-    A code scores the summed confidence of the rules that lead to it from the customer's purchases.
-    Popularity settles ties and fills short lists, and is also the baseline.
+    Customers and codes each get a vector of ``factors`` numbers, whose product is the score. Any code that
+    was ever bought can be offered. The baseline is popularity.
     """
     lines = materialise(sales.select(account(), "invoice_no", "stock_code", minute_number().alias("minute")), "lines")
     known = F.col("minute") <= latest(lines, "minute") - test_days * MINUTES_PER_DAY
     firsts = merchandise(lines.where("customer_id IS NOT NULL"), charge_codes).groupBy(*PURCHASE)
     firsts = materialise(firsts.agg(F.min("minute").alias("minute")), "first_purchases")
     owned = firsts.where(known).select(*PURCHASE)
-
-    def rank_by_buyers() -> tuple[DataFrame, DataFrame]:
-        ranked = ordinal_rank(owned.groupBy("stock_code").count(), [F.desc("count"), "stock_code"])
-        ranked = materialise(ranked.drop("count"), "popularity")
-        return ranked, _most_popular(owned, ranked, n)
-
-    rules, (popularity, fallback) = concurrently(
-        sales.sparkSession, lambda: _rules(lines.where(known), charge_codes, min_confidence), rank_by_buyers
-    )
-    suggested = owned.join(rules, "stock_code").selectExpr("customer_id", "offer AS stock_code", "confidence")
-    scored = (
-        stacked([suggested, fallback.withColumn("confidence", F.lit(0.0)), owned.withColumn("owned", F.lit(True))])
-        .groupBy(*PURCHASE)
-        .agg(F.round(F.sum("confidence"), 9).alias("confidence"), F.count("owned").alias("owned"))
-        .where("owned = 0")
-        .join(popularity, "stock_code")
-        .withColumn("score", F.col("confidence") + min_confidence / (F.col("rank") + 10))
+    popularity = ordinal_rank(owned.groupBy("stock_code").count(), [F.desc("count"), "stock_code"])
+    popularity = materialise(popularity.drop("count"), "popularity")
+    scored, most_popular = concurrently(
+        sales.sparkSession,
+        lambda: _learned_scores(owned, popularity, n, factors),
+        lambda: _most_popular(owned, popularity, n),
     )
-    offers = top_per_group(scored, ["customer_id"], [F.desc("score"), "stock_code"], n)
+    new = scored.join(owned, PURCHASE, "left_anti")
+    offers = top_per_group(new, ["customer_id"], [F.desc("score"), "stock_code"], n)
     offers = materialise(offers.select("customer_id", "position", "stock_code", "score"), "offers")
     discoveries = firsts.where(~known).join(owned.select("customer_id").distinct(), "customer_id", "left_semi")
-    return Backtest(offers, _hit_rates({"model": offers, "most_popular": fallback}, discoveries))
+    return Backtest(offers, _hit_rates({"model": offers, "most_popular": most_popular}, discoveries))
