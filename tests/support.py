@@ -29,6 +29,18 @@ PLAIN_LINE = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop(*_):
+    raise Stopped
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
 def line(**cells) -> dict:
     """An ordinary raw line with the given cells changed."""
     texts = {name: value if value is None or name not in LINE_COLUMNS else str(value) for name, value in cells.items()}

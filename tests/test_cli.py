@@ -1,5 +1,10 @@
 """The command line, from CSV exports to a report."""
 
+import os
+import subprocess
+import sys
+from pathlib import Path
+
 import pytest
 
 from tests.support import HEADER, line, tuples, write_tables
@@ -19,6 +24,16 @@ def test_exports_are_analysed_loaded_and_reported(spark, tmp_path, capsys):
     assert "|7.5|1|1|7.5|" in capsys.readouterr().out.replace(" ", "")
 
 
+@pytest.mark.background
+def test_another_process_reports_on_published_tables(spark, tmp_path):
+    raw, place = write_tables(tmp_path, [line(invoice_date="05.06.2024")]), ["--folder", str(tmp_path / "tables")]
+    main(["publish", f"{raw}/sales_raw.parquet", *place, "--date-format", "yyyy-MM-dd", "dd.MM.yyyy"])
+    command = [sys.executable, "-m", "tillroll", "report", "monthly_trend", *place]
+    environment = os.environ | {"PYTHONPATH": str(Path(__file__).parents[1])}
+    report = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, text=True, timeout=600)
+    assert "|1|Jun2024|2024|6|2.5|1|1.0|" in report.stdout.replace(" ", ""), report.stderr
+
+
 def test_a_query_writes_where_it_is_told(spark, tmp_path):
     main(["query", "monthly_revenue", write_tables(tmp_path / "in", [line()]), "--output", str(tmp_path / "out")])
     assert tuples(spark.read.parquet(str(tmp_path / "out" / "monthly_revenue"))) == [(2024, 6, "Jun 2024", 2.5, 1, 1)]

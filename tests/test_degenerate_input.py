@@ -15,7 +15,9 @@ ROWS_FOR_ONE_LINE = {
     "approx_distinct_counts": 4,
     "approx_frequent_products": 1,
     "approx_order_value_quantiles": 5,
+    "build_dashboard_model": 1,
     "product_categories": 1,
+    "publish_with_date_layouts": 1,
     "rfm_clusters": 1,
     "unusual_invoices": 1,
 }

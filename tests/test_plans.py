@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import line, raw_frame
-from tillroll.operators import cleaning, frames, products, revenue, summary
+from tillroll.operators import audit, cleaning, frames, products, revenue, summary
 from tillroll.operators.ordered import ordinal_rank
 from tillroll.plans.inputs import Inputs
 from tillroll.schema import TYPED_SCHEMA
@@ -71,15 +71,31 @@ def test_arriving_keys_are_broadcast_only_when_they_are_few(spark, arriving_rows
     assert sorted(row.a for row in absent.collect()) == [2, 4]
 
 
-def test_a_hot_group_is_split_when_its_summary_is_too_large_to_broadcast(spark):
+@pytest.mark.parametrize("grouped_again", [False, True])
+def test_a_hot_group_is_split_when_its_summary_is_too_large_to_broadcast(spark, grouped_again):
     session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     rows = session.range(0, 100_000, numPartitions=8).selectExpr("IF(id % 4 > 0, 0, id) AS key", "id")
     joined = frames.with_group_summary(rows, rows.groupBy("key").count(), ["key"])
-    assert len(joined.collect()) == 100_000
-    assert "skew=true" in plan_of(joined)
+    result = joined.groupBy("key").max("id", "count") if grouped_again else joined
+    assert len(result.collect()) == (25_000 if grouped_again else 100_000)
+    assert "skew=true" in plan_of(result)
+
+
+def test_the_three_outputs_of_a_cleaning_run_share_one_parse(spark):
+    parsed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield batch
+
+    raw = raw_frame(spark, [line(), line(invoice_no="C1"), line(quantity=0)])
+    outputs = audit.clean_with_audit(raw.mapInArrow(counted, raw.schema))
+    assert [table.count() for table in outputs] == [1, 1, 5] and parsed.value == 3
 
 
 def test_stored_lines_are_read_from_the_months_that_are_asked_for(spark, tmp_path):

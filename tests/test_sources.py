@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pytest
 
-from tests.support import HEADER, assert_same_rows, tuples
-from tillroll import workspace
+from tests.support import HEADER, assert_same_rows, line, raw_frame, tuples
+from tillroll import batch, workspace
 from tillroll.sources import catalog, export_files
 from tillroll.sources.csv_files import read_csv, read_text_table, write_csv
 
@@ -41,6 +41,24 @@ def test_text_tables_keep_missing_value_texts_and_repeats(spark, tmp_path):
     assert tuples(table) == [("NA", "", " 1 "), ("NA", "", " 1 "), ('x,"y"', "", "007")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_csv_with_quoted_line_breaks_is_read_unchanged_by_many_tasks(spark, tmp_path, line_end):
+    texts = [text for text in AWKWARD_TEXTS if text and len(text) < 99] + ['"\n"\n\n,"', "many\r\n" * 900]
+    rows = [(str(number), text, texts[number % 7]) for number, text in enumerate(texts * 5)]
+    with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("number", "first", "last"), *rows])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    table = read_text_table(session, str(tmp_path))
+    assert len(table.inputFiles()) > 10
+    assert_same_rows(tuples(table), rows)
+
+
+def test_a_stray_quote_swallows_no_other_record(spark, tmp_path):
+    (tmp_path / "nails.csv").write_text('a,b\n1,5" nail\n2,"x\ny"\n3,6" nail\n')
+    assert sorted(tuples(read_text_table(spark, str(tmp_path)))) == [("1", '5" nail'), ("2", "x\ny"), ("3", '6" nail')]
+
+
 def test_exports_are_bound_by_header_and_the_rest_is_set_aside(spark, tmp_path):
     backwards = ",".join(HEADER.split(",")[::-1])
     (tmp_path / "a b+.csv").write_bytes(f'\ufeff{HEADER}\r\n007,"A,""1""",NA\r\n\r\n1,"open\r\n'.encode())
@@ -68,13 +86,14 @@ def test_a_long_export_is_read_by_many_tasks_and_keeps_its_line_numbers(spark, t
     assert exports.transactions.count() == len(records) - 5
 
 
-def test_a_long_export_is_restored_in_parts_that_each_have_its_header(spark, tmp_path):
-    texts = [HEADER, *(f"{number},A1" for number in range(25))]
-    archive = pa.table({"file_name": ["é/x y.csv"] * 26, "line_no": range(5, 31), "line_text": texts})
-    export_files.restore_exports(spark.createDataFrame(archive), str(tmp_path / "restored"), lines_per_part=10)
-    assert [part.read_text().split("\n")[0] for part in tmp_path.rglob("part-*")] == [HEADER] * 3
-    found = export_files.read_transactions(spark, str(tmp_path), export_files.restored_name).transactions
-    assert_same_rows(tuples(found, "file_name", "invoice_no"), [("é/x y.csv", str(number)) for number in range(25)])
+@pytest.mark.parametrize("name", ["é/x y.csv", "выгрузка продаж за сентябрь, склад номер один, итог.csv", "長" * 999])
+def test_a_long_export_is_restored_in_parts_that_each_have_its_header(spark, tmp_path_factory, name):
+    texts, folder = [HEADER, *(f"{number},A1" for number in range(25))], tmp_path_factory.mktemp("restored")
+    archive = pa.table({"file_name": [name] * 26, "line_no": range(5, 31), "line_text": texts})
+    restored = export_files.restore_exports(spark.createDataFrame(archive), str(folder), lines_per_part=10)
+    assert [part.read_text().split("\n")[0] for part in folder.rglob("part-*.txt")] == [HEADER] * 3
+    found = export_files.read_transactions(spark, restored.files, restored.with_names).transactions
+    assert_same_rows(tuples(found, "file_name", "invoice_no"), [(name, str(number)) for number in range(25)])
 
 
 def test_exports_with_line_breaks_in_their_fields(spark, tmp_path):
@@ -101,6 +120,24 @@ def test_a_load_names_every_missing_file_and_writes_nothing(spark, tmp_path):
     assert not spark.catalog.databaseExists("never_made")
 
 
+def test_a_batch_run_leaves_only_its_outputs(spark, tmp_path, monkeypatch):
+    session, scratch = spark.newSession(), tmp_path / "scratch"
+    usual_root = workspace.shared_root
+    monkeypatch.setattr(workspace, "shared_root", lambda of: str(scratch) if of is session else usual_root(of))
+    database = catalog.open_stored_database(session, str(tmp_path / "tables"))
+    assert batch.publish_marts(raw_frame(session, [line()]), database).count() == 9
+    assert [path.is_dir() for path in scratch.rglob("*")] == [True]
+
+
+def test_tables_are_found_again_in_their_folder(spark, tmp_path):
+    for rows in (5, 2):
+        catalog.publish_tables({"numbers": spark.range(rows)}, catalog.open_stored_database(spark, str(tmp_path)))
+        later = spark.newSession()
+        assert later.table(f"{catalog.open_stored_database(later, str(tmp_path))}.numbers").count() == rows
+    with pytest.raises(FileNotFoundError, match="absent"):
+        catalog.published_table(spark, catalog.open_stored_database(spark, str(tmp_path)), "absent")
+
+
 def test_scratch_tables_lie_in_the_configured_checkpoint_folder(spark):
     stored = workspace.materialise(spark.range(3), "numbers")
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())

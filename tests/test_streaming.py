@@ -1,17 +1,17 @@
 """The incremental jobs end with the same tables whatever the order of arrival, and wherever they are stopped."""
 
 import random
-from pathlib import Path
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import HEADER, assert_same_table, line, raw_frame, run_sql, tuples
+from tests.support import HEADER, Stopped, assert_same_table, files_under, line, raw_frame, run_sql, stop, tuples
 from tillroll.plans.feed import queries
 from tillroll.plans.inputs import Inputs
 from tillroll.plans.statements import statement
-from tillroll.sources.batch_tables import BatchTable
+from tillroll.sources.batch_tables import BY_DAY, BatchTable
 from tillroll.streaming import monthly
 from tillroll.streaming.alerts import QuickCancellationAlerts
 from tillroll.streaming.clean_tables import CleanTables, LiveCleaningLog
@@ -29,14 +29,6 @@ JOBS = {
 }
 
 
-class Stopped(Exception):
-    """Stands for a crash."""
-
-
-def stop(*_):
-    raise Stopped
-
-
 @pytest.mark.background
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stream_in_random_order_resumes_after_a_stop(spark, odd_tables, tmp_path, name):
@@ -71,7 +63,7 @@ def test_an_unfinished_batch_is_not_read_and_is_written_again(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.write(spark.range(2), 0)
     table.write(spark.range(50), 1)
-    (tmp_path / "batch=1" / "_SUCCESS").unlink()
+    (tmp_path / "_batches_0_1").rename(tmp_path / "_batches_0_0")
     assert table.read().count() == 2
     table.write(spark.range(3), 1)
     table.write(spark.range(99), 1)
@@ -96,16 +88,12 @@ def test_merging_twice_or_after_a_stop_between_the_tables_adds_nothing_twice(spa
 
 @pytest.mark.background
 def test_reading_more_scattered_days_than_there_are_ranges_loses_none(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "invoice_date date, day bigint", by_month=True)
+    table = BatchTable(spark, str(tmp_path), "invoice_date date, day bigint", BY_DAY)
     table.write(spark.range(-50, 350).selectExpr("date_from_unix_date(int(id)) AS invoice_date", "id AS day"), 0)
     for days in (set(random.Random(1).sample(range(-50, 350), 120)), {7}, set()):
         assert {day for (day,) in tuples(table.read_days(days), "day")} == days
 
 
-def files_under(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
-
-
 def test_only_changed_months_are_rewritten_even_after_a_stop(spark, tmp_path, monkeypatch):
     january, february, march = (line(invoice_no=month, invoice_date=f"01/0{month}/2024 10:00") for month in (1, 2, 3))
     table = monthly.MonthlyTable(spark, str(tmp_path))
@@ -148,3 +136,23 @@ def test_running_a_replay_again_changes_nothing(spark, odd_tables, tmp_path):
     before = files_under(tmp_path)
     queries.stream_clean_sales(spark, odd_tables, str(tmp_path))
     assert files_under(tmp_path) == before
+
+
+@pytest.mark.background
+@pytest.mark.parametrize("name", [*JOBS, "stream_export_folder"])
+def test_a_replay_into_the_same_folder_takes_in_what_the_source_has_gained(spark, odd_tables, tmp_path, name):
+    earlier = shutil.copytree(odd_tables, tmp_path / "earlier")
+    for table, order in (("invoice_feed", ["delivery_id"]), ("export_records", ["file_name", "line_no"])):
+        rows = pq.read_table(earlier / f"{table}.parquet").sort_by([(column, "ascending") for column in order])
+        pq.write_table(rows[: len(rows) // 2], earlier / f"{table}.parquet")
+    query, expected = getattr(queries, name), run_sql(odd_tables, statement(name))
+    assert set(tuples(query(spark, str(earlier), str(tmp_path / "job")))) != set(tuples(expected))
+    assert_same_table(query(spark, odd_tables, str(tmp_path / "job")).toArrow(), expected)
+
+
+@pytest.mark.background
+def test_runs_in_reverse_order_end_with_the_same_first_deliveries(spark, odd_tables, tmp_path):
+    inputs, tables = Inputs(spark, odd_tables), CleanTables(spark, str(tmp_path))
+    for lines in (inputs.feed.where("delivery_id > 30"), inputs.feed.where("delivery_id <= 30"), inputs.raw):
+        tables.merge(lines)
+    assert_same_table(tables.result().toArrow(), run_sql(odd_tables, statement("merge_feed_lines")))

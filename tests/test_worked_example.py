@@ -9,9 +9,9 @@ import pytest
 from tests.support import HEADER, tuples
 from tillroll import reports
 from tillroll.batch import publish_marts, write_csv_outputs
-from tillroll.cli import REPORTS
 from tillroll.operators.marts import MART_TABLES, build_marts
 from tillroll.operators.summary import sales_summary
+from tillroll.reports import REPORTS
 from tillroll.sources.catalog import load_csv_tables, open_database
 from tillroll.sources.export_files import read_transactions
 
@@ -124,10 +124,44 @@ def test_funnel_report(spark, database):
     assert tuples(reports.funnel(spark, database), "count", "pct_of_top") == [(9, 100), (8, 88.9), (6, 66.7), (1, 11.1)]
 
 
-@pytest.mark.parametrize("name", [name for name in REPORTS if name != "headline_kpis"])
-def test_reports_come_in_position_order(spark, database, name):
-    positions = [position for (position,) in tuples(REPORTS[name](spark, database), "position")]
-    assert positions == list(range(1, len(positions) + 1)) and positions
+REPORT_ROWS = {
+    "monthly_trend": [
+        ("Dec 2010", 2010, 12, 10.0, 1, 4),
+        ("Jan 2011", 2011, 1, 0.12, 1, 1),
+        ("Jun 2011", 2011, 6, 5.0, 1, 2),
+        ("Oct 2011", 2011, 10, 45.0, 3, 17),
+        ("Nov 2011", 2011, 11, 15.0, 1, 3),
+        ("Dec 2011", 2011, 12, 22.5, 2, 9),
+    ],
+    "top_countries": [("France", 55.0, 4, 3), ("Germany", 35.0, 2, 2), ("United Kingdom", 5.12, 2, 1)],
+    "top_products": [("MUG", 52.5, 21, 5), ("BIG MUG", 30.0, 10, 1), ("CARD , BIRD ", 0.12, 1, 1), ("PADS", 0.0, 1, 1)],
+    "segment_breakdown": [
+        ("Lost / Inactive", 3, 50.0, 15.04),
+        ("Promising", 1, 16.7, 15.0),
+        ("Loyal Customers", 2, 33.3, 11.25),
+    ],
+    "funnel": [
+        ("1. Total Orders Placed", 9, 100),
+        ("2. Orders With Revenue", 8, 88.9),
+        ("3. Registered Customers", 6, 66.7),
+        ("4. Repeat Customers", 1, 11.1),
+    ],
+    "cancellations_by_country": [("", 1), ("France", 1)],
+    "cleaning_audit": [
+        ("2-duplicates", 2),
+        ("3-cancellations", 2),
+        ("4-bad-prices", 2),
+        ("1-date-parse", 1),
+        ("5-bad-quantity", 1),
+        ("6-guest-customers", 0),
+    ],
+}
+
+
+@pytest.mark.parametrize("name", REPORT_ROWS)
+def test_reports_have_their_rows_in_order(spark, database, name):
+    expected = [(position, *row) for position, row in enumerate(REPORT_ROWS[name], start=1)]
+    assert tuples(REPORTS[name](spark, database).drop("reason")) == expected
 
 
 def test_reports_read_text_tables_like_typed_ones(spark, marts, database, tmp_path):

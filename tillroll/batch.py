@@ -1,6 +1,7 @@
-"""The two batch runs: CSV exports to CSV outputs, and raw lines to catalog tables.
+"""The batch runs: CSV exports to CSV outputs, and raw lines to catalog tables for reports or for a dashboard.
 
 Each run replaces all of its outputs, so running it again after a stop leaves nothing partial or doubled.
+Its scratch tables are gone when it returns.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,13 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.parsing import DAY_FIRST_FORMAT, DateFormats
+from tillroll.operators.dimensions import star_schema
 from tillroll.operators.marts import DERIVED_TABLES, build_marts, control_totals
 from tillroll.operators.summary import sales_summary
 from tillroll.schema import LINE_COLUMNS
 from tillroll.sources.catalog import create_database, publish_table
 from tillroll.sources.csv_files import read_csv, write_csv
-from tillroll.sources.export_files import FileNamer, base_name, read_transactions
-from tillroll.workspace import concurrently, materialise
+from tillroll.sources.export_files import FileNamer, with_base_names, read_transactions
+from tillroll.workspace import concurrently, intermediates, materialise
 
 
 def write_csv_outputs(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, str]:
@@ -26,38 +29,56 @@ def write_csv_outputs(tables: Mapping[str, DataFrame], output_dir: str) -> dict[
     return paths
 
 
-def analyse_lines(raw: DataFrame, output_dir: str) -> DataFrame:
+def analyse_lines(raw: DataFrame, output_dir: str, date_format: DateFormats = DAY_FIRST_FORMAT) -> DataFrame:
     """Clean raw lines and write the eight analysis outputs as CSV, with sales_summary beside them.
 
     The result has the row count and control total of each of the eight, measured on the written files.
     """
     spark = raw.sparkSession
-    raw = materialise(raw.select(*LINE_COLUMNS), "transactions")
-    marts = build_marts(raw)
-    outputs = {name: marts[name] for name in DERIVED_TABLES}
+    with intermediates(spark):
+        marts = build_marts(raw.select(*LINE_COLUMNS), materialise, date_format)
+        outputs = {name: marts[name] for name in DERIVED_TABLES}
 
-    def write_summary() -> None:
-        write_csv(sales_summary(raw, marts["sales_clean"], marts["cancellations"]), f"{output_dir}/sales_summary")
+        def write_summary() -> None:
+            write_csv(sales_summary(raw, marts["sales_clean"], marts["cancellations"]), f"{output_dir}/sales_summary")
 
-    paths, _ = concurrently(spark, partial(write_csv_outputs, outputs, output_dir), write_summary)
+        paths, _ = concurrently(spark, partial(write_csv_outputs, outputs, output_dir), write_summary)
     written = {name: read_csv(spark, paths[name], table.schema) for name, table in outputs.items()}
     return control_totals(written, "output_name")
 
 
 def analyse_exports(
-    spark: SparkSession, inputs: str | Sequence[str], output_dir: str, name_of: FileNamer = base_name
+    spark: SparkSession,
+    inputs: str | Sequence[str],
+    output_dir: str,
+    name_files: FileNamer = with_base_names,
+    date_format: DateFormats = DAY_FIRST_FORMAT,
 ) -> DataFrame:
     """Run ``analyse_lines`` on CSV exports, after writing their malformed_records and rejected_files."""
-    exports = read_transactions(spark, inputs, name_of)
-    rejected = exports.rejected_files.withColumn("missing_columns", F.array_join("missing_columns", " "))
-    write_csv_outputs({"malformed_records": exports.malformed_records, "rejected_files": rejected}, output_dir)
-    return analyse_lines(exports.transactions, output_dir)
+    with intermediates(spark):
+        exports = read_transactions(spark, inputs, name_files)
+        rejected = exports.rejected_files.withColumn("missing_columns", F.array_join("missing_columns", " "))
+        write_csv_outputs({"malformed_records": exports.malformed_records, "rejected_files": rejected}, output_dir)
+        return analyse_lines(exports.transactions, output_dir, date_format)
 
 
-def publish_marts(raw: DataFrame, database: str) -> DataFrame:
-    """Rebuild the nine typed tables in ``database``, and return each one's row count and control total."""
+def publish_marts(raw: DataFrame, database: str, date_format: DateFormats = DAY_FIRST_FORMAT) -> DataFrame:
+    """Rebuild the nine typed tables in ``database``, and return each one's row count and control total.
+
+    A date takes the first of the layouts in ``date_format`` that fits it.
+    """
     spark = raw.sparkSession
     create_database(spark, database)
     publish = partial(publish_table, database=database)
-    tables, published_raw = concurrently(spark, partial(build_marts, raw, publish), partial(publish, raw, "sales_raw"))
+    with intermediates(spark):
+        tables, published_raw = concurrently(
+            spark, partial(build_marts, raw, publish, date_format), partial(publish, raw, "sales_raw")
+        )
     return control_totals(tables | {"sales_raw": published_raw})
+
+
+def publish_dashboard_model(raw: DataFrame, charge_codes: DataFrame, database: str) -> dict[str, DataFrame]:
+    """Rebuild the fact table and its four dimensions in ``database``, and return them by name."""
+    create_database(raw.sparkSession, database)
+    with intermediates(raw.sparkSession):
+        return star_schema(raw, charge_codes, partial(publish_table, database=database))

@@ -3,16 +3,19 @@
 import argparse
 import inspect
 import logging
+import tempfile
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import batch, reports
+from tillroll.functions.parsing import DAY_FIRST_FORMAT
 from tillroll.operators.frames import stacked
 from tillroll.operators.marts import DERIVED_TABLES
 from tillroll.plans.registry import all_queries
 from tillroll.session import get_session
-from tillroll.sources.catalog import load_csv_tables
+from tillroll.sources.batch_tables import TARGET_FILE_BYTES
+from tillroll.sources.catalog import load_csv_tables, open_stored_database
 from tillroll.sources.export_files import read_multiline_transactions
 from tillroll.sources.tables import replace_table
 from tillroll.streaming.alerts import QuickCancellationAlerts
@@ -21,20 +24,10 @@ from tillroll.streaming.customers import CustomerTotals
 from tillroll.streaming.daily import DailyCountryRevenue, TrendingProducts
 from tillroll.streaming.monthly import ExportWatcher, MonthlyTable
 from tillroll.streaming.runner import export_stream, feed_stream
+from tillroll.workspace import offer_single_machine_folder
 
 SHOWN_ROWS = 40
 
-REPORTS = {
-    "headline_kpis": reports.headline_kpis,
-    "monthly_trend": reports.monthly_trend,
-    "top_countries": reports.top_countries,
-    "top_products": reports.top_products,
-    "segment_breakdown": reports.segment_breakdown,
-    "funnel": reports.funnel,
-    "cancellations_by_country": reports.cancellations_by_country,
-    "cleaning_audit": reports.cleaning_audit,
-}
-
 STREAM_JOBS = {
     "clean_tables": CleanTables,
     "cleaning_log": LiveCleaningLog,
@@ -47,28 +40,32 @@ STREAM_JOBS = {
 }
 
 
+def _database(spark: SparkSession, args: argparse.Namespace) -> str:
+    return args.database or open_stored_database(spark, args.folder)
+
+
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and analyse CSV exports into CSV outputs."""
     if args.multi_line:
         raw = stacked(read_multiline_transactions(spark, path) for path in args.exports)
-        return batch.analyse_lines(raw, args.output)
-    return batch.analyse_exports(spark, args.exports, args.output)
+        return batch.analyse_lines(raw, args.output, args.date_format)
+    return batch.analyse_exports(spark, args.exports, args.output, date_format=args.date_format)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the nine typed tables from raw lines in Parquet."""
-    return batch.publish_marts(spark.read.parquet(args.raw), args.database)
+    return batch.publish_marts(spark.read.parquet(args.raw), _database(spark, args), args.date_format)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a raw CSV and the outputs of 'analyse' as all-text tables."""
     paths = {"sales_raw": args.raw} | {name: f"{args.outputs}/{name}" for name in DERIVED_TABLES}
-    return load_csv_tables(spark, paths, args.database)
+    return load_csv_tables(spark, paths, _database(spark, args))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show a standard report over published tables."""
-    return REPORTS[args.name](spark, args.database)
+    return reports.REPORTS[args.name](spark, _database(spark, args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,6 +92,11 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fold the small files of stored clean and cancellation tables into few per month."""
+    return CleanTables(spark, args.tables).compact(args.file_mb << 20)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Sales analytics over raw invoice lines.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -112,16 +114,26 @@ def _parser() -> argparse.ArgumentParser:
 
     publish = command("publish", _publish)
     publish.add_argument("raw", help="Parquet file or folder of raw lines")
-    publish.add_argument("--database", required=True)
 
     load = command("load", _load)
     load.add_argument("raw", help="the raw CSV file")
     load.add_argument("outputs", help="the output folder of 'analyse'")
-    load.add_argument("--database", required=True)
 
     report = command("report", _report)
-    report.add_argument("name", choices=REPORTS)
-    report.add_argument("--database", required=True)
+    report.add_argument("name", choices=reports.REPORTS)
+
+    for reads_dates in (analyse, publish):
+        reads_dates.add_argument(
+            "--date-format", nargs="+", default=DAY_FIRST_FORMAT, help="Spark datetime patterns, tried in order"
+        )
+    for uses_tables in (publish, load, report):
+        place = uses_tables.add_mutually_exclusive_group(required=True)
+        place.add_argument("--database", help="a database in Spark's catalog or warehouse")
+        place.add_argument("--folder", help="any folder for the tables")
+
+    compact = command("compact", _compact)
+    compact.add_argument("tables", help="the output folder of 'watch clean_tables'")
+    compact.add_argument("--file-mb", type=int, default=TARGET_FILE_BYTES >> 20, help="the file size to aim for")
 
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see 'list'")
@@ -148,6 +160,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
+    offer_single_machine_folder(tempfile.gettempdir())
     try:
         args.run(get_session(), args).show(SHOWN_ROWS, truncate=80)
     except (FileNotFoundError, ValueError) as error:

@@ -3,6 +3,9 @@
 Each function takes the name of a column.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,10 +17,12 @@ MISSING_TEXTS = (
     "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# Invoice dates are day first, to the minute. Spark's pattern alone would let signs and extra digits pass.
+# Layouts of an invoice date, as Spark datetime patterns. The usual one is day first, to the minute.
 DAY_FIRST_FORMAT = "d/M/yyyy H:mm"
-_DAY_FIRST_SHAPE = r"\A\d\d?/\d\d?/(?!0000)\d\d\d\d \d\d?:\d\d\z"
-_ZERO_PADDED_SHAPE = r"\A\d\d/\d\d/(?!0000)\d\d\d\d \d\d:\d\d\z"
+COMMON_DATE_FORMATS = (DAY_FIRST_FORMAT, "d/M/yyyy H:mm:ss", "d/M/yyyy", "yyyy-MM-dd HH:mm")
+
+# One layout, or several in the order in which they are tried.
+DateFormats = str | Sequence[str]
 
 
 def sql_text(text: str) -> str:
@@ -49,20 +54,37 @@ def finite(name: str) -> Column:
     return F.expr(f"IF(abs(`{name}`) < double('inf'), `{name}`, NULL)")
 
 
-def time_value(name: str, date_format: str = DAY_FIRST_FORMAT) -> Column:
-    """The zone-less time that the text spells.
+def _has_shape(name: str, date_format: str) -> str:
+    """A condition that the whole text is laid out so. Spark's pattern alone would let signs and extra digits pass."""
+
+    def shape(part: re.Match) -> str:
+        field, quoted = part["field"], part["quoted"]
+        if not field:
+            return re.escape(quoted or part[0][0])
+        if field == "yyyy":
+            return r"(?!0000)\d\d\d\d"
+        return r"\d\d" + "?" * (len(field) == 1) if field[0] in "dMHhms" and len(field) <= 2 else ".+"
+
+    pattern = re.sub(r"(?P<field>([A-Za-z])\2*)|'(?P<quoted>[^']*)'|.", shape, date_format)
+    whole = sql_text(rf"\A{pattern}\z")
+    return f"`{name}` RLIKE {whole}"
 
-    The pattern is applied at a fixed offset, so that no daylight-saving gap of the session's zone
-    moves the time. The usual form, '05/06/2024 09:07', is instead put into ISO order byte-wise and
-    cast, which takes less than half as long.
+
+def _time_in_layout(name: str, date_format: str) -> str:
+    """The pattern is applied at a fixed offset, so that no daylight-saving gap of the session's zone moves the time.
+
+    The usual form, '05/06/2024 09:07', is instead put into ISO order byte-wise and cast, which is twice as fast.
     """
     instant = f"try_to_timestamp(`{name}` || 'Z', {sql_text(date_format + 'X')})"
-    by_pattern = f"{EPOCH} + CAST(unix_seconds({instant}) AS interval second)"
+    by_pattern = f"WHEN {_has_shape(name, date_format)} THEN {EPOCH} + CAST(unix_seconds({instant}) AS interval second)"
     if date_format != DAY_FIRST_FORMAT:
-        return F.expr(by_pattern)
+        return f"CASE {by_pattern} END"
     year, month, day, clock = (f"substr(binary(`{name}`), {at}, {n})" for at, n in ((7, 4), (4, 2), (1, 2), (11, 6)))
     iso = f"string(concat({year}, binary('-'), {month}, binary('-'), {day}, {clock}))"
-    return F.expr(
-        f"CASE WHEN `{name}` RLIKE r'{_ZERO_PADDED_SHAPE}' THEN try_cast({iso} AS timestamp_ntz) "
-        f"WHEN `{name}` RLIKE r'{_DAY_FIRST_SHAPE}' THEN {by_pattern} END"
-    )
+    return f"CASE WHEN {_has_shape(name, 'dd/MM/yyyy HH:mm')} THEN try_cast({iso} AS timestamp_ntz) {by_pattern} END"
+
+
+def time_value(name: str, date_format: DateFormats = DAY_FIRST_FORMAT) -> Column:
+    """The zone-less time that the text spells, in the first layout that fits all of it and gives a real time."""
+    layouts = [date_format] if isinstance(date_format, str) else date_format
+    return F.coalesce(*(F.expr(_time_in_layout(name, layout)) for layout in layouts))

@@ -9,7 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A field is quoted, with inner quotes doubled, or else runs to the next comma and doesn't open with a quote.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -24,6 +25,16 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_fields)
 
 
+def opens_quote(line: Column) -> Column:
+    """Whether a record that starts on this line is still inside a quoted field at its end."""
+    return line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_quote(line: Column) -> Column:
+    """Whether this line, if it starts inside a quoted field, ends its record."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+
+
 def unquote(field: Column) -> Column:
     """The text that a field of ``split_fields`` stands for."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))

@@ -1,16 +1,17 @@
 """The audit trail of cleaning: how many rows each step removed, and why.
 
 The log is made from *tallies*, which count for each outcome the raw rows that arrived and the
-distinct lines among them. Tallies add up, so they can come from one pass, from separate passes over
-the raw rows and the stored sales, or from the batches of a stream.
+distinct lines among them. Tallies add up, so they can come from one pass or from the batches of a stream.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import sum_or_zero
+from tillroll.functions.parsing import DAY_FIRST_FORMAT, DateFormats
 from tillroll.operators import cleaning
 from tillroll.schema import GUEST, GUEST_ID, LINE_COLUMNS, REGISTERED
 from tillroll.workspace import Store, concurrently, materialise
@@ -91,39 +92,30 @@ def log_from_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_log(raw: DataFrame) -> DataFrame:
-    """The log of cleaning ``raw``, in one pass. Each row counts under the first step that removes it."""
-    lines = count_copies(cleaning.type_columns(raw))
+def _log_of(lines: DataFrame) -> DataFrame:
     return log_from_tallies(tally(lines, outcome(), raw_rows=F.col("copies"), lines=F.lit(1)))
 
 
-def _set_aside(raw: DataFrame) -> DataFrame:
-    """The distinct rows that aren't sales, with outcome and copies.
-
-    Sales are blanked and so fall into one row per customer type: they are counted without being shuffled.
-    """
-    judged = cleaning.type_columns(raw).withColumn("outcome", outcome())
-    removed = ~F.col("outcome").isin(GUEST, REGISTERED)
-    values = [F.when(removed, F.col(name)).alias(name) for name in LINE_COLUMNS]
-    return judged.groupBy("outcome", *values).agg(F.count("*").alias("copies"))
+def cleaning_log(raw: DataFrame, date_format: DateFormats = DAY_FIRST_FORMAT) -> DataFrame:
+    """The log of cleaning ``raw``, in one pass. Each row counts under the first step that removes it."""
+    return _log_of(count_copies(cleaning.type_columns(raw, date_format)))
 
 
-def clean_with_audit(raw: DataFrame, store: Store = materialise) -> Cleaned:
-    """Clean ``raw`` into sales_clean, cancellations and cleaning_log, with a single shuffle of the sales.
+def clean_with_audit(
+    raw: DataFrame, store: Store = materialise, date_format: DateFormats = DAY_FIRST_FORMAT
+) -> Cleaned:
+    """Clean ``raw`` into sales_clean, cancellations and cleaning_log, with one scan, one parse and one shuffle.
 
-    ``store(frame, name)`` writes each output and returns the written table. The log counts the
-    sales as they were written, so it accounts for every raw row.
+    ``store(frame, name)`` writes each output and returns the written table.
     """
-    spark = raw.sparkSession
-    sales, aside = concurrently(
-        spark,
-        lambda: store(cleaning.clean_sales(raw), "sales_clean"),
-        lambda: materialise(_set_aside(raw), "set_aside"),
-    )
-    kind = F.col("outcome")
-    cancelled = cleaning.add_calendar_columns(aside.where(kind == CANCELLATION).select(*LINE_COLUMNS))
-    arrived = tally(aside, kind, raw_rows=F.col("copies"), lines=(~kind.isin(GUEST, REGISTERED)).cast("int"))
-    kept = tally(sales, F.col("customer_type"), raw_rows=F.lit(0), lines=F.lit(1))
-    log = log_from_tallies(arrived.unionByName(kept))
-    stored = concurrently(spark, lambda: store(cancelled, "cancellations"), lambda: store(log, "cleaning_log"))
-    return Cleaned(sales, *stored)
+    lines = count_copies(cleaning.type_columns(raw, date_format)).persist()
+    try:
+        dated = lines.where("invoice_date IS NOT NULL").drop("copies")
+        outputs = {
+            "sales_clean": cleaning.sales_among(dated),
+            "cancellations": cleaning.cancellations_among(dated),
+            "cleaning_log": _log_of(lines),
+        }
+        return Cleaned(*concurrently(raw.sparkSession, *(partial(store, rows, name) for name, rows in outputs.items())))
+    finally:
+        lines.unpersist()

@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_amount
-from tillroll.functions.parsing import DAY_FIRST_FORMAT, finite, is_blank, numeral_value, text_or_null, time_value
+from tillroll.functions.parsing import (
+    DAY_FIRST_FORMAT,
+    DateFormats,
+    finite,
+    is_blank,
+    numeral_value,
+    text_or_null,
+    time_value,
+)
 from tillroll.functions.times import month_label, weekday_name
 from tillroll.schema import (
     CANCELLATION_PREFIX,
@@ -71,7 +79,7 @@ def _parse_once(lines: DataFrame, parsed: dict[str, Column]) -> DataFrame:
     return lines.select(*others, F.inline(F.array(values)))
 
 
-def type_columns(raw: DataFrame, date_format: str = DAY_FIRST_FORMAT) -> DataFrame:
+def type_columns(raw: DataFrame, date_format: DateFormats = DAY_FIRST_FORMAT) -> DataFrame:
     """Type the eight line columns of every row, with null for what can't be read. Other columns pass through."""
     require_columns(raw, LINE_COLUMNS)
     parsed = {name: numeral_value(name) for name in NUMBER_COLUMNS}
@@ -83,7 +91,7 @@ def type_columns(raw: DataFrame, date_format: str = DAY_FIRST_FORMAT) -> DataFra
     )
 
 
-def parse_invoice_dates(raw: DataFrame, date_format: str = DAY_FIRST_FORMAT) -> DataFrame:
+def parse_invoice_dates(raw: DataFrame, date_format: DateFormats = DAY_FIRST_FORMAT) -> DataFrame:
     """The typed rows of ``raw``, repeats included: its eight line columns, less the rows without a valid date."""
     return type_columns(raw, date_format).where("invoice_date IS NOT NULL").select(*LINE_COLUMNS)
 

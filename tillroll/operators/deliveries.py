@@ -1,6 +1,6 @@
 """Deliveries of new lines, compared with the lines that are already there."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import MINUTES_PER_DAY, minutes_between
@@ -10,12 +10,11 @@ from tillroll.schema import LINE_COLUMNS
 from tillroll.workspace import materialise
 
 
-def first_deliveries(lines: DataFrame) -> DataFrame:
+def first_deliveries(lines: DataFrame, *aggregates: Column) -> DataFrame:
     """The distinct typed rows, each with the first delivery that brought it; null for lines that came in none."""
-    if "delivery_id" not in lines.columns:
-        return parse_invoice_dates(lines).distinct().withColumn("first_delivery_id", F.lit(None).cast("long"))
+    delivery = F.col("delivery_id") if "delivery_id" in lines.columns else F.lit(None).cast("long")
     dated = type_columns(lines).where("invoice_date IS NOT NULL")
-    return dated.groupBy(*LINE_COLUMNS).agg(F.min("delivery_id").alias("first_delivery_id"))
+    return dated.groupBy(*LINE_COLUMNS).agg(F.min(delivery).alias("first_delivery_id"), *aggregates)
 
 
 def delivery_audit(history: DataFrame, feed: DataFrame, late_minutes: int = MINUTES_PER_DAY) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, sum_or_zero
+from tillroll.functions.parsing import DAY_FIRST_FORMAT, DateFormats
 from tillroll.operators.audit import clean_with_audit
 from tillroll.operators.customers import customer_segments
 from tillroll.operators.frames import stacked
@@ -36,14 +37,16 @@ def sum_orders(sales: DataFrame) -> DataFrame:
     )
 
 
-def build_marts(raw: DataFrame, store: Store = materialise) -> dict[str, DataFrame]:
+def build_marts(
+    raw: DataFrame, store: Store = materialise, date_format: DateFormats = DAY_FIRST_FORMAT
+) -> dict[str, DataFrame]:
     """The nine tables by name. ``store(frame, name)`` writes each derived one and returns the written table.
 
     The raw lines are cleaned once. The stored sales are then read twice, for products and for
     orders, and the other four summaries share the orders.
     """
     spark = raw.sparkSession
-    sales, cancelled, log = clean_with_audit(raw, store)
+    sales, cancelled, log = clean_with_audit(raw, store, date_format)
     by_order = {
         "monthly_revenue": monthly_revenue,
         "revenue_by_country": revenue_by_country,

@@ -8,19 +8,18 @@ from tillroll.schema import SALES_SCHEMA
 from tillroll.sources import export_files
 from tillroll.sources.csv_files import read_csv, write_csv
 from tillroll.sources.tables import output_folder, save_output
-from tillroll.workspace import concurrently, scratch_dir
+from tillroll.workspace import concurrently, intermediate_dir
 
 
-def restored_exports(spark: SparkSession, sf_dir: str) -> str:
+def restored_exports(spark: SparkSession, sf_dir: str) -> export_files.Restored:
     """A scratch folder that holds the archived exports as CSV files again."""
-    folder = scratch_dir(spark, "exports")
-    export_files.restore_exports(Inputs(spark, sf_dir).export_lines, folder)
-    return folder
+    return export_files.restore_exports(Inputs(spark, sf_dir).export_lines, intermediate_dir(spark, "exports"))
 
 
 def read_transactions(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """The records of all acceptable exports, bound by header name. Writes rejected_files and malformed_records."""
-    exports = export_files.read_transactions(spark, restored_exports(spark, sf_dir), export_files.restored_name)
+    restored = restored_exports(spark, sf_dir)
+    exports = export_files.read_transactions(spark, restored.files, restored.with_names)
     folder = output_folder(spark, output_dir)
     concurrently(
         spark,

@@ -6,9 +6,9 @@ To follow a live folder instead, start the jobs of ``tillroll.streaming`` on it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import day_number
 from tillroll.operators.deliveries import delivery_audit
 from tillroll.plans.inputs import Inputs
-from tillroll.sources.export_files import restored_name
 from tillroll.sources.tables import output_folder
 from tillroll.streaming.alerts import QuickCancellationAlerts
 from tillroll.streaming.clean_tables import CleanTables, LiveCleaningLog
@@ -44,6 +44,16 @@ def merge_feed_lines(spark: SparkSession, sf_dir: str, output_dir: str | None =
     return tables.result()
 
 
+def compact_line_tables(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the history and each arrival day's new lines, fold the files, and report what each month holds."""
+    inputs = Inputs(spark, sf_dir)
+    tables = CleanTables(spark, output_folder(spark, output_dir))
+    (first_day,) = inputs.feed.agg(F.min(day_number("received_at"))).first()
+    tables.merge(inputs.raw)
+    tables.merge(inputs.feed, step=day_number("received_at") - (first_day or 0))
+    return tables.compact()
+
+
 def refresh_changed_months(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history's monthly table, replace the months that deliveries add to, and show which those were."""
     inputs = Inputs(spark, sf_dir)
@@ -55,8 +65,9 @@ def refresh_changed_months(spark: SparkSession, sf_dir: str, output_dir: str | N
 
 def stream_export_folder(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep monthly revenue current as CSV exports arrive in a folder."""
-    watcher = ExportWatcher(spark, output_folder(spark, output_dir), restored_name)
-    return watcher.catch_up(replay_exports(Inputs(spark, sf_dir).export_lines, watcher.folder))
+    folder = output_folder(spark, output_dir)
+    stream, name_files = replay_exports(Inputs(spark, sf_dir).export_lines, folder)
+    return ExportWatcher(spark, folder, name_files).catch_up(stream)
 
 
 def stream_clean_sales(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll import batch
-from tillroll.operators import marts
+from tillroll import batch, reports
+from tillroll.functions.parsing import COMMON_DATE_FORMATS
+from tillroll.operators import dimensions, marts
 from tillroll.plans.exports.queries import restored_exports
 from tillroll.plans.inputs import Inputs
 from tillroll.sources import catalog
-from tillroll.sources.export_files import restored_name
 from tillroll.sources.tables import output_folder
+from tillroll.workspace import intermediates
 
 
 def analyse_export_files(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean and analyse the CSV exports into eight CSV outputs; return their row counts and control totals."""
-    exports = restored_exports(spark, sf_dir)
-    return batch.analyse_exports(spark, exports, output_folder(spark, output_dir), restored_name)
+    with intermediates(spark):
+        restored = restored_exports(spark, sf_dir)
+        return batch.analyse_exports(spark, restored.files, output_folder(spark, output_dir), restored.with_names)
 
 
 def build_marts(spark: SparkSession, sf_dir: str, database: str | None = None) -> DataFrame:
@@ -22,11 +24,33 @@ def build_marts(spark: SparkSession, sf_dir: str, database: str | None = None) -
     return batch.publish_marts(Inputs(spark, sf_dir).raw, catalog.open_database(spark, database))
 
 
+def publish_with_date_layouts(spark: SparkSession, sf_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the nine tables, also reading dates with seconds, without a time or year first; return the sales."""
+    database = catalog.open_database(spark, database)
+    batch.publish_marts(Inputs(spark, sf_dir).raw, database, COMMON_DATE_FORMATS)
+    return catalog.published_table(spark, database, "sales_clean")
+
+
+def report_from_stored_database(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the nine tables to a folder, open them from that folder alone, and return all reports' figures."""
+    folder = output_folder(spark, output_dir)
+    batch.publish_marts(Inputs(spark, sf_dir).raw, catalog.open_stored_database(spark, folder))
+    return reports.all_reports(spark, catalog.open_stored_database(spark, folder))
+
+
+def build_dashboard_model(spark: SparkSession, sf_dir: str, database: str | None = None) -> DataFrame:
+    """Publish the clean lines as a fact table with four dimensions; return the facts with their attributes."""
+    inputs = Inputs(spark, sf_dir)
+    tables = batch.publish_dashboard_model(inputs.raw, inputs.charge_codes, catalog.open_database(spark, database))
+    return dimensions.described_facts(tables)
+
+
 def load_csv_tables(
     spark: SparkSession, sf_dir: str, output_dir: str | None = None, database: str | None = None
 ) -> DataFrame:
     """Write the nine tables as CSV and load them as all-text tables; return their rows, columns and empty cells."""
-    paths = batch.write_csv_outputs(marts.build_marts(Inputs(spark, sf_dir).raw), output_folder(spark, output_dir))
+    with intermediates(spark):
+        paths = batch.write_csv_outputs(marts.build_marts(Inputs(spark, sf_dir).raw), output_folder(spark, output_dir))
     database = catalog.open_database(spark, database)
     catalog.load_csv_tables(spark, paths, database)
     return marts.text_table_profile({name: catalog.published_table(spark, database, name) for name in paths})

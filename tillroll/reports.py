@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_total, rounded_mean, rounded_percent
 from tillroll.operators.cleaning import is_registered
+from tillroll.operators.frames import stacked
 from tillroll.operators.products import best_first
 from tillroll.schema import PRODUCT
 from tillroll.sources.catalog import published_table
@@ -96,3 +97,32 @@ def cleaning_audit(spark: SparkSession, database: str) -> DataFrame:
     """What cleaning removed and why, largest step first."""
     log = _read(spark, database, "cleaning_log", "step", "reason", rows_removed="long")
     return _numbered(log.select("step", "rows_removed", "reason"), F.desc("rows_removed"), "step")
+
+
+REPORTS = {
+    "headline_kpis": headline_kpis,
+    "monthly_trend": monthly_trend,
+    "top_countries": top_countries,
+    "top_products": top_products,
+    "segment_breakdown": segment_breakdown,
+    "funnel": funnel,
+    "cancellations_by_country": cancellations_by_country,
+    "cleaning_audit": cleaning_audit,
+}
+
+
+def all_reports(spark: SparkSession, database: str) -> DataFrame:
+    """Every number of every report as a row of (report, position, label, measure, value)."""
+
+    def figures(name: str, report: DataFrame) -> DataFrame:
+        label = next((column for column, kind in report.dtypes if kind == "string"), "string(NULL)")
+        measures = [column for column, kind in report.dtypes if kind != "string" and column != "position"]
+        rows = report.selectExpr(
+            f"'report_{name}' AS report",
+            "position" if "position" in report.columns else "1 AS position",
+            f"{label} AS label",
+            *(f"double({measure}) AS {measure}" for measure in measures),
+        )
+        return rows.unpivot(["report", "position", "label"], measures, "measure", "value")
+
+    return stacked(figures(name, report(spark, database)) for name, report in REPORTS.items())

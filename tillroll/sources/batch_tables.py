@@ -3,8 +3,11 @@
 import datetime
 import heapq
 import logging
-from collections.abc import Collection, Iterable, Sequence
+import math
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +16,20 @@ from pyspark.sql.types import StructType
 from tillroll.functions.times import day_number, is_on_days
 from tillroll.operators.frames import absent_from
 from tillroll.sources import files
-from tillroll.workspace import temporary_table
+from tillroll.workspace import concurrently, intermediates, materialise
 
 logger = logging.getLogger(__name__)
 
-# The most ranges of days that a scan is asked to skip between.
-MAX_DAY_RANGES = 32
+# The most ranges of slots that a scan is asked to skip between.
+MAX_SLOT_RANGES = 32
 
-_WHOLE_FOLDER_WITH_MARKER = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+TARGET_FILE_BYTES = 128 << 20
+
+# Once in this many batches, the partitions that have as many files to spare are compacted.
+COMPACT_EVERY = 8
+
+_CUSTOMER_BUCKETS, _SLOTS_PER_BUCKET = 16, 4096
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def month_key(time: str = "invoice_date") -> Column:
@@ -31,9 +37,42 @@ def month_key(time: str = "invoice_date") -> Column:
     return (F.year(time) * 100 + F.month(time)).alias("invoice_month")
 
 
+def _month_of(day: int) -> int:
+    first, last = datetime.date(1970, 1, 1).toordinal(), datetime.date.max.toordinal()
+    date = datetime.date.fromordinal(min(max(first + day, 1), last))
+    return date.year * 100 + date.month
+
+
+def _customer_slot() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), _CUSTOMER_BUCKETS * _SLOTS_PER_BUCKET)
+
+
+class Layout(NamedTuple):
+    """How rows are found again: each has one of a bounded number of *slots*, and a partition is a run of slots.
+
+    Files are sorted by slot, so a reader skips other partitions whole and other slots by Parquet's statistics.
+    """
+
+    slot: Callable[[], Column]
+    partition_name: str
+    partition: Callable[[], Column]
+    partition_of_slot: Callable[[int], int]
+
+    def slots_of(self, rows: DataFrame) -> dict[int, int]:
+        """The slots that have any of the rows, with how many."""
+        return dict(rows.groupBy(self.slot().alias("slot")).count().collect())
+
+
+BY_DAY = Layout(day_number, "invoice_month", month_key, _month_of)
+BY_CUSTOMER = Layout(
+    _customer_slot, "bucket", lambda: _customer_slot() / _SLOTS_PER_BUCKET, lambda slot: slot // _SLOTS_PER_BUCKET
+)
+IN_ONE_PIECE = Layout(lambda: F.lit(0), "part", lambda: F.lit(0), lambda slot: 0)
+
+
 def days_of(lines: DataFrame) -> set[int]:
     """The day numbers that the lines are dated on. The calendar bounds how many there are."""
-    return {day for (day,) in lines.select(day_number()).distinct().collect()}
+    return set(BY_DAY.slots_of(lines))
 
 
 def days_around(days: Iterable[int], back: int, ahead: int) -> set[int]:
@@ -41,98 +80,208 @@ def days_around(days: Iterable[int], back: int, ahead: int) -> set[int]:
     return {near for day in days for near in range(day - back, day + ahead + 1)}
 
 
-def _months_of(days: Iterable[int]) -> set[int]:
-    first, last = datetime.date(1970, 1, 1).toordinal(), datetime.date.max.toordinal()
-    dates = (datetime.date.fromordinal(min(max(first + day, 1), last)) for day in days)
-    return {date.year * 100 + date.month for date in dates}
-
-
-def _covering_ranges(days: Iterable[int]) -> Column:
-    """A filter that Parquet can skip pages by: a few ranges that cover the days and leave out the widest gaps."""
-    days = sorted(days)
-    gaps = sorted(heapq.nlargest(MAX_DAY_RANGES - 1, pairwise(days), key=lambda gap: gap[1] - gap[0]))
-    ends = [*days[:1], *(day for gap in gaps if gap[1] - gap[0] > 1 for day in gap), *days[-1:]]
+def _covering_ranges(slots: Iterable[int]) -> Column:
+    """A filter that Parquet can skip pages by: a few ranges that cover the slots and leave out the widest gaps."""
+    slots = sorted(slots)
+    gaps = sorted(heapq.nlargest(MAX_SLOT_RANGES - 1, pairwise(slots), key=lambda gap: gap[1] - gap[0]))
+    ends = [*slots[:1], *(slot for gap in gaps if gap[1] - gap[0] > 1 for slot in gap), *slots[-1:]]
     # A long chain of BETWEEN takes the optimizer a second to expand.
-    ranges = [f"invoice_day >= {first} AND invoice_day <= {last}" for first, last in zip(ends[::2], ends[1::2])]
+    ranges = [f"slot >= {first} AND slot <= {last}" for first, last in zip(ends[::2], ends[1::2])]
     return F.expr(" OR ".join(ranges) or "false")
 
 
 class BatchTable:
-    """A folder with one subfolder ``batch=<n>`` per batch.
-
-    With ``by_month``, a batch is partitioned further by invoice month, and its files are sorted by day.
+    """A partitioned table in which each batch adds a subfolder ``lot=<batch>`` to the partitions that it touches.
 
-    A batch counts once Spark has marked its folder with _SUCCESS. What a stopped write left behind is
-    never read, and is replaced when that batch is written again. One writer at a time is assumed.
+    Batches are numbered in order, and count once a marker file names them. What a stopped write left
+    behind isn't read, and is replaced when that batch is written again. Compaction folds the lots of a
+    partition into one, after ``fold`` has dropped the rows that are no longer needed. One writer at a
+    time is assumed, and a frame that was read before a compaction must be read again after it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, by_month: bool = False):
-        self.spark = spark
-        self.path = path
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        layout: Layout = IN_ONE_PIECE,
+        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self.spark, self.path, self.layout, self.fold = spark, path, layout, fold
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.by_month = by_month
+        self._staging = f"{path}/_staging/rows"
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        folders = files.finished_folders(self.spark, self.path, "batch=*")
-        return sorted(int(folder.rpartition("=")[2]) for folder in folders)
+    def batches(self) -> range:
+        """The numbers of the finished batches."""
+        spans = [map(int, marker.split("_")[-2:]) for marker in files.matching(self.spark, self.path, "_batches_*")]
+        return max((range(first, last + 1) for first, last in spans), key=len, default=range(0))
 
-    def batches_before(self, batch: int) -> list[int]:
+    def batches_before(self, batch: int) -> range:
         """The finished batches that came before the given one."""
-        return [number for number in self.batches() if number < batch]
-
-    def read(self, batches: Iterable[int] | None = None, months: Iterable[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all finished ones. With ``months``, only those partitions are read."""
-        return self.read_with_batch(batches, months).select(*self.schema.names)
-
-    def read_with_batch(self, batches: Iterable[int] | None = None, months: Iterable[int] | None = None) -> DataFrame:
-        """As ``read``, with the columns that the table is laid out by."""
-        folders = [f"{self.path}/batch={batch}" for batch in (self.batches() if batches is None else batches)]
-        schema = StructType(list(self.schema)).add("batch", "long")
-        if self.by_month:
-            schema.add("invoice_day", "integer").add("invoice_month", "integer")
-        reader = self.spark.read.schema(schema)
-        rows = (reader.option("basePath", self.path) if folders else reader).parquet(*folders)
-        return rows if months is None else rows.where(F.col("invoice_month").isin(sorted(months)))
-
-    def read_days(self, days: Collection[int], batches: Iterable[int] | None = None) -> DataFrame:
-        """The rows that are dated on the given day numbers, without reading most of the others."""
-        near = self.read_with_batch(batches, _months_of(days)).where(_covering_ranges(days))
-        return near.where(is_on_days("invoice_date", days)).select(*self.schema.names)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        if not self.by_month:
-            return rows.write
-        dated = rows.select("*", day_number().alias("invoice_day"), month_key()).hint("rebalance", "invoice_month")
-        return dated.sortWithinPartitions("invoice_month", "invoice_date").write.partitionBy("invoice_month")
+        finished = self.batches()
+        return range(finished.start, min(finished.stop, batch))
+
+    def _folders(self, root: str) -> dict[int, str]:
+        found = files.matching(self.spark, root, f"{self.layout.partition_name}=*")
+        return {int(folder.rpartition("=")[2]): folder for folder in found}
+
+    def _staged(self) -> dict[int, str]:
+        """The rewritten partitions that a stopped run hasn't finished putting in place."""
+        return self._folders(self._staging) if files.exists(self.spark, f"{self._staging}/_SUCCESS") else {}
+
+    def _scan(self, root: str, folders: Collection[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add("batch", "long").add("slot", "integer")
+        reader = self.spark.read.schema(schema.add(self.layout.partition_name, "integer").add("lot", "long"))
+        return (reader.option("basePath", root) if folders else reader).parquet(*folders)
+
+    def _stored(self, batches: Sequence[int] | None, partitions: Collection[int] | None) -> DataFrame:
+        batches = self.batches() if batches is None else batches
+        first, last = (batches[0], batches[-1]) if batches else (0, -1)
+        folders, staged = self._folders(self.path), self._staged()
+        wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
+        rows = self._scan(self.path, [folders[partition] for partition in wanted - staged.keys()])
+        rows = rows.unionByName(self._scan(self._staging, staged.values())) if staged else rows
+        rows = rows.where(f"lot >= {first} AND batch >= {first} AND batch <= {last}")
+        return rows if partitions is None else rows.where(F.col(self.layout.partition_name).isin(sorted(partitions)))
+
+    def read(self, batches: Sequence[int] | None = None, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of a run of batches or of all finished ones, from the given partitions or from all."""
+        return self._stored(batches, partitions).select(*self.schema.names)
+
+    def read_with_batch(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """As ``read``, with the batch that brought each row."""
+        return self._stored(None, partitions).select(*self.schema.names, "batch")
+
+    def read_slots(self, slots: Collection[int], batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given slots and of few others, with the batch that brought each."""
+        near = self._stored(batches, set(map(self.layout.partition_of_slot, slots))).where(_covering_ranges(slots))
+        return near.select(*self.schema.names, "batch")
+
+    def read_days(self, days: Collection[int], batches: Sequence[int] | None = None) -> DataFrame:
+        """The rows that are dated on the given day numbers, from a table that is laid out by day."""
+        return self.read_slots(days, batches).where(is_on_days("invoice_date", days)).drop("batch")
+
+    def _placed(self, rows: DataFrame, lot: Column) -> DataFrame:
+        slot, partition = self.layout.slot().cast("int"), self.layout.partition().cast("int")
+        placed = {"batch": F.col("batch").cast("long"), "slot": slot, self.layout.partition_name: partition, "lot": lot}
+        return rows.select(*self.schema.names, *(value.alias(name) for name, value in placed.items()))
+
+    def _writer(self, placed: DataFrame) -> DataFrameWriter:
+        levels = [name for name in (self.layout.partition_name, "lot") if name in placed.columns]
+        writer = placed.sortWithinPartitions(*levels, "slot").write.partitionBy(*levels)
+        return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store ``rows`` as the given batch, unless it is finished already, and return the stored batch."""
-        if batch not in self.batches():
-            writer = self._writer(rows.select(*self.schema.names)).options(**_WHOLE_FOLDER_WITH_MARKER)
-            writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
-            logger.info("Stored batch %d of %s", batch, self.path)
+        """Store ``rows`` as the given batch, unless it is finished already, and return the stored batch.
+
+        Rows with an extra column ``step`` go that many batches further, so a backfill takes one job.
+        """
+        finished = self.batches()
+        if batch in finished:
+            return self.read([batch])
+        if finished and batch < finished.start:
+            raise ValueError(f"Batch {batch} comes too late: {self.path} already starts with batch {finished.start}")
+        if self._staged():
+            # The rows may be computed from the very files that are about to be replaced.
+            rows = materialise(rows, "batch")
+            self._put_in_place()
+        number, last = F.lit(batch), batch
+        if "step" in set(rows.columns) - set(self.schema.names):
+            number, last = batch + F.col("step"), batch + (rows.agg(F.max("step")).first()[0] or 0)
+        placed = self._placed(rows.withColumn("batch", number), number)
+        writer = self._writer(placed.hint("rebalance", self.layout.partition_name, "lot"))
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        marker = f"{self.path}/_batches_{finished.start if finished else batch}"
+        if finished:
+            files.rename(self.spark, f"{marker}_{finished[-1]}", f"{marker}_{last}")
+        else:
+            files.mark(self.spark, f"{marker}_{last}")
+        logger.info("Stored batch %d of %s", last, self.path)
+        if batch > 0 and batch % COMPACT_EVERY == 0:
+            self.compact(spare_files=COMPACT_EVERY)
         return self.read([batch])
 
+    def _put_in_place(self) -> None:
+        """Overwrite partitions with their staged versions. Until that is done, readers take the staged ones."""
+
+        def overwrite(partition: int, folder: str) -> None:
+            rows = self._scan(self._staging, [folder]).drop(self.layout.partition_name)
+            file_count, _ = files.contents(self.spark, folder)
+            writer = self._writer(rows.repartitionByRange(file_count, "slot", F.hash(*self.schema.names)))
+            writer.option(_MARK_SUCCESS, "false").parquet(f"{self.path}/{self.layout.partition_name}={partition}")
+
+        if staged := self._staged():
+            concurrently(self.spark, *(partial(overwrite, *entry) for entry in staged.items()))
+            files.rename(self.spark, f"{self._staging}/_SUCCESS", f"{self._staging}/_IN_PLACE")
+
+    def _rewrite(self, rows: DataFrame, partitions: Collection[int], target_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Replace whole partitions by ``rows``, which are staged first so that a stop loses and doubles nothing."""
+        folders, name = self._folders(self.path), self.layout.partition_name
+        counts = [math.ceil(files.contents(self.spark, folders[key])[1] / target_bytes) for key in partitions]
+        file_count = F.map_from_arrays(F.lit(list(partitions)), F.lit(counts))[F.col(name)]
+        placed = self._placed(rows, F.lit(self.batches()[-1]))
+        spread = placed.repartition(2 * sum(counts), name, F.pmod(F.xxhash64(*self.schema.names), file_count))
+        self._writer(spread).option(_MARK_SUCCESS, "true").parquet(self._staging)
+        self._put_in_place()
+        file_system, own_folder = files.locate(self.spark, self._staging)
+        file_system.delete(own_folder, True)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, spare_files: int = 0) -> None:
+        """Rewrite the partitions that have more files than twice what their size calls for, beyond the first."""
+        self._put_in_place()
+        sizes = {key: files.contents(self.spark, folder) for key, folder in self._folders(self.path).items()}
+        crowded = [key for key, (count, size) in sizes.items() if count > 1 + spare_files + 2 * size / target_bytes]
+        if crowded and self.batches():
+            self._rewrite(self.fold(self.read_with_batch(crowded)), crowded, target_bytes)
+            logger.info("Compacted %d partitions of %s", len(crowded), self.path)
+
 
 class DistinctTable(BatchTable):
-    """A batch table that holds each ``key`` once, however often and however late it arrives."""
+    """A batch table that holds each ``key`` once, however often and however late it arrives.
+
+    The column ``least``, if named, keeps the lowest value that any arrival of the key had; null is lowest.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: Sequence[str] | None = None):
-        super().__init__(spark, path, schema)
-        self.key = list(key or self.schema.names)
-        self.by_month = "invoice_date" in self.key
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        layout: Layout = BY_DAY,
+        key: Sequence[str] | None = None,
+        least: str | None = None,
+    ):
+        super().__init__(spark, path, schema, layout)
+        self.key, self.least = list(key or self.schema.names), least
+
+    def _lower(self, arriving: DataFrame, slots: Collection[int]) -> None:
+        """Rewrite the partitions in which a key arrives again with a lower value. Usually statistics rule that out."""
+        value, key = F.col(self.least), F.struct(*self.key)
+        (lowest,) = arriving.agg(F.min(F.struct(value))[self.least]).first()
+        exposed = self.read_slots(slots).where(value.isNotNull() if lowest is None else value > lowest)
+        if exposed.isEmpty():
+            return
+        offers = arriving.select(key.alias("_key"), F.struct(value).alias("_offer"))
+        is_lower = (key == F.col("_key")) & (F.col("_offer") < F.struct(value))
+        touched = set(map(self.layout.partition_of_slot, self.layout.slots_of(exposed.join(offers, is_lower))))
+        if touched:
+            lowered = F.when(F.col("_offer").isNull(), value).otherwise(F.col("_offer")[self.least])
+            rows = self.read_with_batch(touched).join(offers, is_lower, "left")
+            self._rewrite(rows.withColumn(self.least, lowered), touched)
 
     def admit(self, arriving: DataFrame, batch: int | None = None) -> DataFrame:
         """Store those of the distinct rows ``arriving`` that no earlier batch holds, and return them.
 
-        Only the days that the rows are dated on are searched. Without ``batch`` they become the next one.
+        Only the slots of those rows are searched. Without ``batch`` they become the next one.
         """
         finished = self.batches()
-        batch = max(finished, default=-1) + 1 if batch is None else batch
-        if batch in finished or not finished:
+        batch = finished.stop if batch is None else batch
+        if batch < finished.stop or not finished:
             return self.write(arriving, batch)
-        with temporary_table(arriving, "arriving") as rows:
-            sizes = dict(rows.groupBy(day_number() if self.by_month else F.lit(None)).count().collect())
-            stored = self.read_days(sizes, finished) if self.by_month else self.read(finished)
-            return self.write(absent_from(rows, stored, self.key, sum(sizes.values())), batch)
+        with intermediates(self.spark):
+            rows = materialise(arriving, "arriving")
+            sizes = self.layout.slots_of(rows)
+            self._put_in_place()
+            if self.least:
+                self._lower(rows, sizes)
+            return self.write(absent_from(rows, self.read_slots(sizes), self.key, sum(sizes.values())), batch)

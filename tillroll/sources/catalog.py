@@ -13,7 +13,7 @@ from tillroll.functions.parsing import sql_text
 from tillroll.operators.frames import stacked
 from tillroll.sources import files
 from tillroll.sources.csv_files import read_text_table
-from tillroll.workspace import concurrently, scratch_dir
+from tillroll.workspace import concurrently, intermediates, scratch_dir
 
 logger = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def _quoted(*names: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
     """Create the database unless it exists, in ``location`` or else in the session's warehouse."""
-    place = f"LOCATION {sql_text(location)}" if location else ""
+    place = f"LOCATION {sql_text(files.qualified(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} {place}")
 
 
@@ -33,14 +33,33 @@ def open_database(spark: SparkSession, database: str | None) -> str:
     if database:
         create_database(spark, database)
         return database
+    return open_stored_database(spark, scratch_dir(spark, "database"))
+
+
+def database_folder(spark: SparkSession, database: str) -> str:
+    """The folder that holds a database's tables, each in a subfolder of its name."""
+    return unquote(spark.catalog.getDatabase(_quoted(database)).locationUri)
+
+
+def open_stored_database(spark: SparkSession, folder: str) -> str:
+    """A new database name for the tables that any session has published in ``folder``, or will publish there."""
     database = f"tillroll_{uuid.uuid4().hex[:12]}"
-    create_database(spark, database, scratch_dir(spark, "database"))
+    create_database(spark, database, folder)
+    for table_folder in files.finished_folders(spark, folder, "*"):
+        published_table(spark, database, table_folder.rpartition("/")[2])
     return database
 
 
 def published_table(spark: SparkSession, database: str, name: str) -> DataFrame:
-    """A table by its name."""
-    return spark.table(_quoted(database, name))
+    """A table by its name. If only an earlier session knew it, it is registered again from the database's folder."""
+    table = _quoted(database, name)
+    if not spark.catalog.tableExists(table):
+        create_database(spark, database)
+        folder = f"{database_folder(spark, database)}/{name}"
+        if not files.exists(spark, f"{folder}/_SUCCESS"):
+            raise FileNotFoundError(f"No finished table was published in {folder}")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION {sql_text(folder)}")
+    return spark.table(table)
 
 
 def publish_table(frame: DataFrame, name: str, database: str) -> DataFrame:
@@ -50,10 +69,10 @@ def publish_table(frame: DataFrame, name: str, database: str) -> DataFrame:
     that a stopped run left behind, but it replaces them for a table with a path.
     """
     spark = frame.sparkSession
-    location = unquote(spark.catalog.getDatabase(_quoted(database)).locationUri)
+    location = database_folder(spark, database)
     frame.write.saveAsTable(_quoted(database, name), format="parquet", mode="overwrite", path=f"{location}/{name}")
     logger.info("Published %s.%s", database, name)
-    return published_table(spark, database, name)
+    return spark.table(_quoted(database, name))
 
 
 def publish_tables(tables: Mapping[str, DataFrame], database: str) -> DataFrame:
@@ -75,5 +94,6 @@ def load_csv_tables(spark: SparkSession, paths: Mapping[str, str], database: str
     missing = [path for path in paths.values() if not files.exists(spark, path)]
     if missing:
         raise FileNotFoundError(f"Nothing was loaded, because these files are missing: {', '.join(missing)}")
-    tables = concurrently(spark, *(partial(read_text_table, spark, path) for path in paths.values()))
-    return publish_tables(dict(zip(paths, tables)), database)
+    with intermediates(spark):
+        tables = concurrently(spark, *(partial(read_text_table, spark, path) for path in paths.values()))
+        return publish_tables(dict(zip(paths, tables)), database)

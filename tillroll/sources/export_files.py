@@ -1,106 +1,101 @@
 """CSV exports as files: reading them from a folder, and restoring them from an archive of their lines."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillroll.functions.parsing import text_or_null
 from tillroll.operators.exports import Exports, parse_exports
 from tillroll.schema import EXPORT_HEADERS, require_columns
 from tillroll.sources.csv_files import read_text_table
+from tillroll.sources.text_files import number_lines, scan_text
 from tillroll.workspace import Store, materialise
 
 LINES_PER_PART = 250_000
 
-FileNamer = Callable[[Column], Column]
+# Replaces the paths in a frame's file_name by the names to report.
+FileNamer = Callable[[DataFrame], DataFrame]
 
 
-def base_name(uri: Column) -> Column:
-    """A file's own name, without its folders."""
-    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+def with_base_names(frame: DataFrame) -> DataFrame:
+    """Name each file without its folders."""
+    name = F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B"))
+    return frame.withColumn("file_name", F.url_decode(name))
 
 
-def scan_text(reader: DataFrameReader | DataStreamReader, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of all files under ``paths``, each with its file and the split of the file that it came from."""
-    text = reader.schema("line_text string").text(paths, lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS split", "line_text")
+def parse_text(text: DataFrame, name_files: FileNamer = with_base_names, store: Store = materialise) -> Exports:
+    """Parse the lines of ``scan_text``, each file by its own header."""
+    return Exports(*map(name_files, parse_exports(number_lines(text, store), store)))
 
 
-def number_lines(text: DataFrame, store: Store = materialise) -> DataFrame:
-    """Give the lines of ``scan_text`` their line_no in the file, without a shuffle of the lines.
-
-    A task reads a split in order, so only the number of lines in the file's earlier splits is missing.
-    """
-    lines = store(text.withColumn("sequence", F.monotonically_increasing_id()), "file_lines")
-    splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("sequence").alias("last"))
-    through = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = store(splits.select("file_name", "split", (through - F.col("last")).alias("shift")), "file_splits")
-    shifted = lines.join(shifts, ["file_name", "split"])
-    return shifted.selectExpr("file_name", "sequence + shift AS line_no", "line_text")
-
-
-def parse_text(text: DataFrame, name_of: FileNamer = base_name, store: Store = materialise) -> Exports:
-    """Parse the lines of ``scan_text``, each file by its own header. ``name_of`` turns a path into a file_name."""
-    parsed = parse_exports(number_lines(text, store), store)
-    return Exports(*(frame.withColumn("file_name", name_of(F.col("file_name"))) for frame in parsed))
-
-
-def read_transactions(spark: SparkSession, paths: str | Sequence[str], name_of: FileNamer = base_name) -> Exports:
+def read_transactions(
+    spark: SparkSession, paths: str | Sequence[str], name_files: FileNamer = with_base_names
+) -> Exports:
     """Read headed UTF-8 CSV exports with one record to a line, setting aside what can't be read."""
-    return parse_text(scan_text(spark.read, paths), name_of)
+    return parse_text(scan_text(spark.read, paths), name_files)
 
 
 def read_multiline_transactions(spark: SparkSession, path: str) -> DataFrame:
-    """Read well-formed exports of one column order whose quoted fields may hold line breaks.
-
-    Such files can't be split, so each is read by one task.
-    """
+    """Read well-formed exports of one column order whose quoted fields may hold line breaks."""
     table = read_text_table(spark, path)
     require_columns(table, EXPORT_HEADERS.values())
     return table.select(*(text_or_null(header).alias(name) for name, header in EXPORT_HEADERS.items()))
 
 
-def _folder_name(file_name: Column) -> Column:
-    """A name in characters that no file system changes: URL-encoded, with '~' in place of '%'."""
-    encoded = F.url_encode(file_name)
-    for character, replacement in (("+", "%20"), ("*", "%2A"), ("%", "~")):
-        encoded = F.replace(encoded, F.lit(character), F.lit(replacement))
-    return encoded
+@dataclass(frozen=True)
+class Restored:
+    """A folder that ``restore_exports`` wrote, or a pattern for several.
+
+    Each export lies under a hash of its name, which any file system can hold, and an index has the names.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def files(self) -> str:
+        """The folder of CSV files."""
+        return f"{self.folder}/files"
 
+    def index(self) -> DataFrame:
+        """One row per export, with its file_name, name_hash and first and last line_no."""
+        return self.spark.read.parquet(f"{self.folder}/index")
 
-def restored_name(uri: Column) -> Column:
-    """The name of the export that a file written by ``restore_exports`` is a part of."""
-    folder = F.regexp_extract(uri, r"/part=[0-9]+-([^/]*)/[^/]*$", 1)
-    return F.url_decode(F.replace(folder, F.lit("~"), F.lit("%")))
+    def with_names(self, frame: DataFrame) -> DataFrame:
+        """Name each file after the export that it is a part of."""
+        name_hash = F.regexp_extract("file_name", r"/part=[0-9]+-([0-9a-f]+)/[^/]*$", 1)
+        hashed = frame.withColumn("name_hash", name_hash).drop("file_name")
+        return hashed.join(self.index().select("name_hash", "file_name").distinct(), "name_hash").select(*frame.columns)
 
 
-def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def restore_exports(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> Restored:
     """Write an archive of (file_name, line_no, line_text) back out as CSV files in a new ``folder``.
 
     A long export becomes several files that each repeat its header, so no task writes it whole.
     """
-    exports = materialise(
-        lines.groupBy("file_name").agg(
-            F.min("line_no").alias("first"),
-            F.max("line_no").alias("last"),
-            F.min_by("line_text", "line_no").alias("header"),
-            F.ceil(F.count("*") / lines_per_part).alias("parts"),
-        ),
-        "exports",
-    )
+    restored = Restored(lines.sparkSession, folder)
+    lines.groupBy("file_name").agg(
+        F.sha2("file_name", 256).alias("name_hash"),
+        F.min("line_no").alias("first"),
+        F.max("line_no").alias("last"),
+        F.min_by("line_text", "line_no").alias("header"),
+        F.ceil(F.count("*") / lines_per_part).alias("parts"),
+    ).write.parquet(f"{folder}/index")
+    exports = restored.index()
     headers = exports.selectExpr(
-        "file_name", "explode(sequence(1, parts)) AS part", "first AS line_no", "header AS line_text"
+        "name_hash", "explode(sequence(1, parts)) AS part", "first AS line_no", "header AS line_text"
     )
     body = lines.join(exports, "file_name").where("line_no > first")
     (
-        body.selectExpr("file_name", "ceil((line_no - first) / (last - first) * parts) AS part", "line_no", "line_text")
+        body.selectExpr("name_hash", "ceil((line_no - first) / (last - first) * parts) AS part", "line_no", "line_text")
         .unionByName(headers)
-        .select(F.concat_ws("-", "part", _folder_name(F.col("file_name"))).alias("part"), "line_no", "line_text")
+        .select(F.concat_ws("-", "part", "name_hash").alias("part"), "line_no", "line_text")
         .repartition("part")
         .sortWithinPartitions("part", "line_no")
         .drop("line_no")
         .write.partitionBy("part")
-        .text(folder)
+        .text(restored.files)
     )
+    return restored

@@ -1,4 +1,4 @@
-"""File lookups through the session's Hadoop file systems, so that paths mean what they mean to Spark."""
+"""File operations through the session's Hadoop file systems, so that paths mean what they mean to Spark."""
 
 import re
 
@@ -13,6 +13,32 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its file system."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def contents(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their bytes."""
+    file_system, location = locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name is its message."""
+    file_system, location = locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder an unused name."""
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)

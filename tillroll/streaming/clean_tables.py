@@ -1,12 +1,16 @@
 """The stored clean and cancellation tables and the cleaning log, extended without a rebuild."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import audit, cleaning
 from tillroll.operators.deliveries import first_deliveries
+from tillroll.operators.frames import stacked
+from tillroll.operators.marts import CONTROL_TOTALS
 from tillroll.schema import CANCELLED_SCHEMA, LINE_COLUMNS, SALES_SCHEMA, TYPED_SCHEMA
-from tillroll.sources.batch_tables import BatchTable, DistinctTable
+from tillroll.sources.batch_tables import TARGET_FILE_BYTES, BatchTable, DistinctTable
 from tillroll.sources.tables import read_if_present, replace_table
 from tillroll.streaming.runner import StreamJob
 from tillroll.workspace import concurrently
@@ -15,8 +19,8 @@ from tillroll.workspace import concurrently
 class CleanTables(StreamJob):
     """The tables sales_clean and cancellations, which take in only the lines that they lack.
 
-    Nothing is updated or deleted. A sale also keeps the customer id that it arrived with, because
-    the guest placeholder would make different lines look alike.
+    No line is deleted, and only first_delivery_id is ever updated. A sale also keeps the customer id that
+    it arrived with, because the guest placeholder would make different lines look alike.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -26,17 +30,41 @@ class CleanTables(StreamJob):
             f"{folder}/sales_clean",
             f"{SALES_SCHEMA}, first_delivery_id bigint, source_customer_id string",
             key=["source_customer_id" if name == "customer_id" else name for name in LINE_COLUMNS],
+            least="first_delivery_id",
         )
         self.cancellations = DistinctTable(
-            spark, f"{folder}/cancellations", f"{CANCELLED_SCHEMA}, first_delivery_id bigint", key=LINE_COLUMNS
+            spark,
+            f"{folder}/cancellations",
+            f"{CANCELLED_SCHEMA}, first_delivery_id bigint",
+            key=LINE_COLUMNS,
+            least="first_delivery_id",
         )
 
-    def merge(self, raw: DataFrame) -> None:
-        """Add raw lines: the history, or deliveries with their delivery_id, which are merged in order of arrival."""
-        sales = cleaning.sales_among(first_deliveries(raw).withColumn("source_customer_id", F.col("customer_id")))
-        cancelled = cleaning.cancellations_among(first_deliveries(raw.where(cleaning.is_cancellation())))
+    def merge(self, raw: DataFrame, step: Column | None = None) -> None:
+        """Add raw lines: the history, or deliveries with their delivery_id, in any order.
+
+        To backfill many runs at once, ``step`` numbers the run of each row, from 0.
+        """
+        steps = [] if step is None else [F.min(step).alias("step")]
+        lines = first_deliveries(raw, *steps).withColumn("source_customer_id", F.col("customer_id"))
+        sales = cleaning.sales_among(lines)
+        cancelled = cleaning.cancellations_among(first_deliveries(raw.where(cleaning.is_cancellation()), *steps))
         concurrently(self.spark, lambda: self.sales.admit(sales), lambda: self.cancellations.admit(cancelled))
 
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+        """Fold each month's small files into few, and report its rows, control total and data files afterwards."""
+
+        def compacted(name: str, table: BatchTable) -> DataFrame:
+            table.compact(target_bytes)
+            add_up, column = CONTROL_TOTALS[name]
+            lines = table.read().withColumn("file", F.input_file_name())
+            months = lines.groupBy(F.lit(name).alias("table_name"), "year", "month")
+            data_files = F.count_distinct("file").alias("data_files")
+            return months.agg(F.count("*").alias("row_count"), add_up(column).alias("control_total"), data_files)
+
+        tables = {"sales_clean": self.sales, "cancellations": self.cancellations}
+        return stacked(concurrently(self.spark, *(partial(compacted, *named) for named in tables.items())))
+
     def process(self, rows: DataFrame, batch: int) -> None:
         self.merge(rows)
 

@@ -7,7 +7,7 @@ from tillroll.functions.money import exact_total, sum_or_zero
 from tillroll.operators import cleaning
 from tillroll.operators.frames import stacked, top_per_group
 from tillroll.schema import TYPED_SCHEMA
-from tillroll.sources.batch_tables import BatchTable, DistinctTable
+from tillroll.sources.batch_tables import BY_CUSTOMER, BatchTable, DistinctTable
 from tillroll.streaming.runner import StreamJob
 
 CUSTOMER_SCHEMA = (
@@ -16,7 +16,7 @@ CUSTOMER_SCHEMA = (
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    return top_per_group(versions, ["customer_id"], [F.desc("batch")], 1).drop("batch", "position")
+    return top_per_group(versions, ["customer_id"], [F.desc("batch")], 1).drop("position")
 
 
 class CustomerTotals(StreamJob):
@@ -24,19 +24,21 @@ class CustomerTotals(StreamJob):
 
     A batch writes a new version of only the customers that it changes, and the newest version
     counts. Known orders are stored too, so that an invoice split over deliveries is counted once.
+    Both tables are laid out by customer, so a batch skips most other customers' rows, and compaction
+    drops the old versions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.lines = DistinctTable(spark, f"{folder}/lines", TYPED_SCHEMA)
-        self.orders = DistinctTable(spark, f"{folder}/orders", "customer_id string, invoice_no string")
-        self.customers = BatchTable(spark, f"{folder}/customers", CUSTOMER_SCHEMA)
+        self.orders = DistinctTable(spark, f"{folder}/orders", "customer_id string, invoice_no string", BY_CUSTOMER)
+        self.customers = BatchTable(spark, f"{folder}/customers", CUSTOMER_SCHEMA, BY_CUSTOMER, fold=_newest)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         registered = cleaning.parse_invoice_dates(rows).where(cleaning.is_sale() & ~cleaning.is_guest())
         lines = cleaning.add_line_revenue(self.lines.admit(registered.distinct(), batch))
         orders = self.orders.admit(lines.select("customer_id", "invoice_no").dropna().distinct(), batch)
-        earlier = self.customers.read_with_batch(self.customers.batches_before(batch))
+        earlier = self.customers.read_slots(BY_CUSTOMER.slots_of(lines), self.customers.batches_before(batch))
         standing = _newest(earlier.join(lines.select("customer_id").distinct(), "customer_id", "left_semi"))
         purchases = lines.selectExpr(
             "customer_id", "invoice_date AS first_purchase", "invoice_date AS last_purchase", "revenue AS monetary"
@@ -51,4 +53,4 @@ class CustomerTotals(StreamJob):
         self.customers.write(changed, batch)
 
     def result(self) -> DataFrame:
-        return _newest(self.customers.read_with_batch())
+        return _newest(self.customers.read_with_batch()).drop("batch")

@@ -8,7 +8,7 @@ from tillroll.functions.times import is_on_days
 from tillroll.operators import cleaning
 from tillroll.operators.frames import top_per_group
 from tillroll.schema import TYPED_SCHEMA
-from tillroll.sources.batch_tables import BatchTable, DistinctTable, days_around, days_of
+from tillroll.sources.batch_tables import BY_DAY, BatchTable, DistinctTable, days_around, days_of
 from tillroll.sources.tables import read_if_present, replace_partitions
 from tillroll.streaming.runner import StreamJob
 
@@ -60,7 +60,7 @@ class TrendingProducts(StreamJob):
         self.charge_codes, self.reach, self.n = charge_codes, window_days - 1, n
         self.lines = DistinctTable(spark, f"{folder}/lines", TYPED_SCHEMA)
         sums = "invoice_date date, stock_code string, revenue double, quantity double"
-        self.sums = BatchTable(spark, f"{folder}/daily_sums", sums, by_month=True)
+        self.sums = BatchTable(spark, f"{folder}/daily_sums", sums, BY_DAY)
         self.path = f"{folder}/trending_products"
 
     def process(self, rows: DataFrame, batch: int) -> None:

@@ -10,7 +10,7 @@ from tillroll.operators import cleaning
 from tillroll.operators.revenue import monthly_revenue
 from tillroll.schema import TYPED_SCHEMA
 from tillroll.sources.batch_tables import BatchTable, DistinctTable, month_key
-from tillroll.sources.export_files import FileNamer, base_name, parse_text
+from tillroll.sources.export_files import FileNamer, parse_text, with_base_names
 from tillroll.sources.tables import read_if_present, replace_partitions
 from tillroll.streaming.runner import StreamJob
 from tillroll.workspace import concurrently
@@ -34,14 +34,14 @@ class MonthlyTable(StreamJob):
     def refresh(self, raw: DataFrame) -> None:
         """Take in raw lines. A batch is logged last, so one that a stop interrupted is finished by the next run."""
         self.lines.admit(cleaning.parse_invoice_dates(raw).where(cleaning.is_sale()).distinct())
-        for batch in sorted(set(self.lines.batches()) - set(self.refreshes.batches())):
+        for batch in self.lines.batches()[len(self.refreshes.batches()) :]:
             new = cleaning.add_calendar_columns(self.lines.read([batch]))
             self.recompute([month for (month,) in new.select(month_key()).distinct().collect()])
             self.refreshes.write(new.groupBy("year", "month").agg(F.count("*").alias("added_lines")), batch)
 
     def recompute(self, months: Iterable[int]) -> None:
         """Replace the given months, numbered like 202403, by the figures of their stored lines."""
-        figures = monthly_revenue(cleaning.sales_among(self.lines.read(months=months)))
+        figures = monthly_revenue(cleaning.sales_among(self.lines.read(partitions=months)))
         replace_partitions(figures, self.path, "year", "month")
 
     def process(self, rows: DataFrame, batch: int) -> None:
@@ -62,9 +62,9 @@ class MonthlyTable(StreamJob):
 class ExportWatcher(MonthlyTable):
     """Monthly revenue from a stream of CSV exports. Rejected files and malformed records are set aside."""
 
-    def __init__(self, spark: SparkSession, folder: str, name_of: FileNamer = base_name):
+    def __init__(self, spark: SparkSession, folder: str, name_files: FileNamer = with_base_names):
         super().__init__(spark, folder)
-        self.name_of = name_of
+        self.name_files = name_files
 
     def load_history(self, raw: DataFrame) -> None:
         self.refresh(raw)
@@ -73,7 +73,7 @@ class ExportWatcher(MonthlyTable):
         def store(frame: DataFrame, name: str) -> DataFrame:
             return BatchTable(self.spark, f"{self.folder}/{name}", frame.schema).write(frame, batch)
 
-        exports = parse_text(rows, self.name_of, store)
+        exports = parse_text(rows, self.name_files)
         concurrently(
             self.spark,
             lambda: store(exports.rejected_files, "rejected_files"),

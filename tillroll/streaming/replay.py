@@ -1,4 +1,8 @@
-"""Recorded deliveries and archived exports as streams, to backfill a job or to try it out."""
+"""Recorded deliveries and archived exports as streams, to backfill a job or to try it out.
+
+Each replay into a folder lands what no earlier one has, as a new *lot* of files. A job that resumes
+there thus takes in what was added to the source since, and nothing twice.
+"""
 
 import math
 import uuid
@@ -7,31 +11,59 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.schema import FEED_SCHEMA
 from tillroll.sources import files
-from tillroll.sources.export_files import restore_exports
+from tillroll.sources.export_files import FileNamer, Restored, restore_exports
 from tillroll.streaming.runner import export_stream, feed_stream
+from tillroll.workspace import intermediates, materialise
 
 ROWS_PER_FILE = 50_000
 
+_LOTS = "replay-*"
+
 
-def _laid_out(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """A subfolder with the files to stream. An earlier, complete one is reused, so that a stopped job resumes."""
-    if not files.finished_folders(spark, folder, "replay-*"):
-        write(f"{folder}/replay-{uuid.uuid4().hex[:12]}")
-    return files.finished_folders(spark, folder, "replay-*")[0]
+def _land(spark: SparkSession, folder: str, write: Callable[[str], object]) -> None:
+    """Write a lot under a name that no stream reads, and then show it whole."""
+    name = uuid.uuid4().hex[:12]
+    write(f"{folder}/landing-{name}")
+    files.rename(spark, f"{folder}/landing-{name}", f"{folder}/replay-{name}")
 
 
 def replay_feed(feed: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Lay the deliveries out as files under ``folder``, and stream them in about that many batches."""
-    files_per_batch = max(1, math.ceil(feed.count() / batches / ROWS_PER_FILE))
-    numbered = feed.withColumn("row", F.monotonically_increasing_id())
-    by_arrival = numbered.repartitionByRange(batches * files_per_batch, "delivery_id", "row").drop("row")
-    landing = _laid_out(feed.sparkSession, folder, by_arrival.write.parquet)
-    return feed_stream(feed.sparkSession, landing, files_per_batch)
+    """Lay the new deliveries out as files under ``folder``, and stream them in about that many batches."""
+    spark = feed.sparkSession
+    lots = files.matching(spark, folder, _LOTS)
+    with intermediates(spark):
+        if lots:
+            landed = spark.read.schema(FEED_SCHEMA).parquet(*lots)
+            feed = materialise(feed.select(*landed.columns).exceptAll(landed), "new_deliveries")
+        rows = feed.count()
+        files_per_batch = max(1, math.ceil(rows / batches / ROWS_PER_FILE))
+        if rows or not lots:
+            numbered = feed.withColumn("row", F.monotonically_increasing_id())
+            by_arrival = numbered.repartitionByRange(batches * files_per_batch, "delivery_id", "row").drop("row")
+            _land(spark, folder, by_arrival.write.parquet)
+    return feed_stream(spark, f"{folder}/{_LOTS}", files_per_batch)
+
 
+def replay_exports(lines: DataFrame, folder: str, batches: int = 3) -> tuple[DataFrame, FileNamer]:
+    """Restore the new exports as files under ``folder``, and stream them in about that many batches.
 
-def replay_exports(lines: DataFrame, folder: str, batches: int = 3) -> DataFrame:
-    """Restore the exports as files under ``folder``, and stream them in about that many batches."""
+    Of an export that has grown, the header and the added lines are restored. The stream comes with
+    the function that gives its files their names back.
+    """
     spark = lines.sparkSession
-    landing = _laid_out(spark, folder, lambda path: restore_exports(lines, path))
-    return export_stream(spark, landing, math.ceil(len(files.matching(spark, landing, "part=*")) / batches))
+    restored = Restored(spark, f"{folder}/{_LOTS}")
+    has_news = True
+    if files.matching(spark, folder, _LOTS):
+        landed = restored.index().groupBy("file_name").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        is_new = F.expr("last IS NULL OR line_no > last")
+        compared = lines.join(landed.hint("rebalance"), "file_name", "left")
+        has_news = not compared.where(is_new).isEmpty()
+        grown = compared.where(is_new).select("file_name").distinct()
+        headers = compared.where("line_no = first").join(grown, "file_name")
+        lines = compared.where(is_new).unionByName(headers).select(*lines.columns)
+    if has_news:
+        _land(spark, folder, lambda path: restore_exports(lines, path))
+    parts = len(files.matching(spark, folder, f"{_LOTS}/files/part=*"))
+    return export_stream(spark, restored.files, math.ceil(parts / batches)), restored.with_names

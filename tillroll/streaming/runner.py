@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tillroll.schema import FEED_SCHEMA
-from tillroll.sources.export_files import scan_text
+from tillroll.sources.text_files import scan_text
+from tillroll.workspace import intermediates
 
 # A stream numbers its batches from 0, and the history comes before them.
 HISTORY_BATCH = -1
@@ -39,8 +40,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` from where the last run stopped: at intervals like '5 minutes', or until it is drained."""
+
+        def process(rows: DataFrame, batch: int) -> None:
+            with intermediates(self.spark):
+                self.process(rows, batch)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.process).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

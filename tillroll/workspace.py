@@ -11,7 +11,7 @@ import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +21,7 @@ from tillroll.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MAX_CONCURRENT_ACTIONS = 16
 
 # Writes a frame under a name and returns the written table, as ``materialise`` does.
 Store = Callable[[DataFrame, str], DataFrame]
@@ -81,7 +82,10 @@ def intermediate_dir(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``materialise`` stores in this block when it ends. Outputs written in it stay."""
+    """Remove the tables that ``materialise`` stores in this block when it ends. Outputs written in it stay.
+
+    The shuffle files behind each such table go as soon as it is written.
+    """
     folder = scratch_dir(spark, "intermediates")
     outer = _block_folder.set(folder)
     try:
@@ -112,7 +116,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def _write_new(frame: DataFrame, path: str) -> DataFrame:
-    with _releasing_shuffles(frame.sparkSession):
+    with _releasing_shuffles(frame.sparkSession) if _block_folder.get() else nullcontext():
         frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -133,16 +137,9 @@ def materialise_result(spark: SparkSession, build: Callable[[], DataFrame], labe
         return _write_new(build(), path)
 
 
-@contextmanager
-def temporary_table(frame: DataFrame, label: str) -> Iterator[DataFrame]:
-    """As ``materialise``, but the table goes when the block ends, so that a long-running stream leaves none behind."""
-    with intermediates(frame.sparkSession):
-        yield materialise(frame, label)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones don't leave the cluster idle."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
         running = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]
