@@ -46,11 +46,13 @@ class Corpus:
     def originals(self, only: DataFrame | None = None) -> DataFrame:
         """One (doc_id, text) for each original, or for those with a row in ``only``, whose columns are added.
 
-        Copies are merged before the shuffle, so a flood of them reaches no single task.
+        Copies are merged before the shuffle, so a flood of them reaches no single task. The rows of a
+        partition come in a fixed order, so a task that is run again sees them as it did the first time.
         """
         wanted = self.texts.select("digest", F.col("original_id").alias("doc_id"))
         wanted = wanted if only is None else wanted.join(only, "doc_id")
-        return self.rows.groupBy("digest").agg(F.first("text").alias("text")).join(wanted, "digest").drop("digest")
+        distinct = self.rows.groupBy("digest").agg(F.first("text").alias("text"))
+        return distinct.join(wanted, "digest").sortWithinPartitions("digest").drop("digest")
 
 
 def _per_class(frame: DataFrame, value: Column) -> Column:

@@ -108,7 +108,10 @@ class Sieve:
     def shared(
         self, source: DataFrame, fingerprint: Fingerprinter, report: Callable[[Shared], pa.Table], schema: str
     ) -> DataFrame:
-        """What ``report`` makes of the repeated entries of each range, among all that ``fingerprint`` yields."""
+        """What ``report`` makes of the repeated entries of each range, among all that ``fingerprint`` yields.
+
+        Which keys are hot depends on the order of the rows, so ``source`` must keep its order when a task is retried.
+        """
 
         def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for hashes, doc_ids in _gathered(fingerprint(batches)):
