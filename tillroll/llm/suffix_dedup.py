@@ -171,7 +171,10 @@ def _repeated_anchors(corpus: Corpus, sieve: Sieve, length: int) -> DataFrame:
     def fingerprint(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for found in _stretches(*arrays.flat_bytes(batch["text"]), length):
-                yield found.key, batch["doc_id"].to_numpy()[found.row]
+                # Periodic text has the same anchor over and over, and two of them are enough to show a repeat.
+                runs = arrays.run_bounds(found.key + found.row.view(np.uint64))
+                telling = found.take(arrays.ranges(0, np.diff(runs)) < 2)
+                yield telling.key, batch["doc_id"].to_numpy()[telling.row]
 
     def distinct(shared: Shared) -> pa.Table:
         return pa.table(shared._asdict()).group_by(list(shared._fields), use_threads=False).aggregate([])
