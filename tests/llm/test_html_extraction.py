@@ -68,6 +68,11 @@ def test_an_endless_character_reference_is_replaced():
     assert [block.text for block in text_blocks(f"<p>a &#{'9' * 5000}; b")] == ["a � b"]
 
 
+@pytest.mark.parametrize("opening", ["<a ", "<!--", "</", "<script>"])
+def test_markup_that_never_closes_ends_with_the_page(opening):
+    assert [block.text for block in text_blocks("<p>text" + opening * 100_000)] == ["text"]
+
+
 @pytest.mark.background
 def test_the_query_returns_each_sample_article(spark, medium_tables):
     def article(markup: str) -> str:

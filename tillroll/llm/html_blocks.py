@@ -145,6 +145,8 @@ def text_blocks(html: str) -> list[Block]:
     parser = _BlockParser()
     # Python refuses to convert a numeric reference with thousands of digits.
     parser.feed(re.sub("&#[0-9]{100,}", "&#65533", html))
+    # This ends a tag or comment that the page leaves open, which the parser would search again from every '<'.
+    parser.feed("<!-- -->")
     parser.close()
     parser.end_block()
     return parser.blocks
