@@ -54,8 +54,10 @@ def test_groups_equal_brute_force(spark):
 @pytest.mark.background
 def test_no_link_between_distinct_texts_is_lost(spark):
     rows = hard_corpus()
-    originals = sorted((doc_id, text) for text, doc_id in {text: doc_id for doc_id, text in reversed(rows)}.items())
-    assert_same_rows(tuples(similar_pairs(documents(spark, rows))), links(originals))
+    first = {text: doc_id for doc_id, text in reversed(rows)}
+    originals = [(doc_id, text) for doc_id, text in rows if doc_id == first[text]]
+    copies = [(first[text], doc_id, 1.0) for doc_id, text in rows if doc_id > first[text] and shingle_set(text)]
+    assert_same_rows(tuples(similar_pairs(documents(spark, rows))), links(originals) + copies)
 
 
 @pytest.mark.background

@@ -262,7 +262,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """(doc_id, other_id, similarity) for every two distinct texts that are linked, each named by its original.
 
-    The result itself is quadratic in the size of a group of near copies; ``near_duplicate_groups`` isn't.
+    An exact copy is paired with its original only. The result is still quadratic in the size of a group
+    of near copies, which that of ``near_duplicate_groups`` isn't.
     """
     scheme = PartEnum(shingle_words, percent)
 
@@ -270,8 +271,11 @@ def similar_pairs(docs: DataFrame, shingle_words: int = 5, percent: int = 75) ->
         return _tile_links(tile, scheme)
 
     def build() -> DataFrame:
-        _, candidates, sets = _candidates(Corpus(docs), scheme)
+        corpus = Corpus(docs)
+        sizes, candidates, sets = _candidates(corpus, scheme)
         tiles = _tiles(candidates, _families(sets, F.lit(False)), sets)
-        return _for_each_tile(tiles, compare, "doc_id long, other_id long, similarity double").distinct()
+        links = _for_each_tile(tiles, compare, "doc_id long, other_id long, similarity double")
+        copies = sizes.join(corpus.texts, "digest").where("n_shingles > 0 AND doc_id > original_id")
+        return links.union(copies.select("original_id", "doc_id", F.lit(1.0))).distinct()
 
     return materialise_result(docs.sparkSession, build, "similar-pairs")
