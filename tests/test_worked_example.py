@@ -6,7 +6,7 @@ elapsed days from midnights crossed, rank quartiles from ntile, and text order f
 
 import pytest
 
-from tests.support import HEADER, tuples
+from tests.support import HEADER, line, raw_frame, tuples
 from tillroll import reports
 from tillroll.batch import publish_marts, write_csv_outputs
 from tillroll.operators.marts import MART_TABLES, build_marts
@@ -59,6 +59,11 @@ def test_all_nine_tables_are_built(marts):
     assert tuple(marts) == MART_TABLES
 
 
+def test_a_line_too_large_to_add_up_is_reported(spark, caplog):
+    build_marts(raw_frame(spark, [line(), line(quantity="1e17")]))
+    assert "1 clean lines have a revenue of 9.22e+16 or more" in caplog.text
+
+
 def test_each_row_counts_under_the_first_step_that_removes_it(marts):
     log = sorted(tuples(marts["cleaning_log"]))
     assert [removed for _, removed, _ in log] == [1, 2, 2, 2, 1, 0]

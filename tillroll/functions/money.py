@@ -7,6 +7,9 @@ total doesn't depend on the order or the partitioning of its lines.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# From this amount on, hundredths don't fit in 64 bits and are left out of sums.
+UNSUMMABLE_AMOUNT = 2**63 / 100
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -1,11 +1,12 @@
 """The nine tables that the reports and dashboards read, and the figures that reconcile them."""
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact_total, sum_or_zero
+from tillroll.functions.money import UNSUMMABLE_AMOUNT, exact_total, sum_or_zero
 from tillroll.functions.parsing import DAY_FIRST_FORMAT, DateFormats
 from tillroll.operators.audit import clean_with_audit
 from tillroll.operators.customers import customer_segments
@@ -15,6 +16,8 @@ from tillroll.operators.revenue import monthly_revenue, revenue_by_country
 from tillroll.operators.summary import conversion_funnel
 from tillroll.workspace import Store, concurrently, materialise
 
+logger = logging.getLogger(__name__)
+
 # The column that each derived table is checked by, and how it is summed.
 CONTROL_TOTALS = {
     "sales_clean": (exact_total, "revenue"),
@@ -37,6 +40,12 @@ def sum_orders(sales: DataFrame) -> DataFrame:
     )
 
 
+def _warn_of_unsummable_lines(sales: DataFrame) -> None:
+    """In a stored table without such a line, Parquet's statistics answer this."""
+    if count := sales.where(F.col("revenue") >= UNSUMMABLE_AMOUNT).count():
+        logger.warning("%d clean lines have a revenue of %.3g or more, and are in no total", count, UNSUMMABLE_AMOUNT)
+
+
 def build_marts(
     raw: DataFrame, store: Store = materialise, date_format: DateFormats = DAY_FIRST_FORMAT
 ) -> dict[str, DataFrame]:
@@ -59,7 +68,11 @@ def build_marts(
         stored = concurrently(spark, *(lambda name=name: store(by_order[name](orders), name) for name in by_order))
         return dict(zip(by_order, stored))
 
-    tables, products = concurrently(spark, order_summaries, lambda: store(top_products(sales), "top_products"))
+    def product_summary() -> DataFrame:
+        _warn_of_unsummable_lines(sales)
+        return store(top_products(sales), "top_products")
+
+    tables, products = concurrently(spark, order_summaries, product_summary)
     tables.update(sales_raw=raw, sales_clean=sales, cancellations=cancelled, top_products=products, cleaning_log=log)
     return {name: tables[name] for name in MART_TABLES}
 
