@@ -6,7 +6,6 @@ To follow a live folder instead, start the jobs of ``tillroll.streaming`` on it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import day_number
 from tillroll.operators.deliveries import delivery_audit
 from tillroll.plans.inputs import Inputs
 from tillroll.sources.tables import output_folder
@@ -48,9 +47,8 @@ def compact_line_tables(spark: SparkSession, sf_dir: str, output_dir: str | None
     """Store the history and each arrival day's new lines, fold the files, and report what each month holds."""
     inputs = Inputs(spark, sf_dir)
     tables = CleanTables(spark, output_folder(spark, output_dir))
-    (first_day,) = inputs.feed.agg(F.min(day_number("received_at"))).first()
     tables.merge(inputs.raw)
-    tables.merge(inputs.feed, step=day_number("received_at") - (first_day or 0))
+    tables.backfill(inputs.feed)
     return tables.compact()
 
 

@@ -171,34 +171,33 @@ class BatchTable:
         writer = placed.sortWithinPartitions(*levels, "slot").write.partitionBy(*levels)
         return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store ``rows`` as the given batch, unless it is finished already, and return the stored batch.
-
-        Rows with an extra column ``step`` go that many batches further, so a backfill takes one job.
-        """
-        finished = self.batches()
-        if batch in finished:
-            return self.read([batch])
-        if finished and batch < finished.start:
-            raise ValueError(f"Batch {batch} comes too late: {self.path} already starts with batch {finished.start}")
-        if self._staged():
-            # The rows may be computed from the very files that are about to be replaced.
-            rows = materialise(rows, "batch")
-            self._put_in_place()
-        number, last = F.lit(batch), batch
-        if "step" in set(rows.columns) - set(self.schema.names):
-            number, last = batch + F.col("step"), batch + (rows.agg(F.max("step")).first()[0] or 0)
-        placed = self._placed(rows.withColumn("batch", number), number)
+    def _add_lots(self, rows: DataFrame, batch: Column) -> None:
+        placed = self._placed(rows.withColumn("batch", batch), batch)
         writer = self._writer(placed.hint("rebalance", self.layout.partition_name, "lot"))
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        marker = f"{self.path}/_batches_{finished.start if finished else batch}"
-        if finished:
+
+    def _mark_finished(self, first: int, last: int) -> None:
+        if finished := self.batches():
+            marker = f"{self.path}/_batches_{finished[0]}"
             files.rename(self.spark, f"{marker}_{finished[-1]}", f"{marker}_{last}")
         else:
-            files.mark(self.spark, f"{marker}_{last}")
-        logger.info("Stored batch %d of %s", last, self.path)
-        if batch > 0 and batch % COMPACT_EVERY == 0:
-            self.compact(spare_files=COMPACT_EVERY)
+            files.mark(self.spark, f"{self.path}/_batches_{first}_{last}")
+
+    def write(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Store ``rows`` as the given batch, unless it is finished already, and return the stored batch."""
+        finished = self.batches()
+        if finished and batch < finished.start:
+            raise ValueError(f"Batch {batch} comes too late: {self.path} already starts with batch {finished.start}")
+        if batch not in finished:
+            if self._staged():
+                # The rows may be computed from the very files that are about to be replaced.
+                rows = materialise(rows, "batch")
+                self._put_in_place()
+            self._add_lots(rows, F.lit(batch))
+            self._mark_finished(batch, batch)
+            logger.info("Stored batch %d of %s", batch, self.path)
+            if batch > 0 and batch % COMPACT_EVERY == 0:
+                self.compact(spare_files=COMPACT_EVERY)
         return self.read([batch])
 
     def _put_in_place(self) -> None:
@@ -269,19 +268,30 @@ class DistinctTable(BatchTable):
             rows = self.read_with_batch(touched).join(offers, is_lower, "left")
             self._rewrite(rows.withColumn(self.least, lowered), touched)
 
-    def admit(self, arriving: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store those of the distinct rows ``arriving`` that no earlier batch holds, and return them.
+    def _new_among(self, arriving: DataFrame) -> DataFrame:
+        """The rows that no finished batch holds. Only their own slots are searched."""
+        if not self.batches():
+            return arriving
+        rows = materialise(arriving, "arriving")
+        sizes = self.layout.slots_of(rows)
+        self._put_in_place()
+        if self.least:
+            self._lower(rows, sizes)
+        return absent_from(rows, self.read_slots(sizes), self.key, sum(sizes.values()))
 
-        Only the slots of those rows are searched. Without ``batch`` they become the next one.
-        """
+    def admit(self, arriving: DataFrame, batch: int | None = None) -> DataFrame:
+        """Store those of the distinct rows ``arriving`` that are new, as ``batch`` or the next one, and return them."""
         finished = self.batches()
         batch = finished.stop if batch is None else batch
-        if batch < finished.stop or not finished:
-            return self.write(arriving, batch)
         with intermediates(self.spark):
-            rows = materialise(arriving, "arriving")
-            sizes = self.layout.slots_of(rows)
-            self._put_in_place()
-            if self.least:
-                self._lower(rows, sizes)
-            return self.write(absent_from(rows, self.read_slots(sizes), self.key, sum(sizes.values())), batch)
+            return self.write(arriving if batch in finished else self._new_among(arriving), batch)
+
+    def backfill(self, arriving: DataFrame) -> None:
+        """Admit rows as many batches in one job; their column ``step`` counts those batches from 0.
+
+        The batches count from the start. After a stop, whatever was stored is then seen and not added again.
+        """
+        with intermediates(self.spark):
+            new, first = materialise(self._new_among(arriving), "new"), self.batches().stop
+            self._mark_finished(first, first + (new.agg(F.max("step")).first()[0] or 0))
+            self._add_lots(new, first + F.col("step"))

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.times import day_number
 from tillroll.operators import audit, cleaning
 from tillroll.operators.deliveries import first_deliveries
 from tillroll.operators.frames import stacked
@@ -16,6 +17,13 @@ from tillroll.streaming.runner import StreamJob
 from tillroll.workspace import concurrently
 
 
+def _distinct_lines(raw: DataFrame, *aggregates: Column) -> tuple[DataFrame, DataFrame]:
+    """The sales and the cancellations among raw lines, each with its first delivery."""
+    lines = first_deliveries(raw, *aggregates).withColumn("source_customer_id", F.col("customer_id"))
+    cancelled = first_deliveries(raw.where(cleaning.is_cancellation()), *aggregates)
+    return cleaning.sales_among(lines), cleaning.cancellations_among(cancelled)
+
+
 class CleanTables(StreamJob):
     """The tables sales_clean and cancellations, which take in only the lines that they lack.
 
@@ -40,17 +48,17 @@ class CleanTables(StreamJob):
             least="first_delivery_id",
         )
 
-    def merge(self, raw: DataFrame, step: Column | None = None) -> None:
-        """Add raw lines: the history, or deliveries with their delivery_id, in any order.
-
-        To backfill many runs at once, ``step`` numbers the run of each row, from 0.
-        """
-        steps = [] if step is None else [F.min(step).alias("step")]
-        lines = first_deliveries(raw, *steps).withColumn("source_customer_id", F.col("customer_id"))
-        sales = cleaning.sales_among(lines)
-        cancelled = cleaning.cancellations_among(first_deliveries(raw.where(cleaning.is_cancellation()), *steps))
+    def merge(self, raw: DataFrame) -> None:
+        """Add raw lines: the history, or deliveries with their delivery_id, in any order."""
+        sales, cancelled = _distinct_lines(raw)
         concurrently(self.spark, lambda: self.sales.admit(sales), lambda: self.cancellations.admit(cancelled))
 
+    def backfill(self, feed: DataFrame) -> None:
+        """Merge recorded deliveries in one go, with the result of one run for each day of received_at."""
+        (first_day,) = feed.agg(F.min(day_number("received_at"))).first()
+        sales, cancelled = _distinct_lines(feed, F.min(day_number("received_at") - (first_day or 0)).alias("step"))
+        concurrently(self.spark, lambda: self.sales.backfill(sales), lambda: self.cancellations.backfill(cancelled))
+
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
         """Fold each month's small files into few, and report its rows, control total and data files afterwards."""
 
