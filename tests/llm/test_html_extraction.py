@@ -34,6 +34,21 @@ PAGES = [
         <div><ul>{LINKS}</ul></div><div>All rights reserved by the publisher</div>""",
         ["No markup helps here", FIRST, "A short one.", SECOND],
     ),
+    (
+        f"""<table><tr><td>Welcome to our pages</td></tr><tr><td><ul>{LINKS}</ul></td>
+        <td><h1>A table layout</h1><p>{FIRST}<br>\n<br>{SECOND}</p></td></tr><tr><td>Last changed in May</table>""",
+        ["A table layout", FIRST, SECOND],
+    ),
+    (
+        f"""<div class="c1"><ul>{LINKS}</ul></div><div class="c2"><div>{FIRST}</div><div>{SECOND}</div></div>
+        <div class="c3"><div><div><a href="/u">reader</a> wrote</div><p>{prose(4, 15)}</p></div></div>""",
+        [FIRST, SECOND],
+    ),
+    (
+        f"""<article><h1>In parts</h1><section><h2>Long</h2><p>{FIRST}</p><p>{SECOND}</p></section>
+        <section><h2>Short</h2><p>The end.</p></section></article><div><p>{REMARK}</p><p>{prose(5, 300)}</p></div>""",
+        ["In parts", "Long", FIRST, SECOND, "Short", "The end."],
+    ),
     (f"<form><nav>{LINKS}</nav><article><p>{FIRST}<p hidden>unseen</article></form>", [FIRST]),
     ("<article>" + f"<p><b>{SECOND}" * 5000, [SECOND] * 5000),
     (f"</div></p><![odd]><article><p>{FIRST}</span></b></article><a href='", [FIRST]),

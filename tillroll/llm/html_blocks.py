@@ -8,8 +8,9 @@ from typing import NamedTuple
 FEATURES = (
     *(f"{block}{measure}" for block in ("", "previous_", "next_") for measure in ("words", "link_density")),
     "is_heading",
-    "is_prose",
-    # The unlinked words in the block's container, relative to the container that has most.
+    # Whether the text lies directly in a layout element such as a div, and not in a paragraph or the like.
+    "is_bare",
+    # The words of the block and its siblings, relative to the container that has most.
     "container_share",
     # What the markup calls the block's surroundings, and how far that ranks below the best on the page.
     "region",
@@ -22,7 +23,7 @@ FURNITURE, FORM, ARTICLE_HEADER, UNMARKED, MAIN, ARTICLE = range(-3, 3)
 # HTML elements by their part in a page's layout.
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PROSE = set("p li dt dd pre blockquote figcaption caption td th".split())
-_CONTAINERS = set("body main article section div aside nav header footer form dialog menu center".split())
+_CONTAINERS = set("body main article section div aside nav header footer form dialog menu center td".split())
 _BLOCKS = _HEADINGS | _PROSE | _CONTAINERS | set("ul ol dl table tr figure hr address fieldset details summary".split())
 _UNSEEN = set("title script style template noscript svg iframe object select textarea button".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,6 +57,7 @@ class _Element(NamedTuple):
     tag: str = ""
     block_tag: str = ""
     container: int = 0
+    container_of_children: int = 0
     region: int = UNMARKED
     unseen: bool = False
     linked: bool = False
@@ -88,7 +90,7 @@ class _BlockParser(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self._open, self._open_tags, self._containers = [_Element()], Counter(), 0
-        self._texts, self._link_texts = [], []
+        self._texts, self._link_texts, self._after_line_break = [], [], False
 
     def end_block(self) -> None:
         if not self._texts:
@@ -99,6 +101,13 @@ class _BlockParser(HTMLParser):
             self.blocks.append(Block(" ".join(words), len(words), min(linked / len(words), 1.0), *place))
         self._texts, self._link_texts = [], []
 
+    def _break_line(self) -> None:
+        """One line break is white space, and two in a row end a block."""
+        if self._after_line_break:
+            self.end_block()
+        self.handle_data(" ")
+        self._after_line_break = True
+
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS:
             self.end_block()
@@ -106,17 +115,18 @@ class _BlockParser(HTMLParser):
             if enclosing == "p" or (enclosing == tag and tag in ("li", "dt", "dd", "td", "th")):
                 self.handle_endtag(enclosing)
         if tag in _VOID:
-            self.handle_data(" " if tag == "br" else "")
+            if tag == "br":
+                self._break_line()
             return
         attributes = dict(attrs)
-        _, block_tag, container, region, unseen, linked = self._open[-1]
+        _, block_tag, container, of_children, region, unseen, linked = self._open[-1]
         if tag in _BLOCKS:
-            block_tag, region = tag, _region(tag, _names(attributes), region)
+            block_tag, container, region = tag, of_children, _region(tag, _names(attributes), region)
         if tag in _CONTAINERS:
-            container = self._containers = self._containers + 1
+            of_children = self._containers = self._containers + 1
         hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
         unseen, linked = unseen or hidden or tag in _UNSEEN, linked or (tag == "a" and "href" in attributes)
-        self._open.append(_Element(tag, block_tag, container, region, unseen, linked))
+        self._open.append(_Element(tag, block_tag, container, of_children, region, unseen, linked))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -132,6 +142,7 @@ class _BlockParser(HTMLParser):
         inside = self._open[-1]
         if not inside.unseen:
             self._texts.append(data)
+            self._after_line_break &= data.isspace()
             if inside.linked:
                 self._link_texts.append(data)
 
@@ -157,7 +168,7 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
     prose = [block for block in blocks if block.region >= UNMARKED and block.link_density < 0.5]
     words = Counter()
     for block in prose:
-        words[block.container] += block.words
+        words[block.container, block.region] += block.words
     most_words, best_region = max(words.values(), default=1), max((block.region for block in prose), default=UNMARKED)
     shallow = [(0, 0), *((block.words, block.link_density) for block in blocks), (0, 0)]
     return [
@@ -166,8 +177,8 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
             *previous,
             *following,
             block.tag in _HEADINGS,
-            block.tag in _PROSE,
-            words[block.container] / most_words,
+            block.tag in _CONTAINERS,
+            words[block.container, block.region] / most_words,
             block.region,
             best_region - block.region,
         )

@@ -5,6 +5,7 @@ everything else. Each part of a page is marked up by element, by class or not at
 """
 
 import random
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,54 +16,75 @@ _CONTENT, _OTHER = "story", "other"
 
 
 class _PageMaker(random.Random):
-    def text(self, tag: str, word: str, fewest: int, most: int, linked: float = 0) -> str:
+    def text(self, tag: str, word: str, fewest: int, most: int, linked: float = 0, name: str = "") -> str:
         count = round(fewest * (most / fewest) ** self.random())
         in_link = round(count * linked)
-        return f"<{tag}>{f'{word} ' * (count - in_link)}<a href=x>{f'{word} ' * in_link}</a></{tag}>"
+        plain, link = f"{word} " * (count - in_link), f"{word} " * in_link
+        return f'<{tag} class="{name}">{plain}<a href="/">{link}</a></{tag}>'
 
-    def several(self, fewest: int, most: int, *text) -> str:
-        return "".join(self.text(*text) for _ in range(self.randint(fewest, most)))
+    def several(self, fewest: int, most: int, make: Callable[..., str], *arguments) -> str:
+        return "".join(make(*arguments) for _ in range(self.randint(fewest, most)))
 
     def wrapped(self, inner: str, element: str, name: str, unmarked: float) -> str:
         marked = self.choice([f'<{element} class="{name}">{inner}</{element}>', f'<div class="{name}">{inner}</div>'])
-        return f"<div>{inner}</div>" if self.random() < unmarked else marked
+        plain = self.choice([f"<div>{inner}</div>", f"<table><tr><td>{inner}</td></tr></table>"])
+        return plain if self.random() < unmarked else marked
 
-    def furniture(self, name: str, unmarked: float, chance: float = 0.6) -> str:
-        links = f"<ul>{self.several(2, 6, 'li', _OTHER, 1, 8, self.choice([1, 1, 0.7]))}</ul>"
-        line = self.text(self.choice(["p", "div"]), _OTHER, 2, 30, self.choice([0, 0, 0.2, 0.6]))
-        remark = f"<div>{self.text('div', _OTHER, 1, 5, 0.5)}{self.text('p', _OTHER, 3, 60)}</div>"
-        element, inner = {
+    def links(self) -> str:
+        return f"<ul>{self.several(2, 6, self.text, 'li', _OTHER, 1, 8, self.choice([1, 1, 0.8]))}</ul>"
+
+    def remark(self) -> str:
+        return f"<div>{self.text('div', _OTHER, 1, 5, self.choice([0, 0.6]))}{self.text('p', _OTHER, 3, 90)}</div>"
+
+    def furniture(self, name: str, unmarked: float) -> str:
+        line = self.choice(["p", "div", "td"]), _OTHER, 2, 40, self.choice([0, 0, 0.2, 0.6])
+        title = self.text("h3", _OTHER, 1, 4)
+        layouts = {
             "header": ("header", self.text(self.choice(["h1", "div"]), _OTHER, 1, 6, self.choice([0, 1]))),
-            "menu": ("nav", self.choice([links, self.text("div", _OTHER, 4, 20, 0.8)])),
-            "sidebar": ("aside", self.text("h3", _OTHER, 1, 3) + links + self.choice(["", line])),
-            "comments": ("section", self.text("h3", _OTHER, 1, 3) + remark * self.randint(1, 3)),
-            "footer": ("footer", line + self.choice(["", links])),
-        }.get(name, ("div", line))
-        return self.wrapped(inner, element, name, unmarked) if self.random() < chance else ""
+            "menu": ("nav", self.choice([self.links(), self.text("div", _OTHER, 4, 20, 0.8)])),
+            "sidebar": ("aside", title + self.links() + self.several(0, 2, self.text, *line)),
+            "comments": ("section", title + self.several(1, 4, self.remark)),
+            "query": ("form", self.text("div", _OTHER, 1, 6)),
+            "footer": ("footer", self.text(*line) + self.choice(["", self.links()])),
+        }
+        if name not in layouts and self.random() < 0.5:
+            return self.text(*line, name="" if self.random() < unmarked else name)
+        element, inner = layouts.get(name, ("div", self.text(*line)))
+        return f"<form>{inner}</form>" if element == "form" else self.wrapped(inner, element, name, unmarked)
+
+    def passage(self, tag: str) -> str:
+        """One part of an article, or something that interrupts it."""
+        weights = {
+            self.text(tag, _CONTENT, 15, 200, self.choice([0, 0, 0.1, 0.3])): 16,
+            self.text("p", _CONTENT, 1, 15, self.choice([0, 0, 0.4])): 6,
+            self.text("h2", _CONTENT, 1, 10): 2,
+            self.text("blockquote", _CONTENT, 5, 60): 1,
+            f"<ul>{self.several(2, 4, self.text, 'li', _CONTENT, 1, 20)}</ul>": 2,
+            f"<table><tr>{self.several(2, 4, self.text, 'td', _CONTENT, 1, 5)}</tr></table>": 1,
+            self.furniture(self.choice(["ad", "ad", "query", "sidebar"]), 0): 3,
+            self.links(): 1,
+        }
+        return self.choices(list(weights), list(weights.values()))[0]
 
     def article(self, unmarked: float) -> str:
         tag = self.choices(["p", "div"], [6, 1])[0]
-        parts = [self.text(tag, _CONTENT, 20 if unmarked else 1, 150)]
-        for _ in range(self.randint(0, 10)):
-            choices = {
-                self.text(tag, _CONTENT, 15, 200, self.choice([0, 0, 0.1, 0.3])): 8,
-                self.text("p", _CONTENT, 1, 15, self.choice([0, 0, 0.4])): 3,
-                self.text("h2", _CONTENT, 1, 10): 1,
-                self.text("blockquote", _CONTENT, 5, 60): 1,
-                f"<ul>{self.several(2, 4, 'li', _CONTENT, 1, 20)}</ul>": 1,
-                self.furniture("ad", 0, 1): 1,
-                self.furniture("menu", 0.7, 1): 1,
-            }
-            parts += self.choices(list(choices), list(choices.values()))
-        self.shuffle(parts)
-        heading, body = self.text("h1", _CONTENT, 1, 16), "".join(parts)
-        return self.wrapped(heading + self.choice([body, body, f"<div>{body}</div>"]), "article", "post", unmarked)
+
+        def section(most_passages: int) -> str:
+            opening = self.text(tag, _CONTENT, 30 if unmarked else 1, 150)
+            return "".join(self.sample([opening, self.several(0, most_passages, self.passage, tag)], 2))
+
+        sections = self.several(2, 4, lambda: f"<section>{self.text('h2', _CONTENT, 1, 8)}{section(4)}</section>")
+        body = self.choices([section(10), f"<div>{section(10)}</div>", sections], [3, 1, 2 - 1.5 * unmarked])[0]
+        article = self.wrapped(self.text("h1", _CONTENT, 1, 16) + body, "article", "post", unmarked)
+        # Prose beside a marked article, such as unmarked comments, isn't part of it however long it is.
+        beside = f"<div>{self.several(1, 3, self.text, 'p', _OTHER, 20, 300)}</div>"
+        return article + beside * (article.startswith("<article") and self.random() < 0.4)
 
     def page(self) -> str:
         unmarked = self.choice([0, 0.5, 1])
         top, side, bottom = (
-            "".join(self.furniture(name, unmarked) for name in names)
-            for names in (["notice", "header", "menu", "ad"], ["comments", "sidebar"], ["newsletter", "footer"])
+            "".join(self.furniture(name, unmarked) for name in names if self.random() < 0.6)
+            for names in (["notice", "header", "menu", "ad"], ["comments", "sidebar"], ["query", "footer"])
         )
         return top + self.wrapped(self.article(unmarked) + side, "main", "content", max(unmarked, 0.6)) + bottom
 
@@ -73,7 +95,7 @@ def example_pages(count: int, seed: int = 0) -> list[str]:
     return [maker.page() for _ in range(count)]
 
 
-def labelled_blocks(spark: SparkSession, pages: int = 300) -> DataFrame:
+def labelled_blocks(spark: SparkSession, pages: int = 350) -> DataFrame:
     """The ``FEATURES`` and is_content of every block of that many made-up pages."""
     names, rows = (*FEATURES, "is_content"), []
     for blocks in map(text_blocks, example_pages(pages)):
