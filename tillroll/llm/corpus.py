@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tillroll.llm.expressions import digest, text_or_empty
 from tillroll.workspace import materialise
 
+# The most that a table of findings may take up if it is to be broadcast, and a bound on a row without its list.
+MAX_BROADCAST_BYTES = 32 << 20
+_ROW_BYTES = 128
+
 
 def as_rows(docs: DataFrame) -> DataFrame:
     """(doc_id, text, row), where ``row`` holds all input columns so that none can clash with a working column."""
@@ -55,6 +59,12 @@ class Corpus:
         return distinct.join(wanted, "digest").sortWithinPartitions("digest").drop("digest")
 
 
+def broadcast_if_small(findings: DataFrame, items: str, item_bytes: int) -> DataFrame:
+    """A stored table with a list of ``items`` for some documents. If it fits, joining it shuffles no text."""
+    (size,) = findings.agg(F.sum(_ROW_BYTES + item_bytes * F.size(items).cast("long"))).first()
+    return F.broadcast(findings) if (size or 0) <= MAX_BROADCAST_BYTES else findings
+
+
 def _per_class(frame: DataFrame, value: Column) -> Column:
     """An aggregate of each ``_class`` of ``frame``, computed now, as a lookup on that column."""
     pairs = frame.groupBy("_class").agg(value).collect()

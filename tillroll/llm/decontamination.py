@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import as_rows, with_digests
+from tillroll.llm.corpus import as_rows, broadcast_if_small, with_digests
 from tillroll.llm.expressions import digest, let, windows, words
 from tillroll.operators.frames import MAX_BROADCAST_HASHES, thinned
 from tillroll.workspace import materialise, materialise_result
@@ -121,7 +121,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFram
             .agg(F.sort_array(F.collect_list(leak), asc=False).alias("leaks"))
         )
 
-    return materialise_result(docs.sparkSession, build, "leaks")
+    return broadcast_if_small(materialise_result(docs.sparkSession, build, "leaks"), "leaks", item_bytes=32)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
