@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import as_rows
+from tillroll.llm.corpus import as_rows, broadcast_if_small
 from tillroll.llm.expressions import WORD_CHARACTER, let, places, windows
 from tillroll.operators.frames import with_group_summary
 from tillroll.workspace import materialise, materialise_result
@@ -92,6 +92,7 @@ def _repeated_places(docs: DataFrame, runs: Runs) -> DataFrame:
 def _rewritten(docs: DataFrame, runs: Runs) -> DataFrame:
     """(row, text, n_removed), with what is left of the row's text."""
     found = materialise_result(docs.sparkSession, lambda: _repeated_places(docs, runs), "repeated-lines")
+    found = broadcast_if_small(found, "repeated", item_bytes=4)
     text, repeated = F.col("row.text"), F.col("repeated")
 
     def remainder(lines: Column) -> Column:
