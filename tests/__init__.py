@@ -1,0 +1,4 @@
+import os
+
+# Spark keeps every core busy during the tests, so threads inside numpy would only wait for each other.
+os.environ.setdefault("OMP_NUM_THREADS", "1")
