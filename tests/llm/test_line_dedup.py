@@ -12,13 +12,15 @@ WHITE_SPACE = " \t\x0b\x0c\r"
 
 
 def brute_force(rows: list[tuple], runs: Runs) -> list[tuple]:
-    """Extend every line's match with every earlier copy of it as far as it goes."""
+    """Extend every match of a line with an earlier copy as far as it goes, unless a longer match includes it."""
     earlier, results = {}, []
     for doc_id, text in sorted(rows):
         all_lines = (text or "").split("\n")
         lines, deleted = [line.strip(WHITE_SPACE) for line in all_lines if line.strip(WHITE_SPACE)], set()
         for start, line in enumerate(lines):
             for source, at in earlier.setdefault(line, []):
+                if start and at and source[at - 1] == lines[start - 1]:
+                    continue
                 size = 1
                 while start + size < len(lines) and source[at + size : at + size + 1] == [lines[start + size]]:
                     size += 1
