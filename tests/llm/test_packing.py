@@ -54,6 +54,13 @@ def test_odd_rows_are_packed_in_order(spark, name):
     assert_same_rows(tuples(pieces), pieces_one_by_one(rows, tokenizer_path(name), 64))
 
 
+def test_a_flood_of_equal_rows_is_packed_by_several_tasks(spark, as_on_a_cluster):
+    rows = [(None, "the same row again")] * 900
+    pieces = pack(documents(spark, rows), tokenizer_path(), end_id=1, length=64)
+    assert len(pieces.inputFiles()) > 1
+    assert_same_rows(tuples(pieces), pieces_one_by_one(rows, tokenizer_path(), 64))
+
+
 @pytest.mark.background
 def test_the_query_equals_packing_one_by_one(spark, small_tables):
     rows = sorted(table_rows(small_tables, "documents", "doc_id", "text"))

@@ -39,8 +39,9 @@ def _tokenized(docs: DataFrame, definition: str, end_id: int, stored_type: np.dt
                 yield pa.record_batch(place | content)
                 so_far += len(ids)
 
-    order = ["doc_id", F.xxhash64("text")]
-    texts = as_rows(docs).select("doc_id", text_or_empty().alias("text"))
+    # Equal rows are interchangeable, so their input partition may split a flood of them. A retry doesn't change it.
+    order = ["doc_id", F.xxhash64("text"), "origin"]
+    texts = as_rows(docs).select("doc_id", text_or_empty().alias("text"), F.spark_partition_id().alias("origin"))
     parts = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
     schema = "doc_id long, part int, before long, doc_tokens long, ids binary"
     # Both passes must see the same partitions, also after an executor is lost.
