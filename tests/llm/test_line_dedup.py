@@ -24,7 +24,7 @@ def brute_force(rows: list[tuple], runs: Runs) -> list[tuple]:
                 size = 1
                 while start + size < len(lines) and source[at + size : at + size + 1] == [lines[start + size]]:
                     size += 1
-                if size >= runs.min_lines or max(map(len, lines[start : start + size])) >= runs.long_line:
+                if size >= runs.min_lines or sum(map(len, lines[start : start + size])) >= runs.min_chars:
                     deleted.update(range(start, start + size))
             earlier[line].append((lines, start))
         kept, place = [], -1
@@ -35,7 +35,7 @@ def brute_force(rows: list[tuple], runs: Runs) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize("runs", [Runs(), Runs(1), Runs(5, 10**6)])
+@pytest.mark.parametrize("runs", [Runs(), Runs(1), Runs(4, 40), Runs(5, 10**6)])
 def test_deletions_equal_brute_force(spark, runs):
     chance = random.Random(0)
     pool = [*(prose(seed, 3) for seed in range(7)), f"  {prose(0, 3)}\r", prose(20, 50), prose(21, 50), "", " "]
@@ -50,6 +50,14 @@ def test_the_query_equals_brute_force(spark, medium_tables):
     assert_same_rows(tuples(queries.repeated_lines(spark, medium_tables)), expected)
 
 
+def test_a_long_passage_goes_however_it_is_broken_into_lines(spark):
+    passages = ["\n".join(prose(10 * lines + part, 52 // lines) for part in range(lines)) for lines in (1, 2, 4)]
+    greeting = "Dear reader,\nwelcome back."
+    rows = [(doc_id, f"head {doc_id}\n{part}\ntail {doc_id}") for doc_id, part in enumerate([greeting, *passages] * 2)]
+    expected = [*rows[:5], *((doc_id, f"head {doc_id}\ntail {doc_id}") for doc_id in (5, 6, 7))]
+    assert_same_rows(tuples(remove_repeated_lines(documents(spark, rows)), "doc_id", "text"), expected)
+
+
 def test_emptied_documents_go_and_other_columns_stay(spark):
     run = "one\ntwo\n\nthree"
     docs = documents(spark, [(None, run), (1, run), (1, run), (2, run), (3, f"head\n{run}\ntail"), (4, None), (5, "")])

@@ -1,20 +1,23 @@
 """Deleting runs of lines that occurred earlier in the corpus, found by winnowing (Schleimer et al., 2003).
 
-1. Each window of consecutive line hashes selects its minimum as a fingerprint. Two equal runs that fill
-   a window are sure to select the same line. A long line is a run by itself and is always selected.
+1. Each line starts a window: the shortest run that is long enough to be deleted. The window selects its least
+   line hash as a fingerprint, so two equal runs that fill a window are sure to select the same line.
 2. The positions of fingerprints that occur more than once are joined.
 3. Each position is extended both ways, line by line, over the neighbours that it carries. Positions
    that still agree are grouped rather than paired, so a run costs one row for each of its copies.
 4. All but the earliest of a group are deleted. Overlapping matches add up to runs of any length.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import add, and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import as_rows, broadcast_if_small
-from tillroll.llm.expressions import WORD_CHARACTER, let, places, windows
+from tillroll.llm.expressions import WORD_CHARACTER, let, places
 from tillroll.operators.frames import with_group_summary
 from tillroll.workspace import materialise, materialise_result
 
@@ -24,10 +27,17 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
 class Runs(NamedTuple):
-    """A repeated run is deleted if it has ``min_lines`` lines, or a line of ``long_line`` characters."""
+    """A repeated run is deleted if it has ``min_lines`` lines, or ``min_chars`` characters in fewer lines."""
 
     min_lines: int = 3
-    long_line: int = 200
+    min_chars: int = 200
+
+    def is_long_enough(self, lines: Sequence[Column]) -> Column:
+        """Whether consecutive (hash, chars) make such a run. A line beyond the end of a text has no hash."""
+        exists = reduce(and_, (line["hash"].isNotNull() for line in lines))
+        if len(lines) >= self.min_lines:
+            return exists
+        return exists & (reduce(add, (line["chars"] for line in lines)) >= self.min_chars)
 
 
 def _document() -> Column:
@@ -36,23 +46,28 @@ def _document() -> Column:
 
 
 def _fingerprints(docs: DataFrame, runs: Runs) -> DataFrame:
-    """(document, hash, place, is_long, context) of selected lines; ``context`` has the hashes around the line."""
+    """(document, hash, place, context) of selected lines; ``context`` has (hash, chars) of the lines around it."""
 
     def describe(line: Column, place: Column) -> Column:
         return F.struct(
             F.when(line != "", F.xxhash64(line)).alias("hash"),
             place.alias("place"),
-            (F.length(line) >= runs.long_line).alias("is_long"),
+            F.least(F.length(line), F.lit(runs.min_chars)).alias("chars"),
         )
 
     def winnow(lines: Column) -> Column:
-        def with_context(line: Column) -> Column:
-            around = (F.get(lines, line["place"] + step)["hash"] for step in range(1 - runs.min_lines, runs.min_lines))
-            return line.withField("context", F.array(*around))
+        def window_minimum(first: Column) -> Column:
+            onward = [F.get(lines, first["place"] + step) for step in range(runs.min_lines)]
+            shortest_first = (onward[:size] for size in range(1, runs.min_lines + 1))
+            minima = (F.when(runs.is_long_enough(run), F.array_min(F.array(*run))) for run in shortest_first)
+            return F.coalesce(*minima)["place"]
+
+        def with_context(place: Column) -> Column:
+            steps = range(1 - runs.min_lines, runs.min_lines)
+            context = F.array(*(F.get(lines, place + step).dropFields("place") for step in steps))
+            return F.struct(lines[place]["hash"].alias("hash"), place.alias("place"), context.alias("context"))
 
-        minima = windows(lines, runs.min_lines, lambda *window: F.array_min(F.array(*window))["place"])
-        selected = F.array_union(minima, F.filter(lines, lambda line: line["is_long"])["place"])
-        return F.transform(selected, lambda place: with_context(lines[place]))
+        return F.transform(F.array_distinct(F.array_compact(F.transform(lines, window_minimum))), with_context)
 
     trimmed = F.transform(F.split("text", _LINE_BREAK), lambda line: F.btrim(line, F.lit(_WHITE_SPACE)))
     rows = as_rows(docs).where("doc_id IS NOT NULL").select(_document().alias("document"), "text")
@@ -64,10 +79,10 @@ def _extended(matches: DataFrame, runs: Runs) -> DataFrame:
     reach = runs.min_lines - 1
 
     def extension(left: int, right: int) -> Column:
-        hashes = F.slice("context", reach - left + 1, left + right + 1)
-        counts = (F.col("is_long") | F.lit(left + right == reach)) & F.forall(hashes, lambda line: line.isNotNull())
+        lines = [F.col("context")[reach + step] for step in range(-left, right + 1)]
+        run = F.xxhash64(*(line["hash"] for line in lines)).alias("run")
         position = F.struct("document", (F.col("place") - left).alias("place")).alias("position")
-        return F.when(counts, F.struct(F.xxhash64(hashes).alias("run"), position, F.size(hashes).alias("lines")))
+        return F.when(runs.is_long_enough(lines), F.struct(run, position, F.lit(len(lines)).alias("lines")))
 
     extensions = (extension(left, right) for left in range(reach + 1) for right in range(reach + 1 - left))
     return matches.select(F.inline(F.array_compact(F.array(*extensions))))
