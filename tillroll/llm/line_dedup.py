@@ -46,7 +46,10 @@ def _document() -> Column:
 
 
 def _fingerprints(docs: DataFrame, runs: Runs) -> DataFrame:
-    """(document, hash, place, context) of selected lines; ``context`` has (hash, chars) of the lines around it."""
+    """(document, hash, place, context) of selected lines; ``context`` has (hash, chars) of the lines around it.
+
+    A neighbour that fills a window by itself is left out, because it is selected and extended in its own right.
+    """
 
     def describe(line: Column, place: Column) -> Column:
         return F.struct(
@@ -63,8 +66,11 @@ def _fingerprints(docs: DataFrame, runs: Runs) -> DataFrame:
             return F.coalesce(*minima)["place"]
 
         def with_context(place: Column) -> Column:
-            steps = range(1 - runs.min_lines, runs.min_lines)
-            context = F.array(*(F.get(lines, place + step).dropFields("place") for step in steps))
+            def carried(step: int) -> Column:
+                line = F.get(lines, place + step)
+                return F.when(F.lit(step == 0) | (line["chars"] < runs.min_chars), line.dropFields("place"))
+
+            context = F.array(*map(carried, range(1 - runs.min_lines, runs.min_lines)))
             return F.struct(lines[place]["hash"].alias("hash"), place.alias("place"), context.alias("context"))
 
         return F.transform(F.array_distinct(F.array_compact(F.transform(lines, window_minimum))), with_context)
