@@ -1,45 +1,36 @@
 """Products to offer each registered customer, by matrix factorisation of who bought what."""
 
-from functools import partial
-
-from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.times import MINUTES_PER_DAY, minute_number
 from tillroll.models.fitting import Backtest, latest, measure
+from tillroll.models.top_scores import best_new_codes
 from tillroll.operators.cleaning import account, merchandise
-from tillroll.operators.frames import stacked, top_per_group, with_group_summary
+from tillroll.operators.frames import top_per_group, with_group_summary
 from tillroll.operators.ordered import ordinal_rank
+from tillroll.operators.spreading import by_purchase
 from tillroll.schema import PURCHASE
 from tillroll.workspace import concurrently, materialise
 
-# Customers are served in tiers, each for up to this many times more purchases than the one before.
-_TIER_RATIO = 8.0
-
-
-def _best_scored(model: ALSModel, customers: DataFrame, most_owned: int, n: int) -> DataFrame:
-    """(number, rank, score): enough of each customer's best codes that ``n`` of them are new."""
-    lists = model.recommendForUserSubset(customers, most_owned + n)
-    return materialise(lists.select("number", F.inline("recommendations")).toDF("number", "rank", "score"), "scored")
-
 
-def _learned_scores(owned: DataFrame, popularity: DataFrame, n: int, factors: int) -> DataFrame:
-    """(customer_id, stock_code, score) by implicit alternating least squares, which learns from every purchase."""
-    customers = ordinal_rank(owned.groupBy("customer_id").count(), ["customer_id"], "number")
-    customers = materialise(customers.withColumn("tier", F.ceil(F.log(_TIER_RATIO, F.col("count") + n))), "buyers")
-    tiers = customers.groupBy("tier").max("count").collect()
-    if not tiers:
-        return owned.withColumn("score", F.lit(0.0))
-    spark = owned.sparkSession
-    blocks = spark.sparkContext.defaultParallelism
+def _learned_offers(owned: DataFrame, popularity: DataFrame, n: int, factors: int) -> DataFrame:
+    """Each customer's ``n`` best new codes by implicit alternating least squares, which learns from every purchase."""
+    customers = materialise(ordinal_rank(owned.select("customer_id").distinct(), ["customer_id"], "number"), "buyers")
+    if customers.isEmpty():
+        return owned.select("customer_id", F.lit(1).alias("position"), "stock_code", F.lit(0.0).alias("score"))
+    blocks = owned.sparkSession.sparkContext.defaultParallelism
     learner = ALS(rank=factors, implicitPrefs=True, alpha=2.0, regParam=0.1, maxIter=8, seed=0)
     learner = learner.setUserCol("number").setItemCol("rank").setNumBlocks(blocks)
     purchases = owned.join(customers, "customer_id").join(popularity, "stock_code")
+    purchases = materialise(purchases.selectExpr("int(number) AS number", "int(rank) AS rank"), "purchases")
     model = learner.fit(purchases.withColumn("rating", F.lit(1)))
-    scorers = (partial(_best_scored, model, customers.where(F.col("tier") == tier), most, n) for tier, most in tiers)
-    scored = stacked(concurrently(spark, *scorers)).join(customers, "number").join(popularity, "rank")
-    return scored.select(*PURCHASE, F.col("score").cast("double"))
+    ranges = purchases.groupBy("number").agg(F.collect_list("rank").alias("owned"))
+    tastes = model.userFactors.toDF("number", "vector").join(ranges, "number")
+    codes = model.itemFactors.toDF("rank", "vector").join(popularity, "rank")
+    offers = best_new_codes(tastes, codes, n).join(customers, "number")
+    return materialise(offers.select("customer_id", "position", "stock_code", F.col("score").cast("double")), "offers")
 
 
 def _most_popular(owned: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
@@ -74,18 +65,15 @@ def product_recommendations(
     """
     lines = materialise(sales.select(account(), "invoice_no", "stock_code", minute_number().alias("minute")), "lines")
     known = F.col("minute") <= latest(lines, "minute") - test_days * MINUTES_PER_DAY
-    firsts = merchandise(lines.where("customer_id IS NOT NULL"), charge_codes).groupBy(*PURCHASE)
+    firsts = by_purchase(merchandise(lines.where("customer_id IS NOT NULL"), charge_codes)).groupBy(*PURCHASE)
     firsts = materialise(firsts.agg(F.min("minute").alias("minute")), "first_purchases")
     owned = firsts.where(known).select(*PURCHASE)
     popularity = ordinal_rank(owned.groupBy("stock_code").count(), [F.desc("count"), "stock_code"])
     popularity = materialise(popularity.drop("count"), "popularity")
-    scored, most_popular = concurrently(
+    offers, most_popular = concurrently(
         sales.sparkSession,
-        lambda: _learned_scores(owned, popularity, n, factors),
+        lambda: _learned_offers(owned, popularity, n, factors),
         lambda: _most_popular(owned, popularity, n),
     )
-    new = scored.join(owned, PURCHASE, "left_anti")
-    offers = top_per_group(new, ["customer_id"], [F.desc("score"), "stock_code"], n)
-    offers = materialise(offers.select("customer_id", "position", "stock_code", "score"), "offers")
     discoveries = firsts.where(~known).join(owned.select("customer_id").distinct(), "customer_id", "left_semi")
     return Backtest(offers, _hit_rates({"model": offers, "most_popular": most_popular}, discoveries))
