@@ -2,13 +2,15 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.plans.statements import statement
 from tillroll.schema import LINE_COLUMNS
@@ -41,6 +43,37 @@ def files_under(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run the action, and return Spark's record of each stage that it ran."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(120_000)
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    ran = [number for number in numbers if (stage := tracker.getStageInfo(number)) and stage.numCompletedTasks]
+    assert ran
+    return [store.lastStageAttempt(number) for number in ran]
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def numbered_lines(spark: SparkSession, start: int, end: int) -> DataFrame:
+    """Distinct ordinary raw lines, ten to an invoice and a thousand to a day from the start of 2024."""
+    cells = {name: F.lit(text) for name, text in PLAIN_LINE.items()} | {
+        "invoice_no": F.expr("string(id div 10)"),
+        "stock_code": F.expr("'P' || id % 500"),
+        "customer_id": F.expr("string(id div 100)"),
+        "invoice_date": F.expr("date_format(DATE '2024-01-01' + int(id div 1000), 'dd/MM/yyyy') || ' 09:07'"),
+    }
+    return spark.range(start, end, numPartitions=2).select(*(value.alias(name) for name, value in cells.items()))
+
+
 def line(**cells) -> dict:
     """An ordinary raw line with the given cells changed."""
     texts = {name: value if value is None or name not in LINE_COLUMNS else str(value) for name, value in cells.items()}

@@ -3,24 +3,29 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.times import MINUTES_PER_DAY, minutes_between
+from tillroll.functions.times import MINUTES_PER_DAY, day_number, minutes_between
 from tillroll.operators.cleaning import parse_invoice_dates, type_columns
-from tillroll.operators.frames import absent_from
+from tillroll.operators.membership import unseen
+from tillroll.operators.spreading import by_time
 from tillroll.schema import LINE_COLUMNS
 from tillroll.workspace import materialise
 
 
 def first_deliveries(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """The distinct typed rows, each with the first delivery that brought it; null for lines that came in none."""
+    """The distinct typed rows, each with the first delivery that brought it; null for lines that came in none.
+
+    Each task of the result holds one span of time.
+    """
     delivery = F.col("delivery_id") if "delivery_id" in lines.columns else F.lit(None).cast("long")
     dated = type_columns(lines).where("invoice_date IS NOT NULL")
-    return dated.groupBy(*LINE_COLUMNS).agg(F.min(delivery).alias("first_delivery_id"), *aggregates)
+    return by_time(dated).groupBy(*LINE_COLUMNS).agg(F.min(delivery).alias("first_delivery_id"), *aggregates)
 
 
 def delivery_audit(history: DataFrame, feed: DataFrame, late_minutes: int = MINUTES_PER_DAY) -> DataFrame:
     """Per delivery: how many of its rows were undated, new, repeats of earlier rows, or late."""
     firsts = materialise(first_deliveries(feed), "first_deliveries")
-    new = absent_from(firsts, parse_invoice_dates(history), LINE_COLUMNS, firsts.count())
+    per_day = dict(firsts.groupBy(day_number().alias("day")).count().collect())
+    new = unseen(firsts, parse_invoice_dates(history), LINE_COLUMNS, day_number(), per_day)
     new_rows = new.groupBy(F.col("first_delivery_id").alias("delivery_id")).agg(F.count("*").alias("new_rows"))
     delay = minutes_between(F.col("invoice_date"), F.col("received_at"))
     return (

@@ -4,7 +4,8 @@ import datetime
 import heapq
 import logging
 import math
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.times import day_number, is_on_days
-from tillroll.operators.frames import absent_from
+from tillroll.operators.frames import stacked
+from tillroll.operators.membership import unseen
+from tillroll.operators.spreading import BYTES_PER_TASK
 from tillroll.sources import files
-from tillroll.workspace import concurrently, intermediates, materialise
+from tillroll.workspace import concurrently, intermediates, materialise, preferring
 
 logger = logging.getLogger(__name__)
 
@@ -28,6 +31,9 @@ TARGET_FILE_BYTES = 128 << 20
 # Once in this many batches, the partitions that have as many files to spare are compacted.
 COMPACT_EVERY = 8
 
+# A lot with more rows than this is written slot by slot, so that no task has to sort all of it.
+LARGE_LOT_ROWS = 250_000
+
 _CUSTOMER_BUCKETS, _SLOTS_PER_BUCKET = 16, 4096
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -50,7 +56,8 @@ def _customer_slot() -> Column:
 class Layout(NamedTuple):
     """How rows are found again: each has one of a bounded number of *slots*, and a partition is a run of slots.
 
-    Files are sorted by slot, so a reader skips other partitions whole and other slots by Parquet's statistics.
+    Files consist of runs that are sorted by slot, so a reader skips other partitions whole and other slots by
+    Parquet's statistics.
     """
 
     slot: Callable[[], Column]
@@ -90,6 +97,16 @@ def _covering_ranges(slots: Iterable[int]) -> Column:
     return F.expr(" OR ".join(ranges) or "false")
 
 
+@contextmanager
+def _writing_as_read(spark: SparkSession) -> Iterator[None]:
+    """Let tasks that each hold one partition write it unsorted, and keep the tasks of stacked frames apart."""
+    with (
+        preferring(spark, "spark.sql.maxConcurrentOutputFileWriters", "4"),
+        preferring(spark, "spark.sql.unionOutputPartitioning", "false"),
+    ):
+        yield
+
+
 class BatchTable:
     """A partitioned table in which each batch adds a subfolder ``lot=<batch>`` to the partitions that it touches.
 
@@ -105,7 +122,7 @@ class BatchTable:
         path: str,
         schema: StructType | str,
         layout: Layout = IN_ONE_PIECE,
-        fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fold: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark, self.path, self.layout, self.fold = spark, path, layout, fold
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -166,15 +183,15 @@ class BatchTable:
         placed = {"batch": F.col("batch").cast("long"), "slot": slot, self.layout.partition_name: partition, "lot": lot}
         return rows.select(*self.schema.names, *(value.alias(name) for name, value in placed.items()))
 
-    def _writer(self, placed: DataFrame) -> DataFrameWriter:
+    def _writer(self, placed: DataFrame, sort: bool = True) -> DataFrameWriter:
         levels = [name for name in (self.layout.partition_name, "lot") if name in placed.columns]
-        writer = placed.sortWithinPartitions(*levels, "slot").write.partitionBy(*levels)
+        writer = (placed.sortWithinPartitions(*levels, "slot") if sort else placed).write.partitionBy(*levels)
         return writer.mode("overwrite").option("partitionOverwriteMode", "static")
 
-    def _add_lots(self, rows: DataFrame, batch: Column) -> None:
+    def _add_lots(self, rows: DataFrame, batch: Column, gather_by: str | None = "lot") -> None:
         placed = self._placed(rows.withColumn("batch", batch), batch)
-        writer = self._writer(placed.hint("rebalance", self.layout.partition_name, "lot"))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        gathered = placed.hint("rebalance", self.layout.partition_name, gather_by) if gather_by else placed
+        self._writer(gathered).option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def _mark_finished(self, first: int, last: int) -> None:
         if finished := self.batches():
@@ -183,8 +200,11 @@ class BatchTable:
         else:
             files.mark(self.spark, f"{self.path}/_batches_{first}_{last}")
 
-    def write(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store ``rows`` as the given batch, unless it is finished already, and return the stored batch."""
+    def write(self, rows: DataFrame, batch: int, gather_by: str | None = "lot") -> DataFrame:
+        """Store ``rows`` as the given batch, unless it is finished already, and return the stored batch.
+
+        A partition's rows are first gathered by 'lot' or by 'slot'. With None, each task writes the rows that it has.
+        """
         finished = self.batches()
         if finished and batch < finished.start:
             raise ValueError(f"Batch {batch} comes too late: {self.path} already starts with batch {finished.start}")
@@ -193,7 +213,7 @@ class BatchTable:
                 # The rows may be computed from the very files that are about to be replaced.
                 rows = materialise(rows, "batch")
                 self._put_in_place()
-            self._add_lots(rows, F.lit(batch))
+            self._add_lots(rows, F.lit(batch), gather_by)
             self._mark_finished(batch, batch)
             logger.info("Stored batch %d of %s", batch, self.path)
             if batch > 0 and batch % COMPACT_EVERY == 0:
@@ -206,24 +226,40 @@ class BatchTable:
         def overwrite(partition: int, folder: str) -> None:
             rows = self._scan(self._staging, [folder]).drop(self.layout.partition_name)
             file_count, _ = files.contents(self.spark, folder)
-            writer = self._writer(rows.repartitionByRange(file_count, "slot", F.hash(*self.schema.names)))
+            writer = self._writer(rows.coalesce(file_count), sort=False)
             writer.option(_MARK_SUCCESS, "false").parquet(f"{self.path}/{self.layout.partition_name}={partition}")
 
         if staged := self._staged():
-            concurrently(self.spark, *(partial(overwrite, *entry) for entry in staged.items()))
+            with _writing_as_read(self.spark):
+                concurrently(self.spark, *(partial(overwrite, *entry) for entry in staged.items()))
             files.rename(self.spark, f"{self._staging}/_SUCCESS", f"{self._staging}/_IN_PLACE")
 
+    def _replace(self, writer: DataFrameWriter) -> None:
+        """Replace whole partitions by what ``writer`` holds, staged first so that a stop loses and doubles nothing."""
+        writer.option(_MARK_SUCCESS, "true").parquet(self._staging)
+        self._put_in_place()
+        file_system, own_folder = files.locate(self.spark, self._staging)
+        file_system.delete(own_folder, True)
+
     def _rewrite(self, rows: DataFrame, partitions: Collection[int], target_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Replace whole partitions by ``rows``, which are staged first so that a stop loses and doubles nothing."""
+        """Replace whole partitions by ``rows``."""
         folders, name = self._folders(self.path), self.layout.partition_name
         counts = [math.ceil(files.contents(self.spark, folders[key])[1] / target_bytes) for key in partitions]
         file_count = F.map_from_arrays(F.lit(list(partitions)), F.lit(counts))[F.col(name)]
         placed = self._placed(rows, F.lit(self.batches()[-1]))
         spread = placed.repartition(2 * sum(counts), name, F.pmod(F.xxhash64(*self.schema.names), file_count))
-        self._writer(spread).option(_MARK_SUCCESS, "true").parquet(self._staging)
-        self._put_in_place()
-        file_system, own_folder = files.locate(self.spark, self._staging)
-        file_system.delete(own_folder, True)
+        self._replace(self._writer(spread))
+
+    def _concatenate(self, sizes: dict[int, int], target_bytes: int) -> None:
+        """Join the files of the partitions with these bytes end to end. No row is shuffled; few enough are sorted."""
+        rows = self._stored(None, sizes).withColumn("lot", F.lit(self.batches()[-1]))
+
+        def joined(partition: int, size: int) -> DataFrame:
+            few = rows.where(F.col(self.layout.partition_name) == partition).coalesce(math.ceil(size / target_bytes))
+            return few.sortWithinPartitions("slot") if size <= BYTES_PER_TASK else few
+
+        with _writing_as_read(self.spark):
+            self._replace(self._writer(stacked(joined(*entry) for entry in sizes.items()), sort=False))
 
     def compact(self, target_bytes: int = TARGET_FILE_BYTES, spare_files: int = 0) -> None:
         """Rewrite the partitions that have more files than twice what their size calls for, beyond the first."""
@@ -231,7 +267,10 @@ class BatchTable:
         sizes = {key: files.contents(self.spark, folder) for key, folder in self._folders(self.path).items()}
         crowded = [key for key, (count, size) in sizes.items() if count > 1 + spare_files + 2 * size / target_bytes]
         if crowded and self.batches():
-            self._rewrite(self.fold(self.read_with_batch(crowded)), crowded, target_bytes)
+            if self.fold:
+                self._rewrite(self.fold(self.read_with_batch(crowded)), crowded, target_bytes)
+            else:
+                self._concatenate({key: sizes[key][1] for key in crowded}, target_bytes)
             logger.info("Compacted %d partitions of %s", len(crowded), self.path)
 
 
@@ -268,23 +307,31 @@ class DistinctTable(BatchTable):
             rows = self.read_with_batch(touched).join(offers, is_lower, "left")
             self._rewrite(rows.withColumn(self.least, lowered), touched)
 
-    def _new_among(self, arriving: DataFrame) -> DataFrame:
-        """The rows that no finished batch holds. Only their own slots are searched."""
+    def _new_among(self, arriving: DataFrame) -> tuple[DataFrame, int | None]:
+        """The rows that no finished batch holds, and how many were looked up. Only their own slots are searched."""
         if not self.batches():
-            return arriving
+            return arriving, None
         rows = materialise(arriving, "arriving")
         sizes = self.layout.slots_of(rows)
         self._put_in_place()
         if self.least:
             self._lower(rows, sizes)
-        return absent_from(rows, self.read_slots(sizes), self.key, sum(sizes.values()))
+        return unseen(rows, self.read_slots(sizes), self.key, self.layout.slot(), sizes), sum(sizes.values())
 
-    def admit(self, arriving: DataFrame, batch: int | None = None) -> DataFrame:
-        """Store those of the distinct rows ``arriving`` that are new, as ``batch`` or the next one, and return them."""
+    def admit(self, arriving: DataFrame, batch: int | None = None, in_spans: bool = False) -> DataFrame:
+        """Store those of the distinct rows ``arriving`` that are new, as ``batch`` or the next one, and return them.
+
+        ``in_spans`` says that each task holds one run of slots, which saves the first batch a shuffle.
+        """
         finished = self.batches()
         batch = finished.stop if batch is None else batch
+        if batch in finished:
+            return self.read([batch])
         with intermediates(self.spark):
-            return self.write(arriving if batch in finished else self._new_among(arriving), batch)
+            new, looked_up = self._new_among(arriving)
+            if looked_up is None:
+                return self.write(new, batch, None if in_spans else "lot")
+            return self.write(new, batch, "slot" if looked_up > LARGE_LOT_ROWS else "lot")
 
     def backfill(self, arriving: DataFrame) -> None:
         """Admit rows as many batches in one job; their column ``step`` counts those batches from 0.
@@ -292,6 +339,6 @@ class DistinctTable(BatchTable):
         The batches count from the start. After a stop, whatever was stored is then seen and not added again.
         """
         with intermediates(self.spark):
-            new, first = materialise(self._new_among(arriving), "new"), self.batches().stop
+            new, first = materialise(self._new_among(arriving)[0], "new"), self.batches().stop
             self._mark_finished(first, first + (new.agg(F.max("step")).first()[0] or 0))
             self._add_lots(new, first + F.col("step"))

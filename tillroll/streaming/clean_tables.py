@@ -51,7 +51,11 @@ class CleanTables(StreamJob):
     def merge(self, raw: DataFrame) -> None:
         """Add raw lines: the history, or deliveries with their delivery_id, in any order."""
         sales, cancelled = _distinct_lines(raw)
-        concurrently(self.spark, lambda: self.sales.admit(sales), lambda: self.cancellations.admit(cancelled))
+        concurrently(
+            self.spark,
+            lambda: self.sales.admit(sales, in_spans=True),
+            lambda: self.cancellations.admit(cancelled, in_spans=True),
+        )
 
     def backfill(self, feed: DataFrame) -> None:
         """Merge recorded deliveries in one go, with the result of one run for each day of received_at."""
