@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import assert_same_rows, numbered_lines, rows_shuffled, tuples
 from tillroll.operators import frames, membership
+from tillroll.operators.deliveries import delivery_audit
 from tillroll.sources import batch_tables
 from tillroll.streaming.clean_tables import CleanTables
 
@@ -50,3 +51,11 @@ def test_unseen_rows_are_exact_however_full_the_filter_is(session, monkeypatch,
     slot = F.expr("id div 1000")
     new = membership.unseen(arriving, stored, rows.columns, slot, dict(arriving.groupBy(slot).count().collect()))
     assert_same_rows(tuples(new), set(tuples(arriving)) - set(tuples(stored)))
+
+
+@pytest.mark.usefixtures("large_deliveries")
+def test_the_audit_of_a_large_feed_does_not_shuffle_the_history(session):
+    history, feed = numbered_lines(session, 0, LINES), delivered(numbered_lines(session, LINES - 100, LINES + 2400), 1)
+    found = []
+    assert rows_shuffled(session, lambda: found.extend(delivery_audit(history, feed).collect())) < 1.5 * 2500
+    assert [(row.new_rows, row.repeated_rows) for row in found] == [(2400, 100)]
