@@ -5,7 +5,9 @@ import pytest
 from tests.support import assert_same_rows, numbered_lines, rows_shuffled, tuples
 from tillroll.operators import frames, membership
 from tillroll.operators.deliveries import delivery_audit
+from tillroll.plans.publishing.queries import load_csv_tables
 from tillroll.sources import batch_tables
+from tillroll.sources.csv_files import read_text_table, write_csv
 from tillroll.streaming.clean_tables import CleanTables
 
 LINES = 10_000
@@ -59,3 +61,21 @@ def test_the_audit_of_a_large_feed_does_not_shuffle_the_history(session):
     found = []
     assert rows_shuffled(session, lambda: found.extend(delivery_audit(history, feed).collect())) < 1.5 * 2500
     assert [(row.new_rows, row.repeated_rows) for row in found] == [(2400, 100)]
+
+
+@pytest.mark.parametrize("compression", [None, "gzip"])
+def test_only_the_lines_of_broken_records_are_shuffled_to_join_them(session, tmp_path, compression):
+    # The few splits can be broadcast, but not the lines of the broken records.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    rows = session.range(0, 4 * LINES, numPartitions=1)
+    rows = rows.selectExpr("string(id) AS id", "IF(id % 20 = 0, 'two\\nlines', 'one') AS note")
+    write_csv(rows, str(tmp_path), compression)
+    table, found = read_text_table(session, str(tmp_path)), []
+    assert rows_shuffled(session, lambda: found.extend(map(tuple, table.collect()))) < 3 * LINES
+    assert sorted(found) == sorted(tuples(rows))
+
+
+@pytest.mark.background
+def test_the_nine_files_to_load_are_compressed(spark, odd_tables, tmp_path):
+    assert load_csv_tables(spark, odd_tables, str(tmp_path)).count() == 9
+    assert len({path.parent for path in tmp_path.rglob("*.csv.gz")}) == 9 and not list(tmp_path.rglob("*.csv"))

@@ -21,11 +21,13 @@ from tillroll.sources.export_files import FileNamer, with_base_names, read_trans
 from tillroll.workspace import concurrently, intermediates, materialise
 
 
-def write_csv_outputs(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, str]:
+def write_csv_outputs(
+    tables: Mapping[str, DataFrame], output_dir: str, compression: str | None = None
+) -> dict[str, str]:
     """Write each table as a folder of CSV files under ``output_dir``, and return the folders by name."""
     spark = next(iter(tables.values())).sparkSession
     paths = {name: f"{output_dir}/{name}" for name in tables}
-    concurrently(spark, *(partial(write_csv, table, paths[name]) for name, table in tables.items()))
+    concurrently(spark, *(partial(write_csv, table, paths[name], compression) for name, table in tables.items()))
     return paths
 
 

@@ -11,7 +11,7 @@ from tillroll.functions.parsing import DAY_FIRST_FORMAT, DateFormats
 from tillroll.operators.audit import clean_with_audit
 from tillroll.operators.customers import customer_segments
 from tillroll.operators.frames import stacked
-from tillroll.operators.products import top_products
+from tillroll.operators.products import best_seller_lines, top_products
 from tillroll.operators.revenue import monthly_revenue, revenue_by_country
 from tillroll.operators.summary import conversion_funnel
 from tillroll.workspace import Store, concurrently, materialise
@@ -51,7 +51,7 @@ def build_marts(
 ) -> dict[str, DataFrame]:
     """The nine tables by name. ``store(frame, name)`` writes each derived one and returns the written table.
 
-    The raw lines are cleaned once. The stored sales are then read twice, for products and for
+    The raw lines are cleaned once. The stored sales are then read for products and for
     orders, and the other four summaries share the orders.
     """
     spark = raw.sparkSession
@@ -70,7 +70,7 @@ def build_marts(
 
     def product_summary() -> DataFrame:
         _warn_of_unsummable_lines(sales)
-        return store(top_products(sales), "top_products")
+        return store(top_products(best_seller_lines(sales)), "top_products")
 
     tables, products = concurrently(spark, order_summaries, product_summary)
     tables.update(sales_raw=raw, sales_clean=sales, cancellations=cancelled, top_products=products, cleaning_log=log)

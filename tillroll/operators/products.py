@@ -38,6 +38,12 @@ def top_products(sales: DataFrame, n: int = 20) -> DataFrame:
     return _product_sales(sales).orderBy(*best_first()).limit(n)
 
 
+def best_seller_lines(sales: DataFrame, n: int = 20) -> DataFrame:
+    """The lines of the ``top_products``. Reading stored sales twice costs less than counting every product's orders."""
+    totals = sales.dropna(subset=PRODUCT).groupBy(*PRODUCT).agg(exact_total().alias("total_revenue"))
+    return sales.join(F.broadcast(totals.orderBy(*best_first()).limit(n)), PRODUCT, "left_semi")
+
+
 def top_merchandise_by_country(sales: DataFrame, charge_codes: DataFrame, n: int = 20) -> DataFrame:
     """Each country's ``n`` best-selling products, without shipping and other charges."""
     best = top_per_group(_product_sales(merchandise(sales, charge_codes), "country"), ["country"], best_first(), n)

@@ -46,11 +46,19 @@ def build_dashboard_model(spark: SparkSession, sf_dir: str, database: str | None
 
 
 def load_csv_tables(
-    spark: SparkSession, sf_dir: str, output_dir: str | None = None, database: str | None = None
+    spark: SparkSession,
+    sf_dir: str,
+    output_dir: str | None = None,
+    database: str | None = None,
+    compression: str | None = "gzip",
 ) -> DataFrame:
-    """Write the nine tables as CSV and load them as all-text tables; return their rows, columns and empty cells."""
+    """Write the nine tables as CSV and load them as all-text tables; return their rows, columns and empty cells.
+
+    As plain text, with ``compression=None``, the files are many times as large as the same tables in Parquet.
+    """
     with intermediates(spark):
-        paths = batch.write_csv_outputs(marts.build_marts(Inputs(spark, sf_dir).raw), output_folder(spark, output_dir))
+        tables = marts.build_marts(Inputs(spark, sf_dir).raw)
+        paths = batch.write_csv_outputs(tables, output_folder(spark, output_dir), compression)
     database = catalog.open_database(spark, database)
     catalog.load_csv_tables(spark, paths, database)
     return marts.text_table_profile({name: catalog.published_table(spark, database, name) for name in paths})
