@@ -79,3 +79,12 @@ def test_only_the_lines_of_broken_records_are_shuffled_to_join_them(session, tmp
 def test_the_nine_files_to_load_are_compressed(spark, odd_tables, tmp_path):
     assert load_csv_tables(spark, odd_tables, str(tmp_path)).count() == 9
     assert len({path.parent for path in tmp_path.rglob("*.csv.gz")}) == 9 and not list(tmp_path.rglob("*.csv"))
+
+
+@pytest.mark.usefixtures("large_deliveries")
+def test_merging_shuffles_the_history_once_and_never_again(session, tmp_path):
+    tables = CleanTables(session, str(tmp_path))
+    assert rows_shuffled(session, lambda: tables.merge(numbered_lines(session, 0, LINES))) == LINES
+    delivery = delivered(numbered_lines(session, LINES - 100, LINES + 2400), 7)
+    assert rows_shuffled(session, lambda: tables.merge(delivery)) < 2.5 * 2500
+    assert dict(tuples(tables.result().groupBy("first_delivery_id").count())) == {None: LINES, 7: 2400}
