@@ -1,9 +1,11 @@
 """How many rows the jobs shuffle, and where they hold them in memory."""
 
+from itertools import combinations
+
 import pytest
 
 from tests.support import assert_same_rows, numbered_lines, rows_shuffled, tuples
-from tillroll.operators import frames, membership
+from tillroll.operators import frames, membership, similarity
 from tillroll.operators.deliveries import delivery_audit
 from tillroll.plans.publishing.queries import load_csv_tables
 from tillroll.sources import batch_tables
@@ -88,3 +90,20 @@ def test_merging_shuffles_the_history_once_and_never_again(session, tmp_path):
     delivery = delivered(numbered_lines(session, LINES - 100, LINES + 2400), 7)
     assert rows_shuffled(session, lambda: tables.merge(delivery)) < 2.5 * 2500
     assert dict(tuples(tables.result().groupBy("first_delivery_id").count())) == {None: LINES, 7: 2400}
+
+
+def test_ranges_travel_equally_often_however_many_customers_there_are():
+    shapes = [similarity.band_shape(10**power, 0.4, 5, 0.02) for power in range(2, 9)]
+    assert len({passes for passes, _, _ in shapes}) == 1
+    for passes, bands, length in shapes:
+        agrees = 0.4 ** (length - 1) * (1 - 3 ** (1 - length))
+        assert (1 - 0.4 * (1 - (1 - agrees) ** bands)) ** passes <= 0.02
+
+
+def test_a_crowded_cell_is_searched_in_parts_without_losing_a_pair(session):
+    groups = session.range(90).selectExpr("id AS leader", "array_append(sequence(1L, 30L), 100 + id) AS codes")
+    groups = groups.withColumn("codes", F.transform("codes", lambda code: F.xxhash64(code)))
+    dealt = similarity._dealt(groups, passes=10, cells=3, part_size=10)
+    assert dealt.groupBy("turn", "cell", "meeting").count().agg(F.max("count")).first()[0] < 45
+    found = tuples(similarity._similar_in_cells(dealt, bands=13, length=3, threshold=0.4))
+    assert sorted(found) == [(a, b, 30, 30 / 32) for a, b in combinations(range(90), 2)]

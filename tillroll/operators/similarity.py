@@ -1,95 +1,152 @@
 """Accounts that buy nearly the same range of products.
 
-MinHash bands propose candidates, and each candidate is then checked exactly against both ranges.
-Every reported pair is therefore right, while a qualifying pair can be missed with a small, set chance.
+In each of a fixed number of passes, every range travels once, to the task of its smallest hash. There,
+MinHash bands propose candidates, and each candidate is checked exactly against both ranges. Neither
+bands nor candidates are shuffled. Every reported pair is right, while a qualifying pair can be missed
+with a small, set chance.
 """
 
 import math
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.sets import set_digest
 from tillroll.operators.cleaning import is_registered, merchandise
-from tillroll.operators.frames import thinned
+from tillroll.operators.spreading import by_purchase
 from tillroll.workspace import materialise
 
-# Members of a bucket or of a group of twins that one join key may hold.
+# Tasks get this module's functions by value, so the library needn't be installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Members of a group of twins that one join key may hold.
 TILE_SIZE = 500
 
+# Buckets are pooled into cells of about this many ranges. A cell with ten times as many is searched in parts.
+CELL_SIZE = 5000
+
+# The chance that the bands propose a pair at the threshold, once a pass has brought it together.
+_BAND_RECALL = 0.85
+
+# About how many candidate pairs, or codes of such pairs, a task works on at once.
+_CHUNK = 1 << 20
 
-def band_shape(customers: int, threshold: float, min_codes: int, miss_chance: float) -> tuple[int, int]:
-    """The number of bands and of hashes per band that find a pair at the threshold with the wanted chance.
 
-    Bands lengthen with the number of customers, which keeps the chance candidates per customer level.
+def band_shape(customers: int, threshold: float, min_codes: int, miss_chance: float) -> tuple[int, int, int]:
+    """The passes, bands per pass and hashes per band that find a pair at the threshold with the wanted chance.
+
+    A band's first hash is that of its pass. Bands lengthen with the number of customers, which keeps the chance
+    candidates per customer level. The passes, and so the bytes shuffled per customer, don't depend on it.
     """
     length = max(3, round(math.log(max(customers, 1), 14)))
     fewest_shared = max(2, math.ceil(2 * min_codes * threshold / (1 + threshold)))
-    agrees = threshold**length * (1 - fewest_shared ** (1 - length))
-    return math.ceil(math.log(miss_chance) / math.log1p(-agrees)), length
+    agrees = threshold ** (length - 1) * (1 - fewest_shared ** (1 - length))
+    passes = math.ceil(math.log(miss_chance) / math.log1p(-threshold * _BAND_RECALL))
+    return passes, math.ceil(math.log1p(-_BAND_RECALL) / math.log1p(-agrees)), length
 
 
-def _band_buckets(groups: DataFrame, bands: int, length: int) -> DataFrame:
-    """(leader, bucket) for each band of each range's MinHash signature.
+def _dealt(groups: DataFrame, passes: int, cells: int, part_size: int = 5 * CELL_SIZE) -> DataFrame:
+    """Each range once per pass, with its ``pick``, the code of smallest hash, and the cell that this belongs to.
 
-    A band whose hashes all pick the same code is left out, so that a product which everybody buys
-    can't fill a bucket by itself.
+    A crowded cell is cut into parts, of which every two meet, so no pair is lost and no task holds it whole.
     """
-    # Multiplying by an odd number permutes the 64-bit codes, and its inverse tells which code a minimum came from.
-    multipliers = np.random.default_rng(0).integers(0, 2**64, (bands, length, 1), dtype=np.uint64) | np.uint64(1)
-    inverses = np.array([pow(int(odd), -1, 2**64) for odd in multipliers.flat], np.uint64).reshape(multipliers.shape)
+    turn, part, other = F.col("turn"), F.col("part"), F.col("other")
+    pick = F.array_min(F.transform("codes", lambda code: F.struct(F.xxhash64(turn, code), code.alias("code"))))["code"]
+    picks = groups.select("leader", "codes", F.explode(F.lit(list(range(passes)))).alias("turn"))
+    picks = picks.withColumn("pick", F.explode(F.array(pick))).withColumn("cell", F.pmod("pick", F.lit(cells)))
+    parts = picks.groupBy("turn", "cell").agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    return (
+        picks.join(F.broadcast(materialise(parts.where("parts > 2"), "crowded")), ["turn", "cell"], "left")
+        .fillna({"parts": 1})
+        .withColumn("part", F.pmod(F.xxhash64("leader"), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .where((part != other) | (F.col("parts") == 1))
+        .withColumn("meeting", F.least(part, other) * F.col("parts") + F.greatest(part, other))
+        .select("turn", "cell", "meeting", "leader", "pick", "codes")
+    )
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch["codes"].value_lengths().to_numpy()
-            codes, starts = batch["codes"].flatten().to_numpy().view(np.uint64), np.cumsum(sizes) - sizes
-            for band, inverse in zip(multipliers, inverses):
-                minima = np.minimum.reduceat(band * codes, starts, axis=1)
-                picks = minima * inverse
-                signed = pa.record_batch({"leader": batch["leader"], "bucket": minima.sum(axis=0).view(np.int64)})
-                yield signed.filter((picks != picks[0]).any(axis=0))
 
-    return groups.select("leader", "codes").mapInArrow(sign, "leader long, bucket long")
+def _with_equal_keys(rows: np.ndarray, keys: np.ndarray) -> Iterator[np.ndarray]:
+    """All pairs of the ascending ``rows`` whose keys are equal, each as one number, never more at once than rows."""
+    packed = np.sort(keys >> np.uint64(24) << np.uint64(24) | rows.astype(np.uint64)).view(np.int64)
+    rows, keys = packed & 0xFFFFFF, packed >> 24
+    places, gap = np.flatnonzero(keys[1:] == keys[:-1]), 1
+    while len(places):
+        yield rows[places] << 32 | rows[places + gap]
+        gap += 1
+        places = places[places + gap < len(keys)]
+        places = places[keys[places] == keys[places + gap]]
 
 
-def _meetings(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Join on ``key``, splitting a key with many ``members`` on the right into tiles that different tasks serve."""
-    tiles = F.ceil(F.col("members") / TILE_SIZE)
-    everywhere = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("members")
-    placed = right.withColumn("tile", F.pmod(F.xxhash64("customer_b"), tiles)).drop("members")
-    return everywhere.join(placed, [key, "tile"])
+def _distinct_chunks(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The pieces gathered into chunks, each without repeats."""
+    held, size = [], 0
+    for piece in pieces:
+        held.append(piece)
+        size += len(piece)
+        if size >= _CHUNK:
+            yield np.unique(np.concatenate(held))
+            held, size = [], 0
+    if held:
+        yield np.unique(np.concatenate(held))
 
 
-def _candidates(buckets: DataFrame) -> DataFrame:
-    """The distinct pairs (leader_a, leader_b) that agree in a band.
+def _similar_in_cells(dealt: DataFrame, bands: int, length: int, threshold: float) -> DataFrame:
+    """(leader_a, leader_b, shared_codes, similarity) of the ranges that agree in a band and reach the threshold.
 
-    Nearly all buckets have one member. Signing twice is cheaper than storing those.
+    A band whose hashes all pick the same code is left out, so that a product which everybody buys
+    can't make candidates by itself.
     """
-    crowded = materialise(buckets.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "crowded")
-    shared = materialise(thinned(buckets, crowded, ["bucket"], crowded.count()).join(crowded, "bucket"), "shared")
-    sides = [shared.withColumnRenamed("leader", name) for name in ("customer_a", "customer_b")]
-    pairs = _meetings(*sides, "bucket").where("customer_a < customer_b")
-    return pairs.selectExpr("customer_a AS leader_a", "customer_b AS leader_b").distinct()
 
+    def search(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = pa.Table.from_batches(list(batches))
+        ranges = cell["codes"].combine_chunks()
+        leaders, picks = cell["leader"].to_numpy(), cell["pick"].to_numpy().view(np.uint64)
+        sizes = ranges.value_lengths().to_numpy().astype(np.int64)
+        codes, starts = ranges.flatten().to_numpy().view(np.uint64), np.cumsum(sizes) - sizes
+        numbers = ranges.flatten().dictionary_encode().indices.to_numpy()
+        entries = np.sort(np.repeat(np.arange(len(sizes)), sizes) << 32 | numbers)
+
+        def candidates() -> Iterator[np.ndarray]:
+            # Multiplying by an odd number permutes the 64-bit codes.
+            drawn = np.random.default_rng(key[0].as_py()).integers(0, 2**64, (bands, length - 1), dtype=np.uint64)
+            for band in drawn | np.uint64(1):
+                minima = np.array([np.minimum.reduceat(odd * codes, starts) for odd in band])
+                varied = np.flatnonzero((minima != band[:, None] * picks).any(axis=0))
+                yield from _with_equal_keys(varied, (picks + minima.sum(axis=0))[varied])
+
+        def verified(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+            firsts = np.cumsum(sizes[a]) - sizes[a]
+            own = entries[np.arange(sizes[a].sum()) + np.repeat(starts[a] - firsts, sizes[a])]
+            sought = own + np.repeat((b - a) << 32, sizes[a])
+            present = entries.take(np.searchsorted(entries, sought), mode="clip") == sought
+            shared = np.add.reduceat(present, firsts, dtype=np.int64)
+            similarity = shared / (sizes[a] + sizes[b] - shared)
+            pair = {"leader_a": np.minimum(leaders[a], leaders[b]), "leader_b": np.maximum(leaders[a], leaders[b])}
+            scored = pa.record_batch(pair | {"shared_codes": shared, "similarity": similarity})
+            return scored.filter(similarity >= threshold)
+
+        for pairs in _distinct_chunks(candidates()):
+            sides = np.array([pairs >> 32, pairs & 0xFFFFFFFF])
+            sides = sides[:, sizes[sides].min(axis=0) / sizes[sides].max(axis=0) >= threshold]
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes[sides[0]]) // _CHUNK)) + 1
+            yield from (verified(*chunk) for chunk in np.split(sides, cuts, axis=1) if chunk.size)
+
+    schema = "leader_a long, leader_b long, shared_codes long, similarity double"
+    return dealt.groupBy("turn", "cell", "meeting").applyInArrow(search, schema).distinct()
 
-def _verified(candidates: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """The candidates that reach the threshold, with exact shared_codes and similarity and the second one's members.
 
-    Each is one row with the two ranges, whose size the catalog bounds.
-    """
-    size_a, size_b, shared = F.size("codes_a"), F.size("codes_b"), F.col("shared_codes")
-    return (
-        candidates.join(groups.selectExpr("leader AS leader_a", "codes AS codes_a"), "leader_a")
-        .join(groups.selectExpr("leader AS leader_b", "codes AS codes_b", "members"), "leader_b")
-        .where(F.least(size_a, size_b) / F.greatest(size_a, size_b) >= threshold)
-        # A one-row generator keeps the filter below from intersecting the ranges again.
-        .withColumn("shared_codes", F.explode(F.array(F.size(F.array_intersect("codes_a", "codes_b")).cast("long"))))
-        .select("leader_a", "leader_b", "members", shared, (shared / (size_a + size_b - shared)).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+def _meetings(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join on ``key``, splitting a key with many ``members`` on the right into tiles that different tasks serve."""
+    tiles = F.ceil(F.col("members") / TILE_SIZE)
+    everywhere = left.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1))).drop("members")
+    placed = right.withColumn("tile", F.pmod(F.xxhash64("customer_b"), tiles)).drop("members")
+    return everywhere.join(placed, [key, "tile"])
 
 
 def similar_customers(
@@ -100,18 +157,23 @@ def similar_customers(
     Customers with the very same range are twins. One number, their leader, stands for all in the
     search, and the customers join only the finished pairs.
     """
-    ranges = merchandise(sales.where(is_registered()), charge_codes).select("customer_id", "stock_code")
+    ranges = by_purchase(merchandise(sales.where(is_registered()), charge_codes).select("customer_id", "stock_code"))
     codes = F.collect_list(F.xxhash64("stock_code")).alias("codes")
     contents = ranges.distinct().groupBy("customer_id").agg(set_digest("stock_code").alias("content"), codes)
     contents = materialise(contents.where(F.col("content.size") >= min_codes), "contents")
     groups = contents.groupBy("content").agg(F.first("codes").alias("codes"), F.count("*").alias("members"))
     groups = materialise(groups.withColumn("leader", F.monotonically_increasing_id()), "twins")
 
-    buckets = _band_buckets(groups, *band_shape(groups.count(), threshold, min_codes, miss_chance))
+    count, cores = groups.count(), sales.sparkSession.sparkContext.defaultParallelism
+    passes, bands, length = band_shape(count, threshold, min_codes, miss_chance)
+    cells = count // CELL_SIZE + 1
+    dealt = _dealt(groups, passes, cells).repartition(max(cores, cells), "turn", "cell", "meeting")
+    similar = _similar_in_cells(dealt, bands, length, threshold)
+    similar = similar.join(groups.selectExpr("leader AS leader_b", "members"), "leader_b")
     among_twins = groups.where("members > 1").selectExpr(
         "leader AS leader_a", "leader AS leader_b", "members", "content.size AS shared_codes", "1d AS similarity"
     )
-    leader_pairs = _verified(_candidates(buckets), groups, threshold).unionByName(among_twins)
+    leader_pairs = similar.unionByName(among_twins)
 
     twins = contents.join(groups, "content")
     pairs = _meetings(
