@@ -4,9 +4,10 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, numbered_lines, rows_shuffled, tuples
-from tillroll.operators import frames, membership, similarity
+from tests.support import assert_same_rows, numbered_lines, rows_shuffled, stages_of, tuples
+from tillroll.operators import frames, membership, products, similarity
 from tillroll.operators.deliveries import delivery_audit
+from tillroll.operators.marts import build_marts
 from tillroll.plans.publishing.queries import load_csv_tables
 from tillroll.sources import batch_tables
 from tillroll.sources.csv_files import read_text_table, write_csv
@@ -107,3 +108,10 @@ def test_a_crowded_cell_is_searched_in_parts_without_losing_a_pair(session):
     assert dealt.groupBy("turn", "cell", "meeting").count().agg(F.max("count")).first()[0] < 45
     found = tuples(similarity._similar_in_cells(dealt, bands=13, length=3, threshold=0.4))
     assert sorted(found) == [(a, b, 30, 30 / 32) for a, b in combinations(range(90), 2)]
+
+
+def test_the_marts_count_orders_only_for_the_best_sellers(session):
+    tables = {}
+    stages = stages_of(session, lambda: tables.update(build_marts(numbered_lines(session, 0, LINES))))
+    assert sum(stage.shuffleWriteRecords() > LINES / 2 for stage in stages) == 1
+    assert_same_rows(tuples(tables["top_products"]), tuples(products.top_products(tables["sales_clean"])))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import sum_or_zero
 from tillroll.functions.parsing import DAY_FIRST_FORMAT, DateFormats
 from tillroll.operators import cleaning
+from tillroll.operators.spreading import by_invoice
 from tillroll.schema import GUEST, GUEST_ID, LINE_COLUMNS, REGISTERED
 from tillroll.workspace import Store, concurrently, materialise
 
@@ -56,7 +57,7 @@ def outcome() -> Column:
 
 def count_copies(typed: DataFrame) -> DataFrame:
     """One row per distinct line, with its number of copies."""
-    return typed.groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    return by_invoice(typed).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
 def tally(frame: DataFrame, by: Column, raw_rows: Column, lines: Column) -> DataFrame:
