@@ -4,11 +4,12 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_same_rows, numbered_lines, rows_shuffled, stages_of, tuples
-from tillroll.operators import frames, membership, products, similarity
+from tests.support import assert_same_rows, numbered_lines, rows_shuffled, stages_of, tuples, write_tables
+from tillroll.operators import frames, membership, products, similarity, spreading
 from tillroll.operators.deliveries import delivery_audit
 from tillroll.operators.marts import build_marts
 from tillroll.plans.publishing.queries import load_csv_tables
+from tillroll.plans.registry import all_queries
 from tillroll.sources import batch_tables
 from tillroll.sources.csv_files import read_text_table, write_csv
 from tillroll.streaming.clean_tables import CleanTables
@@ -115,3 +116,23 @@ def test_the_marts_count_orders_only_for_the_best_sellers(session):
     stages = stages_of(session, lambda: tables.update(build_marts(numbered_lines(session, 0, LINES))))
     assert sum(stage.shuffleWriteRecords() > LINES / 2 for stage in stages) == 1
     assert_same_rows(tuples(tables["top_products"]), tuples(products.top_products(tables["sales_clean"])))
+
+
+def test_more_lines_are_cleaned_by_more_tasks(session, tmp_path):
+    noise = F.expr("concat_ws('', transform(sequence(1, 64), n -> sha2(invoice_no || stock_code || ' ' || n, 512)))")
+    numbered_lines(session, 0, 1000).withColumn("description", noise).write.parquet(str(tmp_path / "raw"))
+    raw, copies = session.read.parquet(str(tmp_path / "raw")), min(session.sparkContext.defaultParallelism, 50)
+    assert spreading.by_invoice(frames.stacked([raw] * copies)).rdd.getNumPartitions() >= 1.9 * copies
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_sales",
+    ],
+)
+def test_no_task_groups_the_lines_of_a_whole_split(spark, tmp_path, name):
+    folder = write_tables(tmp_path, numbered_lines(spark, 0, LINES).toArrow().to_pylist())
+    stages = stages_of(spark, lambda: all_queries()[name](spark, folder).collect())
+    dealing = [stage for stage in stages if stage.inputRecords() >= LINES and stage.shuffleWriteRecords() >= LINES]
+    assert min(dealing, key=lambda stage: stage.stageId()).peakExecutionMemory() == 0
