@@ -129,6 +129,7 @@ def test_more_lines_are_cleaned_by_more_tasks(session, tmp_path):
     "name",
     [
         "clean_sales",
+        "duplicate_lines",
     ],
 )
 def test_no_task_groups_the_lines_of_a_whole_split(spark, tmp_path, name):
