@@ -13,6 +13,7 @@ from tillroll.plans.registry import all_queries
 from tillroll.sources import batch_tables
 from tillroll.sources.csv_files import read_text_table, write_csv
 from tillroll.streaming.clean_tables import CleanTables
+from tillroll.streaming.monthly import MonthlyTable
 
 LINES = 10_000
 
@@ -139,3 +140,11 @@ def test_no_task_groups_the_lines_of_a_whole_split(spark, tmp_path, name):
     stages = stages_of(spark, lambda: all_queries()[name](spark, folder).collect())
     dealing = [stage for stage in stages if stage.inputRecords() >= LINES and stage.shuffleWriteRecords() >= LINES]
     assert min(dealing, key=lambda stage: stage.stageId()).peakExecutionMemory() == 0
+
+
+@pytest.mark.usefixtures("large_deliveries")
+def test_refreshing_months_shuffles_the_history_once_and_never_again(session, tmp_path):
+    table = MonthlyTable(session, str(tmp_path))
+    assert rows_shuffled(session, lambda: table.refresh(numbered_lines(session, 0, LINES))) < 1.5 * LINES
+    assert rows_shuffled(session, lambda: table.refresh(numbered_lines(session, LINES - 100, LINES + 2400))) < LINES
+    assert tuples(table.changes_since(0), "orders", "added_lines", "status") == [(1240, 2400, "updated")]

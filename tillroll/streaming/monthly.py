@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import sum_or_zero
 from tillroll.operators import cleaning
 from tillroll.operators.revenue import monthly_revenue
+from tillroll.operators.spreading import by_time
 from tillroll.schema import TYPED_SCHEMA
 from tillroll.sources.batch_tables import BatchTable, DistinctTable, month_key
 from tillroll.sources.export_files import FileNamer, parse_text, with_base_names
@@ -33,7 +34,8 @@ class MonthlyTable(StreamJob):
 
     def refresh(self, raw: DataFrame) -> None:
         """Take in raw lines. A batch is logged last, so one that a stop interrupted is finished by the next run."""
-        self.lines.admit(cleaning.parse_invoice_dates(raw).where(cleaning.is_sale()).distinct())
+        sales = cleaning.parse_invoice_dates(raw).where(cleaning.is_sale())
+        self.lines.admit(by_time(sales).distinct(), in_spans=True)
         for batch in self.lines.batches()[len(self.refreshes.batches()) :]:
             new = cleaning.add_calendar_columns(self.lines.read([batch]))
             self.recompute([month for (month,) in new.select(month_key()).distinct().collect()])
