@@ -133,6 +133,7 @@ def test_more_lines_are_cleaned_by_more_tasks(session, tmp_path):
         "duplicate_lines",
         "cleaning_log",
         "report_cleaning_audit",
+        "approx_distinct_counts",
     ],
 )
 def test_no_task_groups_the_lines_of_a_whole_split(spark, tmp_path, name):
