@@ -134,6 +134,7 @@ def test_more_lines_are_cleaned_by_more_tasks(session, tmp_path):
         "cleaning_log",
         "report_cleaning_audit",
         "approx_distinct_counts",
+        "approx_frequent_products",
     ],
 )
 def test_no_task_groups_the_lines_of_a_whole_split(spark, tmp_path, name):
