@@ -135,6 +135,7 @@ def test_more_lines_are_cleaned_by_more_tasks(session, tmp_path):
         "report_cleaning_audit",
         "approx_distinct_counts",
         "approx_frequent_products",
+        "build_dashboard_model",
     ],
 )
 def test_no_task_groups_the_lines_of_a_whole_split(spark, tmp_path, name):
