@@ -136,6 +136,7 @@ def test_more_lines_are_cleaned_by_more_tasks(session, tmp_path):
         "approx_distinct_counts",
         "approx_frequent_products",
         "build_dashboard_model",
+        "export_clean_csv",
     ],
 )
 def test_no_task_groups_the_lines_of_a_whole_split(spark, tmp_path, name):
