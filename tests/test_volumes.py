@@ -138,6 +138,7 @@ def test_more_lines_are_cleaned_by_more_tasks(session, tmp_path):
         "build_dashboard_model",
         "export_clean_csv",
         "report_headline_kpis",
+        "segment_top_products",
     ],
 )
 def test_no_task_groups_the_lines_of_a_whole_split(spark, tmp_path, name):
@@ -153,3 +154,8 @@ def test_refreshing_months_shuffles_the_history_once_and_never_again(session, tm
     assert rows_shuffled(session, lambda: table.refresh(numbered_lines(session, 0, LINES))) < 1.5 * LINES
     assert rows_shuffled(session, lambda: table.refresh(numbered_lines(session, LINES - 100, LINES + 2400))) < LINES
     assert tuples(table.changes_since(0), "orders", "added_lines", "status") == [(1240, 2400, "updated")]
+
+
+def test_purchases_are_dealt_out_before_they_are_summed(spark, odd_tables):
+    plan = all_queries()["segment_top_products"](spark, odd_tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert any("RepartitionByExpression [customer_id" in step and "stock_code" in step for step in plan.splitlines())

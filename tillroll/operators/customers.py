@@ -9,6 +9,7 @@ from tillroll.operators.cleaning import account, account_invoice, is_registered,
 from tillroll.operators.frames import top_per_group, with_scalars
 from tillroll.operators.ordered import ordinal_rank, running, total
 from tillroll.operators.scoring import add_segment, rfm_scores
+from tillroll.operators.spreading import by_purchase
 from tillroll.workspace import materialise
 
 RFM_COLUMNS = ("customer_id", "recency", "frequency", "monetary")
@@ -137,7 +138,7 @@ def segment_top_products(sales: DataFrame, charge_codes: DataFrame, n: int = 10)
     )
     segments = materialise(customer_segments(lines).select("customer_id", "segment"), "segments")
     products = (
-        merchandise(lines.where(is_registered()), charge_codes)
+        by_purchase(merchandise(lines.where(is_registered()), charge_codes))
         .groupBy("customer_id", "stock_code")
         .agg(exact_total().alias("revenue"))
         .join(segments, "customer_id")
