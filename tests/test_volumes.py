@@ -139,6 +139,7 @@ def test_more_lines_are_cleaned_by_more_tasks(session, tmp_path):
         "export_clean_csv",
         "report_headline_kpis",
         "segment_top_products",
+        "price_outliers",
     ],
 )
 def test_no_task_groups_the_lines_of_a_whole_split(spark, tmp_path, name):
