@@ -140,6 +140,7 @@ def test_more_lines_are_cleaned_by_more_tasks(session, tmp_path):
         "report_headline_kpis",
         "segment_top_products",
         "price_outliers",
+        "unusual_invoices",
     ],
 )
 def test_no_task_groups_the_lines_of_a_whole_split(spark, tmp_path, name):
