@@ -51,10 +51,11 @@ class CleanTables(StreamJob):
     def merge(self, raw: DataFrame) -> None:
         """Add raw lines: the history, or deliveries with their delivery_id, in any order."""
         sales, cancelled = _distinct_lines(raw)
+        next_batch, in_spans = None, True
         concurrently(
             self.spark,
-            lambda: self.sales.admit(sales, in_spans=True),
-            lambda: self.cancellations.admit(cancelled, in_spans=True),
+            lambda: self.sales.admit(sales, next_batch, in_spans),
+            lambda: self.cancellations.admit(cancelled, next_batch, in_spans),
         )
 
     def backfill(self, feed: DataFrame) -> None:
