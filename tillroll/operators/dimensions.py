@@ -12,6 +12,7 @@ from tillroll.operators.frames import stacked
 from tillroll.operators.ordered import ordinal_rank
 from tillroll.operators.products import product_catalog
 from tillroll.operators.revenue import revenue_by_country
+from tillroll.operators.spreading import as_lookup
 from tillroll.workspace import Store, concurrently, materialise
 
 # The key of the member that stands for guests, and for a missing stock code or country.
@@ -67,9 +68,9 @@ def star_schema(raw: DataFrame, charge_codes: DataFrame, store: Store = material
     )
     facts = (
         sales.select(_date_key("invoice_date"), account(), "stock_code", "country", *MEASURES)
-        .join(countries.select("country", "country_key"), "country", "left")
-        .join(products.select("stock_code", "product_key"), "stock_code", "left")
-        .join(customers.select("customer_id", "customer_key"), "customer_id", "left")
+        .join(as_lookup(countries.select("country", "country_key")), "country", "left")
+        .join(as_lookup(products.select("stock_code", "product_key")), "stock_code", "left")
+        .join(as_lookup(customers.select("customer_id", "customer_key")), "customer_id", "left")
         .fillna(UNKNOWN_KEY, list(KEYS.values()))
         .select(*KEYS.values(), *MEASURES)
     )
@@ -86,5 +87,6 @@ def described_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
     }
     facts = tables[FACTS]
     for name, columns in attributes.items():
-        facts = facts.join(tables[name].select(KEYS[name], *columns), KEYS[name]).select(*facts.columns, *columns)
+        members = as_lookup(tables[name].select(KEYS[name], *columns))
+        facts = facts.join(members, KEYS[name]).select(*facts.columns, *columns)
     return facts
