@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, numbered_lines, tuples
-from tillroll.operators import dimensions, spreading
+from tillroll.operators import cleaning, dimensions, quality, spreading
 from tillroll.workspace import materialise
 
 
@@ -43,3 +43,10 @@ def test_facts_stream_past_dimensions_that_are_too_large_to_broadcast(session):
     assert joins[dimensions.FACTS] + joins_of(facts) == ["ShuffledHashJoin"] * 7
     expected = [(None if n < 400 else str(n // 100), f"P{n % 500}", n % 500 == 0) for n in range(1000)]
     assert_same_rows(tuples(facts, "customer_id", "stock_code", "is_charge"), expected)
+
+
+def test_lines_stream_past_medians_that_are_too_many_to_broadcast(session):
+    raw = numbered_lines(session, 0, 1500).withColumn("unit_price", F.expr("IF(invoice_no = '0', '25', unit_price)"))
+    outliers = quality.price_outliers(cleaning.clean_sales(raw))
+    assert joins_of(outliers) == ["ShuffledHashJoin"]
+    assert_same_rows(tuples(outliers, "stock_code", "median_price"), [(f"P{n}", 2.5) for n in range(10)])

@@ -9,6 +9,7 @@ from tillroll.functions.sets import set_digest
 from tillroll.functions.times import MINUTES_PER_DAY, minutes_between
 from tillroll.operators import audit, cleaning
 from tillroll.operators.ordered import exact_median, highest, running
+from tillroll.operators.spreading import as_lookup
 from tillroll.schema import LINE_COLUMNS, NUMBER_COLUMNS, require_columns
 from tillroll.workspace import materialise
 
@@ -144,5 +145,5 @@ def price_outliers(sales: DataFrame, factor: float = 5.0) -> DataFrame:
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     medians = materialise(exact_median(lines, ["stock_code"], "unit_price", "median_price"), "medians")
-    flagged = lines.join(medians, "stock_code").select(*columns, median, direction.alias("direction"))
+    flagged = lines.join(as_lookup(medians), "stock_code").select(*columns, median, direction.alias("direction"))
     return flagged.where("direction IS NOT NULL")
