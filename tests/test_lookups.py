@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, numbered_lines, tuples
+from tillroll.models import anomalies
 from tillroll.operators import cleaning, dimensions, quality, spreading
 from tillroll.workspace import materialise
 
@@ -50,3 +51,11 @@ def test_lines_stream_past_medians_that_are_too_many_to_broadcast(session):
     outliers = quality.price_outliers(cleaning.clean_sales(raw))
     assert joins_of(outliers) == ["ShuffledHashJoin"]
     assert_same_rows(tuples(outliers, "stock_code", "median_price"), [(f"P{n}", 2.5) for n in range(10)])
+
+
+def test_rows_stream_past_norms_that_are_too_many_to_broadcast(spark, session):
+    rows = "SELECT id, IF(id % 2 = 0, NULL, id % 7) AS owner, double(id % 13) AS value FROM range(200)"
+    streamed, broadcast = (anomalies._deviations(each.sql(rows), "owner", ["value"]) for each in (session, spark))
+    assert joins_of(streamed) + joins_of(broadcast) == ["ShuffledHashJoin", "BroadcastHashJoin"]
+    assert streamed.count() == 200
+    assert_same_rows(tuples(streamed), tuples(broadcast))

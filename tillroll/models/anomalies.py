@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import exact_total
 from tillroll.operators.cleaning import account
 from tillroll.operators.ordered import ordinal_rank
+from tillroll.operators.spreading import as_lookup
 from tillroll.workspace import materialise
 
 # What can be unusual about an invoice, and how that is put to whoever checks it.
@@ -40,7 +41,7 @@ def _deviations(frame: DataFrame, key: str, measures: Sequence[str]) -> DataFram
         others = F.greatest(n * F.col(f"norm.{name}.variance") - own_share, F.lit(0.0))
         variance = (others + PRIOR_OBSERVATIONS * max(prior or 0.0, MIN_VARIANCE)) / (n - 2 + PRIOR_OBSERVATIONS)
         distances[name] = F.coalesce(F.sqrt(own_share / F.greatest(variance, F.lit(MIN_VARIANCE))), F.lit(0.0))
-    packed = norms.select(F.struct("*").alias("norm"))
+    packed = as_lookup(norms.select(F.struct("*").alias("norm")))
     return frame.join(packed, F.col(key).eqNullSafe(F.col("norm.key"))).withColumns(distances).drop("norm")
 
 
